@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import re
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,12 +12,17 @@ from pyspark.sql import functions as F
 INTERVALS = ("1d", "1wk", "1mo")
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_US_DAY = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
+_US_DAY = r"([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
+
+
+def iso_day_sql(text: str) -> str:
+    """SQL for :func:`iso_day`."""
+    return f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast({text} AS date) END"
 
 
 def iso_day(text: str) -> Column:
     """The day that ``text`` names if it is exactly yyyy-MM-dd and a real day, else null."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast({text} AS date) END")
+    return F.expr(iso_day_sql(text))
 
 
 def leading_day(text: str) -> Column:
@@ -31,13 +37,25 @@ def range_day(text: str, default_time: str) -> Column:
     """
     return F.expr(
         f"CASE WHEN {text} IS NULL THEN CAST({default_time} AS date) "
-        f"WHEN {text} RLIKE r'{_US_DAY}' THEN try_cast(regexp_replace({text}, r'{_US_DAY}', '$3-$1-$2') AS date) END"
+        rf"WHEN {text} RLIKE r'\A{_US_DAY}\z' "
+        f"THEN try_cast(regexp_replace({text}, r'{_US_DAY}', '$3-$1-$2') AS date) END"
     )
 
 
 def parse_range_day(text: str) -> date:
     """A month/day/year argument as a date. Raises ValueError if it is none."""
-    return datetime.strptime(text, "%m/%d/%Y").date()
+    parts = re.fullmatch(_US_DAY, text)
+    if parts is None:
+        raise ValueError(f"not a month/day/year date: {text!r}")
+    month, day, year = map(int, parts.groups())
+    return date(year, month, day)
+
+
+def checked_interval(interval: str) -> str:
+    """An interval argument, unchanged. Raises ValueError if it is none."""
+    if interval not in INTERVALS:
+        raise ValueError(f"interval must be one of {', '.join(INTERVALS)}, not {interval!r}")
+    return interval
 
 
 def period_start(day: str, interval: str) -> Column:
@@ -48,6 +66,11 @@ def period_start(day: str, interval: str) -> Column:
     )
 
 
-def month_number(day: str) -> Column:
-    """The month of ``day`` as the number yyyyMM, which names a partition of the stored tables."""
-    return F.expr(f"year({day}) * 100 + month({day})")
+def month_part_sql(day: str) -> str:
+    """SQL for the month of ``day`` as the number yyyyMM, which names a part of the stored tables."""
+    return f"year({day}) * 100 + month({day})"
+
+
+def month_count_sql(day: str) -> str:
+    """SQL for the months since the year 0, so that neighbouring months differ by one."""
+    return f"year({day}) * 12 + month({day}) - 1"

@@ -2,7 +2,7 @@
 
 One pass of a regular expression replaces every piece of markup by a short marker. What follows only
 splits at those markers, so attributes, comments and tag case cannot mislead it. Python is needed for
-one thing, the table of entities, and sees only the cells that hold an ampersand.
+one thing, the table of entities, and looks only at the cells that hold an ampersand.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ _MARKUP = (
 )
 # A marker is "<", NUL, the name of a table tag or nothing for other markup, and ">".
 _MARKER = "<\0$2>"
+_OTHER_MARKER = "<\0>"
 _ANY_MARKER = r"<\x00[^>]*>"
+_CELL = r"(?is)<\x00td>(.*?)(?=<\x00|\z)"
 _WHITE_SPACE = r"(?U)\s+"
 
 
@@ -32,7 +34,7 @@ def _add_piece(state: Column, piece: Column, number: int) -> Column:
     opens = piece.rlike(r"(?i)\A<\x00table>")
     depth = F.when(opens, state.depth + 1).otherwise(F.greatest(state.depth - 1, F.lit(0)))
     seen = state.seen + (opens & (depth == 1)).cast("int")
-    own_part = F.when(depth == 1, piece).otherwise(F.regexp_replace(piece, _ANY_MARKER, " "))
+    own_part = F.when(depth == 1, piece).otherwise(F.regexp_replace(piece, _ANY_MARKER, ""))
     text = F.when((seen == number) & (depth > 0), F.concat(state.text, own_part)).otherwise(state.text)
     return F.struct(depth.alias("depth"), seen.alias("seen"), text.alias("text"))
 
@@ -56,11 +58,11 @@ def data_rows(table: Column) -> Column:
     return F.filter(F.split(table, r"(?i)<\x00/?tr>"), lambda row: row.rlike(r"(?i)<\x00td>"))
 
 
-def row_cells(row: str) -> Column:
-    """The texts of a marked row's ``td`` cells, with entities decoded."""
-    cells = F.regexp_extract_all(F.replace(F.col(row), F.lit("<\0>")), F.lit(r"(?is)<\x00td>(.*?)(?=<\x00/?t[dh]>|\z)"))
-    bare = F.transform(cells, lambda cell: F.regexp_replace(cell, _ANY_MARKER, ""))
-    return F.arrow_udf(_decode_entities, "array<string>")(bare)
+def row_cells(row: str, n_cells: int) -> Column:
+    """The texts of the first ``n_cells`` ``td`` cells of a marked row, with entities decoded."""
+    cells = F.regexp_extract_all(F.replace(F.col(row), F.lit(_OTHER_MARKER)), F.lit(_CELL))
+    # Declared nondeterministic so that a later filter on a cell does not call Python a second time.
+    return F.arrow_udf(_decode_entities, "array<string>").asNondeterministic()(F.slice(cells, 1, n_cells))
 
 
 def visible_text(cell: str) -> Column:

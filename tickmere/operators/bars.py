@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickmere.functions.dates import iso_day
+from tickmere.functions.dates import iso_day, month_count_sql
 from tickmere.functions.numbers import as_decimals, ratio
 from tickmere.operators.picks import greatest_per_key
 from tickmere.schemas import PRICE_VALUES
@@ -77,10 +77,18 @@ def return_series(prices: DataFrame, min_returns: int) -> DataFrame:
 
 
 def month_end_closes(prices: DataFrame) -> DataFrame:
-    """Each ticker's last close of a month as a double; ``month`` counts months since the year 0."""
-    month = F.expr("year(process_date) * 12 + month(process_date) - 1 AS month")
+    """Each ticker's last close of a month as a double; ``month`` counts months since the year 0.
+
+    The result is partitioned by ticker, so that windows over its months need no further shuffle.
+    """
+    month = F.expr(f"{month_count_sql('process_date')} AS month")
     closing = F.expr("max_by(CAST(adjclose AS double), process_date) AS closing")
-    return daily_closes(prices).groupBy("ticker", month).agg(closing)
+    return daily_closes(prices).repartition("ticker").groupBy("ticker", month).agg(closing)
+
+
+def closing_before(months: int) -> Column:
+    """On :func:`month_end_closes`: the ticker's closing of exactly that many months earlier, else null."""
+    return F.max("closing").over(Window.partitionBy("ticker").orderBy("month").rangeBetween(-months, -months))
 
 
 def resample(bars: DataFrame, keys: Sequence[str | Column]) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmere.functions.dates import iso_day, leading_day
 from tickmere.functions.numbers import as_decimals, as_size
 from tickmere.operators.picks import greatest_per_key
 from tickmere.schemas import METRICS, RATIO_METRICS
@@ -43,3 +47,20 @@ def sectors(summary: DataFrame) -> DataFrame:
 def listed_tickers(summary: DataFrame) -> DataFrame:
     """The universe: each non-null symbol once, as ``ticker``."""
     return summary.selectExpr("symbol AS ticker").where("ticker IS NOT NULL").distinct()
+
+
+def rows_per_ticker(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every ticker or symbol in the three raw tables, its number of rows in each and its last dates."""
+    sightings = [
+        tables["ticker_summary"].selectExpr("symbol AS ticker", "1 AS in_summary"),
+        tables["ticker_stats"].select("ticker", F.expr("1 AS in_stats"), leading_day("create_date").alias("stats_date")),
+        tables["stock_prices"].select("ticker", F.expr("1 AS in_prices"), iso_day("process_date").alias("price_date")),
+    ]
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sightings)
+    return stacked.where("ticker IS NOT NULL").groupBy("ticker").agg(
+        F.count("in_summary").alias("summary_rows"),
+        F.count("in_stats").alias("stats_rows"),
+        F.count("in_prices").alias("price_rows"),
+        F.max("price_date").alias("last_price_date"),
+        F.max("stats_date").alias("last_stats_date"),
+    )

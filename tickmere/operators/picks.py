@@ -21,6 +21,19 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *e
     return _pick(rows, keys, F.min(F.struct(*order)), extra)
 
 
+def least_per_key_nulls_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`least_per_key`, but any value beats a null."""
+    flagged = rows.withColumns({f"_no_{name}": F.isnull(name) for name in order})
+    flags_first = [column for name in order for column in (f"_no_{name}", name)]
+    return least_per_key(flagged, keys, flags_first).select(*keys, *order)
+
+
+def commonest(rows: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Per key, the most frequent ``value``, the least of them in a tie, and its number of rows as ``count``."""
+    counted = rows.groupBy(*keys, value).agg((-F.count("*")).alias(count))
+    return least_per_key(counted, keys, [count, value]).select(*keys, value, (-F.col(count)).alias(count))
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], winner: Column, extra: Sequence[Column]) -> DataFrame:
     grouped = rows.groupBy(*keys).agg(winner.alias("_winner"), *extra)
     return grouped.select(*keys, "_winner.*", *grouped.columns[len(keys) + 1 :])

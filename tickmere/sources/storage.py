@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmere.session import side_by_side
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and not (context.master == "local" or context.master.startswith("local[")):
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tickmere-"))
     return named or context.getCheckpointDir()
@@ -36,12 +40,27 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors while a block reads them several times. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if ``path`` exists."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """:func:`write_table` for several tables at the same time, each under its name in ``folder``."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return side_by_side(next(iter(tables.values())).sparkSession, *writes)
+
+
 class Files:
     """The few file operations that the lake needs, on whichever file system holds ``root``."""
 
@@ -73,15 +92,15 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Publish a small text file."""
+        self.publish(path, lambda hidden: self.write_text(hidden, text))
 
-        def write(hidden: str) -> None:
-            stream = self._system.create(self._path(hidden), False)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
-
-        self.publish(path, write)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new small text file."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""

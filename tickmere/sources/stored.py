@@ -1,104 +1,129 @@
 """Parquet tables that a job changes step by step, each step taking effect exactly once.
 
-A step is numbered (a streaming batch, a merge) and writes the folder ``step=N``. Repeating a step
-that was published does nothing, and reading ``before`` a step shows what that step saw the first time.
+A step is numbered (a streaming batch, a merge) and publishes the folder ``step=N``: the rows that it
+wrote and a list of the folders that make up the table from then on. Repeating a published step does
+nothing, and reading ``before`` a step shows what that step saw the first time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickmere.sources.storage import Files
+from tickmere.sources.storage import Files, cached
 from tickmere.sources.tables import empty_table
 
+_CONTENTS = "_contents.json"
 
-class _SteppedTable:
-    """``part`` maps a row to one of a modest number of integers, such as its month, to prune reads by."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+class StoredTable:
+    """A table under ``path``.
+
+    ``part`` is an SQL expression that maps a row to one of a modest number of integers, such as its
+    month. A step reads and rewrites only the parts that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self._part = part
         self._files = Files(spark, path)
-        self._columns = empty_table(spark, schema).columns
 
-    def steps(self) -> list[int]:
-        """The published steps, oldest first."""
-        return sorted(_numbers(self._files.names(self.path)))
+    def last_step(self, before: int | None = None) -> int | None:
+        steps = _numbers(self._files.names(self.path))
+        return max((step for step in steps if before is None or step < before), default=None)
 
     def next_step(self) -> int:
-        return max(self.steps(), default=-1) + 1
+        last = self.last_step()
+        return 0 if last is None else last + 1
+
+    def note(self) -> object:
+        """What the last step noted about itself, such as the input that it had applied."""
+        return self._contents(None)["note"]
+
+    def parts(self, before: int | None = None) -> set[int]:
+        """The parts that hold rows."""
+        return {part for _, part in self._contents(before)["folders"]}
+
+    def parts_written(self, step: int) -> set[int]:
+        """The parts that one step wrote rows to."""
+        return {part for written_by, part in self._contents(step + 1)["folders"] if written_by == step}
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that ``rows`` fall into."""
         if self._part is None:
             return {0}
-        return {row[0] for row in rows.select(self._part).distinct().collect()}
-
-    def _parts_by_step(self, before: int | None) -> dict[int, list[int]]:
-        steps = [step for step in self.steps() if before is None or step < before]
-        return {step: _numbers(self._files.names(f"{self.path}/step={step}")) for step in steps}
-
-    def _read(self, folders: list[tuple[int, int]], parts: Collection[int] | None) -> DataFrame:
-        paths = [f"{self.path}/step={step}/part={part}" for step, part in folders if parts is None or part in parts]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, step: int, rows: DataFrame, parts: Collection[int] = ()) -> None:
-        def write(folder: str) -> None:
-            table = rows.select(*self._columns)
-            if self._part is None:
-                table.write.parquet(f"{folder}/part=0")
-                return
-            # Rebalancing merges small parts into few files and spreads a large part over many tasks.
-            table.withColumn("part", self._part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-            for emptied in set(parts).difference(_numbers(self._files.names(folder))):
-                self._files.make_folder(f"{folder}/part={emptied}")
-
-        self._files.publish(f"{self.path}/step={step}", write)
-
-
-class AppendTable(_SteppedTable):
-    """A table that only grows: its rows are those of all steps."""
+        return {row[0] for row in rows.selectExpr(self._part).distinct().collect()}
 
     def read(self, parts: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        return self._read([(step, part) for step, held in self._parts_by_step(before).items() for part in held], parts)
+        """The table's rows, or those of some parts."""
+        return self._read([held for held in self._contents(before)["folders"] if parts is None or held[1] in parts])
 
-    def append(self, step: int, rows: DataFrame) -> None:
-        self._write(step, rows)
+    def read_step(self, step: int) -> DataFrame:
+        """The rows that one step wrote."""
+        return self._read([(step, part) for part in sorted(self.parts_written(step))])
 
+    def read_beside(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows of the parts that ``rows`` fall into."""
+        return self.read(self.parts_of(rows) if self.parts(before) else (), before)
 
-class VersionedTable(_SteppedTable):
-    """A table whose parts get replaced: each part's rows are those of the newest step that wrote it."""
-
-    def parts(self, before: int | None = None) -> dict[int, int]:
-        """Each part, with the step that holds its rows."""
-        return {part: step for step, held in self._parts_by_step(before).items() for part in held}
+    def append(self, step: int, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        self._write(step, rows, lambda part, written: True)
 
-    def read(self, parts: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        return self._read([(step, part) for part, step in self.parts(before).items()], parts)
+    def replace_parts(self, step: int, rows: DataFrame) -> None:
+        """Replace the parts that ``rows`` fall into."""
+        self._write(step, rows, lambda part, written: part not in written)
 
-    def replace(self, step: int, rows: DataFrame, parts: Collection[int] = ()) -> None:
-        """Replace the parts that ``rows`` fall into, and ``parts`` even if no row is left for them."""
-        self._write(step, rows, parts)
+    def replace(self, step: int, rows: DataFrame, note: object = None) -> None:
+        """Replace the whole table. ``note`` is any value that JSON can hold."""
+        self._write(step, rows, lambda part, written: False, note)
 
     def upsert(self, step: int, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, replacing stored ones with the same non-null keys. Only their parts are rewritten.
+        """Insert ``rows``, replacing stored ones with the same non-null keys."""
+        if not self.parts(before=step):
+            self.replace_parts(step, rows)
+            return
+        with cached(rows):
+            kept = self.read_beside(rows, before=step).join(rows.select(*keys), list(keys), "left_anti")
+            self.replace_parts(step, kept.unionByName(rows))
+
+    def _contents(self, before: int | None) -> dict:
+        step = self.last_step(before)
+        if step is None:
+            return {"folders": [], "note": None}
+        return json.loads(self._files.read_text(f"{self.path}/step={step}/{_CONTENTS}"))
+
+    def _read(self, folders: list[tuple[int, int]]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        paths = [f"{self.path}/step={step}/part={part}" for step, part in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-        ``rows`` is read several times, so it should be materialised.
-        """
-        kept = self.read(self.parts_of(rows), before=step).join(rows.select(*keys), list(keys), "left_anti")
-        self.replace(step, kept.unionByName(rows))
+    def _write(self, step: int, rows: DataFrame, stays: Callable[[int, list[int]], bool], note: object = None) -> None:
+        def write(folder: str) -> None:
+            table = rows.select(*self.schema.names)
+            if self._part is None:
+                table.write.parquet(f"{folder}/part=0")
+            else:
+                write_in_parts(table.withColumn("part", F.expr(self._part)), "part", folder)
+            written = _numbers(self._files.names(folder))
+            earlier = [held for held in self._contents(step)["folders"] if stays(held[1], written)]
+            contents = {"folders": earlier + [[step, part] for part in written], "note": note}
+            self._files.write_text(f"{folder}/{_CONTENTS}", json.dumps(contents))
+
+        self._files.publish(f"{self.path}/step={step}", write)
 
 
-def hash_part(key: str, n_parts: int) -> Column:
-    """A ``part`` for tables that have no date to be divided by."""
-    return F.expr(f"CAST(pmod(xxhash64({key}), {n_parts}) AS int)")
+def write_in_parts(rows: DataFrame, part: str, path: str) -> None:
+    """Write a new Parquet table with one folder per value of the column ``part``."""
+    # Rebalancing merges small parts into few files and spreads a large part over many tasks.
+    rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
 
 
 def _numbers(names: list[str]) -> list[int]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickmere.schemas import TABLE_SCHEMAS
@@ -33,14 +36,25 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
     """
     if isinstance(source, Mapping):
         return source[name]
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = file_stream(spark, TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may match a single file; a plain path would have to be a folder.
     return reader.parquet(table_path(source, f"{{{name}}}"))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that takes every new file, however old its modification time."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from unions and joins."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of parameters as a table whose size the optimizer knows."""
     fields = StructType.fromDDL(schema)
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
