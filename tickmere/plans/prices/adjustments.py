@@ -60,7 +60,7 @@ def rebase_adjusted_closes(spark: SparkSession, source: Source) -> DataFrame:
 def _rebase(bars: pa.Table) -> pa.Table:
     bars = bars.sort_by("process_date")
     day, collected, close, adjclose = (bars[name].to_numpy() for name in ("process_date", "collected", "close", "adjclose"))
-    trusted = np.log(np.where(bars["in_range"].to_numpy(), close, np.nan))
+    trusted = _without_spikes(np.log(np.where(bars["in_range"].to_numpy(), close, np.nan)))
 
     # The bar whose basis a collection had: the last one up to its day, unless that knows no more itself.
     places = np.arange(len(day))
@@ -82,6 +82,13 @@ def _rebase(bars: pa.Table) -> pa.Table:
     return pa.table({name: bars[name] for name in (*BAR_KEY, "close", "adjclose")} | added)
 
 
+def _without_spikes(log_close: np.ndarray) -> np.ndarray:
+    """NaN for each close that lies far from two neighbours which agree with each other."""
+    before, after = np.append(np.nan, log_close[:-1]), np.append(log_close[1:], np.nan)
+    spikes = (np.abs(log_close - before) > 0.5) & (np.abs(after - before) < 2 * _MAX_DIVIDEND)
+    return np.where(spikes, np.nan, log_close)
+
+
 def _follow_links(link: list, anchor: list, log_close: list, saw_next_day: list) -> tuple[list, list]:
     """Each bar's log factor, with a final zero for the newest basis, and whether a split after it was assumed."""
     log_factor, assumed = [0.0] * (len(link) + 1), [False] * len(link)

@@ -22,7 +22,14 @@ _DIALECT = {
 }
 # A quoted cell may hold a line break, so a file cannot be split between tasks. Its size is bounded instead.
 _WRITING = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
-_READING = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True, "columnNameOfCorruptRecord": MISFIT}
+_READING = {
+    **_DIALECT,
+    "multiLine": True,
+    "recursiveFileLookup": True,
+    "columnNameOfCorruptRecord": MISFIT,
+    # Left unset, this makes the parser drop NUL characters from a cell that holds a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def batch_name(feed: Feed, run_time: datetime) -> str:
@@ -37,10 +44,10 @@ def write_batch(rows: DataFrame, feed: Feed, path: str) -> None:
 
 
 def read_batches(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """The records of all files under ``path``, bound by position, with the ``misfit_line`` column."""
-    return spark.read.schema(f"{feed.schema}, {MISFIT} string").options(**_READING).csv(path)
+    """The records of the batches written under ``path``, bound by position, with the ``misfit_line`` column."""
+    return spark.read.schema(f"{feed.schema}, {MISFIT} string").options(**_READING).csv(path, lineSep="\n")
 
 
 def stream_batches(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Like :func:`read_batches`, as a stream that sees each file once."""
+    """Like :func:`read_batches`, as a stream that sees each file once and also takes files with CRLF line ends."""
     return file_stream(spark, f"{feed.schema}, {MISFIT} string").options(**_READING).csv(path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmere.sources.storage import Files, cached
+from tickmere.sources.storage import Files, materialise
 from tickmere.sources.tables import empty_table
 
 _CONTENTS = "_contents.json"
@@ -86,12 +86,11 @@ class StoredTable:
 
     def upsert(self, step: int, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored ones with the same non-null keys."""
-        if not self.parts(before=step):
-            self.replace_parts(step, rows)
-            return
-        with cached(rows):
+        if self.parts(before=step):
+            rows = materialise(rows)
             kept = self.read_beside(rows, before=step).join(rows.select(*keys), list(keys), "left_anti")
-            self.replace_parts(step, kept.unionByName(rows))
+            rows = kept.unionByName(rows)
+        self.replace_parts(step, rows)
 
     def _contents(self, before: int | None) -> dict:
         step = self.last_step(before)

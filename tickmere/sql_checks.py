@@ -14,7 +14,10 @@ from pathlib import Path
 def check_sql(job: Callable) -> str | None:
     """The complete statement for a job with its default options, or None if SQL cannot state its result."""
     statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not statement.exists():
-        return None
+    return with_shared_terms(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def with_shared_terms(statement: str) -> str:
+    """A statement that may use the shared terms, made complete."""
     terms = Path(__file__).with_name("shared_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{statement})"
