@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickmere.schemas import TABLE_SCHEMAS
+from tickmere.sql_checks import check_sql
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -49,3 +51,10 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
         f"{found.num_rows} rows found, {expected.num_rows} expected; first difference:\n"
         f"{found.slice(first, 1).to_pylist()}\n{expected.slice(first, 1).to_pylist()}"
     )
+
+
+def assert_matches_sql(spark: SparkSession, job: Callable, source: str, **options) -> None:
+    """The job returns what its SQL statement does, and that is not nothing."""
+    expected = duck(source).sql(check_sql(job)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(job(spark, source, **options).toArrow(), expected)

@@ -14,7 +14,7 @@ from tests.made_up import add_file, bar
 from tests.made_up_vendor import VENDOR
 from tickmere import cli, jobs
 from tickmere.lake.layout import Generation, Lake
-from tickmere.lake.update import apply_run, land_run, update
+from tickmere.lake.update import apply_runs, collect_runs, land_run, load_landed_files, resume, update
 from tickmere.runs import new_run
 from tickmere.schemas import PRICES
 
@@ -33,7 +33,7 @@ def sizes(lake: Lake) -> list[int]:
 
 
 def test_updates_append_facts_and_replace_the_dimension(spark, lake):
-    update(lake, VENDOR, "1/1/2019", "2/28/2019")
+    first = update(lake, VENDOR, "1/1/2019", "2/28/2019")
     run = update(lake, VENDOR, "2/1/2019", "3/31/2019")
     assert sizes(lake) == [1 + 2 + 2, 1 + 4 + 4, 3]
 
@@ -47,22 +47,25 @@ def test_updates_append_facts_and_replace_the_dimension(spark, lake):
     assert spark.table("unique_date_view").count() == 4
     assert spark.table("ticker_stats").where("forward_p_over_e_1 = '1,234'").count() == 4
 
-    missed = spark.read.parquet(f"{lake.generation().run_folder(run)}/uncollected")
-    assert rows_of(missed, "feed", "ticker") == [("prices", "DOWN"), ("stats", "DOWN")]
+    assert rows_of(lake.uncollected(run), "feed", "ticker") == [("prices", "DOWN"), ("stats", "DOWN")]
     assert jobs.weekly_bars(spark, lake.tables()).count() == 7
+    assert lake.superseded_folders() == lake.generation().dimension_folders(first.run_id)
 
 
 def test_a_fresh_start_shows_only_when_it_has_finished_and_deletes_nothing(lake):
     update(lake, VENDOR, "1/1/2019", "2/28/2019")
     before, files = sizes(lake), set(Path(lake.root).rglob("*"))
     run = new_run("1/1/2020", "1/1/2020", start_over=True)
-    land_run(lake, VENDOR, run)
-    assert sizes(lake) == before
+    collect_runs(lake, VENDOR, [run])
+    land_run(lake, run)
+    assert (sizes(lake), lake.superseded_folders()) == (before, [])
 
-    apply_run(lake, VENDOR, run)
+    apply_runs(lake, VENDOR, [run])
     assert sizes(lake) == [2, 2, 3]
     assert files < set(Path(lake.root).rglob("*"))
-    assert {path.parent.parent.name for path in Path(lake.generation().path).glob("landing/*/*/*.csv/part-*")} == {f"run-{run.run_id}"}
+    landed = Path(lake.generation().path).glob("landing/*/*/*.csv/part-*")
+    assert {path.parent.parent.name for path in landed} == {f"run-{run.run_id}"}
+    assert lake.superseded_folders() == [f"{lake.root}/initial"]
 
 
 @pytest.mark.parametrize(("owner", "step"), [(Generation, "land"), (Generation, "load_new_files"), (Lake, "finish")])
@@ -77,13 +80,22 @@ def test_a_run_that_dies_is_resumed_without_asking_the_vendor_again(spark, lake,
     run = new_run("1/1/2019", "2/28/2019")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(owner, step, die)
-        apply_run(lake, VENDOR, run)
-    assert lake.finished_runs() == []
+        apply_runs(lake, VENDOR, [run])
+    assert (lake.finished_runs(), lake.stopped_runs()) == ([], [run])
 
     unreachable = replace(VENDOR, fetch_page=None, fetch_valuation=None, fetch_prices=None)
-    for _ in range(2):
-        apply_run(Lake(spark, lake.root), unreachable, run)
-        assert (sizes(lake), lake.finished_runs()) == ([3, 5, 3], [run.run_id])
+    assert resume(Lake(spark, lake.root), unreachable) == [run]
+    assert (sizes(lake), lake.finished_runs()) == ([3, 5, 3], [run.run_id])
+
+    apply_runs(Lake(spark, lake.root), unreachable, [run])
+    assert (sizes(lake), lake.finished_runs(), lake.stopped_runs()) == ([3, 5, 3], [run.run_id], [])
+
+
+def test_a_stopped_run_is_not_resumed_once_a_later_one_has_finished(lake):
+    lake.begin(new_run(start_over=True))
+    update(lake, VENDOR, "1/1/2019", "1/1/2019")
+    assert resume(lake, VENDOR) == []
+    assert sizes(lake) == [3, 3, 3]
 
 
 def test_files_from_others_are_loaded_by_position_once_however_old(lake):
@@ -92,7 +104,7 @@ def test_files_from_others_are_loaded_by_position_once_however_old(lake):
     dropped.write_text('any,header\r\n2019-05-01,1,2,3,4,5,"6,000",NEW,now\r\n1,2\r\n1,2,3,4,5,6,7,8,9,10\r\n')
     os.utime(dropped, (1e9, 1e9))
     for _ in range(2):
-        lake.generation().load_new_files(PRICES)
+        load_landed_files(lake)
     assert rows_of(lake.tables()["stock_prices"].where("ticker = 'NEW'"), "volume", "create_date") == [("6,000", "now")]
     assert [line.strip() for (line,) in rows_of(lake.rejected_lines(PRICES), "misfit_line")] == ["1,2", "1,2,3,4,5,6,7,8,9,10"]
     assert sizes(lake)[1] == 1 + 2 + 1
@@ -109,7 +121,10 @@ def test_views_follow_their_raw_tables(spark, tables):
 def test_command_line(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     lake = ["--lake", f"{tmp_path}/lake"]
-    cli.main(["update", *lake, "--vendor", "tests.made_up_vendor:VENDOR", "--start-date", "1/1/2019", "--end-date", "3/31/2019"])
+    vendor = ["--vendor", "tests.made_up_vendor:VENDOR"]
+    cli.main(["update", *lake, *vendor, "--start-date", "1/1/2019", "--end-date", "3/31/2019"])
+    for command in (["resume", *vendor], ["load"], ["superseded"]):
+        cli.main([*command, *lake])
     cli.main(["run", "monthly_bars_in_range", *lake, "--set", "start_date=2/1/2019", "--result", f"{tmp_path}/bars"])
     assert spark.read.parquet(f"{tmp_path}/bars").count() == 4
 

@@ -8,16 +8,19 @@ import statistics
 from collections import Counter
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
+from tests.made_up import bar
+from tickmere import jobs
 from tickmere.operators.components import component_roots
-from tickmere.operators.joins import for_every_ticker, join_as_of
+from tickmere.operators.histories import extremes_between
+from tickmere.operators.joins import broadcast_if_small, for_every_ticker, join_as_of
 from tickmere.operators.order_stats import aggregate_with_medians, with_counts_before
 from tickmere.operators.tiles import into_tiles
 from tickmere.operators.wide import OVERFLOW, names_seen, widen
-from tickmere.operators.windows import with_earlier_extremes
 from tickmere.sources.tables import small_table
 
 
@@ -78,13 +81,38 @@ def test_any_two_tickers_of_a_group_meet_in_one_tile(spark):
     assert met == Counter(itertools.combinations(sorted(tickers), 2))
 
 
-@pytest.mark.parametrize("days", [1, 7, 364])
-def test_earlier_extremes(spark, days):
+@pytest.mark.parametrize("longest", [1, 7, 364])
+def test_extremes_of_any_span(longest):
+    draw = np.random.default_rng(4)
+    values, last = draw.integers(0, 1000, 600), np.arange(600)
+    first = np.maximum(last - draw.integers(0, longest, 600), 0)
+    spans = [values[start : end + 1] for start, end in zip(first, last)]
+    assert extremes_between(values, first, last, np.maximum).tolist() == [span.max() for span in spans]
+    assert extremes_between(values, first, last, np.minimum).tolist() == [span.min() for span in spans]
+
+
+@pytest.mark.parametrize("job", [jobs.rolling_price_measures, jobs.exponential_averages])
+def test_histories_that_span_several_batches(spark, tables, setting, job):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
     draw = random.Random(4)
-    rows = [(key, date(1969, 1, 1) + timedelta(day), draw.randint(0, 99)) for key in "ab" for day in draw.sample(range(1200), 300)]
-    found = with_earlier_extremes(small_table(spark, rows, "key string, day date, x int"), "key", "day", "x", days)
-    spans = [[y for other, then, y in rows if other == key and 0 < (day - then).days <= days] for key, day, _ in rows]
-    assert rows_of(found) == sorted((*row, max(span, default=None), min(span, default=None)) for row, span in zip(rows, spans))
+    # The closes of HUGE differ in digits that a double does not hold.
+    lengths = {"LONG": 300, "HUGE": 19, "EXACT": 64, **{f"SHORT{number}": number for number in range(1, 25)}}
+    rows = [
+        bar(ticker, date(1969, 1, 1) + timedelta(day), 10**20 * (ticker == "HUGE") + draw.randint(0, 99))
+        for ticker, length in lengths.items()
+        for day in draw.sample(range(1200), length)
+    ]
+    assert_matches_sql(spark, job, tables(stock_prices=rows))
+
+
+def test_requests_are_served_alike_when_their_spans_are_too_many_to_broadcast(spark, odd):
+    assert_matches_sql(spark, jobs.serve_price_requests, odd, max_broadcast_bytes=0)
+
+
+def test_only_a_table_of_measured_size_is_broadcast(spark):
+    rows = small_table(spark, [("x" * 1000, 1), (None, 2)], "key string, n int")
+    assert broadcast_if_small(rows, max_bytes=1000) is None
+    assert rows_of(broadcast_if_small(rows, max_bytes=2000)) == rows_of(rows)
 
 
 @pytest.mark.parametrize(("same_time", "facts"), [(True, [None, "x", None, None]), (False, [None, None, "x", None])])

@@ -11,6 +11,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import NOON, add_file, html_table, odd_tables, page
 from tickmere import jobs
+from tickmere.functions.markup import has_table, marked_table
 from tickmere.sources.pages import MEMBER_CELLS, table_rows
 from tickmere.sources.tables import small_table
 
@@ -40,6 +41,15 @@ def test_first_table(first_tables, name):
     assert [row[2:] for row in first_tables if row[0] == name] == PAGES[name][1]
 
 
+def test_pages_have_a_table_exactly_where_one_is_read(spark):
+    tableless = ["", "<!-- <table>", "<a title='<table>'>", "<tables>", "1 < 2 <table", "<STYLE><table></style>"]
+    late = "<p>1 < 2</p><!-- -->" * 50_000 + "<TABLE\nid=x>"
+    texts = [*(html for html, _ in PAGES.values()), *tableless, late]
+    pages = small_table(spark, [(html,) for html in texts], "html string")
+    verdicts = pages.select(has_table("html"), marked_table("html", 1).isNotNull()).collect()
+    assert [found for found, _ in verdicts] == [read for _, read in verdicts]
+
+
 def test_large_page_is_read_whole(spark):
     html = html_table([f"S{number}", "x" * 500] for number in range(20_000))
     rows = table_rows(small_table(spark, [(html,)], "html string"), 1, ["symbol"])

@@ -28,6 +28,12 @@ def test_upsert_rewrites_only_the_parts_it_touches(spark, table):
     assert rows_of(table.read(parts=[0], before=1)) == [(1, "a"), (2, "b")]
 
 
+def test_superseded_folders_are_those_that_no_restart_needs(spark, table):
+    for step, key in enumerate((1, 11, 1, 1)):
+        table.upsert(step, small_table(spark, [(key, "a")], SCHEMA), ["key"])
+    assert table.superseded_folders() == [f"{table.path}/step=0/part=0"]
+
+
 def test_a_step_takes_effect_once(spark, table):
     for step in (0, 0, 1, 1):
         table.append(step, small_table(spark, [(1, "a")], SCHEMA))

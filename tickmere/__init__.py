@@ -1,14 +1,35 @@
 """Tickmere: a market-data lake on Spark.
 
 It collects per-ticker feeds, lands them as CSV, loads each file once into all-text raw tables and
-serves typed views and analyses on top. The jobs are in :mod:`tickmere.plans` and
-:mod:`tickmere.streaming`.
+serves typed views and analyses on top. This module offers what it takes to collect and to keep a lake;
+:mod:`tickmere.jobs` has the jobs that run on tables.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
+from tickmere.lake.layout import Lake
+from tickmere.lake.update import load_landed_files, resume, update
+from tickmere.plans.collection.collector import Collector
+from tickmere.plans.collection.own_feeds import collect_grids, collect_typed
+from tickmere.session import build_session
+from tickmere.sources.calls import CallPolicy
+from tickmere.sources.vendors import LiveVendor
+
+__all__ = [
+    "CallPolicy",
+    "Collector",
+    "Lake",
+    "LiveVendor",
+    "build_session",
+    "collect_grids",
+    "collect_typed",
+    "load_landed_files",
+    "resume",
+    "update",
+]
+
 # The few Python helpers that run inside tasks travel with the task, so that executors do not need
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,57 +1,70 @@
-"""The command line: list the jobs, run one, update a lake, or query it with SQL."""
+"""The command line: list the jobs, run one, keep a lake up to date, or query it with SQL."""
 
 from __future__ import annotations
 
 import argparse
 import ast
 import inspect
+import logging
 import pkgutil
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tickmere import jobs
 from tickmere.functions.dates import INTERVALS
 from tickmere.lake.layout import Lake
-from tickmere.lake.update import update
+from tickmere.lake.update import load_landed_files, resume, update
 from tickmere.runs import DEFAULT_RUN_INTERVAL
 from tickmere.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickmere").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickmere", description="A market-data lake on Spark.")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="show every job with its purpose").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run one job")
-    run.set_defaults(command=_run)
+    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(command=action)
+        return added
+
+    command("list", _list)
+
+    run = command("run", _run)
     run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="a name that 'list' shows")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="FOLDER", help="read NAME.parquet in this folder")
     source.add_argument("--lake", metavar="ROOT", help="read the raw tables of this lake")
-    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
-
-    refresh = commands.add_parser("update", help="collect, land and load one run")
-    refresh.set_defaults(command=_update)
-    refresh.add_argument("--lake", required=True, metavar="ROOT")
-    refresh.add_argument("--vendor", required=True, metavar="MODULE:NAME", help="where your LiveVendor is defined")
-    refresh.add_argument("--start-date", metavar="M/D/YYYY", help="first day of the prices (default: today)")
-    refresh.add_argument("--end-date", metavar="M/D/YYYY", help="last day of the prices (default: today)")
-    refresh.add_argument("--interval", choices=INTERVALS, default=DEFAULT_RUN_INTERVAL)
-    refresh.add_argument("--start-over", action="store_true", help="let nothing older stay visible")
-
-    query = commands.add_parser("sql", help="query a lake's raw tables and views")
-    query.set_defaults(command=_sql)
+    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
+
+    new_run = command("update", _update)
+    new_run.add_argument("--start-date", metavar="M/D/YYYY", help="first day of the prices (default: today)")
+    new_run.add_argument("--end-date", metavar="M/D/YYYY", help="last day of the prices (default: today)")
+    new_run.add_argument("--interval", choices=INTERVALS, default=DEFAULT_RUN_INTERVAL)
+    new_run.add_argument("--start-over", action="store_true", help="let nothing older stay visible")
+
+    stopped_run = command("resume", _resume)
+
+    load = command("load", _load)
+    load.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for new files at this interval")
+
+    query = command("sql", _sql)
     query.add_argument("statement")
-    query.add_argument("--lake", required=True, metavar="ROOT")
 
-    for command in (run, query):
-        command.add_argument("--result", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
+    for on_lake in (new_run, stopped_run, load, query, command("superseded", _superseded)):
+        on_lake.add_argument("--lake", required=True, metavar="ROOT")
+    for calling in (new_run, stopped_run):
+        calling.add_argument("--vendor", required=True, metavar="MODULE:NAME", help="where your LiveVendor is defined")
+    for reading in (run, query):
+        reading.add_argument("--result", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     return parser
 
 
@@ -66,27 +79,54 @@ def _option(text: str) -> tuple[str, object]:
 
 
 def _list(arguments: argparse.Namespace) -> None:
+    """Show every job with its purpose."""
     for name in jobs.__all__:
         print(f"{name:30} {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    """Run one job."""
     spark = build_session()
     source = arguments.tables or Lake(spark, arguments.lake).tables()
     _deliver(getattr(jobs, arguments.job)(spark, source, **dict(arguments.set)), arguments.result)
 
 
 def _update(arguments: argparse.Namespace) -> None:
+    """Collect, land and load one run."""
     vendor = pkgutil.resolve_name(arguments.vendor)
-    lake = Lake(build_session(), arguments.lake)
-    run = update(lake, vendor, arguments.start_date, arguments.end_date, arguments.interval, arguments.start_over)
-    print(f"finished run {run.run_id}")
+    update(_lake(arguments), vendor, arguments.start_date, arguments.end_date, arguments.interval, arguments.start_over)
+
+
+def _resume(arguments: argparse.Namespace) -> None:
+    """Finish a run that was stopped."""
+    if not resume(_lake(arguments), pkgutil.resolve_name(arguments.vendor)):
+        print("no run was stopped")
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    """Load the stats and price files that others have put into the landing folders."""
+    lake = _lake(arguments)
+    load_landed_files(lake)
+    while arguments.every:
+        time.sleep(arguments.every)
+        load_landed_files(lake)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    Lake(spark, arguments.lake).publish()
-    _deliver(spark.sql(arguments.statement), arguments.result)
+    """Query a lake's raw tables and views."""
+    lake = _lake(arguments)
+    lake.publish()
+    _deliver(lake.spark.sql(arguments.statement), arguments.result)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders that a lake no longer reads."""
+    for folder in _lake(arguments).superseded_folders():
+        print(folder)
+
+
+def _lake(arguments: argparse.Namespace) -> Lake:
+    return Lake(build_session(), arguments.lake)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

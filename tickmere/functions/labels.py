@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmere.schemas import METRICS
 
+# How a column name spells the characters of a label that it cannot hold.
+_SPELLINGS = {"(": "_", ")": "_", " ": "_", "/": "_over_"}
+
 
 def normalised_label_sql(label: str) -> str:
     """SQL for :func:`normalised_label`."""
-    # Brackets and blanks become underscores, and a slash is spelt out.
-    return f"replace(translate({label}, '() ', '___'), '/', '_over_')"
+    for character, spelling in _SPELLINGS.items():
+        label = f"replace({label}, '{character}', '{spelling}')"
+    return label
 
 
 def normalised_label(label: str) -> Column:
@@ -25,5 +31,6 @@ def metric_position_sql(label: str) -> str:
     Case and underscores are ignored, because the vendor's spelling of a label drifts.
     """
     keys = ", ".join(f"'{name.replace('_', '')}'" for name in METRICS)
-    key = f"lower(replace({normalised_label_sql(label)}, '_', ''))"
+    # The metrics' names are ASCII, so there is no need for lower(), which loads Unicode's case tables for seconds.
+    key = f"translate({normalised_label_sql(label)}, '{ascii_uppercase}_', '{ascii_lowercase}')"
     return f"CAST(nullif(array_position(array({keys}), {key}), 0) AS int)"

@@ -39,6 +39,12 @@ def _add_piece(state: Column, piece: Column, number: int) -> Column:
     return F.struct(depth.alias("depth"), seen.alias("seen"), text.alias("text"))
 
 
+def has_table(page: str) -> Column:
+    """Whether a page opens a table outside its comments and scripts. Reading stops at the first one."""
+    opening = rf"<table(?=[\s/>]){_ATTRIBUTES}"
+    return F.col(page).rlike(rf"(?is)\A(?:[^<]++|(?!{opening})(?>{_MARKUP}|<))*+<").eqNullSafe(True)
+
+
 def marked_table(page: str, number: int) -> Column:
     """Table ``number`` (from 1) of a page as marked text, or null if the page has no such table.
 

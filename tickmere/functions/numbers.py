@@ -26,6 +26,15 @@ def decimal_sql(text: str) -> str:
     return f"try_cast({guarded} AS {DECIMAL})"
 
 
+def double_sql(text: str) -> str:
+    """SQL for text as a finite double, else null."""
+    return _finite_sql(f"try_cast({text} AS double)")
+
+
+def _finite_sql(number: str) -> str:
+    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
+
+
 def _scaled_sql(text: str, factor: str) -> str:
     # The product keeps six decimals, which loses nothing with a factor of 1000 or more.
     return f"try_cast(try_multiply({decimal_sql(text)}, {factor}) AS {DECIMAL})"
@@ -80,4 +89,4 @@ def ratio(numerator: str, denominator: str) -> Column:
 
 def finite(number: str) -> Column:
     """The double itself, or null for NaN and the infinities."""
-    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
+    return F.expr(_finite_sql(number))

@@ -2,20 +2,19 @@
 
 ::
 
-    ROOT/runs/00000001_7001.json               one record per finished run; the last names the generation
+    ROOT/runs/run-7001/                        a run's arguments, its answers and what it collected from them
+    ROOT/finished/00000001_7001.json           one record per finished run; the last names the generation
     ROOT/GENERATION/landing/FOLDER/run-7001/   the CSV batches of a feed
     ROOT/GENERATION/raw/TABLE/                 stats and prices, appended to; the dimension, a version per run
     ROOT/GENERATION/checkpoints/TABLE/         which files have been loaded
-    ROOT/GENERATION/run-7001/                  a run's answers and the tickers that it missed
 
 Nothing is overwritten or deleted. Starting over opens a new generation, and the old one stops being
-visible when that run finishes. Generations that no record points to any more can be removed by hand.
+visible when that run finishes. :meth:`Lake.superseded_folders` lists what can then be removed by hand.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql.types import StructType
 from tickmere.lake.views import define_views, name_tables
 from tickmere.runs import Run
 from tickmere.schemas import FEEDS, PRICES, STATS, SUMMARY, Feed
-from tickmere.sources.feed_files import MISFIT, batch_name, read_batches, stream_batches, write_batch
+from tickmere.sources.feed_files import MISFIT, read_batches, stream_batches
 from tickmere.sources.storage import Files
 from tickmere.sources.tables import Source, empty_table, read_table, table_path
 from tickmere.streaming.job import run_stream
@@ -45,10 +44,10 @@ class Generation:
         self._files = Files(spark, root)
 
     def create(self) -> None:
-        """Make the landing folders and the empty raw tables, where they are missing."""
-        for feed in FEEDS:
-            self._files.make_folder(self.landing(feed))
-            self._files.make_folder(self._raw(feed))
+        """Make the landing folders and the empty all-text raw tables, where they are missing."""
+        for folder in (*map(self.landing, FEEDS), *map(self._raw, FEEDS)):
+            if not self._files.exists(folder):
+                self._files.make_folder(folder)
 
     def adopt(self, source: Source) -> None:
         """Start with the three raw tables of ``source``. Those in a folder are read where they lie."""
@@ -63,24 +62,19 @@ class Generation:
         """The feed's folder. Any CSV file that is put into that of a fact feed is taken by the next load."""
         return f"{self.path}/landing/{feed.folder}"
 
-    def run_folder(self, run: Run) -> str:
-        return f"{self.path}/run-{run.run_id}"
-
-    def land(self, run: Run, feed: Feed, rows: DataFrame) -> None:
-        """Write a run's batch of a feed, unless it has been landed."""
-        write_batch(rows, feed, self._batch(run, feed))
-
-    def load_new_files(self, feed: Feed, every: str | None = None) -> None:
-        """Append the landed files of a fact feed that have not been loaded, each exactly once.
+    def land(self, run: Run, feed: Feed, written: str) -> None:
+        """Move the batch that a run has ``written`` for a feed into the feed's folder, unless it is there."""
+        if not self._files.exists(self._landed(feed, run.run_id)):
+            self._files.move(written, self._landed(feed, run.run_id))
 
-        With ``every``, such as ``"1 minute"``, this keeps looking for new files instead of returning.
-        """
+    def load_new_files(self, feed: Feed) -> None:
+        """Append the landed files of a fact feed that have not been loaded, each exactly once."""
         writer = _with_file_path(stream_batches(self.spark, feed, self.landing(feed))).writeStream
-        run_stream(writer.format("parquet").option("path", self._raw(feed)), f"{self.path}/checkpoints/{feed.table}", every)
+        run_stream(writer.format("parquet").option("path", self._raw(feed)), f"{self.path}/checkpoints/{feed.table}")
 
     def load_dimension(self, run: Run) -> None:
         """Make a run's batch of the universe a new version of the dimension; earlier batches play no part."""
-        records = _with_file_path(read_batches(self.spark, SUMMARY, self._batch(run, SUMMARY)))
+        records = _with_file_path(read_batches(self.spark, SUMMARY, self._landed(SUMMARY, run.run_id)))
         self._files.publish(self._dimension(run.run_id), records.write.parquet)
 
     def loaded(self, feed: Feed, run_id: int | None) -> DataFrame:
@@ -89,19 +83,28 @@ class Generation:
         if feed is SUMMARY and run_id is None:
             return empty_table(self.spark, schema)
         path = self._dimension(run_id) if feed is SUMMARY else self._raw(feed)
-        return self.spark.read.schema(schema).parquet(path) if self._files.exists(path) else empty_table(self.spark, schema)
+        if not self._files.exists(path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def tables(self, run_id: int | None) -> dict[str, DataFrame]:
         """The raw tables as they are now, with the dimension of ``run_id``."""
-        tables = {feed.table: self.loaded(feed, run_id).where(f"{MISFIT} IS NULL").select(*feed.columns) for feed in FEEDS}
+        tables = {
+            feed.table: self.loaded(feed, run_id).where(f"{MISFIT} IS NULL").selectExpr(*feed.columns) for feed in FEEDS
+        }
         if self._files.exists(f"{self.path}/adopted.txt"):
             folder = self._files.read_text(f"{self.path}/adopted.txt")
+            # The first run replaces the adopted dimension; the adopted facts stay.
             for feed in FEEDS if run_id is None else FACT_FEEDS:
                 tables[feed.table] = read_table(self.spark, folder, feed.table).unionByName(tables[feed.table])
         return tables
 
-    def _batch(self, run: Run, feed: Feed) -> str:
-        return f"{self.landing(feed)}/run-{run.run_id}/{batch_name(feed, run.started_at)}"
+    def dimension_folders(self, run_id: int) -> list[str]:
+        """Where a run's version of the dimension was landed and loaded."""
+        return [self._landed(SUMMARY, run_id), self._dimension(run_id)]
+
+    def _landed(self, feed: Feed, run_id: int) -> str:
+        return f"{self.landing(feed)}/run-{run_id}"
 
     def _raw(self, feed: Feed) -> str:
         return f"{self.path}/raw/{feed.table}"
@@ -123,9 +126,30 @@ class Lake:
         if not self.finished_runs():
             self.generation().adopt(source)
 
+    def run_folder(self, run: Run) -> str:
+        return f"{self.root}/runs/run-{run.run_id}"
+
+    def begin(self, run: Run) -> None:
+        """Note a run's arguments, so that another job can resume it."""
+        self._files.publish_text(f"{self.run_folder(run)}/run.json", run.to_json())
+
+    def finish(self, run: Run) -> None:
+        """Record a run as done, which makes its generation and its version of the dimension the visible ones."""
+        record = {"run_id": run.run_id, "generation": self.generation(run).name}
+        name = f"{len(self._record_names()) + 1:08d}_{run.run_id}.json"
+        self._files.publish_text(f"{self.root}/finished/{name}", json.dumps(record))
+
     def finished_runs(self) -> list[int]:
         """The ids of the finished runs, in the order in which they were applied."""
-        return [int(name.removesuffix(".json").partition("_")[2]) for name in self._records()]
+        return [int(name.removesuffix(".json").partition("_")[2]) for name in self._record_names()]
+
+    def stopped_runs(self) -> list[Run]:
+        """The runs that began after the last finished one and did not finish, oldest first."""
+        finished = [f"run-{run_id}" for run_id in self.finished_runs()]
+        unfinished = set(self._files.names(f"{self.root}/runs")).difference(finished)
+        runs = sorted(filter(None, map(self._noted_run, unfinished)), key=lambda run: run.order)
+        last = self._noted_run(finished[-1]) if finished else None
+        return [run for run in runs if last is None or run.order > last.order]
 
     def generation(self, run: Run | None = None) -> Generation:
         """The visible generation, or the one that ``run`` writes to."""
@@ -133,34 +157,51 @@ class Lake:
             return Generation(self.spark, self.root, f"since-{run.run_id}")
         return Generation(self.spark, self.root, self._last_record()["generation"])
 
-    def finish(self, run: Run) -> None:
-        """Record a run as done, which makes its generation and its version of the dimension the visible ones."""
-        record = {**asdict(run), "started_at": run.started_at.isoformat(), "generation": self.generation(run).name}
-        name = f"{len(self._records()) + 1:08d}_{run.run_id}.json"
-        self._files.publish_text(f"{self.root}/runs/{name}", json.dumps(record))
-
     def tables(self) -> dict[str, DataFrame]:
         """The three raw tables by name, as they are now. Any job that reads only these takes this as its source."""
-        return self.generation().tables(self._last_record()["run_id"])
+        record = self._last_record()
+        return Generation(self.spark, self.root, record["generation"]).tables(record["run_id"])
 
     def rejected_lines(self, feed: Feed) -> DataFrame:
         """The landed lines of a feed that did not have its number of fields, with their file."""
         loaded = self.generation().loaded(feed, self._last_record()["run_id"])
         return loaded.where(f"{MISFIT} IS NOT NULL").select("file_path", MISFIT)
 
+    def uncollected(self, run: Run) -> DataFrame:
+        """The tickers that a run asked for and did not get, per ``feed``, with their last error."""
+        return self.spark.read.parquet(f"{self.run_folder(run)}/collected/uncollected")
+
     def publish(self) -> None:
-        """Name the raw tables in this session and define the three views over them."""
+        """Name the raw tables in this session and define the views over them.
+
+        An update does this for its own session. Another session calls it again to see what was loaded since.
+        """
         name_tables(self.tables())
-        define_views(self.spark, revisions_by_value=True)
+        define_views(self.spark)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the lake no longer reads: earlier generations and earlier versions of the dimension."""
+        visible = self.generation()
+        records = [self._record(name) for name in self._record_names()]
+        generations = {_FIRST_GENERATION, *(record["generation"] for record in records)} - {visible.name}
+        folders = [f"{self.root}/{name}" for name in sorted(generations)]
+        for record in records[:-1]:
+            folders += visible.dimension_folders(record["run_id"])
+        return [folder for folder in folders if self._files.exists(folder)]
+
+    def _noted_run(self, folder_name: str) -> Run | None:
+        path = f"{self.root}/runs/{folder_name}/run.json"
+        return Run.from_json(self._files.read_text(path)) if self._files.exists(path) else None
+
+    def _record_names(self) -> list[str]:
+        return self._files.names(f"{self.root}/finished")
 
-    def _records(self) -> list[str]:
-        return self._files.names(f"{self.root}/runs")
+    def _record(self, name: str) -> dict:
+        return json.loads(self._files.read_text(f"{self.root}/finished/{name}"))
 
     def _last_record(self) -> dict:
-        records = self._records()
-        if not records:
-            return {"run_id": None, "generation": _FIRST_GENERATION}
-        return json.loads(self._files.read_text(f"{self.root}/runs/{records[-1]}"))
+        names = self._record_names()
+        return self._record(names[-1]) if names else {"run_id": None, "generation": _FIRST_GENERATION}
 
 
 def _with_file_path(records: DataFrame) -> DataFrame:

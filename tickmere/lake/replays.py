@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmere.lake.layout import Lake
-from tickmere.lake.update import apply_run, land_run
+from tickmere.lake.update import apply_runs, collect_runs, land_run, load_run, resume
 from tickmere.operators.companies import rows_per_ticker
 from tickmere.runs import Run, runs_in_order
 from tickmere.schemas import STATS
@@ -26,17 +26,15 @@ _SIZES_SCHEMA = "run_id bigint, stats_rows bigint, price_rows bigint, summary_ro
 def update_start_over(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
     """Rebuild a lake that holds the raw tables of ``source`` from the newest run that starts over.
 
-    Returns the new price view's adjusted closes, growth and sectors; nothing if there is no such run.
+    Returns the adjusted closes, growth and sectors of the new price view at the vendor's full precision,
+    or nothing if there is no such run.
     """
     lake = Lake(spark, job_folder(spark, "lake", out_dir))
+    lake.adopt(source)
     fresh_starts = [run for run in _recorded_runs(spark, source) if run.start_over]
-    if fresh_starts:
-        lake.adopt(source)
-        apply_run(lake, RecordedVendor(source), fresh_starts[-1])
-    else:
-        lake.publish()
-    bars = spark.table("stock_prices_view").selectExpr(
-        "ticker", "date(process_date) AS process_date", "double(adjclose) AS adjclose", "adjclose_growth", "gics_sector"
+    apply_runs(lake, RecordedVendor(source), fresh_starts[-1:])
+    bars = spark.table("precise_prices_view").selectExpr(
+        "ticker", "date(process_date) AS process_date", "adjclose", "adjclose_growth", "gics_sector"
     )
     return bars if fresh_starts else bars.limit(0)
 
@@ -48,10 +46,9 @@ def update_incremental(spark: SparkSession, source: Source, *, out_dir: str | No
     """
     lake = Lake(spark, job_folder(spark, "lake", out_dir))
     lake.adopt(source)
-    for run in _recorded_runs(spark, source):
-        if not run.start_over:
-            apply_run(lake, RecordedVendor(source), run)
-    return rows_per_ticker(lake.tables()).select("ticker", "stats_rows", "price_rows", "summary_rows", "last_price_date")
+    apply_runs(lake, RecordedVendor(source), [run for run in _recorded_runs(spark, source) if not run.start_over])
+    tickers = rows_per_ticker(lake.tables())
+    return tickers.select("ticker", "stats_rows", "price_rows", "summary_rows", "last_price_date")
 
 
 def update_resume_after_stop(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
@@ -60,16 +57,22 @@ def update_resume_after_stop(spark: SparkSession, source: Source, *, out_dir: st
     The last run is then restarted by a job that knows only the lake's files. Returns the size of each
     raw table after every run, which must be what it would have been without the stop.
     """
-    root, vendor = job_folder(spark, "lake", out_dir), RecordedVendor(source)
+    lake, vendor = Lake(spark, job_folder(spark, "lake", out_dir)), RecordedVendor(source)
+    if lake.finished_runs():
+        raise ValueError(f"the drill needs an empty lake, but {lake.root} has finished runs")
     runs = _recorded_runs(spark, source)
+    collect_runs(lake, vendor, runs)
+
     sizes = [empty_table(spark, StructType.fromDDL(_SIZES_SCHEMA))]
     for run in runs:
-        if run is runs[-1]:
-            stopped = Lake(spark, root)
-            land_run(stopped, vendor, run)
-            stopped.generation(run).load_new_files(STATS)
-        lake = Lake(spark, root)
-        apply_run(lake, vendor, run)
+        land_run(lake, run)
+        if run is not runs[-1]:
+            load_run(lake, run)
+        else:
+            lake.generation(run).load_new_files(STATS)
+            # The stop: the prices and the dimension are landed but not loaded.
+            lake = Lake(spark, lake.root)
+            resume(lake, vendor)
         sizes.append(_table_sizes(lake, run))
     return reduce(DataFrame.unionByName, sizes)
 
@@ -81,7 +84,7 @@ def _recorded_runs(spark: SparkSession, source: Source) -> list[Run]:
 def _table_sizes(lake: Lake, run: Run) -> DataFrame:
     """One row of counts. The tables stay bound to the files that they have now, whatever later runs add."""
     tagged = [
-        table.select(F.lit(name).alias("name"), F.expr("process_date" if name == "stock_prices" else "NULL").alias("day"))
+        table.selectExpr(f"'{name}' AS name", "process_date AS day" if name == "stock_prices" else "NULL AS day")
         for name, table in lake.tables().items()
     ]
     return reduce(DataFrame.unionByName, tagged).agg(

@@ -5,6 +5,8 @@ Every step takes effect once however often it is repeated, so a run that was sto
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +16,16 @@ from tickmere.functions.numbers import finite
 from tickmere.lake.layout import FACT_FEEDS, Lake
 from tickmere.operators.answers import ANY_BODY, VALUATION_GRID, failures, price_rows, stats_rows
 from tickmere.runs import DEFAULT_RUN_INTERVAL, Run, new_run
-from tickmere.schemas import PRICE_VALUES, PRICES, STATS, SUMMARY
+from tickmere.schemas import PRICE_VALUES, PRICES, STATS, SUMMARY, Feed
 from tickmere.session import side_by_side
+from tickmere.sources.feed_files import batch_name, write_batch
 from tickmere.sources.pages import members
 from tickmere.sources.storage import Files
 from tickmere.sources.tables import read_table
 from tickmere.sources.vendors import RUN_TABLES, Vendor
 
+log = logging.getLogger(__name__)
+
 
 def update(
     lake: Lake,
@@ -36,38 +41,52 @@ def update(
     are appended and the dimension is replaced. With ``start_over``, nothing older stays visible.
     """
     run = new_run(start_date, end_date, interval, start_over)
-    apply_run(lake, vendor, run)
+    apply_runs(lake, vendor, [run])
     return run
 
 
-def apply_run(lake: Lake, vendor: Vendor, run: Run) -> None:
-    """Carry out or resume a run, unless it has finished, and publish the lake's tables and views."""
-    if run.run_id not in lake.finished_runs():
-        land_run(lake, vendor, run)
+def resume(lake: Lake, vendor: Vendor) -> list[Run]:
+    """Finish the runs that were stopped and return them. Answers that they had stored are not asked for again."""
+    runs = lake.stopped_runs()
+    apply_runs(lake, vendor, runs)
+    return runs
+
+
+def apply_runs(lake: Lake, vendor: Vendor, runs: Sequence[Run]) -> None:
+    """Carry out those of ``runs`` that have not finished, in this order, and publish the tables and views."""
+    finished = set(lake.finished_runs())
+    pending = [run for run in runs if run.run_id not in finished]
+    collect_runs(lake, vendor, pending)
+    for run in pending:
+        land_run(lake, run)
         load_run(lake, run)
     lake.publish()
 
 
-def land_run(lake: Lake, vendor: Vendor, run: Run) -> None:
-    """Collect a run's three feeds and land them. The tickers that it missed go to its folder, as ``uncollected``."""
-    spark, generation, retries = lake.spark, lake.generation(run), vendor.policy.retries
-    generation.create()
-    folder = generation.run_folder(run)
-    answered = vendor.ask(spark, run, folder)
-    pages, valuations, prices = (read_table(spark, answered, name) for name in RUN_TABLES)
-
-    def record_failures() -> None:
-        stats = failures(valuations, VALUATION_GRID, retries).withColumn("feed", F.lit("stats"))
-        missed = stats.unionByName(failures(prices, ANY_BODY, retries).withColumn("feed", F.lit("prices")))
-        Files(spark, folder).publish(f"{folder}/uncollected", missed.write.parquet)
+def collect_runs(lake: Lake, vendor: Vendor, runs: Sequence[Run]) -> None:
+    """Write each run's three feeds as CSV, and the tickers that it missed, into the run's own folder.
 
-    side_by_side(
-        spark,
-        lambda: generation.land(run, SUMMARY, members(pages.select("html"))),
-        lambda: generation.land(run, STATS, stats_rows(valuations, retries)),
-        lambda: generation.land(run, PRICES, _bars_in_range(price_rows(prices, retries), run)),
-        record_failures,
-    )
+    The vendor is asked for one run after the other. The rest touches no table, so a backlog of runs is
+    worked off side by side.
+    """
+    files, collections = Files(lake.spark, lake.root), []
+    for run in runs:
+        log.info("run %s: collecting", run.run_id)
+        lake.begin(run)
+        answered = vendor.ask(lake.spark, run, lake.run_folder(run))
+        answers = [read_table(lake.spark, answered, name) for name in RUN_TABLES]
+        write = partial(_write_feeds, run, vendor.policy.retries, *answers)
+        collections.append(partial(files.publish, f"{lake.run_folder(run)}/collected", write))
+    side_by_side(lake.spark, *collections)
+
+
+def land_run(lake: Lake, run: Run) -> None:
+    """Move a collected run's batches into the feeds' folders, which are new ones if the run starts over."""
+    generation = lake.generation(run)
+    generation.create()
+    for feed in (STATS, PRICES, SUMMARY):
+        generation.land(run, feed, f"{lake.run_folder(run)}/collected/{feed.folder}")
+    log.info("run %s: landed in %s", run.run_id, generation.path)
 
 
 def load_run(lake: Lake, run: Run) -> None:
@@ -76,6 +95,35 @@ def load_run(lake: Lake, run: Run) -> None:
     appends = [partial(generation.load_new_files, feed) for feed in FACT_FEEDS]
     side_by_side(lake.spark, *appends, partial(generation.load_dimension, run))
     lake.finish(run)
+    log.info("run %s: loaded and finished", run.run_id)
+
+
+def load_landed_files(lake: Lake) -> None:
+    """Between runs, load the stats and price files that others have put into the feeds' folders."""
+    generation = lake.generation()
+    generation.create()
+    side_by_side(lake.spark, *[partial(generation.load_new_files, feed) for feed in FACT_FEEDS])
+    lake.publish()
+
+
+def _write_feeds(
+    run: Run, retries: int, pages: DataFrame, valuations: DataFrame, prices: DataFrame, folder: str
+) -> None:
+    def write(feed: Feed, rows: DataFrame) -> None:
+        write_batch(rows, feed, f"{folder}/{feed.folder}/{batch_name(feed, run.started_at)}")
+
+    def write_uncollected() -> None:
+        without_stats = failures(valuations, VALUATION_GRID, retries).withColumn("feed", F.lit("stats"))
+        without_prices = failures(prices, ANY_BODY, retries).withColumn("feed", F.lit("prices"))
+        without_stats.unionByName(without_prices).write.parquet(f"{folder}/uncollected")
+
+    side_by_side(
+        pages.sparkSession,
+        lambda: write(SUMMARY, members(pages.select("html"))),
+        lambda: write(STATS, stats_rows(valuations, retries)),
+        lambda: write(PRICES, _bars_in_range(price_rows(prices, retries), run)),
+        write_uncollected,
+    )
 
 
 def _bars_in_range(bars: DataFrame, run: Run) -> DataFrame:

@@ -5,7 +5,7 @@ WITH fresh_start AS (
            [if(isfinite(price), price, NULL) FOR price IN [open, high, low, close, adjclose]] AS prices
     FROM collected_bars JOIN fresh_start USING (run_id)
 ), grown AS (
-    SELECT ticker, process_date, round(prices[5], 8) AS adjclose,
+    SELECT ticker, process_date, prices[5] AS adjclose,
            adjclose / nullif(lag(adjclose) OVER (PARTITION BY ticker ORDER BY process_date, adjclose), 0) AS adjclose_growth
     FROM distinct_bars
 )

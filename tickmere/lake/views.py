@@ -1,7 +1,8 @@
-"""The three named views over the raw tables.
+"""The named views over the raw tables.
 
 They are defined as SQL over the tables' names, so each query on a view sees what those names stand for
-at that time. As with any file table, ``REFRESH TABLE`` shows files that another session has added.
+at that time. Files that another session has added show after ``REFRESH TABLE``, as with any file table,
+or for a lake after :meth:`~tickmere.lake.layout.Lake.publish`.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmere.functions.numbers import decimal_sql, ratio_sql, size_sql
+from tickmere.functions.numbers import decimal_sql, double_sql, ratio_sql, size_sql
 from tickmere.operators.companies import STATS_PRECEDENCE
 from tickmere.operators.windows import lag_in_blocks_sql
-from tickmere.schemas import BAR_COLUMNS, COMPANY_DETAILS, PRICE_VALUES, RATIO_METRICS, SIZE_METRICS
+from tickmere.schemas import BAR_COLUMNS, COMPANY_DETAILS, RATIO_METRICS, SIZE_METRICS
 from tickmere.sources.tables import Source, read_table
 
 _DETAILS = ", ".join(COMPANY_DETAILS)
+_DATES_SQL = "SELECT DISTINCT process_date FROM stock_prices"
 
 
 def stats_view(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,14 +49,15 @@ def name_tables(tables: Mapping[str, DataFrame]) -> None:
         table.createOrReplaceTempView(name)
 
 
-def define_views(spark: SparkSession, revisions_by_value: bool = False) -> None:
-    """Define all three views over the tables that :func:`name_tables` has named.
+def define_views(spark: SparkSession) -> None:
+    """Define the stats, price and date views over the tables that :func:`name_tables` has named.
 
-    The versions of one day's bar follow each other in the text order of their adjusted close, or in
-    its numeric order with ``revisions_by_value``.
+    ``precise_prices_view`` is the price view in doubles, as the vendor sent them. In it the versions of one
+    day's bar follow each other by the value of their adjusted close instead of by its text.
     """
     _define(spark, "stats_view", _stats_sql())
-    _define(spark, "stock_prices_view", _prices_sql(revisions_by_value))
+    _define(spark, "stock_prices_view", _prices_sql())
+    _define(spark, "precise_prices_view", _prices_sql(precise=True))
     _define(spark, "unique_date_view", _DATES_SQL)
 
 
@@ -81,25 +84,24 @@ def _stats_sql() -> str:
     """
 
 
-def _prices_sql(revisions_by_value: bool = False) -> str:
+def _prices_sql(precise: bool = False) -> str:
+    number = double_sql if precise else decimal_sql
+    order = ["process_date", "level" if precise else "adjclose", "open", "high", "low", "close", "volume"]
     # A ticker that is polled all day has any number of distinct bars, so its lag is taken day by day.
-    order = ["process_date", *["level"] * revisions_by_value, "adjclose", "open", "high", "low", "close", "volume"]
     bars = lag_in_blocks_sql(
         rows=f"""
-            SELECT *, {decimal_sql("adjclose")} AS level
+            SELECT *, {number("adjclose")} AS level
             FROM (SELECT DISTINCT {", ".join(BAR_COLUMNS)} FROM stock_prices)""",
         key="ticker",
         block="left(process_date, 10)",
         order=", ".join(f"{name} NULLS LAST" for name in order),
         value="level",
     )
-    prices = ", ".join(f"{decimal_sql(name)} AS {name}" for name in PRICE_VALUES[:4])
+    prices = ", ".join(f"{number(name)} AS {name}" for name in ("open", "high", "low", "close"))
+    # The growth is taken before the join, so a repeated symbol repeats rows without changing it.
     return f"""
         SELECT bars.process_date, {prices}, level AS adjclose, {ratio_sql("level", "previous")} AS adjclose_growth,
-               {decimal_sql("volume")} AS volume, ticker, {_DETAILS}
+               {number("volume")} AS volume, ticker, {_DETAILS}
         FROM ({bars}) AS bars
         LEFT JOIN ticker_summary ON ticker = symbol
     """
-
-
-_DATES_SQL = "SELECT DISTINCT process_date FROM stock_prices"

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmere.sources.storage import materialise
+
+# The largest table that is sent to every executor on purpose.
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null is a value like any other."""
@@ -44,3 +49,11 @@ def join_as_of(left: DataFrame, right: DataFrame, key: str, time: str, *, same_t
     )
     filled = timeline.withColumn("_fact", F.last("_fact", ignorenulls=True).over(so_far))
     return filled.where("_is_left").select(*left.columns, "_fact.*")
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
+    """A table of flat columns, computed and marked for broadcast, or None if its measured size is too great."""
+    stored = materialise(rows)
+    widths = [f"16 + coalesce(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in rows.dtypes]
+    (n_bytes,) = stored.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
+    return F.broadcast(stored) if n_bytes <= max_bytes else None

@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 TILE = ("low_block", "high_block")
 
 
-def into_tiles(rows: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
+def into_tiles(rows: DataFrame, group: Sequence[str], block_size: int, members: DataFrame | None = None) -> DataFrame:
     """Deal each group's tickers into blocks of about ``block_size`` and send them to their tiles.
 
     A tile is two blocks of a group, or one block with itself, so any two tickers of a group meet in
     exactly one tile where they are in different blocks or the tile has only one. A group that holds
     most of the universe becomes many small tasks, and a ticker alone in its group is dropped. Adds
     ``block``, ``low_block`` and ``high_block``.
+
+    The groups are counted in ``members`` if given, a table that has at least the rows' tickers and is
+    cheaper to compute a second time.
     """
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size")).where("_size > 1")
+    counted = rows if members is None else members
+    sizes = counted.groupBy(*group).agg(F.count("*").alias("_size")).where("_size > 1")
     n_blocks = f"CAST(ceil(_size / {int(block_size)}) AS int)"
     dealt = rows.join(sizes, list(group)).selectExpr(
         *rows.columns,

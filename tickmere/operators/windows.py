@@ -1,36 +1,7 @@
-"""Window computations that would be slow or skewed if written as one plain window."""
+"""A window computation that would be skewed if written as one plain window."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-
-def with_earlier_extremes(rows: DataFrame, key: str, day: str, value: str, days: int) -> DataFrame:
-    """Add ``earlier_high`` and ``earlier_low``: the extremes of ``value`` in the ``days`` days before a row.
-
-    Spark recomputes a sliding frame for every row. Cut into blocks of ``days``, a span is the end of
-    one block and the start of the next, and both are running extremes. For the first of the two each
-    row also visits the following block. There must be one row per key and day.
-    """
-    visits = rows.withColumn("_visitor", F.expr("explode(array(false, true))")).withColumns(
-        {
-            "_block": F.expr(f"floor(unix_date({day}) / {days}) + CAST(_visitor AS int)"),
-            "_offset": F.expr(f"pmod(unix_date({day}), {days})"),
-        }
-    )
-    block = Window.partitionBy(key, "_block")
-    block_end = block.orderBy(F.desc("_offset"), F.desc("_visitor")).rowsBetween(Window.unboundedPreceding, 0)
-    visiting = F.when(F.col("_visitor"), F.col(value))
-    own = visits.withColumns({"_high": F.max(visiting).over(block_end), "_low": F.min(visiting).over(block_end)})
-
-    block_start = block.orderBy("_offset").rowsBetween(Window.unboundedPreceding, -1)
-    return own.where("NOT _visitor").select(
-        *rows.columns,
-        F.greatest("_high", F.max(value).over(block_start)).alias("earlier_high"),
-        F.least("_low", F.min(value).over(block_start)).alias("earlier_low"),
-    )
-
 
 def lag_in_blocks_sql(rows: str, key: str, block: str, order: str, value: str) -> str:
     """SQL that adds ``previous``, the lag of ``value`` per ``key``, without giving a key to one task.

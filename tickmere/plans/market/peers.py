@@ -77,6 +77,8 @@ def comoving_groups(
 
 
 def _industry_tiles(spark: SparkSession, source: Source, min_days: int, block_size: int) -> GroupedData:
-    series = return_series(read_table(spark, source, "stock_prices"), min_days).where("varies").select("ticker", "returns")
+    """The return series that can correlate at all, grouped by industry and tile."""
+    series = return_series(read_table(spark, source, "stock_prices"), min_days).where("varies")
     industries = company_detail(read_table(spark, source, "ticker_summary"), _INDUSTRY)
-    return into_tiles(series.join(industries, "ticker"), [_INDUSTRY], block_size).groupBy(_INDUSTRY, *TILE)
+    classed = series.select("ticker", "returns").join(industries, "ticker")
+    return into_tiles(classed, [_INDUSTRY], block_size, members=industries).groupBy(_INDUSTRY, *TILE)

@@ -10,14 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.operators.bars import return_series
-from tickmere.operators.series import BLOCK_SIZE, as_matrix, in_blocks
+from tickmere.operators.series import BLOCK_SIZE, in_blocks
 from tickmere.operators.tiles import TILE, into_tiles
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
@@ -26,6 +28,8 @@ from tickmere.sources.tables import Source, read_table
 _WORDS = 8
 _SIGNATURE = [f"word_{place}" for place in range(_WORDS)]
 
+_ENTRY = np.dtype([("day", "<i4"), ("value", "<f8")])
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -60,37 +64,67 @@ def approx_twin_series(
     with probability ``recall``, and a closer one more surely.
     """
     series = return_series(read_table(spark, source, "stock_prices"), min_returns).where("length > 0")
-    series = materialise(series.select("ticker", "returns", "length"))
-    hashing = Hashing.choose(series.count(), threshold, recall)
-    candidates = _candidates(_hashed(series, hashing), hashing, block_size)
+    pack = F.arrow_udf(_unit_vectors, "binary")
+    vectors = materialise(series.select("ticker", pack("returns", "length").alias("vector")))
+    hashing = Hashing.choose(vectors.count(), threshold, recall)
+
+    pairs = _candidates(_hashed(vectors, hashing), hashing, block_size)
+    for side in "ab":
+        # Spark takes a vector for a few bytes and would broadcast them all, so the join is told to shuffle.
+        pairs = pairs.join(vectors.toDF(f"ticker_{side}", f"vector_{side}").hint("merge"), f"ticker_{side}")
+    # Declared nondeterministic so that the filter does not compute it a second time.
+    cosine = F.arrow_udf(_dot_products, "double").asNondeterministic()
+    compared = pairs.select("ticker_a", "ticker_b", cosine("vector_a", "vector_b").alias("similarity"))
+    return compared.where(F.col("similarity") >= threshold)
+
+
+def _unit_vectors(returns: pa.Array, length: pa.Array) -> pa.Array:
+    """Each series scaled to length one and packed as ``_ENTRY`` records in day order, which move as one value."""
+    flat = pc.list_flatten(returns)
+    n_entries = pc.list_value_length(returns).to_numpy()
+    owner = np.repeat(np.arange(len(returns)), n_entries)
+    entries = np.empty(len(flat), _ENTRY)
+    entries["day"] = flat.field("day").to_numpy()
+    entries["value"] = flat.field("value").to_numpy() / length.to_numpy()[owner]
+    in_order = entries[np.lexsort((entries["day"], owner))]
+    return pa.array([vector.tobytes() for vector in np.split(in_order, n_entries.cumsum()[:-1])], pa.binary())
+
+
+def _unpacked(vectors: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(vector.as_buffer(), _ENTRY) for vector in vectors)
+
 
-    def side(name: str) -> DataFrame:
-        return series.selectExpr(f"ticker AS ticker_{name}", f"returns AS returns_{name}", f"length AS length_{name}")
+def _dot_products(left: pa.Array, right: pa.Array) -> pa.Array:
+    def dot(a: np.ndarray, b: np.ndarray) -> float:
+        _, in_a, in_b = np.intersect1d(a["day"], b["day"], assume_unique=True, return_indices=True)
+        return min(a["value"][in_a] @ b["value"][in_b], 1.0)
 
-    products = "map_zip_with(map_from_entries(returns_a), map_from_entries(returns_b), (day, a, b) -> coalesce(a * b, 0))"
-    cosine = f"least(aggregate(map_values({products}), 0d, (total, term) -> total + term) / (length_a * length_b), 1)"
-    compared = candidates.join(side("a"), "ticker_a").join(side("b"), "ticker_b")
-    return compared.selectExpr("ticker_a", "ticker_b", f"{cosine} AS similarity").where(F.col("similarity") >= threshold)
+    return pa.array(map(dot, _unpacked(left), _unpacked(right)), pa.float64())
 
 
-def _hashed(series: DataFrame, hashing: Hashing) -> DataFrame:
+def _hashed(vectors: DataFrame, hashing: Hashing) -> DataFrame:
     """Each ticker's signature words and its ``keys``, one per band."""
-    n_planes = 64 * _WORDS + hashing.n_bands * hashing.band_bits
+    n_signature_bits = 64 * _WORDS
+    n_planes = n_signature_bits + hashing.n_bands * hashing.band_bits
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
+        # A day's coefficients follow from the day alone, so all tasks use the same planes.
+        coefficients = cache(lambda day: np.random.default_rng(day % 2**32).standard_normal(n_planes, np.float32))
         for block in in_blocks(batches):
-            matrix, days = as_matrix(block["returns"])
-            # A day's coefficients follow from the day alone, so all tasks use the same planes.
-            for day in set(days.tolist()).difference(planes):
-                planes[day] = np.random.default_rng(day % 2**32).standard_normal(n_planes)
-            bits = np.nan_to_num(matrix) @ np.array([planes[day] for day in days.tolist()]) > 0
-            words = np.packbits(bits[:, : 64 * _WORDS], axis=1).view(np.int64)
-            keys = bits[:, 64 * _WORDS :].reshape(len(bits), hashing.n_bands, -1) @ (1 << np.arange(hashing.band_bits))
+            series = list(_unpacked(block["vector"]))
+            days = np.unique(np.concatenate([entries["day"] for entries in series]))
+            matrix = np.zeros((len(series), len(days)), np.float32)
+            for line, entries in zip(matrix, series):
+                line[np.searchsorted(days, entries["day"])] = entries["value"]
+
+            bits = matrix @ np.array([coefficients(day) for day in days.tolist()]) > 0
+            words = np.packbits(bits[:, :n_signature_bits], axis=1).view(np.int64)
+            bands = bits[:, n_signature_bits:].reshape(len(bits), hashing.n_bands, hashing.band_bits)
+            keys = bands @ (1 << np.arange(hashing.band_bits))
             yield pa.record_batch({"ticker": block["ticker"], **dict(zip(_SIGNATURE, words.T)), "keys": list(keys)})
 
     words = ", ".join(f"{word} bigint" for word in _SIGNATURE)
-    return materialise(series.select("ticker", "returns").mapInArrow(sign, f"ticker string, {words}, keys array<bigint>"))
+    return materialise(vectors.mapInArrow(sign, f"ticker string, {words}, keys array<bigint>"))
 
 
 def _candidates(hashed: DataFrame, hashing: Hashing, block_size: int) -> DataFrame:
@@ -99,7 +133,8 @@ def _candidates(hashed: DataFrame, hashing: Hashing, block_size: int) -> DataFra
     tiled = into_tiles(entries, ["band", "key"], block_size)
     low, high = (tiled.where(f"block = {end}_block").alias(end) for end in ("low", "high"))
     differing = " + ".join(f"bit_count(low.{word} ^ high.{word})" for word in _SIGNATURE)
-    close = low.join(high, ["band", "key", *TILE]).where(
+    close = low.join(high.hint("shuffle_hash"), ["band", "key", *TILE]).where(
         f"(low_block < high_block OR low.ticker < high.ticker) AND {differing} <= {hashing.max_differing_bits}"
     )
-    return close.selectExpr("least(low.ticker, high.ticker) AS ticker_a", "greatest(low.ticker, high.ticker) AS ticker_b").distinct()
+    in_order = ["least(low.ticker, high.ticker) AS ticker_a", "greatest(low.ticker, high.ticker) AS ticker_b"]
+    return close.selectExpr(*in_order).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickmere.functions.dates import INTERVALS, period_start, range_day
 from tickmere.operators.bars import current_bars, resample
 from tickmere.operators.companies import listed_tickers
-from tickmere.operators.joins import for_every_ticker
+from tickmere.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, for_every_ticker
 from tickmere.sources.calls import WHOLE_UNIVERSE
 from tickmere.sources.tables import Source, read_table
 
@@ -32,11 +32,26 @@ def resolve_ticker_requests(spark: SparkSession, source: Source) -> DataFrame:
     return resolved.selectExpr("request_id", "ticker", "n_times", "in_universe IS true AS in_universe")
 
 
-def serve_price_requests(spark: SparkSession, source: Source) -> DataFrame:
+def serve_price_requests(
+    spark: SparkSession, source: Source, *, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """The bars for all requests at once, each with its own tickers, date range and interval.
 
+    One row per request, ticker and period, rolled up from the current bars within the request's range.
     A request with an unreadable date, a reversed range or an unknown interval gets no rows.
     """
+    asked = _asked_tickers(spark, source)
+    # Joining on the year too keeps a request from being compared with a ticker's whole history.
+    years = asked.withColumn("year", F.expr("explode(sequence(year(first_day), year(last_day)))"))
+    prices = _rows_in_demand(read_table(spark, source, "stock_prices"), years, max_broadcast_bytes)
+    bars = current_bars(prices).withColumn("year", F.year("process_date"))
+    served = years.join(bars, ["ticker", "year"]).where("process_date BETWEEN first_day AND last_day")
+    period = period_start("process_date", "price_interval").alias("period_start")
+    return resample(served, ["request_id", "ticker", period]).drop("first_date", "last_date")
+
+
+def _judged_requests(spark: SparkSession, source: Source) -> DataFrame:
+    """The requests with their defaults filled in, their range as days, and the ``fault`` of any that is void."""
     requests = read_table(spark, source, "ticker_requests").withColumns(
         {
             "first_day": range_day("start_date", "requested_at"),
@@ -44,15 +59,35 @@ def serve_price_requests(spark: SparkSession, source: Source) -> DataFrame:
             "price_interval": F.coalesce("price_interval", F.lit("1d")),
         }
     )
-    valid = requests.where("first_day <= last_day").where(F.col("price_interval").isin(*INTERVALS))
+    fault = (
+        F.when(F.expr("first_day IS NULL OR last_day IS NULL"), "unreadable_date")
+        .when(F.expr("first_day > last_day"), "reversed_range")
+        .when(~F.col("price_interval").isin(*INTERVALS), "unknown_interval")
+    )
+    return requests.withColumn("fault", fault)
+
+
+def _asked_tickers(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per sound request and distinct ticker that it asks for, with its range and interval."""
+    sound = _judged_requests(spark, source).where("fault IS NULL")
     terms = ["request_id", "first_day", "last_day", "price_interval"]
-    named = valid.where(f"NOT ({_MEANS_UNIVERSE})").selectExpr(*terms, f"explode(array_distinct({_NAMED_TICKERS})) AS ticker")
+    each_ticker = f"explode(array_distinct({_NAMED_TICKERS})) AS ticker"
+    named = sound.where(f"NOT ({_MEANS_UNIVERSE})").selectExpr(*terms, each_ticker)
     universe = listed_tickers(read_table(spark, source, "ticker_summary"))
-    asked = named.unionByName(for_every_ticker(valid.where(_MEANS_UNIVERSE).select(*terms), universe))
+    return named.unionByName(for_every_ticker(sound.where(_MEANS_UNIVERSE).select(*terms), universe))
 
-    # Joining on the year too keeps a request from being compared with a ticker's whole history.
-    years = asked.withColumn("year", F.expr("explode(sequence(year(first_day), year(last_day)))"))
-    bars = current_bars(read_table(spark, source, "stock_prices")).withColumn("year", F.year("process_date"))
-    served = years.join(bars, ["ticker", "year"]).where("process_date BETWEEN first_day AND last_day")
-    period = period_start("process_date", "price_interval").alias("period_start")
-    return resample(served, ["request_id", "ticker", period]).drop("first_date", "last_date")
+
+def _rows_in_demand(prices: DataFrame, years: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Drop the raw rows that no request can reach before they are shuffled.
+
+    That takes one span of days per requested ticker and year in every executor. If those are too many,
+    all rows go on and the join with the requests does the choosing.
+    """
+    spans = years.groupBy(F.col("ticker").alias("asked"), F.expr("lpad(year, 4, '0') AS year")).agg(
+        F.expr("string(min(first_day)) AS first_day"), F.expr("string(max(last_day)) AS last_day")
+    )
+    everywhere = broadcast_if_small(spans, max_broadcast_bytes)
+    if everywhere is None:
+        return prices
+    reached = "ticker = asked AND left(process_date, 4) = year AND process_date BETWEEN first_day AND last_day"
+    return prices.join(everywhere, F.expr(reached), "left_semi")

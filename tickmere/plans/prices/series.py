@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import iso_day
 from tickmere.functions.numbers import DECIMAL
 from tickmere.operators.bars import BAR_KEY, by_day, daily_closes, daily_returns
-from tickmere.operators.windows import with_earlier_extremes
+from tickmere.operators.histories import extremes_between, history_starts, map_histories
 from tickmere.sources.tables import Source, read_table
 
 TRADING_DAYS_PER_YEAR = 252
 
+# The yearly high and low reach back 52 weeks.
+_YEAR_DAYS = 364
+
+_CLOSE_SCHEMA = f"ticker string, process_date date, adjclose {DECIMAL}"
+
 
 def ticker_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticker's total growth, worst fall from a peak and yearly volatility over its whole history."""
@@ -32,44 +42,71 @@ def ticker_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rolling_price_measures(spark: SparkSession, source: Source) -> DataFrame:
-    """Per close: the means of the last 20 and 50, the spread of the last 20, and the past year's high and low."""
-    closes = daily_closes(read_table(spark, source, "stock_prices")).withColumn("level", F.expr("double(adjclose)"))
-
-    def over_last(n: int, measure: Column) -> Column:
-        return F.when(F.row_number().over(by_day()) >= n, measure.over(by_day().rowsBetween(1 - n, 0)))
+    """Per close: the means of the last 20 and 50, the spread of the last 20, and the past year's high and low.
 
-    moving = closes.select(
-        *BAR_KEY,
-        "adjclose",
-        over_last(20, F.avg("level")).alias("mean_20"),
-        over_last(50, F.avg("level")).alias("mean_50"),
-        over_last(20, F.stddev_samp("level")).alias("spread_20"),
-    )
-    return with_earlier_extremes(moving, "ticker", "process_date", "adjclose", days=364).selectExpr(
-        *moving.columns,
-        "greatest(adjclose, earlier_high) AS year_high",
-        "least(adjclose, earlier_low) AS year_low",
-        "(adjclose > earlier_high) IS true AS new_high",
+    A mean or spread is null until the ticker has that many closes. ``new_high`` marks a close above all
+    earlier ones of its year. Spark would add up each sliding frame anew for every row, so the frames are
+    taken on arrays instead.
+    """
+    schema = (
+        f"{_CLOSE_SCHEMA}, mean_20 double, mean_50 double, spread_20 double, "
+        f"year_high {DECIMAL}, year_low {DECIMAL}, new_high boolean"
     )
+    return map_histories(_closes_with_level(spark, source), _rolling_measures, schema)
+
+
+def _rolling_measures(closes: pa.RecordBatch) -> pa.RecordBatch:
+    row, start = np.arange(closes.num_rows), history_starts(closes)
+
+    def over_last(n: int, measure: Callable) -> pa.Array:
+        frames = sliding_window_view(np.pad(closes["level"].to_numpy(), (n - 1, 0)), n)
+        return pa.array(measure(frames, axis=1), mask=row - start < n - 1)
+
+    # On this one time axis the tickers lie so far apart that no year reaches into another's days.
+    time = (start << 32) + closes["process_date"].cast(pa.int32()).to_numpy()
+    year_start = np.searchsorted(time, time - _YEAR_DAYS)
+
+    # The extremes are found among the closes' ranks, which keeps every digit of the decimals.
+    ascending = closes["adjclose"].unique().sort()
+    rank = pc.index_in(closes["adjclose"], ascending).to_numpy()
+    earlier_high = extremes_between(rank, year_start, np.maximum(row - 1, year_start), np.maximum)
+    measures = {
+        "mean_20": over_last(20, np.mean),
+        "mean_50": over_last(50, np.mean),
+        "spread_20": over_last(20, _sample_deviation),
+        "year_high": ascending.take(np.maximum(rank, earlier_high)),
+        "year_low": ascending.take(extremes_between(rank, year_start, row, np.minimum)),
+        "new_high": rank > earlier_high,
+    }
+    return pa.record_batch({name: closes[name] for name in (*BAR_KEY, "adjclose")} | measures)
+
+
+def _sample_deviation(frames: np.ndarray, axis: int) -> np.ndarray:
+    # Measured from each frame's last value, so that equal closes give exactly zero.
+    return np.std(frames - frames[:, -1:], axis=axis, ddof=1)
 
 
 def exponential_averages(spark: SparkSession, source: Source) -> DataFrame:
-    """Per close: its exponential averages of span 12 and 26 over the whole history, and their ratio.
+    """Per close: its exponential averages of span 12 and 26 over the whole history, and their ratio as ``trend``.
 
-    Each value builds on the one before, which no window function can express, so a task walks
-    through one ticker's days at a time.
+    Both start at the ticker's first close. Each value builds on the one before, which no window function
+    can express.
     """
+    schema = f"{_CLOSE_SCHEMA}, ema_12 double, ema_26 double"
+    averages = map_histories(_closes_with_level(spark, source), _exponential_averages, schema)
+    return averages.withColumn("trend", F.expr("ema_12 / ema_26"))
+
+
+def _exponential_averages(closes: pa.RecordBatch) -> pa.RecordBatch:
+    histories = closes["level"].to_pandas().groupby(history_starts(closes))
+    for span in (12, 26):
+        closes = closes.append_column(f"ema_{span}", pa.array(histories.ewm(span=span, adjust=False).mean()))
+    return closes.drop_columns("level")
 
-    def smooth(closes: pa.Table) -> pa.Table:
-        closes = closes.sort_by("process_date")
-        levels = closes["level"].to_pandas()
-        for span in (12, 26):
-            closes = closes.append_column(f"ema_{span}", pa.array(levels.ewm(span=span, adjust=False).mean()))
-        return closes.drop_columns("level")
 
-    closes = daily_closes(read_table(spark, source, "stock_prices")).withColumn("level", F.expr("double(adjclose)"))
-    schema = f"ticker string, process_date date, adjclose {DECIMAL}, ema_12 double, ema_26 double"
-    return closes.groupBy("ticker").applyInArrow(smooth, schema).withColumn("trend", F.expr("ema_12 / ema_26"))
+def _closes_with_level(spark: SparkSession, source: Source) -> DataFrame:
+    """The daily closes, each also as the double ``level``."""
+    return daily_closes(read_table(spark, source, "stock_prices")).withColumn("level", F.expr("double(adjclose)"))
 
 
 def calendar_filled_prices(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import iso_day_sql
 from tickmere.functions.numbers import as_decimal, ratio
-from tickmere.operators.bars import BAR_KEY, by_day, dated_rows
+from tickmere.operators.bars import BAR_KEY, dated_rows
 from tickmere.schemas import PRICE_VALUES
-from tickmere.sources.storage import job_folder, write_table
+from tickmere.sources.storage import job_folder, materialise, write_table
 from tickmere.sources.tables import Source, read_table
 
 # What a raw row may do wrong. A value's name with an underscore in front is that value as a number.
@@ -72,21 +72,30 @@ def price_revisions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """The stretches of trading days missing inside each ticker's history, as date ranges to fetch again."""
-    days = dated_rows(read_table(spark, source, "stock_prices")).select(*BAR_KEY).distinct()
-    n_tickers = days.agg(F.count_distinct("ticker")).scalar()
-    trading = days.groupBy("process_date").count().where(F.col("count") * TRADING_DAY_QUORUM >= n_tickers)
+    """The stretches of trading days missing inside each ticker's history, as date ranges to fetch again.
 
-    # The calendar has one row per day with a four-digit year at most, whatever the size of the table.
-    calendar = trading.agg(F.sort_array(F.collect_list("process_date")).alias("days")).selectExpr(
-        "inline(transform(days, (day, place) -> (day, place, get(days, place - 1), get(days, place + 1))))"
-    ).toDF("process_date", "place", "gap_end", "next_day")
-    present = days.join(F.broadcast(calendar), "process_date").select(
-        "ticker",
-        F.lag("next_day").over(by_day()).alias("gap_start"),
-        "gap_end",
-        (F.col("place") - F.lag("place").over(by_day()) - 1).cast("bigint").alias("n_days"),
-    )
-    return present.where("n_days > 0").withColumns(
-        {"start_date": F.date_format("gap_start", "MM/dd/yyyy"), "end_date": F.date_format("gap_end", "MM/dd/yyyy")}
+    A trading day is a date on which at least a tenth of the tickers have a row. ``start_date`` and
+    ``end_date`` repeat a gap's ends in the form that a request takes.
+    """
+    # The calendar bounds a ticker's set of days and the list of trading days, whatever the size of the table.
+    rows = dated_rows(read_table(spark, source, "stock_prices"))
+    tickers = materialise(rows.groupBy("ticker").agg(F.collect_set("process_date").alias("days")))
+    per_day = tickers.select(F.explode("days").alias("day")).groupBy("day").count()
+    trading_days = per_day.where(F.col("count") * TRADING_DAY_QUORUM >= tickers.count())
+    calendar = trading_days.agg(F.sort_array(F.collect_list("day"))).scalar()
+
+    traded = tickers.withColumn("traded", F.array_intersect("days", calendar))
+    first, last = (F.array_position(calendar, end("traded")).cast("int") for end in (F.array_min, F.array_max))
+    due = F.slice(calendar, first, last - first + 1)
+    missed = traded.select("ticker", F.explode(F.array_except(due, "traded")).alias("day"))
+
+    # Along a gap, a day's place in the calendar and its row number rise together, so their difference names it.
+    gap = F.array_position(calendar, F.col("day")) - F.row_number().over(Window.partitionBy("ticker").orderBy("day"))
+    gaps = missed.withColumn("gap", gap).groupBy("ticker", "gap").agg(
+        F.min("day").alias("gap_start"),
+        F.max("day").alias("gap_end"),
+        F.count("*").alias("n_days"),
+        F.date_format(F.min("day"), "MM/dd/yyyy").alias("start_date"),
+        F.date_format(F.max("day"), "MM/dd/yyyy").alias("end_date"),
     )
+    return gaps.drop("gap")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmere.functions.numbers import decimal_sql, size_sql
+from tickmere.functions.numbers import as_decimal, as_size
 from tickmere.operators.companies import rows_per_ticker
 from tickmere.schemas import BAR_COLUMNS, COMPANY_DETAILS, FEEDS, METRICS, PRICE_VALUES, SIZE_METRICS
 from tickmere.sources.storage import materialise
@@ -15,25 +15,19 @@ _NUMERIC_COLUMNS = {"stock_prices": PRICE_VALUES, "ticker_stats": METRICS}
 
 
 def number_parse_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Per numeric text column: how many values the typed views lose, the commonest of them, and the range read."""
-    columns = [(table, name) for table, names in _NUMERIC_COLUMNS.items() for name in names]
-
-    def cells(table: str) -> DataFrame:
-        read = [
-            f"{columns.index((table, name))}, {name}, {size_sql(name) if name in SIZE_METRICS else decimal_sql(name)}"
-            for name in _NUMERIC_COLUMNS[table]
-        ]
-        return read_table(spark, source, table).selectExpr(f"stack({len(read)}, {', '.join(read)}) AS (place, text, number)")
-
-    # All readable and null values of a column fall into one group, and each failing text into its own.
-    failed_text = F.expr("IF(number IS NULL, text, NULL) AS failed_text")
-    groups = cells("stock_prices").unionByName(cells("ticker_stats")).groupBy("place", failed_text).agg(
-        F.count("*").alias("n"),
-        F.count("number").alias("n_parsed"),
-        F.min("number").alias("least_value"),
-        F.max("number").alias("greatest_value"),
+    """Per numeric text column: how many values the typed views lose, the commonest of them, and the range read.
+
+    ``n_null``, ``n_parsed`` and ``n_failed`` add up to the size of the column's table.
+    """
+    prices, stats = (_parse_tallies(read_table(spark, source, table), table) for table in _NUMERIC_COLUMNS)
+    column = ["table_name", "column_name"]
+    texts = prices.unionByName(stats).groupBy(*column, "failed_text").agg(
+        F.sum("n").alias("n"),
+        F.sum("n_parsed").alias("n_parsed"),
+        F.min("least_value").alias("least_value"),
+        F.max("greatest_value").alias("greatest_value"),
     )
-    profiles = groups.groupBy("place").agg(
+    profiles = texts.groupBy(*column).agg(
         F.expr("sum(n - n_parsed) FILTER (WHERE failed_text IS NULL) AS n_null"),
         F.sum("n_parsed").alias("n_parsed"),
         F.expr("sum(n) FILTER (WHERE failed_text IS NOT NULL) AS n_failed"),
@@ -41,10 +35,28 @@ def number_parse_profile(spark: SparkSession, source: Source) -> DataFrame:
         F.max("greatest_value").alias("greatest_value"),
         F.expr("min_by(failed_text, (-n, failed_text)) FILTER (WHERE failed_text IS NOT NULL) AS top_failed_text"),
     )
-    names = small_table(
-        spark, [(place, *column) for place, column in enumerate(columns)], "place int, table_name string, column_name string"
+    names = [(table, name) for table, names in _NUMERIC_COLUMNS.items() for name in names]
+    every_column = small_table(spark, names, "table_name string, column_name string")
+    return every_column.join(profiles, column, "left").fillna(0, ["n_null", "n_parsed", "n_failed"])
+
+
+def _parse_tallies(rows: DataFrame, table: str) -> DataFrame:
+    """Partial counts and ranges per column and ``failed_text``, which is null for readable and null values.
+
+    The rows are first grouped by the texts that fail in them. All sound rows thus become one before the
+    table is turned into a row per column.
+    """
+    names = _NUMERIC_COLUMNS[table]
+    parsed = rows.withColumns({f"_{name}": as_size(name) if name in SIZE_METRICS else as_decimal(name) for name in names})
+    failed_texts = [F.expr(f"IF(_{name} IS NULL, {name}, NULL) AS failed_{name}") for name in names]
+    ranges = [F.expr(f"(count(_{name}) AS n, min(_{name}) AS low, max(_{name}) AS high) AS {name}") for name in names]
+    groups = parsed.groupBy(*failed_texts).agg(F.count("*").alias("n"), *ranges)
+    entries = ", ".join(f"'{name}', failed_{name}, {name}.n, {name}.low, {name}.high" for name in names)
+    return groups.selectExpr(
+        f"'{table}' AS table_name",
+        "n",
+        f"stack({len(names)}, {entries}) AS (column_name, failed_text, n_parsed, least_value, greatest_value)",
     )
-    return names.join(profiles, "place", "left").drop("place").fillna(0, ["n_null", "n_parsed", "n_failed"])
 
 
 def feed_coverage(spark: SparkSession, source: Source) -> DataFrame:

@@ -28,8 +28,11 @@ def statement_history(spark: SparkSession, source: Source) -> DataFrame:
     statement = Window.partitionBy("ticker", "feed")
     figures = current_figures(read_table(spark, source, "statement_responses"))
     ranked = figures.withColumn("period_rank", F.dense_rank().over(statement.orderBy(F.desc("period"))))
-    period_before = Window.partitionBy("ticker", "feed", "item_name").orderBy("period_rank").rangeBetween(1, 1)
-    compared = ranked.withColumn("previous_amount", F.max("amount").over(period_before))
+
+    # An item's next older figure counts only if it belongs to the statement's very next period.
+    older = Window.partitionBy("ticker", "feed", "item_name").orderBy("period_rank")
+    is_next = F.lead("period_rank").over(older) == F.col("period_rank") + 1
+    compared = ranked.withColumn("previous_amount", F.when(is_next, F.lead("amount").over(older)))
     return compared.withColumn("growth", F.expr("IF(previous_amount > 0, amount / previous_amount, NULL)"))
 
 

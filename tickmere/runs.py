@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, astuple, dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,22 @@ class Run:
             return None
         return first, last
 
+    @property
+    def order(self) -> tuple[datetime, int]:
+        """What runs are sorted by: ids need not follow time."""
+        return self.started_at, self.run_id
+
     def as_table(self, spark: SparkSession) -> DataFrame:
-        row = (self.run_id, self.started_at, self.start_over, self.start_date, self.end_date, self.price_interval)
-        return small_table(spark, [row], TABLE_SCHEMAS["update_runs"])
+        """The run as the only row of an ``update_runs`` table."""
+        return small_table(spark, [astuple(self)], TABLE_SCHEMAS["update_runs"])
+
+    def to_json(self) -> str:
+        return json.dumps({**asdict(self), "started_at": self.started_at.isoformat()})
+
+    @classmethod
+    def from_json(cls, text: str) -> Run:
+        fields = json.loads(text)
+        return cls(**{**fields, "started_at": datetime.fromisoformat(fields["started_at"])})
 
 
 def new_run(
@@ -62,4 +76,4 @@ def new_run(
 
 def runs_in_order(runs: DataFrame) -> list[Run]:
     """The rows of ``update_runs``, oldest first. There is one per call of the job, however large the lake."""
-    return sorted((Run(**row.asDict()) for row in runs.collect()), key=lambda run: (run.started_at, run.run_id))
+    return sorted((Run(**row.asDict()) for row in runs.collect()), key=lambda run: run.order)

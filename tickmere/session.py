@@ -19,8 +19,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Every run and every batch repeats the same plans, whose compiled code should outlast the default hundred classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MAX_ACTIONS_AT_ONCE = 6
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without ``master``, the one given to spark-submit."""
@@ -34,6 +38,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Their stages share the cluster, so the tail of one write overlaps the start of another. All of
     them have ended when this returns or raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmere.functions.markup import data_rows, marked_table, row_cells, visible_text
+from tickmere.functions.markup import data_rows, has_table, marked_table, row_cells, visible_text
 from tickmere.schemas import COMPANY_DETAILS
+from tickmere.sources.tables import spread
 
 # The cells of a page's two tables, left to right.
 MEMBER_CELLS = ("symbol", *COMPANY_DETAILS)
@@ -22,7 +23,7 @@ def table_rows(pages: DataFrame, number: int, cells: Sequence[str]) -> DataFrame
     bound to the names in ``cells`` by position. Missing cells are null and surplus ones are ignored.
     """
     kept = [name for name in pages.columns if name != "html"]
-    rows = pages.select(*kept, F.posexplode(data_rows(marked_table("html", number))).alias("row_no", "_row"))
+    rows = spread(pages).select(*kept, F.posexplode(data_rows(marked_table("html", number))).alias("row_no", "_row"))
     decoded = rows.select(*kept, "row_no", row_cells("_row", len(cells)).alias("_cells"))
     texts = [visible_text(f"get(_cells, {place})").alias(name) for place, name in enumerate(cells)]
     return decoded.select(*kept, "row_no", *texts)
@@ -36,5 +37,5 @@ def members(pages: DataFrame) -> DataFrame:
 
 def pages_without_table(pages: DataFrame) -> DataFrame:
     """The pages that list nothing because they came back empty or hold no table, with that ``reason``."""
-    broken = pages.where(marked_table("html", 1).isNull())
+    broken = pages.where(~has_table("html"))
     return broken.withColumn("reason", F.expr("IF(html IS NULL, 'no_html', 'no_table')")).drop("html")

@@ -87,7 +87,11 @@ class Files:
             return
         hidden = f"{path.rsplit('/', 1)[0]}/_unpublished-{uuid.uuid4().hex}"
         write(hidden)
-        if self.exists(path) or not self._system.rename(self._path(hidden), self._path(path)):
+        self.move(hidden, path)
+
+    def move(self, written: str, path: str) -> None:
+        """Give something that the job has written its final name, which must be free."""
+        if self.exists(path) or not self._system.rename(self._path(written), self._path(path)):
             raise OSError(f"could not publish {path}; is another job writing there?")
 
     def publish_text(self, path: str, text: str) -> None:

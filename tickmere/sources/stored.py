@@ -35,6 +35,7 @@ class StoredTable:
         self._files = Files(spark, path)
 
     def last_step(self, before: int | None = None) -> int | None:
+        """The newest published step, or the newest one before another."""
         steps = _numbers(self._files.names(self.path))
         return max((step for step in steps if before is None or step < before), default=None)
 
@@ -92,6 +93,16 @@ class StoredTable:
             rows = kept.unionByName(rows)
         self.replace_parts(step, rows)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that can be removed by hand: neither the table nor a repeat of its last step reads them."""
+        needed = self._contents(None)["folders"] + self._contents(self.last_step())["folders"]
+        return [
+            f"{self.path}/step={step}/part={part}"
+            for step in sorted(_numbers(self._files.names(self.path)))
+            for part in _numbers(self._files.names(f"{self.path}/step={step}"))
+            if [step, part] not in needed
+        ]
+
     def _contents(self, before: int | None) -> dict:
         step = self.last_step(before)
         if step is None:

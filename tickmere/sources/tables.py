@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source, name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that each unfold into many, such as pages, over the cluster if a few files hold them all.
+
+    Such a table compresses so well that Spark would give it to a few tasks. One in many files is left as it is.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if 0 < len(rows.inputFiles()) < n_cores else rows
+
+
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream that sees each of its files once, where the file lies.
 
