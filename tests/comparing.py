@@ -32,7 +32,7 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order; doubles may differ by rounding."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     doubles = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(found.column_names, key=doubles.__contains__)]
     found, expected = found.sort_by(order), expected.sort_by(order)

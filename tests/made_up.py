@@ -1,4 +1,4 @@
-"""Input tables for the tests. Every ticker, company, page and error in them is made up, and much is broken on purpose."""
+"""Input tables for the tests. Every ticker, company, page and error is made up, and much is broken on purpose."""
 
 from __future__ import annotations
 
@@ -29,7 +29,9 @@ LABELS = (
 )
 
 _TEXT, _TIME, _ID, _NUMBER = pa.string(), pa.timestamp("us"), pa.int64(), pa.float64()
-_CALL = {"response_id": _ID, "run_id": _ID, "ticker": _TEXT, "attempt": pa.int32(), "fetched_at": _TIME, "error_text": _TEXT}
+_CALL = {
+    "response_id": _ID, "run_id": _ID, "ticker": _TEXT, "attempt": pa.int32(), "fetched_at": _TIME, "error_text": _TEXT
+}
 _BAR = {"bar_date": pa.date32(), **dict.fromkeys(PRICE_COLUMNS[1:6], _NUMBER), "volume": _ID}
 _RANGE = dict.fromkeys(("start_date", "end_date", "price_interval"), _TEXT)
 SCHEMAS = {
@@ -51,7 +53,9 @@ SCHEMAS = {
     },
     "price_responses": {**_CALL, "bars": pa.list_(pa.struct(_BAR))},
     "landed_files": {"delivery_id": _ID, "file_path": _TEXT, "arrived_at": _TIME, "file_text": _TEXT},
-    "ticker_requests": {"request_id": _ID, "requested_at": _TIME, "ticker": _TEXT, "tickers": pa.list_(_TEXT), **_RANGE},
+    "ticker_requests": {
+        "request_id": _ID, "requested_at": _TIME, "ticker": _TEXT, "tickers": pa.list_(_TEXT), **_RANGE
+    },
 }
 
 _ids = itertools.count(1)
@@ -95,7 +99,9 @@ def answer(ticker: str, attempt: int = 1, run_id: int = 1, **body) -> dict:
 
 
 def delivery(path: str, text: str, minute: int = 0) -> dict:
-    return {"delivery_id": next(_ids), "file_path": path, "arrived_at": NOON + timedelta(minutes=minute), "file_text": text}
+    return {
+        "delivery_id": next(_ids), "file_path": path, "arrived_at": NOON + timedelta(minutes=minute), "file_text": text
+    }
 
 
 def html_table(rows: Iterable[Sequence[str]]) -> str:
@@ -109,8 +115,12 @@ def page(html: str | None, run_id: int = 1, url: str = "https://lists.example/a"
 
 _TICKERS = ("AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "GGG.B", "ÅÄÖ", "𝔸𝔹")
 _STRAYS = (None, "aaa", " BBB", "GGG-B", "default", "ZZZ")
-_ODD_NUMBERS = (None, "", "N/A", "nan", "inf", "1,234", "12.5x", " 7 ", "+5", "5.", ".5", "1e3", "0", "-3.2", "4", "4.0", "9" * 32)
-_ODD_SIZES = (None, "", "B", "TBD", "1B2T", "1.5b", "850M", "1.20k", "12", " 4.2B ", "3.1 T", "-0.75B", "0B", "9" * 25 + "T")
+_ODD_NUMBERS = (
+    None, "", "N/A", "nan", "inf", "1,234", "12.5x", " 7 ", "+5", "5.", ".5", "1e3", "0", "-3.2", "4", "4.0", "9" * 32
+)
+_ODD_SIZES = (
+    None, "", "B", "TBD", "1B2T", "1.5b", "850M", "1.20k", "12", " 4.2B ", "3.1 T", "-0.75B", "0B", "9" * 25 + "T"
+)
 _ODD_DAYS = (None, "", "2020-02-30", "1/12/2021", "2021-1-5", "2021-01-14 16:00:00", " 2021-01-14", "ttm")
 _RANGES = (
     (None, None),
@@ -140,7 +150,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "ticker_stats": [_odd_stats(draw) for _ in range(150)],
         "ticker_summary": [dict(zip(SUMMARY_COLUMNS, ["0", *_odd_member(draw)])) for _ in range(24)],
         "update_runs": runs,
-        "constituent_pages": [_odd_page(draw, run_id) for run_id in (5, 5, 3, 3, 4, 4, 1, 1, 99)] + [page(None, 4), page("<p>Gone", 1)],
+        "constituent_pages": [_odd_page(draw, run_id) for run_id in (5, 5, 3, 3, 4, 4, 1, 1, 99)] + [
+            page(None, 4), page("<p>Gone", 1)
+        ],
         "valuation_responses": [_odd_answer(draw, _odd_valuation) for _ in range(200)],
         "statement_responses": [_odd_answer(draw, _odd_statement) | {"feed": feed} for feed in [*STATEMENT_ITEMS] * 70],
         "price_responses": [_odd_answer(draw, _odd_bars) for _ in range(200)],
@@ -168,7 +180,11 @@ def _odd_prices(draw: random.Random) -> list[dict]:
     for row in draw.sample(rows, 300) + rows[:40] * 20:
         changed = {name: _mostly(draw, row[name], _ODD_NUMBERS, 0.3) for name in PRICE_COLUMNS[1:7]}
         when = draw.choice((None, row["create_date"], "2021-03-31 21:00:00.5", "2019-01-01 09:00:00"))
-        where = {"ticker": _mostly(draw, row["ticker"], _STRAYS), "process_date": _mostly(draw, row["process_date"], _ODD_DAYS)}
+        where = {
+            "ticker": _mostly(draw, row["ticker"], _STRAYS), "process_date": _mostly(
+                draw, row["process_date"], _ODD_DAYS
+            )
+        }
         rows.append(changed | where | {"create_date": when})
     twin = [row | {"ticker": "BBB.A"} for row in rows if row["ticker"] == "BBB"]
     return rows + twin + rows[::50] + [{}, {}]
@@ -176,7 +192,9 @@ def _odd_prices(draw: random.Random) -> list[dict]:
 
 def _odd_stats(draw: random.Random) -> dict:
     day = draw.choice(("2019-12-02", "2020-03-02", "2020-09-01", "2020-09-01"))
-    when = _mostly(draw, draw.choice((day, f"{day} 10:00:00", f"{day} 10:00:00")), (None, "", "2020-02-30 10:00:00", "2020"))
+    when = _mostly(
+        draw, draw.choice((day, f"{day} 10:00:00", f"{day} 10:00:00")), (None, "", "2020-02-30 10:00:00", "2020")
+    )
     sizes = [_mostly(draw, draw.choice(("2.10T", "500.25B", "7B")), _ODD_SIZES, 0.3) for _ in METRICS[:2]]
     ratios = [_mostly(draw, str(draw.randint(1, 6) * 2.5), _ODD_NUMBERS) for _ in METRICS[2:]]
     return dict(zip(STATS_COLUMNS, [draw.choice((None, "Current")), *sizes, *ratios, _odd_ticker(draw), when]))
@@ -186,7 +204,9 @@ def _odd_member(draw: random.Random) -> list[str | None]:
     sector = draw.choice(("Food", "Food", "Water & Grid", None))
     name = draw.choice(("Able, Inc.", 'Baker "Prime"', "Société", "Two\nLines", None))
     industry = draw.choice(("Mills", "Mills", "Pipes", None))
-    return [_odd_ticker(draw), name, "reports", sector, industry, " Town ", "", draw.choice((None, *"0123456789")), "1900"]
+    return [
+        _odd_ticker(draw), name, "reports", sector, industry, " Town ", "", draw.choice((None, *"0123456789")), "1900"
+    ]
 
 
 def _odd_page(draw: random.Random, run_id: int) -> dict:
@@ -194,7 +214,9 @@ def _odd_page(draw: random.Random, run_id: int) -> dict:
         return [(cell or "").replace("&", "&amp;") for cell in row][: _mostly(draw, 9, (1, 3, 7))]
 
     listed = html_table(cells(_odd_member(draw)) for _ in range(draw.randint(4, 12)))
-    changes = html_table(draw.choice((["May 1", "AAA", "", "Grew"], ["May 1", "AAA"], ["", "", "BBB", "Sold", "x"])) for _ in range(4))
+    changes = html_table(
+        draw.choice((["May 1", "AAA", "", "Grew"], ["May 1", "AAA"], ["", "", "BBB", "Sold", "x"])) for _ in range(4)
+    )
     sloppy = listed.replace("</td>", "").replace("</tr>", "").replace("<td>", "<TD class=x>")
     return page(f"<!-- {changes} -->{draw.choice((listed, sloppy))}{draw.choice((changes, changes, ''))}", run_id)
 
@@ -202,7 +224,9 @@ def _odd_page(draw: random.Random, run_id: int) -> dict:
 def _odd_answer(draw: random.Random, body) -> dict:
     error = _mostly(draw, None, ("timeout", "timeout\nat line 2", "refused", ""), 0.35)
     when = NOON + timedelta(minutes=draw.choice((0, 0, 5, 60, 61, 125)), microseconds=draw.choice((0, 0, 1)))
-    call = answer(draw.choice((*_TICKERS, "ZZZ", "aaa")), draw.randint(1, 5), draw.choice((1, 3, 4, 5, 99)), fetched_at=when)
+    call = answer(
+        draw.choice((*_TICKERS, "ZZZ", "aaa")), draw.randint(1, 5), draw.choice((1, 3, 4, 5, 99)), fetched_at=when
+    )
     return call | (body(draw) if error is None else {"error_text": error})
 
 
@@ -226,13 +250,17 @@ def _odd_statement(draw: random.Random) -> dict:
     periods = _mostly(draw, years, (None, [], years[:1], years[::-1], years[:1] * 2, ["ttm", None, "2020-02-30"]), 0.4)
     names = sorted({name for items in STATEMENT_ITEMS.values() for name in items})
     amounts = (None, math.nan, math.inf, 0.0, -5.0, 10.0, 10.5, 20.0, 20.0, 30.0)
-    lines = _odd_lines(draw, names, (None, "Cash", "Other (net)", "fx.effect", "ticker", "a`b", ""), lambda: draw.choice(amounts))
+    lines = _odd_lines(
+        draw, names, (None, "Cash", "Other (net)", "fx.effect", "ticker", "a`b", ""), lambda: draw.choice(amounts)
+    )
     return {"periods": periods, "line_items": lines}
 
 
 def _odd_bars(draw: random.Random) -> dict:
     def one_bar() -> dict:
-        prices = {name: draw.choice((None, math.nan, math.inf, 0.0, -0.0, 9.5, 10.25, 1e7)) for name in PRICE_COLUMNS[1:6]}
+        prices = {
+            name: draw.choice((None, math.nan, math.inf, 0.0, -0.0, 9.5, 10.25, 1e7)) for name in PRICE_COLUMNS[1:6]
+        }
         day = _mostly(draw, date(2021, 3, draw.choice((1, 25, 30, 31))), (None, date(2021, 2, 28), date(2021, 4, 3)))
         return {"bar_date": day, **prices, "volume": draw.choice((None, 0, 2**62))}
 
@@ -244,11 +272,16 @@ def _odd_delivery(draw: random.Random) -> dict:
     folder, width = draw.choice((("stat", 12), ("stock_prices", 9), ("tickers_summary", 10), ("stats", 12)))
 
     def line() -> str:
-        fields = [draw.choice(("", " 7 ", "4", '"a, b"', '""', '"say ""x"""', 'in"side', '"shut"on', '"open')) for _ in range(width)]
+        fields = [
+            draw.choice(("", " 7 ", "4", '"a, b"', '""', '"say ""x"""', 'in"side', '"shut"on', '"open'))
+            for _ in range(width)
+        ]
         fields = [_mostly(draw, "5", [field], 0.2) for field in fields]
         if folder == "stock_prices":
             when = draw.choice(("", "2019-11-04 21:00:00", "2021-04-01 21:00:00"))
-            fields[0], fields[7], fields[8] = draw.choice(("2019-11-04", "2021-04-01", "x")), _odd_ticker(draw) or "", when
+            fields[0], fields[7], fields[8] = draw.choice(
+                ("2019-11-04", "2021-04-01", "x")
+            ), _odd_ticker(draw) or "", when
         return _mostly(draw, ",".join(fields), ("", " ", ",".join(fields[1:]), ",".join(fields * 2)), 0.25)
 
     ending = draw.choice(("\n", "\r\n"))
@@ -261,4 +294,6 @@ def _odd_request(draw: random.Random, request_id: int) -> dict:
     terms = (*draw.choice(_RANGES), draw.choice((None, "1d", "1wk", "1mo", "1h")))
     ticker = _mostly(draw, _odd_ticker(draw), ["default"], 0.3)
     when = datetime(2020, 9, 1, 23, 59)
-    return {"request_id": request_id, "requested_at": when, "ticker": ticker, "tickers": listed, **dict(zip(_RANGE, terms))}
+    return {
+        "request_id": request_id, "requested_at": when, "ticker": ticker, "tickers": listed, **dict(zip(_RANGE, terms))
+    }

@@ -37,7 +37,9 @@ def fetch_prices(ticker: str, first_day: date, last_day: date, interval: str) ->
     _connect(ticker)
     days = pd.date_range(first_day, last_day, freq={"1d": "D", "1wk": "W-MON", "1mo": "MS"}[interval])
     closes = [float(day.day + day.month) for day in days]
-    return pd.DataFrame({"close": closes, "adjclose": closes, "open": float("nan"), "volume": 100, "ticker": "x"}, index=days)
+    return pd.DataFrame(
+        {"close": closes, "adjclose": closes, "open": float("nan"), "volume": 100, "ticker": "x"}, index=days
+    )
 
 
 def fetch_statement(ticker: str, feed: str) -> pd.DataFrame:

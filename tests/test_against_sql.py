@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
-from tests.comparing import assert_same_rows, duck
+from tests.comparing import assert_matches_sql, assert_same_rows, duck
 from tickmere import jobs
 from tickmere.sql_checks import check_sql
 
@@ -19,10 +22,7 @@ def name_of(job) -> str:
 @pytest.mark.parametrize("job", STATED_JOBS, ids=name_of)
 @pytest.mark.parametrize("folder", ["sample", "odd"])
 def test_job_matches_its_sql(spark, request, folder, job):
-    source = request.getfixturevalue(folder)
-    expected = duck(source).sql(check_sql(job)).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_rows(job(spark, source).toArrow(), expected)
+    assert_matches_sql(spark, job, request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize("job", ALL_JOBS, ids=name_of)
@@ -36,3 +36,8 @@ def test_job_takes_empty_tables(spark, empty, job):
         assert_same_rows(found, duck(empty).sql(check_sql(job)).to_arrow_table())
     else:
         assert found.num_rows == 0
+
+
+def test_every_job_is_in_the_catalogue():
+    catalogue = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == jobs.__all__

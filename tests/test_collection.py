@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pandas as pd
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import duck, rows_of
 from tests.made_up import answer
 from tests.made_up_vendor import VENDOR
 from tickmere import jobs
@@ -19,6 +21,7 @@ from tickmere.plans.collection.feeds import collect_statements
 from tickmere.plans.collection.own_feeds import collect_grids, collect_typed
 from tickmere.sources.calls import CallPolicy
 from tickmere.sources.vendors import download
+from tickmere.sql_checks import with_shared_terms
 
 GRID = {"periods": ["Current"], "line_items": [("Trailing P/E", ["12"])]}
 
@@ -38,22 +41,59 @@ def test_collected_and_uncollected_cover_the_tickers(spark, tables, tmp_path, re
         answer("LATE", 4, error_text="fourth"),
         answer("LATE", 5, **GRID),
     ]
-    rows = jobs.collect_valuation_stats(spark, tables(valuation_responses=answers), retries=retries, out_dir=str(tmp_path))
+    rows = jobs.collect_valuation_stats(
+        spark, tables(valuation_responses=answers), retries=retries, out_dir=str(tmp_path)
+    )
     assert [row.ticker for row in rows.collect()] == collected
     assert rows_of(spark.read.parquet(f"{tmp_path}/uncollected"), "ticker", "n_answers", "last_error") == uncollected
 
 
+@pytest.mark.parametrize(("folder", "period_no"), [("sample", None), ("odd", None), ("odd", 1)])
+def test_valuation_grids_hold_every_cell_under_its_label(spark, request, folder, period_no):
+    source = request.getfixturevalue(folder)
+    statement = with_shared_terms("SELECT run_id, ticker, periods, line_items FROM first_valuations")
+    expected, labels = Counter(), set()
+    for run_id, ticker, periods, lines in duck(source).sql(statement).fetchall():
+        for place, period in enumerate(periods[:period_no]):
+            cells = {}
+            for line in lines or []:
+                label = re.sub("[() ]", "_", line["line_label"]).replace("/", "_over_")
+                cells.setdefault(label, dict(enumerate(line["cells"] or [])).get(place))
+            labels.update(cells)
+            expected[run_id, ticker, period, frozenset(item for item in cells.items() if item[1] is not None)] += 1
+
+    grids = jobs.collect_valuation_grids(spark, source, period_no=period_no)
+    # Of two labels that differ only in case, the usual one keeps its name and the other is numbered.
+    assert {"Trailing_P_over_E", "Market_Cap__intraday__5"} < set(grids.columns)
+    label_of = {name: name if name in labels else name.rpartition("_")[0] for name in grids.columns}
+    found = Counter()
+    for row in grids.drop("create_date").toArrow().to_pylist():
+        key = [row.pop(name) for name in ("run_id", "ticker", "process_date")]
+        found[(*key, frozenset((label_of[name], cell) for name, cell in row.items() if cell is not None))] += 1
+    assert found == expected
+
+
 def test_statement_table_has_a_column_for_every_item_seen(spark, tables, tmp_path):
     def statement(ticker, names):
         lines = [(name, [0.0, float(place)]) for place, name in enumerate(names, 1)]
         return answer(ticker, feed="balance_sheet", periods=["new", "old"], line_items=lines)
 
-    source = tables(statement_responses=[statement("A", ["Cash", "cash", "fx.effect", "cash"]), statement("B", ["ticker", "a`b (net)", ""])])
+    source = tables(
+        statement_responses=[
+            statement("A", ["Cash", "cash", "fx.effect", "cash"]), statement("B", ["ticker", "a`b (net)", ""])
+        ]
+    )
     jobs.collect_balance_sheets(spark, source, out_dir=str(tmp_path))
     written = pd.read_parquet(f"{tmp_path}/collected").set_index("ticker").drop(columns=["run_id", "create_date"])
-    assert written.loc["A"].dropna().to_dict() == {"period": "old", "cash": 2, "Cash_2": 1, "fx.effect": 3, "other_items": 2}
-    assert written.loc["B"].dropna().to_dict() == {"period": "old", "ticker_2": 1, "a`b (net)": 2, "_2": 3, "other_items": 3}
-    assert rows_of(collect_statements(spark, source, "balance_sheet", period_no=1), "period", "cash") == [("new", None), ("new", 0)]
+    assert written.loc["A"].dropna().to_dict() == {
+        "period": "old", "cash": 2, "Cash_2": 1, "fx.effect": 3, "other_items": 2
+    }
+    assert written.loc["B"].dropna().to_dict() == {
+        "period": "old", "ticker_2": 1, "a`b (net)": 2, "_2": 3, "other_items": 3
+    }
+    assert rows_of(collect_statements(spark, source, "balance_sheet", period_no=1), "period", "cash") == [
+        ("new", None), ("new", 0)
+    ]
 
 
 def test_latest_statements_table_has_the_items_of_all_feeds(spark, odd, tmp_path):
@@ -70,10 +110,14 @@ def collector(spark) -> Collector:
 
 def test_live_stats_for_the_whole_universe(collector):
     rows, failures = collector.stats()
-    assert rows_of(rows, "ticker", "process_date", "market_cap_intraday_5", "trailing_p_over_e", "enterprise_value_3") == [
+    assert rows_of(
+        rows, "ticker", "process_date", "market_cap_intraday_5", "trailing_p_over_e", "enterprise_value_3"
+    ) == [
         (ticker, "Current", "2.10T", "35.2", None) for ticker in ("FLAKY", "GOOD")
     ]
-    assert rows_of(failures, "ticker", "n_answers", "last_error") == [("DOWN", 4, "ConnectionError: no answer for DOWN")]
+    assert rows_of(failures, "ticker", "n_answers", "last_error") == [
+        ("DOWN", 4, "ConnectionError: no answer for DOWN")
+    ]
 
 
 def test_live_statements_for_a_list_that_need_not_be_in_the_universe(collector):
@@ -112,16 +156,24 @@ def test_own_function_is_called_once_per_attempt_and_fails_alone(spark, tables,
         os.mkdir(f"{log}/{ticker}-{uuid.uuid4().hex}")
         if ticker == "DOWN":
             raise TimeoutError("no answer")
-        return {"MISFIT": [{"n": "text"}], "EMPTY": []}.get(ticker, pd.DataFrame({"n": [1, 2], "ticker": "overwritten"}))
+        return {"MISFIT": [{"n": "text"}], "EMPTY": []}.get(
+            ticker, pd.DataFrame({"n": [1, 2], "ticker": "overwritten"})
+        )
 
     source = tables(ticker_summary=[{"symbol": symbol} for symbol in ("A", "A", None, "DOWN", "MISFIT", "EMPTY")])
     policy = CallPolicy(retries=1, parallel_calls=2)
-    rows, failures = collect_typed(spark, source, fetch, "n int, ticker string", arguments={"log": str(tmp_path)}, policy=policy)
+    rows, failures = collect_typed(
+        spark, source, fetch, "n int, ticker string", arguments={"log": str(tmp_path)}, policy=policy
+    )
     assert rows_of(rows, "ticker", "n", "attempts") == [("A", 1, 1), ("A", 1, 1), ("A", 2, 1), ("A", 2, 1)]
     assert rows.where("create_date IS NULL").isEmpty()
-    assert rows_of(failures, "ticker", "gave_up") == [("DOWN", False), ("DOWN", True), ("MISFIT", False), ("MISFIT", True)]
+    assert rows_of(failures, "ticker", "gave_up") == [
+        ("DOWN", False), ("DOWN", True), ("MISFIT", False), ("MISFIT", True)
+    ]
     assert failures.where("error_text = 'TimeoutError: no answer'").count() == 2
-    assert sorted(name.split("-")[0] for name in os.listdir(tmp_path)) == ["A", "A", "DOWN", "DOWN", "EMPTY", "MISFIT", "MISFIT"]
+    assert sorted(name.split("-")[0] for name in os.listdir(tmp_path)) == [
+        "A", "A", "DOWN", "DOWN", "EMPTY", "MISFIT", "MISFIT"
+    ]
 
 
 def test_grids_are_turned_labelled_and_stacked_with_the_union_of_their_columns(spark):
@@ -132,8 +184,12 @@ def test_grids_are_turned_labelled_and_stacked_with_the_union_of_their_columns(s
 
     options = {"tickers": ["A", "B", "SHORT"], "policy": CallPolicy(retries=0)}
     rows, failures = collect_grids(spark, {}, fetch, transpose=True, header_row=True, only_row=1, **options)
-    assert rows.columns == ["process_date", "Own__A_", "Own__B_", "Trailing_P_over_E", "_c2", "ticker", "attempts", "create_date"]
-    assert rows_of(rows.drop("attempts", "create_date")) == [("Now", None, "2", "1", "3", "B"), ("Now", "2", None, "1", "3", "A")]
+    assert rows.columns == [
+        "process_date", "Own__A_", "Own__B_", "Trailing_P_over_E", "_c2", "ticker", "attempts", "create_date"
+    ]
+    assert rows_of(rows.drop("attempts", "create_date")) == [
+        ("Now", None, "2", "1", "3", "B"), ("Now", "2", None, "1", "3", "A")
+    ]
     assert rows_of(failures, "ticker") == [("SHORT",)]
 
     untouched, _ = collect_grids(spark, {}, fetch, tickers="A")

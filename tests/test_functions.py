@@ -25,9 +25,13 @@ def numbers(cases: dict) -> dict:
 @pytest.mark.parametrize("ansi", [True, False])
 def test_decimals(spark, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)
-    readable = {"12.5": "12.5", " 7 ": "7", "+5": "5", "-3.2": "-3.2", ".5": "0.5", "5.": "5", "1e3": "1000", "1E-2": "0.01"}
+    readable = {
+        "12.5": "12.5", " 7 ": "7", "+5": "5", "-3.2": "-3.2", ".5": "0.5", "5.": "5", "1e3": "1000", "1E-2": "0.01"
+    }
     rounded = {"0.123456785": "0.12345679", "-0.000000005": "-0.00000001", "1e-999999999": "0", "9" * 30: "9" * 30}
-    unreadable = dict.fromkeys([None, "", "N/A", "nan", "inf", "1,234", "12.5x", "1_000", "٣", "1d", "9" * 31, "1e999999999"])
+    unreadable = dict.fromkeys(
+        [None, "", "N/A", "nan", "inf", "1,234", "12.5x", "1_000", "٣", "1d", "9" * 31, "1e999999999"]
+    )
     cases = numbers(readable | rounded | unreadable)
     assert read(spark, as_decimal("text"), cases) == cases
 
@@ -45,7 +49,9 @@ def test_amounts_know_every_magnitude(spark):
 
 
 def test_iso_days_are_exact(spark):
-    wrong = [None, "", "2021-02-29", "2021-1-05", "2021-01-05 ", "2021-01-05\n", "2021-01-05 16:00:00", "0000-01-01", "2021"]
+    wrong = [
+        None, "", "2021-02-29", "2021-1-05", "2021-01-05 ", "2021-01-05\n", "2021-01-05 16:00:00", "0000-01-01", "2021"
+    ]
     cases = {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(wrong)}
     assert read(spark, iso_day("text"), cases) == cases
 

@@ -23,7 +23,9 @@ from tickmere.schemas import PRICES
 def lake(spark, tables, tmp_path) -> Lake:
     """A lake that has one old row in each table."""
     lake = Lake(spark, str(tmp_path / "my lake"))
-    old = tables(stock_prices=[bar("OLD", "2018-01-02", 1)], ticker_stats=[{"ticker": "OLD"}], ticker_summary=[{"symbol": "OLD"}])
+    old = tables(
+        stock_prices=[bar("OLD", "2018-01-02", 1)], ticker_stats=[{"ticker": "OLD"}], ticker_summary=[{"symbol": "OLD"}]
+    )
     lake.adopt(old)
     return lake
 
@@ -37,7 +39,9 @@ def test_updates_append_facts_and_replace_the_dimension(spark, lake):
     run = update(lake, VENDOR, "2/1/2019", "3/31/2019")
     assert sizes(lake) == [1 + 2 + 2, 1 + 4 + 4, 3]
 
-    assert rows_of(spark.table("stats_view"), "ticker", "security", "trailing_p_over_e", "market_cap_intraday_5_expanded") == [
+    assert rows_of(
+        spark.table("stats_view"), "ticker", "security", "trailing_p_over_e", "market_cap_intraday_5_expanded"
+    ) == [
         ("FLAKY", "FLAKY, Inc.", Decimal("35.2"), Decimal("2.1e12")),
         ("GOOD", "GOOD, Inc.", Decimal("35.2"), Decimal("2.1e12")),
         ("OLD", None, None, None),
@@ -106,7 +110,9 @@ def test_files_from_others_are_loaded_by_position_once_however_old(lake):
     for _ in range(2):
         load_landed_files(lake)
     assert rows_of(lake.tables()["stock_prices"].where("ticker = 'NEW'"), "volume", "create_date") == [("6,000", "now")]
-    assert [line.strip() for (line,) in rows_of(lake.rejected_lines(PRICES), "misfit_line")] == ["1,2", "1,2,3,4,5,6,7,8,9,10"]
+    assert [line.strip() for (line,) in rows_of(lake.rejected_lines(PRICES), "misfit_line")] == [
+        "1,2", "1,2,3,4,5,6,7,8,9,10"
+    ]
     assert sizes(lake)[1] == 1 + 2 + 1
 
 

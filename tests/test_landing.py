@@ -50,12 +50,18 @@ def test_landing_leaves_earlier_batches_alone(spark, tables, tmp_path):
     add_file(source, "update_runs", [{**run, "run_id": 0, "started_at": NOON + timedelta(1)}])
     jobs.land_feed_files(spark, source, out_dir=str(tmp_path))
     assert earlier.items() < files_under(tmp_path).items()
-    assert sorted(path.name for path in (tmp_path / "stat").iterdir()) == [f"stats 2021-04-0{day}  12 00 00 .csv" for day in (1, 2)]
+    assert sorted(path.name for path in (tmp_path / "stat").iterdir()) == [
+        f"stats 2021-04-0{day}  12 00 00 .csv" for day in (1, 2)
+    ]
 
 
 def test_dimension_is_replaced_whole_and_only_when_its_files_change(spark, tables, tmp_path):
     def summary_file(path, *symbols):
-        return delivery(f"tickers_summary/{path}", "\n".join(["header", "short", *(f'0,{symbol},"a, ""b""",,,,,,,' for symbol in symbols)]))
+        return delivery(
+            f"tickers_summary/{path}", "\n".join(
+                ["header", "short", *(f'0,{symbol},"a, ""b""",,,,,,,' for symbol in symbols)]
+            )
+        )
 
     def refresh():
         return rows_of(jobs.refresh_ticker_summary(spark, source, out_dir=str(tmp_path)), "symbol", "security")
@@ -63,7 +69,11 @@ def test_dimension_is_replaced_whole_and_only_when_its_files_change(spark, table
     def report(name, schema):
         return rows_of(StoredTable(spark, f"{tmp_path}/{name}", schema).read())
 
-    source = tables(ticker_summary=[{"symbol": "OLD"}], landed_files=[summary_file("x/1.csv", "GONE"), summary_file("x/2.csv", "A", "A")])
+    source = tables(
+        ticker_summary=[{"symbol": "OLD"}], landed_files=[
+            summary_file("x/1.csv", "GONE"), summary_file("x/2.csv", "A", "A")
+        ]
+    )
     assert refresh() == [("A", 'a, "b"')] * 2
     assert report("repeated_symbols", "symbol string, n_rows bigint") == [("A", 2)]
     assert report("rejected_lines", "file_path string, line_text string") == [("tickers_summary/x/2.csv", "short")]
@@ -87,7 +97,9 @@ def test_compaction_accounts_for_every_row_and_prunes_by_month(spark, odd, tmp_p
 
 def test_merging_again_changes_no_bar_and_only_touched_months_are_rewritten(spark, tables, tmp_path):
     stored = [bar("A", "2021-01-04", 1), bar("A", "2021-02-01", 2), bar("A", "2021-02-02", 3)]
-    arrived = [bar("A", "2021-02-01", 20, create_date="2021-03-01"), bar("A", "2021-02-02", 30), bar("A", "2021-03-01", 40)]
+    arrived = [
+        bar("A", "2021-02-01", 20, create_date="2021-03-01"), bar("A", "2021-02-02", 30), bar("A", "2021-03-01", 40)
+    ]
     text = "\n".join(["header", *(",".join(row[name] for name in PRICE_COLUMNS) for row in arrived)])
     source = tables(stock_prices=stored, landed_files=[delivery("stock_prices/x/1.csv", text)])
 
@@ -98,7 +110,9 @@ def test_merging_again_changes_no_bar_and_only_touched_months_are_rewritten(spar
         (date(2021, 2, 2), 3, "kept"),
         (date(2021, 3, 1), 40, "inserted"),
     ]
-    assert sorted(path.name for path in (tmp_path / "current_bars/step=1").glob("part=*")) == ["part=202102", "part=202103"]
+    assert sorted(path.name for path in (tmp_path / "current_bars/step=1").glob("part=*")) == [
+        "part=202102", "part=202103"
+    ]
 
     second = jobs.merge_landed_prices(spark, source, out_dir=str(tmp_path))
     assert_same_rows(second.drop("action").toArrow(), first.drop("action").toArrow())

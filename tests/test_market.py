@@ -10,10 +10,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparing import assert_same_rows, duck, rows_of
+from tests.comparing import assert_matches_sql, duck, rows_of
 from tests.made_up import bar, series, weekdays
 from tickmere import jobs
-from tickmere.sql_checks import check_sql, with_shared_terms
+from tickmere.sql_checks import with_shared_terms
 
 DAYS = weekdays(date(2020, 1, 1), 200)
 
@@ -39,14 +39,16 @@ def crowded(tables) -> str:
     copied = draw.normal(0, 0.02, len(DAYS))
     for copy in range(12):
         rows += series(f"COPY{copy:02d}", DAYS, copied)
-    rows += series("QUIET", DAYS, [*copied[:100], *[0] * 100]) + series("LATE", DAYS[120:], copied) + series("BRIEF", DAYS[:50], copied)
+    rows += series("QUIET", DAYS, [*copied[:100], *[0] * 100]) + series("LATE", DAYS[120:], copied) + series(
+        "BRIEF", DAYS[:50], copied
+    )
     summary = [{"symbol": ticker, "gics_sub_industry": "Mills"} for ticker in {row["ticker"] for row in rows}]
     return tables(stock_prices=rows, ticker_summary=summary)
 
 
 @pytest.mark.parametrize("job", [jobs.closest_peers, jobs.comoving_groups])
 def test_tiles_change_no_answer(spark, crowded, job):
-    assert_same_rows(job(spark, crowded, block_size=4).toArrow(), duck(crowded).sql(check_sql(job)).to_arrow_table())
+    assert_matches_sql(spark, job, crowded, block_size=4)
 
 
 @pytest.mark.parametrize(("folder", "options"), [("sample", {}), ("odd", {}), ("crowded", {"block_size": 3})])

@@ -94,12 +94,17 @@ def test_caps_are_well_estimated_and_blind_to_a_tickers_own(spark, sample):
     ticker = logs.index.min()
     inflated = F.when(F.col("ticker") == ticker, "900T").otherwise(F.col("market_cap_intraday_5"))
     again = jobs.estimate_market_caps(spark, changed(spark, sample, "ticker_stats", "market_cap_intraday_5", inflated))
-    assert again.where(F.col("ticker") == ticker).first().estimated_cap == pytest.approx(found.at[ticker, "estimated_cap"])
+    assert again.where(F.col("ticker") == ticker).first().estimated_cap == pytest.approx(
+        found.at[ticker, "estimated_cap"]
+    )
 
 
 def test_the_only_cap_estimates_all_but_its_own_ticker(spark, tables):
     revenues = {"A": [1e9], "B": [None, 2e9], "LOSS": [-5.0], "ENDLESS": [np.inf, np.nan]}
-    answers = [answer(ticker, feed="income_statement", line_items=[("total_revenue", amounts)]) for ticker, amounts in revenues.items()]
+    answers = [
+        answer(ticker, feed="income_statement", line_items=[("total_revenue", amounts)])
+        for ticker, amounts in revenues.items()
+    ]
     stats = [{"ticker": "A", "market_cap_intraday_5": "3B"}, {"ticker": "B", "market_cap_intraday_5": "-1B"}]
     found = rows_of(jobs.estimate_market_caps(spark, tables(statement_responses=answers, ticker_stats=stats)))
     assert found == [("A", 3e9, None), ("B", None, pytest.approx(6e9, rel=1e-3))]

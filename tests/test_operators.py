@@ -42,8 +42,12 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, many_partitions, acc
         "only nulls": [None],
         None: [5.0],
     }
-    rows = small_table(spark, [(key, value) for key, values in groups.items() for value in values], "key string, x double")
-    found = aggregate_with_medians(rows.repartition(5), ["key"], {"middle": "x"}, F.count("*").alias("n"), accuracy=accuracy)
+    rows = small_table(
+        spark, [(key, value) for key, values in groups.items() for value in values], "key string, x double"
+    )
+    found = aggregate_with_medians(
+        rows.repartition(5), ["key"], {"middle": "x"}, F.count("*").alias("n"), accuracy=accuracy
+    )
     known = {key: [value for value in values if value is not None] for key, values in groups.items()}
     assert {row.key: (row.n, row.middle) for row in found.collect()} == {
         key: (len(groups[key]), statistics.median(values) if values else None) for key, values in known.items()
@@ -52,10 +56,14 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, many_partitions, acc
 
 def test_counts_before_cross_ranges(spark, many_partitions):
     draw = random.Random(2)
-    rows = [(draw.choice(["hot"] * 6 + ["cold", None]), order, draw.randint(1, 3)) for order in draw.sample(range(9000), 900)]
+    rows = [
+        (draw.choice(["hot"] * 6 + ["cold", None]), order, draw.randint(1, 3))
+        for order in draw.sample(range(9000), 900)
+    ]
     found = with_counts_before(small_table(spark, rows, "key string, x int, w int"), ["key"], ["x"], weight="w")
     assert sorted((row.x, row.n_before, row.n_group) for row in found.collect()) == sorted(
-        (x, sum(w for k, y, w in rows if k == key and y < x), sum(w for k, _, w in rows if k == key)) for key, x, _ in rows
+        (x, sum(w for k, y, w in rows if k == key and y < x), sum(w for k, _, w in rows if k == key))
+        for key, x, _ in rows
     )
 
 
@@ -64,16 +72,25 @@ def test_components_of_long_chains_and_hubs(spark, many_partitions, setting):
     draw = random.Random(3)
     chain = [f"c{number:03d}" for number in draw.sample(range(400), 400)]
     spokes = [f"s{number:03d}" for number in range(200)]
-    links = [*zip(chain, chain[1:]), *(("zhub", spoke) for spoke in spokes), ("é", "𝔸"), ("￮", "𝔸"), ("x", "x"), ("y", None)]
+    links = [
+        *zip(chain, chain[1:]), *(("zhub", spoke) for spoke in spokes), ("é", "𝔸"), ("￮", "𝔸"), ("x", "x"), ("y", None)
+    ]
     roots = component_roots(small_table(spark, links * 2, "a string, b string").repartition(7))
-    expected = {node: min(group) for group in (chain, [*spokes, "zhub"], ["é", "𝔸", "￮"]) for node in group if node != min(group)}
+    expected = {
+        node: min(group)
+        for group in (chain, [*spokes, "zhub"], ["é", "𝔸", "￮"])
+        for node in group
+        if node != min(group)
+    }
     assert rows_of(roots) == sorted(expected.items())
 
 
 def test_any_two_tickers_of_a_group_meet_in_one_tile(spark):
     tickers = [f"T{number}" for number in range(60)]
     rows = small_table(spark, [("big", ticker) for ticker in tickers] + [("alone", "X")], "key string, ticker string")
-    tiles = into_tiles(rows, ["key"], 10).groupBy("low_block", "high_block").agg(F.collect_list(F.struct("ticker", "block")))
+    tiles = into_tiles(rows, ["key"], 10).groupBy("low_block", "high_block").agg(
+        F.collect_list(F.struct("ticker", "block"))
+    )
     met = Counter()
     for low, high, members in tiles.collect():
         assert len(members) < 40
@@ -130,7 +147,9 @@ def test_every_piece_of_work_gets_every_ticker(spark):
 
 def test_names_beyond_the_column_limit_stay_in_a_map(spark, setting):
     setting("spark.sql.pivotMaxValues", 2)
-    rows = spark.sql("SELECT * FROM VALUES (1, map('a', 1, 'b', 2, 'rare', 3)), (2, map('a', 4, 'b', 5)) AS t(id, items)")
+    rows = spark.sql(
+        "SELECT * FROM VALUES (1, map('a', 1, 'b', 2, 'rare', 3)), (2, map('a', 4, 'b', 5)) AS t(id, items)"
+    )
     wide = widen(rows, "items", names_seen(rows.select(F.explode(F.map_keys("items")))), always=["never"])
     assert wide.columns == ["id", "never", "a", "b", OVERFLOW]
     assert [tuple(row) for row in wide.orderBy("id").collect()] == [(1, None, 1, 2, {"rare": 3}), (2, None, 4, 5, {})]

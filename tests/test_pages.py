@@ -19,10 +19,14 @@ PAGES = {
     "upper case and no end tags": ("<TABLE><TR><TH>h<TR><TD>a<TD>b<TR><TD>c</TABLE>after", [("a", "b"), ("c", None)]),
     "table in a comment": ("<!-- <table><tr><td>x</table> --><table><tr><td>a<!-- <td>y -->b</table>", [("ab", None)]),
     "bracket in an attribute": ("<table><tr><td title='a > <td>'>a<td><a href=\"x>y\">b</a></table>", [("a", "b")]),
-    "entities": ("<table><tr><td>&lt;td&gt; &amp;amp; &apos;<td>&euro;&#230;&#x1F600;&bogus;", [("<td> &amp; '", "€æ😀&bogus;")]),
+    "entities": (
+        "<table><tr><td>&lt;td&gt; &amp;amp; &apos;<td>&euro;&#230;&#x1F600;&bogus;", [("<td> &amp; '", "€æ😀&bogus;")]
+    ),
     "white space": ("<table><tr><td>\n a&nbsp; \t<i>b</i> <td> &nbsp; </table>", [("a b", None)]),
     "heading cell in a data row": ("<table><tr><th>h</th><td>a</td>stray<td>b</td><td>c</td></table>", [("a", "b")]),
-    "table in a cell": ("<table><tr><td>a<table><tr><td>x<td>y</table><td>b<tr><td>c</table>", [("axy", "b"), ("c", None)]),
+    "table in a cell": (
+        "<table><tr><td>a<table><tr><td>x<td>y</table><td>b<tr><td>c</table>", [("axy", "b"), ("c", None)]
+    ),
     "script": ("<script>'<table><tr><td>x'</script><table><tr><td>1 < 2<td><track>b</table>", [("1 < 2", "b")]),
     "no rows": ("<table></table><table><tr><td>second</table>", []),
     "no table": ("<p>Nothing here", []),
@@ -93,7 +97,12 @@ def test_universe_agrees_with_an_html_parser(spark, sample):
 
 
 def test_pages_without_a_table_are_reported(spark, tables, tmp_path):
-    pages = [page(None, url="none"), page("<!-- <table> -->", url="comment"), page("<table></table>"), page(html_table([["A"]]))]
+    pages = [
+        page(None, url="none"),
+        page("<!-- <table> -->", url="comment"),
+        page("<table></table>"),
+        page(html_table([["A"]])),
+    ]
     jobs.extract_ticker_universe(spark, tables(constituent_pages=pages), out_dir=str(tmp_path))
     reported = spark.read.parquet(f"{tmp_path}/pages_without_table")
     assert rows_of(reported, "url", "reason") == [("comment", "no_table"), ("none", "no_html")]
@@ -114,8 +123,12 @@ def test_history_merged_run_by_run_equals_all_at_once(spark, odd, tables, tmp_pa
 
 
 def test_an_absence_ends_a_stretch(spark, tables):
-    runs = [{"run_id": run_id, "started_at": NOON + timedelta(run_id), "start_over": False} for run_id in (1, 2, 3, 4, 5)]
+    runs = [
+        {"run_id": run_id, "started_at": NOON + timedelta(run_id), "start_over": False} for run_id in (1, 2, 3, 4, 5)
+    ]
     listed = html_table([["A", "Able"]])
-    source = tables(update_runs=runs, constituent_pages=[page(listed, 1), page(None, 2), page(listed, 3), page(listed, 5)])
+    source = tables(
+        update_runs=runs, constituent_pages=[page(listed, 1), page(None, 2), page(listed, 3), page(listed, 5)]
+    )
     history = jobs.universe_history(spark, source)
     assert rows_of(history, "first_run_id", "valid_to", "n_runs") == [(1, NOON + timedelta(2), 1), (3, None, 2)]

@@ -38,7 +38,9 @@ def test_errors_are_flagged_and_real_moves_are_not(spark, tables):
     scale("E", 119, 100, "close", "adjclose")
     scale("F", 70, 0, "close")
     history = [row for own in rows.values() for row in own] + [bar("NEW", DAYS[0], 5), bar("G", "2020-12-01", None)]
-    source = tables(stock_prices=history, ticker_summary=[{"symbol": ticker, "gics_sector": "Food"} for ticker in spreads])
+    source = tables(
+        stock_prices=history, ticker_summary=[{"symbol": ticker, "gics_sector": "Food"} for ticker in spreads]
+    )
 
     scored = jobs.detect_price_anomalies(spark, source)
     assert scored.where("score >= 0").count() == len(history) - 1
@@ -53,7 +55,9 @@ def test_errors_are_flagged_and_real_moves_are_not(spark, tables):
 
 def test_hundredfold_closes_in_the_sample_are_found(spark, sample):
     scored = jobs.detect_price_anomalies(spark, sample)
-    hundredfold = current_bars(read_table(spark, sample, "stock_prices")).where("close > 50 * high AND high > low AND low > 0")
+    hundredfold = current_bars(read_table(spark, sample, "stock_prices")).where(
+        "close > 50 * high AND high > low AND low > 0"
+    )
     assert hundredfold.count() > 0
     assert scored.join(hundredfold, ["ticker", "process_date"], "left_semi").where("NOT is_anomaly").isEmpty()
     assert scored.where("is_anomaly").count() < 0.01 * scored.count()
@@ -66,7 +70,9 @@ def test_intervals_of_bars_that_share_a_ticker(spark, tables):
     rows = [
         *collected(DAYS[:40], "2020-03-02 21:00:00", lambda place: 2**place / 2**20, 1000),
         *collected(DAYS[0:20:5], "2020-03-03 21:00:00", lambda place: 3**place, 5000),
-        *collected([date(2020, month, 1) for month in (1, 2, 3, 4)], "2020-04-15 21:00:00", lambda place: 5**place, 21_000),
+        *collected(
+            [date(2020, month, 1) for month in (1, 2, 3, 4)], "2020-04-15 21:00:00", lambda place: 5**place, 21_000
+        ),
         *collected([date(2020, 6, 1)], "2020-07-01 21:00:00", lambda place: 1, 23_000),
         *collected([date(2020, 6, 1)], "2020-06-01 21:00:00", lambda place: 1, 1200),
         *collected([date(2020, 6, 2)], "2020-06-02 11:30:00", lambda place: 1.5, 300),
@@ -87,7 +93,9 @@ def test_intervals_of_bars_that_share_a_ticker(spark, tables):
     assert found.loc[found["ticker"] == "B", "bar_kind"].tolist() == ["daily"]
 
 
-def collected_weekly(ticker: str, worth: np.ndarray, events: dict[int, float], overlap: int) -> tuple[list[dict], np.ndarray]:
+def collected_weekly(ticker: str, worth: np.ndarray, events: dict[int, float], overlap: int) -> tuple[
+    list[dict], np.ndarray
+]:
     """A history collected every Friday, and its adjusted closes on the last basis. An event scales all earlier days."""
 
     def adjustment(day: int, known: int) -> float:
@@ -95,7 +103,13 @@ def collected_weekly(ticker: str, worth: np.ndarray, events: dict[int, float], o
 
     closes = [worth[day] / adjustment(day, len(DAYS)) for day in range(len(DAYS))]
     rows = [
-        bar(ticker, DAYS[day], closes[day], adjclose=closes[day] * adjustment(day, friday), create_date=f"{DAYS[friday]} 21:00:00")
+        bar(
+            ticker,
+            DAYS[day],
+            closes[day],
+            adjclose=closes[day] * adjustment(day, friday),
+            create_date=f"{DAYS[friday]} 21:00:00",
+        )
         for friday in range(4, len(DAYS), 5)
         for day in range(max(friday - 4 - overlap, 0), friday + 1)
     ]
@@ -104,7 +118,11 @@ def collected_weekly(ticker: str, worth: np.ndarray, events: dict[int, float], o
 
 @pytest.mark.parametrize(
     ("events", "overlap", "n_assumed"),
-    [({12: 0.99, 47: 0.5, 78: 0.98, 103: 5}, 0, 0), ({10: 0.99, 45: 0.25, 117: 0.97}, 1, 0), ({22: 0.99, 45: 1 / 3}, 0, 1)],
+    [
+        ({12: 0.99, 47: 0.5, 78: 0.98, 103: 5}, 0, 0),
+        ({10: 0.99, 45: 0.25, 117: 0.97}, 1, 0),
+        ({22: 0.99, 45: 1 / 3}, 0, 1),
+    ],
     ids=["events within a week", "events on Mondays with overlap", "a split that no collection saw"],
 )
 def test_rebasing_recovers_the_newest_basis(spark, tables, events, overlap, n_assumed):
@@ -116,6 +134,19 @@ def test_rebasing_recovers_the_newest_basis(spark, tables, events, overlap, n_as
     assert found["split_assumed"].sum() == n_assumed
 
 
+def test_planted_dividends_and_splits_are_recovered(spark, tables):
+    rows, _ = collected_weekly("A", np.full(len(DAYS), 50.0), {12: 0.99, 45: 1 / 3, 78: 0.98, 103: 5}, 0)
+    quiet, _ = collected_weekly("QUIET", np.linspace(40, 60, len(DAYS)), {}, 1)
+    odd_rows = [bar(None, DAYS[0], 1), bar("A", "N/A", 1), bar("NEW", DAYS[0], None)]
+    found = rows_of(jobs.infer_corporate_actions(spark, tables(stock_prices=rows * 2 + quiet + odd_rows)))
+    assert found == [
+        ("A", DAYS[12], "dividend", pytest.approx(0.01 * float(rows[11]["close"])), None, False),
+        ("A", DAYS[45], "split", None, pytest.approx(3), True),
+        ("A", DAYS[78], "dividend", pytest.approx(0.02 * float(rows[77]["close"])), None, False),
+        ("A", DAYS[103], "split", None, pytest.approx(1 / 5), False),
+    ]
+
+
 def test_a_bad_bar_spoils_no_other(spark, tables):
     rows, expected = collected_weekly("A", np.full(len(DAYS), 50.0), {12: 0.99, 47: 0.5}, 0)
     faults = {

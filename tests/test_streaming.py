@@ -76,7 +76,9 @@ def test_a_late_bar_corrects_its_neighbour_months_away_and_rewrites_nothing_else
         (date(2020, 5, 4), date(2020, 2, 3), 2),
         (date(2020, 9, 1), date(2020, 5, 4), 0.5),
     ]
-    assert sorted(path.name for path in (tmp_path / "price_growth/step=1").glob("part=*")) == ["part=202005", "part=202009"]
+    assert sorted(path.name for path in (tmp_path / "price_growth/step=1").glob("part=*")) == [
+        "part=202005", "part=202009"
+    ]
 
 
 def test_a_revision_that_voids_a_bar_leaves_no_trace(spark, tables, tmp_path):

@@ -7,12 +7,13 @@ from tickmere.plans.collection.feeds import (
     collect_cash_flows,
     collect_income_statements,
     collect_stock_prices,
+    collect_valuation_grids,
     collect_valuation_stats,
 )
 from tickmere.plans.collection.monitoring import fetch_outcome_report, uncollected_tickers, valuation_label_drift
 from tickmere.plans.landing.bars import compact_latest_bars, merge_landed_prices
 from tickmere.plans.landing.dimension import refresh_ticker_summary
-from tickmere.plans.landing.files import land_feed_files, rejected_file_lines
+from tickmere.plans.landing.files import file_delivery_report, land_feed_files, rejected_file_lines
 from tickmere.plans.market.factors import market_betas, principal_market_factor
 from tickmere.plans.market.peers import closest_peers, comoving_groups
 from tickmere.plans.market.rankings import daily_top_movers, momentum_backtest
@@ -21,10 +22,10 @@ from tickmere.plans.market.twins import approx_twin_series
 from tickmere.plans.models.anomalies import detect_price_anomalies
 from tickmere.plans.models.profiles import infer_sectors, valuation_clusters
 from tickmere.plans.models.regressions import estimate_market_caps, forecast_monthly_volatility
-from tickmere.plans.prices.adjustments import adjusted_bars, rebase_adjusted_closes
+from tickmere.plans.prices.adjustments import adjusted_bars, infer_corporate_actions, rebase_adjusted_closes
 from tickmere.plans.prices.intervals import classify_bar_intervals
-from tickmere.plans.prices.requests import resolve_ticker_requests, serve_price_requests
-from tickmere.plans.prices.resampling import monthly_bars_in_range, monthly_growth_matrix, weekly_bars
+from tickmere.plans.prices.requests import request_outcomes, resolve_ticker_requests, serve_price_requests
+from tickmere.plans.prices.resampling import bars_in_range, monthly_bars_in_range, monthly_growth_matrix, weekly_bars
 from tickmere.plans.prices.series import (
     calendar_filled_prices,
     exponential_averages,
@@ -32,6 +33,7 @@ from tickmere.plans.prices.series import (
     ticker_performance,
 )
 from tickmere.plans.quality.bars import bar_violations, price_gaps, price_revisions
+from tickmere.plans.quality.freshness import bar_arrival_delays, frozen_price_stretches
 from tickmere.plans.quality.sketches import approx_heavy_tickers, approx_monthly_coverage
 from tickmere.plans.quality.tables import feed_coverage, number_parse_profile, symbol_conflicts
 from tickmere.plans.statements.history import latest_statements_union, statement_history, statement_restatements
@@ -56,7 +58,9 @@ __all__ = [
     "approx_monthly_coverage",
     "approx_return_quantiles",
     "approx_twin_series",
+    "bar_arrival_delays",
     "bar_violations",
+    "bars_in_range",
     "calendar_filled_prices",
     "cap_weighted_sector_index",
     "classify_bar_intervals",
@@ -65,6 +69,7 @@ __all__ = [
     "collect_cash_flows",
     "collect_income_statements",
     "collect_stock_prices",
+    "collect_valuation_grids",
     "collect_valuation_stats",
     "comoving_groups",
     "compact_latest_bars",
@@ -77,8 +82,11 @@ __all__ = [
     "extract_ticker_universe",
     "feed_coverage",
     "fetch_outcome_report",
+    "file_delivery_report",
     "financial_ratios",
     "forecast_monthly_volatility",
+    "frozen_price_stretches",
+    "infer_corporate_actions",
     "infer_sectors",
     "ingest_price_files",
     "ingest_stats_files",
@@ -98,6 +106,7 @@ __all__ = [
     "rebase_adjusted_closes",
     "refresh_ticker_summary",
     "rejected_file_lines",
+    "request_outcomes",
     "resolve_ticker_requests",
     "rolling_price_measures",
     "sector_daily_breadth",

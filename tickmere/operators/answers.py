@@ -19,7 +19,7 @@ STATEMENT_PERIOD = 2
 
 # What makes an answer usable, beyond having no error.
 ANY_BODY = "true"
-VALUATION_GRID = "array_size(periods) > 0 AND NOT coalesce(exists(line_items.line_label, label -> label IS NULL), false)"
+VALUATION_GRID = "array_size(periods) > 0 AND exists(line_items.line_label, label -> label IS NULL) IS NOT true"
 
 _CALL_KEY = ("run_id", "ticker")
 
@@ -66,7 +66,10 @@ def stats_rows(answers: DataFrame, retries: int = RETRIES) -> DataFrame:
     placed = usable(answers, VALUATION_GRID, retries).withColumn(
         "_places", F.expr(f"transform(line_items.line_label, label -> {metric_position_sql('label')})")
     )
-    cells = {name: first_entry("cells", f"array_position(_places, {place})", 1) for place, name in enumerate(METRICS, 1)}
+    cells = {
+        name: F.expr(f"get(get(line_items, int(array_position(_places, {place})) - 1).cells, 0)")
+        for place, name in enumerate(METRICS, 1)
+    }
     current = placed.withColumns({"process_date": F.expr("periods[0]"), **cells})
     rows = first_answers(current, ["process_date", *METRICS])
     return rows.select("run_id", "process_date", *METRICS, "ticker", "create_date")
@@ -97,11 +100,6 @@ def price_rows(answers: DataFrame, retries: int = RETRIES) -> DataFrame:
     return bars.selectExpr("run_id", "bar_date AS process_date", *prices, "volume", "ticker", "create_date")
 
 
-def first_entry(values: str, line_no: str, period_no: int) -> Column:
-    """The entry of ``values`` for a line and a period, both from 1; null where there is none."""
-    return F.expr(f"get(get(line_items, CAST({line_no} AS int) - 1).{values}, {period_no - 1})")
-
-
 def first_wins_map(names: str, values: str) -> Column:
     """A map from two parallel arrays in which null names are dropped and a repeated name keeps its first value."""
     distinct = f"coalesce(array_distinct(array_compact({names})), array())"

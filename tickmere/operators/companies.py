@@ -51,10 +51,11 @@ def listed_tickers(summary: DataFrame) -> DataFrame:
 
 def rows_per_ticker(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every ticker or symbol in the three raw tables, its number of rows in each and its last dates."""
+    summary, stats, prices = (tables[name] for name in ("ticker_summary", "ticker_stats", "stock_prices"))
     sightings = [
-        tables["ticker_summary"].selectExpr("symbol AS ticker", "1 AS in_summary"),
-        tables["ticker_stats"].select("ticker", F.expr("1 AS in_stats"), leading_day("create_date").alias("stats_date")),
-        tables["stock_prices"].select("ticker", F.expr("1 AS in_prices"), iso_day("process_date").alias("price_date")),
+        summary.selectExpr("symbol AS ticker", "1 AS in_summary"),
+        stats.select("ticker", F.expr("1 AS in_stats"), leading_day("create_date").alias("stats_date")),
+        prices.select("ticker", F.expr("1 AS in_prices"), iso_day("process_date").alias("price_date")),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sightings)
     return stacked.where("ticker IS NOT NULL").groupBy("ticker").agg(

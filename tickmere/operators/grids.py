@@ -18,7 +18,9 @@ _GRID = ("row_labels", "column_labels", "cells")
 def transposed(grids: DataFrame) -> DataFrame:
     """Each grid with rows and columns exchanged."""
     turned = F.expr("transform(column_labels, (label, place) -> transform(cells, line -> get(line, place)))")
-    return grids.withColumns({"row_labels": F.col("column_labels"), "column_labels": F.col("row_labels"), "cells": turned})
+    return grids.withColumns(
+        {"row_labels": F.col("column_labels"), "column_labels": F.col("row_labels"), "cells": turned}
+    )
 
 
 def with_first_row_as_header(grids: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A model is a small matrix per group, so this bounds what is collected. More groups raise an error.
 MAX_GROUPS = 1000
 
 
@@ -47,11 +48,14 @@ class Ridge:
         return cls(terms, inverse @ gram[:-1, -1], inverse, round(gram[0, 0]))
 
     def prediction(self) -> Column:
+        """The fitted value for a row that has the model's features."""
         return F.expr(self._weighted(self.weights))
 
     def held_out_prediction(self, target: str) -> Column:
         """The prediction of the model fitted without the row itself; null if no other row has a target."""
-        leverage = F.expr(" + ".join(f"{term} * ({self._weighted(line)})" for term, line in zip(self.terms, self.inverse)))
+        # The leverage is the weight of the row's own target in its prediction.
+        products = [f"{term} * ({self._weighted(line)})" for term, line in zip(self.terms, self.inverse)]
+        leverage = F.expr(" + ".join(products))
         without_row = (self.prediction() - leverage * F.col(target)) / (1 - leverage)
         n_others = self.n_rows - F.isnotnull(target).cast("int")
         return F.when(n_others > 0, F.coalesce(without_row, self.prediction()))

@@ -24,13 +24,14 @@ def names_seen(names: DataFrame) -> list[str]:
 def widen(rows: DataFrame, items: str, seen: Sequence[str], always: Sequence[str] = ()) -> DataFrame:
     """Replace the map column ``items`` by a column for each name in ``always`` and ``seen``.
 
-    A name is kept as it is, however odd, unless Spark could not tell it from an earlier column:
-    then it is numbered.
+    A name is kept as it is, however odd, unless Spark could not tell it from another column or from a
+    commoner name: then it is numbered.
     """
     limit = _max_columns(rows)
     names = [*always, *sorted(set(seen[:limit]).difference(always))]
     taken = {name.lower() for name in (*rows.columns, OVERFLOW) if name != items}
-    spread = [F.col(items)[F.lit(name)].alias(_free_name(name, taken)) for name in names]
+    column_names = {name: _free_name(name, taken) for name in dict.fromkeys([*always, *seen[:limit]])}
+    spread = [F.col(items)[F.lit(name)].alias(column_names[name]) for name in names]
     if len(seen) > limit:
         spread.append(F.map_filter(items, lambda name, _: ~name.isin(names)).alias(OVERFLOW))
     place = rows.columns.index(items)

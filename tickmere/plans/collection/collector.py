@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmere.operators.answers import STATEMENT_PERIOD
 from tickmere.plans.collection.feeds import collect_statements, collect_stock_prices, collect_valuation_stats
 from tickmere.runs import new_run
-from tickmere.schemas import SUMMARY_COLUMNS
+from tickmere.schemas import STATEMENT_ITEMS, SUMMARY_COLUMNS
 from tickmere.sources.calls import WHOLE_UNIVERSE, Selection, work_list
 from tickmere.sources.pages import members
 from tickmere.sources.storage import job_folder, write_table
@@ -49,8 +49,12 @@ class Collector:
         calls = self._vendor.valuations(new_run(), self._work(tickers))
         return self._collect(collect_valuation_stats, "valuation_responses", calls, {})
 
-    def statements(self, feed: str, tickers: Selection = WHOLE_UNIVERSE, period_no: int = STATEMENT_PERIOD) -> Collected:
+    def statements(
+        self, feed: str, tickers: Selection = WHOLE_UNIVERSE, period_no: int = STATEMENT_PERIOD
+    ) -> Collected:
         """One period of the ``balance_sheet``, ``income_statement`` or ``cash_flow`` feed."""
+        if feed not in STATEMENT_ITEMS:
+            raise ValueError(f"feed must be one of {', '.join(STATEMENT_ITEMS)}, not {feed!r}")
         calls = self._vendor.statements(new_run(), self._work(tickers), feed, period_no)
         return self._collect(collect_statements, "statement_responses", calls, {}, feed=feed, period_no=period_no)
 

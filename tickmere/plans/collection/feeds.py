@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import range_day
+from tickmere.functions.labels import normalised_label
 from tickmere.operators.answers import (
     ANY_BODY,
     RETRIES,
     STATEMENT_PERIOD,
     VALUATION_GRID,
     failures,
+    first_answers,
     lists_period,
     price_rows,
     statement_rows,
     stats_rows,
     usable,
 )
+from tickmere.operators.grids import grid_rows, transposed, with_first_row_as_header
 from tickmere.operators.wide import names_seen, widen
 from tickmere.runs import DEFAULT_RUN_INTERVAL
 from tickmere.schemas import PRICE_VALUES, STATEMENT_ITEMS
@@ -42,6 +45,43 @@ def collect_valuation_stats(
     return collected
 
 
+def collect_valuation_grids(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period_no: int | None = None,
+    retries: int = RETRIES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Each ticker's valuation per run and period, as text, with a column for every label that the vendor used.
+
+    Nothing is matched to the stats table, so a new or renamed label shows as a column of its own.
+    ``process_date`` is the period's heading, and ``period_no`` keeps only that period, 1 being the current one.
+    """
+    answers = read_table(spark, source, "valuation_responses")
+    firsts = first_answers(usable(answers, VALUATION_GRID, retries), ["periods", "line_items"])
+    labels = firsts.select(F.explode("line_items.line_label").alias("label"))
+    seen = names_seen(labels.select(normalised_label("label")))
+
+    # As the vendor shows it: a row per metric, with its label in the first column.
+    lines = "coalesce(line_items, array())"
+    grids = firsts.selectExpr(
+        "run_id",
+        "ticker",
+        "create_date",
+        f"{lines}.line_label AS row_labels",
+        "array_prepend(periods, NULL) AS column_labels",
+        f"transform({lines}, line -> array_prepend(coalesce(line.cells, array()), line.line_label)) AS cells",
+    )
+    periods = grid_rows(with_first_row_as_header(transposed(grids)), only_row=period_no)
+    collected, _ = write_tables(
+        job_folder(spark, "valuation-grids", out_dir),
+        collected=widen(periods, "items", seen),
+        uncollected=failures(answers, VALUATION_GRID, retries),
+    )
+    return collected
+
+
 def collect_stock_prices(
     spark: SparkSession, source: Source, *, retries: int = RETRIES, out_dir: str | None = None
 ) -> DataFrame:
@@ -80,7 +120,8 @@ def collect_statements(
     body, usual = lists_period(period_no), STATEMENT_ITEMS[feed]
     seen = names_seen(usable(answers, body, retries).select(F.explode("line_items.item_name")))
     others = F.size(F.array_except(F.map_keys("items"), F.lit(list(usual)))).alias("other_items")
-    rows = statement_rows(answers, period_no, retries).select("run_id", "ticker", "period", "items", others, "create_date")
+    statements = statement_rows(answers, period_no, retries)
+    rows = statements.select("run_id", "ticker", "period", "items", others, "create_date")
     collected, _ = write_tables(
         job_folder(spark, feed, out_dir),
         collected=widen(rows, "items", seen, usual),
@@ -90,17 +131,26 @@ def collect_statements(
 
 
 def collect_balance_sheets(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """The usual items of each ticker's balance sheet. See :func:`collect_statements`."""
+    """Assets, liabilities, equity and the other usual items of each ticker's balance sheet, per run.
+
+    The period, the options and the tables written are those of :func:`collect_statements`.
+    """
     return _usual_items(spark, source, "balance_sheet", options)
 
 
 def collect_income_statements(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """The usual items of each ticker's income statement. See :func:`collect_statements`."""
+    """Revenue, costs and the other usual items of each ticker's income statement, per run.
+
+    The period, the options and the tables written are those of :func:`collect_statements`.
+    """
     return _usual_items(spark, source, "income_statement", options)
 
 
 def collect_cash_flows(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """The usual items of each ticker's cash flow statement. See :func:`collect_statements`."""
+    """Operating and financing flows and the other usual items of each ticker's cash flow statement, per run.
+
+    The period, the options and the tables written are those of :func:`collect_statements`.
+    """
     return _usual_items(spark, source, "cash_flow", options)
 
 

@@ -25,7 +25,8 @@ def uncollected_tickers(spark: SparkSession, source: Source, *, retries: int = R
     prices = outcomes(read_table(spark, source, "price_responses"), ANY_BODY, retries)
     asked = stats.withColumn("feed", F.lit("stats")).unionByName(prices.withColumn("feed", F.lit("prices")))
 
-    run_feeds = read_table(spark, source, "update_runs").selectExpr("run_id", "explode(array('stats', 'prices')) AS feed")
+    runs = read_table(spark, source, "update_runs")
+    run_feeds = runs.selectExpr("run_id", "explode(array('stats', 'prices')) AS feed")
     expected = for_every_ticker(run_feeds, listed_tickers(read_table(spark, source, "ticker_summary")))
     missing = expected.join(asked, ["run_id", "feed", "ticker"], "left").where("collected IS NOT true")
     return missing.selectExpr("run_id", "feed", "ticker", "coalesce(n_answers, 0) AS n_answers", "last_error")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmere.operators.picks import least_per_key
 from tickmere.schemas import SUMMARY
 from tickmere.session import side_by_side
 from tickmere.sources.deliveries import (
@@ -36,7 +37,8 @@ def refresh_ticker_summary(spark: SparkSession, source: Source, *, out_dir: str
     repeated = StoredTable(spark, f"{folder}/repeated_symbols", "symbol string, n_rows bigint")
 
     deliveries = in_folder(read_table(spark, source, "landed_files"), SUMMARY)
-    initial = read_table(spark, source, "ticker_summary").selectExpr("string(NULL) AS file_path", "int(NULL) AS line_no", "*")
+    summary = read_table(spark, source, "ticker_summary")
+    initial = summary.selectExpr("string(NULL) AS file_path", "int(NULL) AS line_no", "*")
     generation, _ = side_by_side(spark, lambda: _newest_generation(deliveries), lambda: dimension.replace(0, initial))
     if dimension.note() == generation:
         return dimension.read()
@@ -56,7 +58,7 @@ def refresh_ticker_summary(spark: SparkSession, source: Source, *, out_dir: str
 
 def _newest_generation(deliveries: DataFrame) -> dict:
     """The newest file name, and a fingerprint of the files of that name, which a late one changes."""
-    firsts = deliveries.groupBy("file_path").agg(F.expr("min_by(delivery_id, (arrived_at, delivery_id)) AS delivery_id"))
+    firsts = least_per_key(deliveries, ["file_path"], ["arrived_at", "delivery_id"])
     generations = firsts.groupBy(F.expr(f"{_FILE_NAME} AS name")).agg(
         F.expr("bit_xor(xxhash64(file_path, delivery_id)) AS fingerprint")
     )

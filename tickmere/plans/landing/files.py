@@ -7,10 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmere.operators.picks import least_per_key
 from tickmere.runs import new_run
 from tickmere.schemas import FEEDS, Feed
 from tickmere.session import side_by_side
-from tickmere.sources.deliveries import checked_lines, first_deliveries, in_folder, rejected_lines
+from tickmere.sources.deliveries import checked_lines, first_deliveries, in_folder, is_in_folder, rejected_lines
 from tickmere.sources.feed_files import batch_name, read_batches, write_batch
 from tickmere.sources.storage import job_folder, write_table
 from tickmere.sources.tables import Source, read_table, small_table
@@ -23,37 +24,76 @@ def land_feed_files(spark: SparkSession, source: Source, *, out_dir: str | None
     column, so that a receiver can check that nothing was lost.
     """
     root = job_folder(spark, "landing", out_dir)
-    run_time = read_table(spark, source, "update_runs").agg(F.max("started_at")).first()[0] or new_run().started_at
-    paths = {feed: f"{root}/{feed.folder}/{batch_name(feed, run_time)}" for feed in FEEDS}
-    side_by_side(spark, *[partial(write_batch, read_table(spark, source, feed.table), feed, paths[feed]) for feed in FEEDS])
+    (newest_start,) = read_table(spark, source, "update_runs").agg(F.max("started_at")).first()
+    run_time = newest_start or new_run().started_at
 
+    def land(feed: Feed) -> DataFrame:
+        path = f"{root}/{feed.folder}/{batch_name(feed, run_time)}"
+        write_batch(read_table(spark, source, feed.table), feed, path)
+        return read_batches(spark, feed, path)
+
+    written = side_by_side(spark, *[partial(land, feed) for feed in FEEDS])
+    fields = reduce(DataFrame.unionByName, map(_fields, written, FEEDS))
+    totals = _column_totals(fields)
     columns = small_table(
         spark,
         [
-            (feed.folder, batch_name(feed, run_time), name, position)
+            (FEEDS.index(feed), feed.folder, batch_name(feed, run_time), name, position)
             for feed in FEEDS
             for position, name in enumerate(feed.columns, 1)
         ],
-        "folder string, batch_name string, column_name string, position int",
+        "feed_no int, folder string, batch_name string, column_name string, position int",
     )
-    fields = reduce(DataFrame.unionByName, [_fields(read_batches(spark, feed, paths[feed]), feed) for feed in FEEDS])
-    per_column = fields.groupBy("folder", "position", "field").count().groupBy("folder", "position").agg(
+    report = columns.join(totals, ["feed_no", "position"], "left").fillna(0)
+    return report.select("folder", "batch_name", "column_name", "position", *totals.columns[2:])
+
+
+def _fields(records: DataFrame, feed: Feed) -> DataFrame:
+    """One row per field of the records, with the number of its feed and its position."""
+    fields = records.select(F.posexplode(F.array(*feed.columns)).alias("place", "field"))
+    return fields.selectExpr(f"{FEEDS.index(feed)} AS feed_no", "place + 1 AS position", "field")
+
+
+def _column_totals(fields: DataFrame) -> DataFrame:
+    """Per feed and position, the number of fields, of those filled and of those different, and their length."""
+    return fields.groupBy("feed_no", "position", "field").count().groupBy("feed_no", "position").agg(
         F.sum("count").alias("n_rows"),
         F.expr("sum(count) FILTER (WHERE field IS NOT NULL) AS n_filled"),
         F.count("field").alias("n_distinct"),
         F.expr("sum(count * length(field)) AS n_chars"),
     )
-    totals = per_column.columns[2:]
-    return columns.join(per_column, ["folder", "position"], "left").select(*columns.columns, *totals).fillna(0, totals)
-
-
-def _fields(records: DataFrame, feed: Feed) -> DataFrame:
-    fields = records.select(F.posexplode(F.array(*feed.columns)).alias("place", "field"))
-    return fields.select(F.lit(feed.folder).alias("folder"), F.expr("place + 1 AS position"), "field")
 
 
 def rejected_file_lines(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
     """The delivered lines with the wrong number of fields or an unclosed quote, written to ``quarantine``."""
     deliveries = read_table(spark, source, "landed_files")
     rejected = [rejected_lines(checked_lines(first_deliveries(in_folder(deliveries, feed)), feed)) for feed in FEEDS]
-    return write_table(reduce(DataFrame.unionByName, rejected), f"{job_folder(spark, 'rejected-lines', out_dir)}/quarantine")
+    folder = job_folder(spark, "rejected-lines", out_dir)
+    return write_table(reduce(DataFrame.unionByName, rejected), f"{folder}/quarantine")
+
+
+def file_delivery_report(spark: SparkSession, source: Source) -> DataFrame:
+    """What became of every delivery, with the number of its lines that fit its table and that do not.
+
+    The ``status`` is ``first`` for the delivery that a load takes, ``repeated`` for a later one with the
+    same text and ``stray`` for one outside the feeds' folders. It is ``changed`` for a later one with other
+    text, whose new lines reach no table until they are sent under a new name.
+    """
+    deliveries = read_table(spark, source, "landed_files")
+    checked = [checked_lines(in_folder(deliveries, feed), feed) for feed in FEEDS]
+    tallies = reduce(DataFrame.unionByName, checked).groupBy("delivery_id").agg(
+        F.expr("count_if(reason IS NULL) AS n_fitting"), F.count("reason").alias("n_rejected")
+    )
+
+    # Texts are compared by digest, so that no file is shuffled.
+    digests = deliveries.select("delivery_id", "file_path", "arrived_at", F.sha2("file_text", 256).alias("digest"))
+    firsts = least_per_key(digests, ["file_path"], ["arrived_at", "delivery_id", "digest"])
+    compared = digests.join(firsts.toDF("file_path", "first_arrival", "first_id", "first_digest"), "file_path")
+    table_name = F.coalesce(*[F.when(is_in_folder(feed), feed.table) for feed in FEEDS])
+    status = """CASE WHEN table_name IS NULL THEN 'stray'
+                     WHEN delivery_id = first_id THEN 'first'
+                     WHEN digest = first_digest THEN 'repeated'
+                     ELSE 'changed' END AS status"""
+    judged = compared.withColumn("table_name", table_name)
+    report = judged.selectExpr("delivery_id", "file_path", "arrived_at", "table_name", status)
+    return report.join(tallies, "delivery_id", "left").fillna(0, ["n_fitting", "n_rejected"])

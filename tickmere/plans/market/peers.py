@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickmere.operators.bars import return_series
 from tickmere.operators.companies import company_detail
 from tickmere.operators.components import component_roots, least_linked
-from tickmere.operators.series import BLOCK_SIZE, correlate_tile
+from tickmere.operators.series import BLOCK_SIZE, TileCorrelations, correlate_tile
 from tickmere.operators.tiles import TILE, into_tiles
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
@@ -25,50 +25,53 @@ _INDUSTRY = "gics_sub_industry"
 def closest_peers(
     spark: SparkSession, source: Source, *, places: int = 3, min_days: int = 60, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For each ticker, those of its industry whose returns on at least ``min_days`` common days correlate most with its own."""
-
-    def best_in_tile(tile: pa.Table) -> pa.Table:
-        compared = correlate_tile(tile, min_days)
-        found = []
-        for own, others, n_days, correlation in compared.sides():
-            # Rounded, so that equal correlations tie however they were summed. NaN sorts last.
-            best = np.argsort(-correlation.round(9), axis=1, kind="stable")[:, :places]
-            row, place = np.nonzero(~np.isnan(np.take_along_axis(correlation, best, axis=1)))
-            column = best[row, place]
-            peers = {
-                "peer": compared.tile["ticker"].take(others[column]),
-                "n_days": n_days[row, column],
-                "correlation": correlation[row, column],
-                "rounded": correlation[row, column].round(9),
-            }
-            found.append(pa.table({name: compared.tile[name].take(own[row]) for name in ("ticker", _INDUSTRY)} | peers))
-        return pa.concat_tables(found)
+    """For each ticker, the tickers of its industry whose returns correlate most with its own.
 
+    Two tickers are compared over the days that both have, which must be at least ``min_days``. Equal
+    correlations go to the peer that sorts first.
+    """
     schema = f"ticker string, {_INDUSTRY} string, peer string, n_days bigint, correlation double, rounded double"
-    candidates = _industry_tiles(spark, source, min_days, block_size).applyInArrow(best_in_tile, schema)
+    tiles = _industry_tiles(spark, source, min_days, block_size)
+    candidates = tiles.applyInArrow(lambda tile: _best_in_tile(correlate_tile(tile, min_days), places), schema)
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("rounded"), "peer"))
     ranked = candidates.select("ticker", place.alias("place"), "peer", _INDUSTRY, "n_days", "correlation")
     return ranked.where(F.col("place") <= places)
 
 
+def _best_in_tile(compared: TileCorrelations, places: int) -> pa.Table:
+    """Each ticker's best ``places`` peers within one tile. Its best overall are among those of its tiles."""
+    found = []
+    for own, others, n_days, correlation in compared.sides():
+        # Rounded, so that equal correlations tie however they were summed. NaN sorts last.
+        rounded = correlation.round(9)
+        best = np.argsort(-rounded, axis=1, kind="stable")[:, :places]
+        row, place = np.nonzero(~np.isnan(np.take_along_axis(correlation, best, axis=1)))
+        column = best[row, place]
+        peers = {
+            "ticker": compared.tile["ticker"].take(own[row]),
+            _INDUSTRY: compared.tile[_INDUSTRY].take(own[row]),
+            "peer": compared.tile["ticker"].take(others[column]),
+            "n_days": n_days[row, column],
+            "correlation": correlation[row, column],
+            "rounded": rounded[row, column],
+        }
+        found.append(pa.table(peers))
+    return pa.concat_tables(found)
+
+
 def comoving_groups(
     spark: SparkSession, source: Source, *, threshold: float = 0.75, min_days: int = 60, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The groups of an industry's tickers that are linked, directly or through others, by correlated returns."""
-
-    def links_in_tile(tile: pa.Table) -> pa.Table:
-        """Each linked ticker with its number of links and the least ticker that the tile connects it to."""
-        compared = correlate_tile(tile, min_days)
-        n_links = np.zeros(tile.num_rows, np.int64)
-        for own, _, _, correlation in compared.sides():
-            n_links[own] = (correlation >= threshold).sum(axis=1)
-        row, column = np.nonzero(compared.correlation >= threshold)
-        root = least_linked(tile.num_rows, compared.left[row], compared.right[column])
-        tickers = compared.tile.select(["ticker", _INDUSTRY])
-        return tickers.append_column("linked_to", tickers["ticker"].take(root)).append_column("n_links", pa.array(n_links)).filter(n_links > 0)
+    """The groups of an industry's tickers that are linked, directly or through others, by correlated returns.
 
+    A link is a correlation of at least ``threshold`` over at least ``min_days`` common days. There is one row
+    per linked ticker, and a group is named by its least ticker.
+    """
     schema = f"ticker string, {_INDUSTRY} string, linked_to string, n_links bigint"
-    links = materialise(_industry_tiles(spark, source, min_days, block_size).applyInArrow(links_in_tile, schema))
+    tiles = _industry_tiles(spark, source, min_days, block_size)
+    found = tiles.applyInArrow(lambda tile: _links_in_tile(correlate_tile(tile, min_days), threshold), schema)
+    links = materialise(found)
+
     roots = component_roots(links.select("ticker", "linked_to")).toDF("ticker", "root")
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
     tickers = links.groupBy("ticker", _INDUSTRY).agg(F.sum("n_links").alias("n_links"))
@@ -76,6 +79,18 @@ def comoving_groups(
     return grouped.join(sizes, "group_ticker").select("ticker", _INDUSTRY, "group_ticker", "group_size", "n_links")
 
 
+def _links_in_tile(compared: TileCorrelations, threshold: float) -> pa.Table:
+    """Each linked ticker with its number of links and the least ticker that the tile connects it to."""
+    tickers = compared.tile["ticker"]
+    n_links = np.zeros(len(tickers), np.int64)
+    for own, _, _, correlation in compared.sides():
+        n_links[own] = (correlation >= threshold).sum(axis=1)
+    row, column = np.nonzero(compared.correlation >= threshold)
+    linked_to = tickers.take(least_linked(len(tickers), compared.left[row], compared.right[column]))
+    links = {"ticker": tickers, _INDUSTRY: compared.tile[_INDUSTRY], "linked_to": linked_to, "n_links": n_links}
+    return pa.table(links).filter(n_links > 0)
+
+
 def _industry_tiles(spark: SparkSession, source: Source, min_days: int, block_size: int) -> GroupedData:
     """The return series that can correlate at all, grouped by industry and tile."""
     series = return_series(read_table(spark, source, "stock_prices"), min_days).where("varies")

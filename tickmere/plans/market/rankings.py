@@ -12,18 +12,27 @@ from tickmere.sources.tables import Source, read_table
 
 
 def daily_top_movers(spark: SparkSession, source: Source, *, places: int = 10) -> DataFrame:
-    """The greatest gainers and losers of every day, most extreme first, with company names."""
+    """The greatest gainers and losers of every day, most extreme first, with company names.
+
+    ``growth`` is a close over the ticker's previous one, whatever the days between, and no outlier is removed.
+    """
     moves = with_growth(daily_closes(read_table(spark, source, "stock_prices"))).where("growth != 1")
     sided = moves.withColumn("side", F.expr("IF(growth > 1, 'gainer', 'loser')"))
     # Spark applies the limit on the rank before the shuffle, so a day sends a few rows per task.
-    extreme_first = Window.partitionBy("process_date", "side").orderBy(F.expr("IF(growth > 1, -growth, growth)"), "ticker")
+    mildness = F.expr("IF(growth > 1, -growth, growth)")
+    extreme_first = Window.partitionBy("process_date", "side").orderBy(mildness, "ticker")
     top = sided.withColumn("place", F.row_number().over(extreme_first)).where(F.col("place") <= places)
     names = company_detail(read_table(spark, source, "ticker_summary"), "security")
-    return top.join(names, "ticker", "left").select("process_date", "side", "place", "ticker", "security", "adjclose", "growth")
+    named = top.join(names, "ticker", "left")
+    return named.select("process_date", "side", "place", "ticker", "security", "adjclose", "growth")
 
 
 def momentum_backtest(spark: SparkSession, source: Source) -> DataFrame:
-    """Per month, the tickers in five groups by their growth over the three months before, and how each group fared."""
+    """Per month, the tickers in five groups by their growth over the three months before, and how each group fared.
+
+    Quintile 5 holds the past winners. The ``signal`` uses only closes from before the month, and the
+    ``outcome`` is the growth within it. Ranks and medians are exact, and no month is gathered in one task.
+    """
     months = month_end_closes(read_table(spark, source, "stock_prices"))
     entries = months.select(
         "month",

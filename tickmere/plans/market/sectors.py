@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmere.functions.numbers import as_size
@@ -19,21 +19,33 @@ _SECTOR_DAY = ["gics_sector", "process_date"]
 
 
 def cap_weighted_sector_index(spark: SparkSession, source: Source) -> DataFrame:
-    """A daily index per sector from 100, each ticker's growth weighted by its last market cap before that day."""
-    stats = read_table(spark, source, "ticker_stats").where("ticker IS NOT NULL AND create_date IS NOT NULL")
-    # A collection time sorts before a day exactly if its first ten characters do.
-    caps = stats.select("ticker", F.expr("left(create_date, 10) AS day"), "create_date", as_size("market_cap_intraday_5").alias("cap"))
-    weights = greatest_per_key(caps.where("cap > 0"), ["ticker", "day"], ["create_date", "cap"])
+    """A daily index per sector from 100, each ticker's growth weighted by its last market cap before that day.
+
+    A ticker counts from the day after its first known cap, so the index never looks ahead.
+    """
     returns = daily_returns(read_table(spark, source, "stock_prices")).withColumn("day", F.expr("string(process_date)"))
-    weighted = join_as_of(returns, weights.selectExpr("ticker", "day", "double(cap) AS weight"), "ticker", "day", same_time=False)
+    weights = _daily_weights(read_table(spark, source, "ticker_stats"))
+    weighted = join_as_of(returns, weights, "ticker", "day", same_time=False).where("weight IS NOT NULL")
 
-    in_sectors = weighted.where("weight IS NOT NULL").join(sectors(read_table(spark, source, "ticker_summary")), "ticker")
+    in_sectors = weighted.join(sectors(read_table(spark, source, "ticker_summary")), "ticker")
     days = in_sectors.groupBy(*_SECTOR_DAY).agg(
         F.count("*").alias("n_tickers"), F.expr("sum(weight * exp(log_return)) / sum(weight) AS growth")
     )
     return days.withColumn("index_level", 100 * F.product("growth").over(_sector_so_far()))
 
 
+def _daily_weights(stats: DataFrame) -> DataFrame:
+    """Each ticker's last positive market cap of every ``day`` of collection, as ``weight``.
+
+    The day stays text: a collection time sorts before a date exactly if its first ten characters do.
+    """
+    caps = stats.where("ticker IS NOT NULL AND create_date IS NOT NULL").withColumns(
+        {"day": F.expr("left(create_date, 10)"), "cap": as_size("market_cap_intraday_5")}
+    )
+    last = greatest_per_key(caps.where("cap > 0"), ["ticker", "day"], ["create_date", "cap"])
+    return last.selectExpr("ticker", "day", "double(cap) AS weight")
+
+
 def sector_daily_breadth(spark: SparkSession, source: Source) -> DataFrame:
     """Per sector and day: how many tickers rose and fell, their mean and median growth, and the running balance."""
     days = aggregate_with_medians(
@@ -45,15 +57,14 @@ def sector_daily_breadth(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("count_if(log_return = 0) AS n_flat"),
         F.avg("growth").alias("mean_growth"),
     )
-    return days.withColumn("advance_line", F.expr("n_up - n_down")).withColumn(
-        "advance_line", F.sum("advance_line").over(_sector_so_far())
-    )
+    return days.withColumn("advance_line", F.sum(F.col("n_up") - F.col("n_down")).over(_sector_so_far()))
 
 
 def approx_return_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The tails and middle of the daily returns per sector and year, each within 0.1% of its rank."""
     groups = _sector_returns(spark, source).groupBy("gics_sector", F.year("process_date").alias("year")).agg(
-        F.count("*").alias("n_returns"), F.percentile_approx("log_return", list(QUANTILES.values()), 1000).alias("quantiles")
+        F.count("*").alias("n_returns"),
+        F.percentile_approx("log_return", list(QUANTILES.values()), accuracy=1000).alias("quantiles"),
     )
     named = [f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
     return groups.selectExpr("gics_sector", "year", "n_returns", *named)
@@ -65,5 +76,6 @@ def _sector_returns(spark: SparkSession, source: Source) -> DataFrame:
     return returns.join(sectors(read_table(spark, source, "ticker_summary")), "ticker", "left")
 
 
-def _sector_so_far():
+def _sector_so_far() -> WindowSpec:
+    """A sector's rows up to this day. There is one per day, so the calendar bounds them."""
     return Window.partitionBy("gics_sector").orderBy("process_date").rowsBetween(Window.unboundedPreceding, 0)

@@ -33,7 +33,7 @@ _ENTRY = np.dtype([("day", "<i4"), ("value", "<f8")])
 
 @dataclass(frozen=True)
 class Hashing:
-    """How series are hashed: ``n_bands`` keys of ``band_bits`` each, and the signature bits that twins may differ in."""
+    """``n_bands`` keys of ``band_bits`` each per series, and the signature bits that twins may differ in."""
 
     band_bits: int
     n_bands: int

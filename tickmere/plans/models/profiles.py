@@ -21,24 +21,40 @@ PROFILE_RATIOS = ("trailing_p_over_e", "price_over_sales_ttm", "price_over_book_
 
 _N_RATIOS = len(RATIO_METRICS)
 
+# Every ticker is judged by a model of its own, so a task takes as many at once as fit into this many numbers.
+_MAX_CELLS = 2_000_000
+
+# The variance of a log ratio that is assumed before any is seen. It weighs as much as one ticker.
+_GUESSED_VARIANCE = 0.25
+
 
 def valuation_clusters(spark: SparkSession, source: Source, *, n_clusters: int = 6, seed: int = 1) -> DataFrame:
-    """The tickers in valuation profiles, by k-means on their standardised log ratios, with the distance to the centre."""
-    priced = latest_stats(read_table(spark, source, "ticker_stats")).where(" AND ".join(f"{name} > 0" for name in PROFILE_RATIOS))
+    """The tickers in valuation profiles, with each one's ``distance`` from the mean of its profile.
+
+    The profiles are found by k-means on the standardised logs of the latest ``PROFILE_RATIOS``. A ticker
+    that lacks one of them, or has one that is not positive, is left out.
+    """
+    stats = latest_stats(read_table(spark, source, "ticker_stats"))
+    priced = stats.where(" AND ".join(f"{name} > 0" for name in PROFILE_RATIOS))
     logs = materialise(priced.select("ticker", *[F.ln(name).alias(name) for name in PROFILE_RATIOS]))
-    scales = logs.selectExpr(*[f"(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in PROFILE_RATIOS]).first()
+    moments = [f"(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in PROFILE_RATIOS]
+    scales = logs.selectExpr(*moments).first()
+    if not any(varies for _, _, varies in scales):
+        return logs.selectExpr("ticker", "0 AS cluster", "0d AS distance")
+
     standardised = {
         name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(PROFILE_RATIOS, scales)
     }
     points = logs.withColumns(standardised).withColumn("features", array_to_vector(F.array(*PROFILE_RATIOS)))
-    if not any(varies for _, _, varies in scales):
-        return points.selectExpr("ticker", "0 AS cluster", "0d AS distance")
+    model = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster").fit(points)
+    assigned = model.transform(points)
 
-    assigned = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster").fit(points).transform(points)
+    # There are n_clusters centres at most, whatever the size of the table.
     centres = assigned.groupBy("cluster").agg(*[F.avg(name).alias(f"{name}_centre") for name in PROFILE_RATIOS])
     squares = " + ".join(f"pow({name} - {name}_centre, 2)" for name in PROFILE_RATIOS)
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr("ticker", "cluster", f"sqrt({squares}) AS distance")
+    centred = assigned.join(F.broadcast(centres), "cluster")
+    return centred.selectExpr("ticker", "cluster", f"sqrt({squares}) AS distance")
 
 
 def infer_sectors(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +80,7 @@ def infer_sectors(spark: SparkSession, source: Source) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {name: place for place, name in enumerate(names)}
-        chunk = max(1, 2_000_000 // sums.size)
+        chunk = max(1, _MAX_CELLS // sums.size)
         for batch in batches:
             for start in range(0, batch.num_rows, chunk):
                 rows = batch.slice(start, chunk)
@@ -90,12 +106,15 @@ def _held_out_scores(sums: np.ndarray, evidence: np.ndarray, own: np.ndarray) ->
     # A sector without a value of some ratio gets the mean of all sectors for it.
     overall = totals.sum(axis=1, keepdims=True) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     means = np.where(counts > 0, totals / np.maximum(counts, 1), overall)
+
+    # The sums of products around each sector's means, pooled into the one covariance that all sectors share.
     cross = gram[..., value, flag] * means[..., None, :]
     scatter = gram[..., value, value] - cross - cross.swapaxes(-1, -2)
     scatter += gram[..., flag, flag] * means[..., :, None] * means[..., None, :]
     identity = np.eye(_N_RATIOS)
-    covariance = (scatter.sum(axis=1) + 0.25 * identity) / (sizes.sum(axis=1) + 1)[:, None, None]
+    covariance = (scatter.sum(axis=1) + _GUESSED_VARIANCE * identity) / (sizes.sum(axis=1) + 1)[:, None, None]
 
+    # Leaving a ratio out is the same as giving it no offset and no covariance with the others.
     present = evidence[:, flag]
     seen = present[:, :, None] * present[:, None, :]
     precision = np.linalg.inv(covariance * seen + identity * (1 - seen))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import month_count_sql
+from tickmere.functions.numbers import finite
 from tickmere.operators.bars import daily_returns
 from tickmere.operators.companies import latest_stats
 from tickmere.operators.moments import Ridge
@@ -29,17 +30,9 @@ def estimate_market_caps(spark: SparkSession, source: Source) -> DataFrame:
     The log of cap over revenue is regressed on size, margins and equity. A ticker's own cap is taken
     out of the model that estimates it, so a wide gap marks a doubtful value.
     """
-    answers = read_table(spark, source, "statement_responses").where("error_text IS NULL")
-    amounts = answers.select("ticker", "feed", F.inline("line_items")).withColumn("amount", F.explode("amounts"))
-
-    def typical_log(feed: str, item: str, size: str) -> str:
-        return f"avg(ln({size})) FILTER (WHERE feed = '{feed}' AND item_name = '{item}' AND abs(amount) < double('inf'))"
-
-    sizes = amounts.groupBy("ticker").agg(
-        F.expr(typical_log("income_statement", "total_revenue", "amount")).alias("revenue"),
-        *[F.expr(typical_log(feed, item, "abs(amount)")).alias(item) for item, feed in WORTH_ITEMS.items()],
-    )
-    caps = latest_stats(read_table(spark, source, "ticker_stats")).select("ticker", "market_cap").where("market_cap > 0")
+    sizes = _typical_logs(read_table(spark, source, "statement_responses"))
+    stats = latest_stats(read_table(spark, source, "ticker_stats"))
+    caps = stats.select("ticker", "market_cap").where("market_cap > 0")
     features = {
         "size": F.expr("revenue - ln(1e9)"),
         **{f"{item}_share": F.expr(f"coalesce({item} - revenue, 0)") for item in WORTH_ITEMS},
@@ -52,6 +45,21 @@ def estimate_market_caps(spark: SparkSession, source: Source) -> DataFrame:
     return companies.select("ticker", "market_cap", F.exp(F.col("revenue") + multiple).alias("estimated_cap"))
 
 
+def _typical_logs(answers: DataFrame) -> DataFrame:
+    """Per ticker, the mean log size of its positive ``revenue`` and of the ``WORTH_ITEMS``, over all its answers."""
+    lines = answers.where("error_text IS NULL").select("ticker", "feed", F.inline("line_items"))
+    wanted = lines.where(F.col("item_name").isin("total_revenue", *WORTH_ITEMS))
+    amounts = wanted.withColumn("amount", F.explode("amounts")).where(finite("amount").isNotNull())
+
+    def mean_log(size: str, feed: str, item: str) -> Column:
+        return F.expr(f"avg(ln({size})) FILTER (WHERE feed = '{feed}' AND item_name = '{item}')")
+
+    return amounts.groupBy("ticker").agg(
+        mean_log("amount", "income_statement", "total_revenue").alias("revenue"),
+        *[mean_log("abs(amount)", feed, item).alias(item) for item, feed in WORTH_ITEMS.items()],
+    )
+
+
 def forecast_monthly_volatility(spark: SparkSession, source: Source, *, first_year: int = 2021) -> DataFrame:
     """Each ticker's forecast and actual volatility for every month from ``first_year`` on, and the month's before.
 
@@ -65,13 +73,15 @@ def forecast_monthly_volatility(spark: SparkSession, source: Source, *, first_ye
     measured = months.where(f"n_returns >= {MIN_RETURNS_PER_MONTH} AND actual > 0")
     by_month = Window.partitionBy("ticker").orderBy(F.expr(month_count_sql("month_start")))
 
-    def past_level(first: int):
+    def past_level(first: int) -> Column:
         return F.avg(F.ln("actual")).over(by_month.rangeBetween(first, -1)) - F.ln("previous")
 
     paired = measured.withColumn("previous", F.max("actual").over(by_month.rangeBetween(-1, -1)))
     features = {"to_quarter": past_level(-3), "to_history": past_level(Window.unboundedPreceding)}
-    cases = materialise(paired.withColumns({**features, "change": F.expr("ln(actual / previous)")}).where("previous IS NOT NULL"))
+    described = paired.withColumns({**features, "change": F.expr("ln(actual / previous)")})
+    cases = materialise(described.where("previous IS NOT NULL"))
 
     is_ahead = F.year("month_start") >= first_year
     change = Ridge.fit(cases.where(~is_ahead), list(features), "change").prediction()
-    return cases.where(is_ahead).select("ticker", "month_start", "previous", "actual", (F.col("previous") * F.exp(change)).alias("forecast"))
+    forecast = (F.col("previous") * F.exp(change)).alias("forecast")
+    return cases.where(is_ahead).select("ticker", "month_start", "previous", "actual", forecast)

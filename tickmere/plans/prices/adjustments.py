@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.dates import leading_day
 from tickmere.functions.numbers import ratio
-from tickmere.operators.bars import BAR_KEY, by_day, current_bars
+from tickmere.operators.bars import BAR_KEY, MAX_LOG_RETURN, by_day, current_bars
 from tickmere.sources.tables import Source, read_table
 
 # A change of the adjustment factor up to this is rounding in the vendor's prices.
@@ -25,7 +25,10 @@ _USUAL_SPLITS = (2, 3, 4, 5, 10)
 
 
 def adjusted_bars(spark: SparkSession, source: Source) -> DataFrame:
-    """Open, high and low on the basis of the adjusted close, and the days on which that basis changes."""
+    """Open, high and low on the basis of the adjusted close, and the days on which that basis changes.
+
+    One row per current bar with a positive close and adjusted close; ``factor`` is their ratio.
+    """
     bars = current_bars(read_table(spark, source, "stock_prices")).where("close > 0 AND adjclose > 0")
     scaled = bars.withColumn("factor", ratio("adjclose", "close")).selectExpr(
         *BAR_KEY, "adjclose", "factor", *[f"double({name}) * factor AS adj_{name}" for name in ("open", "high", "low")]
@@ -57,9 +60,34 @@ def rebase_adjusted_closes(spark: SparkSession, source: Source) -> DataFrame:
     return bars.groupBy("ticker").applyInArrow(_rebase, schema)
 
 
+def infer_corporate_actions(spark: SparkSession, source: Source) -> DataFrame:
+    """The dividends and splits that the price history implies, since no feed reports them.
+
+    Each is a step in the ``factor`` of :func:`rebase_adjusted_closes`, dated at the first bar after it. A small
+    step is a ``dividend`` of that share of the close before. A large one is a split into ``split_ratio`` new
+    shares per old one, which is below one for a reverse split.
+    """
+    rebased = rebase_adjusted_closes(spark, source)
+    before = {f"previous_{name}": F.lag(name).over(by_day()) for name in ("factor", "close", "split_assumed")}
+    steps = rebased.withColumns(before).withColumn("step", F.expr("factor / previous_factor"))
+    action = f"""CASE WHEN abs(ln(step)) > {_MAX_DIVIDEND} THEN 'split'
+                      WHEN step > 1 + {BASIS_TOLERANCE} THEN 'dividend' END"""
+    actions = steps.withColumn("action", F.expr(action)).where("action IS NOT NULL")
+    return actions.selectExpr(
+        "ticker",
+        "process_date AS ex_date",
+        "action",
+        "IF(action = 'dividend', previous_close * (1 - 1 / step), NULL) AS dividend",
+        "IF(action = 'split', step, NULL) AS split_ratio",
+        "previous_split_assumed AS is_assumed",
+    )
+
+
 def _rebase(bars: pa.Table) -> pa.Table:
+    """One ticker's current bars, which the calendar bounds, on its newest basis."""
     bars = bars.sort_by("process_date")
-    day, collected, close, adjclose = (bars[name].to_numpy() for name in ("process_date", "collected", "close", "adjclose"))
+    day, collected = bars["process_date"].to_numpy(), bars["collected"].to_numpy()
+    close, adjclose = bars["close"].to_numpy(), bars["adjclose"].to_numpy()
     trusted = _without_spikes(np.log(np.where(bars["in_range"].to_numpy(), close, np.nan)))
 
     # The bar whose basis a collection had: the last one up to its day, unless that knows no more itself.
@@ -85,7 +113,7 @@ def _rebase(bars: pa.Table) -> pa.Table:
 def _without_spikes(log_close: np.ndarray) -> np.ndarray:
     """NaN for each close that lies far from two neighbours which agree with each other."""
     before, after = np.append(np.nan, log_close[:-1]), np.append(log_close[1:], np.nan)
-    spikes = (np.abs(log_close - before) > 0.5) & (np.abs(after - before) < 2 * _MAX_DIVIDEND)
+    spikes = (np.abs(log_close - before) > MAX_LOG_RETURN) & (np.abs(after - before) < 2 * _MAX_DIVIDEND)
     return np.where(spikes, np.nan, log_close)
 
 
@@ -98,10 +126,10 @@ def _follow_links(link: list, anchor: list, log_close: list, saw_next_day: list)
         linked = link[place] + log_factor[anchor[place]]
         # How far the basis would have to step for the rebased closes to show no move at all.
         jump = later_level - log_close[place] - later
-        if abs(linked - later) > _MAX_DIVIDEND and not abs(linked - later - jump) < 2 * _MAX_DIVIDEND:
-            linked = math.nan
-        log_factor[place] = later if math.isnan(linked) else linked
-        if abs(jump) > 0.5 and not saw_next_day[place] and abs(log_factor[place] - later) <= _MAX_DIVIDEND:
+        claims_split = abs(linked - later) > _MAX_DIVIDEND
+        closes_agree = abs(linked - later - jump) < 2 * _MAX_DIVIDEND
+        log_factor[place] = later if math.isnan(linked) or (claims_split and not closes_agree) else linked
+        if abs(jump) > MAX_LOG_RETURN and not saw_next_day[place] and not (claims_split and closes_agree):
             split = next((math.log(n) for n in _USUAL_SPLITS if abs(abs(jump) - math.log(n)) < _MAX_DIVIDEND), 0.0)
             log_factor[place] += math.copysign(split, jump)
             assumed[place] = split > 0

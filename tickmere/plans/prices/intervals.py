@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmere.functions.numbers import as_decimal, as_decimals, ratio
@@ -10,17 +13,29 @@ from tickmere.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, dated_rows
 from tickmere.operators.picks import greatest_per_key
 from tickmere.sources.tables import Source, read_table
 
-# Per interval: its name, its trading days, the days that its bars can be dated, and its last trading day.
-_LAST_WEEKDAY = "date_sub(last_day(process_date), greatest(weekday(last_day(process_date)) - 4, 0))"
-_INTERVALS = {
-    "1d": ("daily", 1, "true", "process_date"),
-    "1wk": ("weekly", 5, "weekday(process_date) = 0", "date_add(process_date, 4)"),
-    "1mo": ("monthly", 21, "day(process_date) = 1", _LAST_WEEKDAY),
-}
+
+class _Interval(NamedTuple):
+    """A length of bar. ``allowed`` is SQL for whether a bar's date suits it, ``last_day`` for its last trading day."""
+
+    code: str
+    kind: str
+    trading_days: int
+    allowed: str
+    last_day: str
+
+
+_LAST_WEEKDAY_OF_MONTH = "date_sub(last_day(process_date), greatest(weekday(last_day(process_date)) - 4, 0))"
+_DAILY = _Interval("1d", "daily", 1, "true", "process_date")
+_WEEKLY = _Interval("1wk", "weekly", 5, "weekday(process_date) = 0", "date_add(process_date, 4)")
+_MONTHLY = _Interval("1mo", "monthly", 21, "day(process_date) = 1", _LAST_WEEKDAY_OF_MONTH)
+_LONGEST_FIRST = (_MONTHLY, _WEEKLY, _DAILY)
 
 # The standard deviation of a ticker's log volume from one bar to the next, roughly.
 _VOLUME_SPREAD = 0.6
 
+# An interval that a ticker never had counts as this many bars, so that a clear volume can still choose it.
+_UNSEEN_BARS = 0.1
+
 
 def classify_bar_intervals(spark: SparkSession, source: Source, *, closing_hour: int = 16) -> DataFrame:
     """Each ticker's bars with their ``price_interval`` and ``bar_kind``, and growth that compares like with like.
@@ -45,54 +60,62 @@ def classify_bar_intervals(spark: SparkSession, source: Source, *, closing_hour:
 
 def label_bars(prices: DataFrame, closing_hour: int = 16) -> DataFrame:
     """The raw rows that have a ticker and a valid day, with ``price_interval``, ``bar_kind`` and ``decided_by``."""
-    rows = dated_rows(prices).withColumn("_log_volume", F.ln(as_decimal("volume")))
+    rows = dated_rows(prices).withColumn("log_volume", F.ln(as_decimal("volume")))
     collections = _collections(rows)
-    spaced = rows.join(collections.select("ticker", "create_date", "_spacing"), ["ticker", "create_date"], "left")
-    by_calendar = F.expr(
-        """CASE WHEN day(process_date) = 1 AND weekday(process_date) > 4 AND _spacing IS NULL THEN '1mo'
-                WHEN _spacing IS NOT NULL THEN _spacing
-                WHEN day(process_date) != 1 AND weekday(process_date) != 0 THEN '1d' END"""
-    )
-    judged = spaced.join(_habits(collections), "ticker", "left").withColumn("_by_calendar", by_calendar)
-    labelled = judged.withColumns(
+    spacings = collections.where("spans_days").select("ticker", "create_date", "spacing")
+    spaced = rows.join(spacings, ["ticker", "create_date"], "left").join(_habits(collections), "ticker", "left")
+    by_calendar = f"""CASE WHEN spacing IS NOT NULL THEN spacing
+                           WHEN {_MONTHLY.allowed} AND weekday(process_date) > 4 THEN '{_MONTHLY.code}'
+                           WHEN NOT ({_MONTHLY.allowed} OR {_WEEKLY.allowed}) THEN '{_DAILY.code}' END"""
+    labelled = spaced.withColumn("by_calendar", F.expr(by_calendar)).withColumns(
         {
-            "price_interval": F.coalesce("_by_calendar", F.expr(_likeliest_interval())),
-            "decided_by": F.expr("IF(_by_calendar IS NULL, 'volume', 'calendar')"),
+            "price_interval": F.coalesce("by_calendar", _likeliest_interval()),
+            "decided_by": F.expr("IF(by_calendar IS NULL, 'volume', 'calendar')"),
         }
     )
-    collected = "try_cast(create_date AS timestamp_ntz)"
-    kinds = " ".join(
-        f"WHEN '{code}' THEN IF({collected} < timestampadd(HOUR, {int(closing_hour)}, CAST({last_day} AS timestamp_ntz)), "
-        f"'unfinished', '{name}')"
-        for code, (name, _, _, last_day) in _INTERVALS.items()
-    )
-    return labelled.selectExpr(*prices.columns, "price_interval", f"CASE price_interval {kinds} END AS bar_kind", "decided_by")
+
+    def kind(interval: _Interval) -> str:
+        closed_at = f"timestampadd(HOUR, {int(closing_hour)}, CAST({interval.last_day} AS timestamp_ntz))"
+        return f"IF(try_cast(create_date AS timestamp_ntz) < {closed_at}, 'unfinished', '{interval.kind}')"
+
+    bar_kind = _by_interval("price_interval", kind).alias("bar_kind")
+    return labelled.select(*prices.columns, "price_interval", bar_kind, "decided_by")
 
 
 def _collections(rows: DataFrame) -> DataFrame:
-    """The collections that hold more than one day, with the interval that their spacing shows."""
-    collections = rows.where("create_date IS NOT NULL").groupBy("ticker", "create_date").agg(
-        F.expr("min(process_date) < max(process_date) AS _spans_days"),
-        F.expr(f"CASE WHEN every({_INTERVALS['1mo'][2]}) THEN '1mo' WHEN every({_INTERVALS['1wk'][2]}) THEN '1wk' ELSE '1d' END AS _spacing"),
-        F.count("*").alias("_n_bars"),
-        F.avg("_log_volume").alias("_log_volume"),
+    """Per ticker and time of collection, the longest interval that all its dates suit, as ``spacing``."""
+    longest = " ".join(f"WHEN every({interval.allowed}) THEN '{interval.code}'" for interval in _LONGEST_FIRST)
+    return rows.where("create_date IS NOT NULL").groupBy("ticker", "create_date").agg(
+        F.expr("min(process_date) < max(process_date) AS spans_days"),
+        F.expr(f"CASE {longest} END AS spacing"),
+        F.count("*").alias("n_bars"),
+        F.avg("log_volume").alias("log_volume"),
     )
-    return collections.where("_spans_days OR _spacing = '1d'")
 
 
 def _habits(collections: DataFrame) -> DataFrame:
     """Per ticker: how many decided bars it has of each interval, and its usual log volume per trading day."""
-    days = " ".join(f"WHEN '{code}' THEN {n_days}" for code, (_, n_days, _, _) in _INTERVALS.items())
-    return collections.groupBy("ticker").agg(
-        F.expr(f"avg(_log_volume - ln(CASE _spacing {days} END)) AS _daily_volume"),
-        *[F.expr(f"sum(_n_bars) FILTER (WHERE _spacing = '{code}') AS _n_{code}") for code in _INTERVALS],
+    decided = collections.where(f"spans_days OR spacing = '{_DAILY.code}'")
+    trading_days = _by_interval("spacing", lambda interval: str(interval.trading_days))
+    return decided.groupBy("ticker").agg(
+        F.avg(F.col("log_volume") - F.ln(trading_days)).alias("daily_volume"),
+        *[F.expr(f"sum(n_bars) FILTER (WHERE spacing = '{each.code}') AS n_{each.kind}") for each in _LONGEST_FIRST],
     )
 
 
-def _likeliest_interval() -> str:
-    """SQL for the interval with the greatest posterior among those that the bar's date allows; daily in a tie."""
+def _likeliest_interval() -> Column:
+    """The interval with the greatest posterior among those that the bar's date suits; the shorter in a tie."""
     options = []
-    for code, (_, n_days, allowed, _) in _INTERVALS.items():
-        surprise = f"coalesce(pow((_log_volume - _daily_volume - ln({n_days})) / {_VOLUME_SPREAD}, 2) / 2, 0)"
-        options.append(f"IF({allowed}, named_struct('odds', ln(coalesce(_n_{code}, 0) + 0.1) - {surprise}, 'shorter', -{n_days}, 'code', '{code}'), NULL)")
-    return f"greatest({', '.join(options)}).code"
+    for interval in _LONGEST_FIRST:
+        prior = f"ln(coalesce(n_{interval.kind}, 0) + {_UNSEEN_BARS})"
+        deviation = f"(log_volume - daily_volume - ln({interval.trading_days})) / {_VOLUME_SPREAD}"
+        posterior = f"{prior} - coalesce(pow({deviation}, 2) / 2, 0)"
+        option = f"({posterior} AS posterior, -{interval.trading_days} AS shorter, '{interval.code}' AS code)"
+        options.append(F.expr(f"IF({interval.allowed}, {option}, NULL)"))
+    return F.greatest(*options)["code"]
+
+
+def _by_interval(code: str, value: Callable[[_Interval], str]) -> Column:
+    """The SQL ``value`` of the interval that the column ``code`` names."""
+    cases = " ".join(f"WHEN '{interval.code}' THEN {value(interval)}" for interval in _LONGEST_FIRST)
+    return F.expr(f"CASE {code} {cases} END")

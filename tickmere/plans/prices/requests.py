@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import INTERVALS, period_start, range_day
-from tickmere.operators.bars import current_bars, resample
+from tickmere.operators.bars import current_bars, dated_rows, resample
 from tickmere.operators.companies import listed_tickers
 from tickmere.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, for_every_ticker
 from tickmere.sources.calls import WHOLE_UNIVERSE
@@ -18,7 +18,10 @@ _NAMED_TICKERS = "coalesce(tickers, array(ticker))"
 
 
 def resolve_ticker_requests(spark: SparkSession, source: Source) -> DataFrame:
-    """Each request's work list: its distinct entries, how often each occurs, and whether the universe has it."""
+    """Each request's work list: its distinct entries, how often each occurs, and whether the universe has it.
+
+    A request names a list of tickers, one ticker or the whole universe. Unknown and null entries stay.
+    """
     requests = read_table(spark, source, "ticker_requests")
     summary = read_table(spark, source, "ticker_summary")
 
@@ -40,9 +43,7 @@ def serve_price_requests(
     One row per request, ticker and period, rolled up from the current bars within the request's range.
     A request with an unreadable date, a reversed range or an unknown interval gets no rows.
     """
-    asked = _asked_tickers(spark, source)
-    # Joining on the year too keeps a request from being compared with a ticker's whole history.
-    years = asked.withColumn("year", F.expr("explode(sequence(year(first_day), year(last_day)))"))
+    years = _asked_years(spark, source)
     prices = _rows_in_demand(read_table(spark, source, "stock_prices"), years, max_broadcast_bytes)
     bars = current_bars(prices).withColumn("year", F.year("process_date"))
     served = years.join(bars, ["ticker", "year"]).where("process_date BETWEEN first_day AND last_day")
@@ -50,6 +51,30 @@ def serve_price_requests(
     return resample(served, ["request_id", "ticker", period]).drop("first_date", "last_date")
 
 
+def request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """For every request, how many of its tickers the lake has bars for, and why it gets none or only some.
+
+    The ``status`` is ``complete``, ``partial`` or ``no_bars``, or for a void request its fault:
+    ``unreadable_date``, ``reversed_range`` or ``unknown_interval``. A void request counts no tickers.
+    """
+    rows = dated_rows(read_table(spark, source, "stock_prices"))
+    held = rows.groupBy("ticker", F.year("process_date").alias("year")).agg(F.collect_set("process_date").alias("days"))
+    looked_up = _asked_years(spark, source).join(held, ["ticker", "year"], "left")
+    tickers = looked_up.groupBy("request_id", "ticker").agg(
+        F.expr("any(exists(days, day -> day BETWEEN first_day AND last_day)) AS has_bars")
+    )
+    counts = tickers.groupBy("request_id").agg(
+        F.count("*").alias("n_tickers"), F.count_if("has_bars").alias("n_served")
+    )
+
+    requests = _judged_requests(spark, source).join(counts, "request_id", "left").fillna(0, ["n_tickers", "n_served"])
+    status = """CASE WHEN fault IS NOT NULL THEN fault
+                     WHEN n_served = 0 THEN 'no_bars'
+                     WHEN n_served < n_tickers THEN 'partial'
+                     ELSE 'complete' END AS status"""
+    return requests.selectExpr("request_id", status, "n_tickers", "n_served")
+
+
 def _judged_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The requests with their defaults filled in, their range as days, and the ``fault`` of any that is void."""
     requests = read_table(spark, source, "ticker_requests").withColumns(
@@ -67,14 +92,18 @@ def _judged_requests(spark: SparkSession, source: Source) -> DataFrame:
     return requests.withColumn("fault", fault)
 
 
-def _asked_tickers(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per sound request and distinct ticker that it asks for, with its range and interval."""
+def _asked_years(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per sound request, distinct ticker that it asks for and ``year`` of its range.
+
+    Joining on the year too keeps a request from being compared with a ticker's whole history.
+    """
     sound = _judged_requests(spark, source).where("fault IS NULL")
     terms = ["request_id", "first_day", "last_day", "price_interval"]
     each_ticker = f"explode(array_distinct({_NAMED_TICKERS})) AS ticker"
     named = sound.where(f"NOT ({_MEANS_UNIVERSE})").selectExpr(*terms, each_ticker)
     universe = listed_tickers(read_table(spark, source, "ticker_summary"))
-    return named.unionByName(for_every_ticker(sound.where(_MEANS_UNIVERSE).select(*terms), universe))
+    asked = named.unionByName(for_every_ticker(sound.where(_MEANS_UNIVERSE).select(*terms), universe))
+    return asked.withColumn("year", F.expr("explode(sequence(year(first_day), year(last_day)))"))
 
 
 def _rows_in_demand(prices: DataFrame, years: DataFrame, max_broadcast_bytes: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickmere.functions.dates import checked_interval, parse_range_day, period_start
 from tickmere.functions.numbers import ratio
 from tickmere.operators.bars import closing_before, current_bars, month_end_closes, resample
+from tickmere.schemas import PRICE_VALUES
 from tickmere.sources.tables import Source, read_table
 
 
@@ -22,24 +23,33 @@ def weekly_bars(spark: SparkSession, source: Source) -> DataFrame:
 def bars_in_range(
     spark: SparkSession,
     source: Source,
-    start_date: str,
-    end_date: str,
+    start_date: str | None = None,
+    end_date: str | None = None,
     interval: str = "1d",
     tickers: str | Sequence[str] | None = None,
 ) -> DataFrame:
-    """Bars of ``interval`` between two month/day/year dates, both included, with growth over the one before.
+    """Current bars by day, week or month between two month/day/year dates, with growth over the one before.
 
-    ``tickers`` is one ticker, a list, or None for all. The dates and tickers are filtered in the scan.
+    Both dates are included, and a missing one leaves that end open. ``tickers`` is one ticker, a list, or
+    None for all. The dates and tickers are filtered in the scan.
     """
-    first, last = (parse_range_day(text).isoformat() for text in (start_date, end_date))
-    prices = read_table(spark, source, "stock_prices").where(F.col("process_date").between(first, last))
+    prices = read_table(spark, source, "stock_prices")
+    if start_date is not None:
+        prices = prices.where(F.col("process_date") >= parse_range_day(start_date).isoformat())
+    if end_date is not None:
+        prices = prices.where(F.col("process_date") <= parse_range_day(end_date).isoformat())
     if tickers is not None:
         prices = prices.where(F.col("ticker").isin([tickers] if isinstance(tickers, str) else list(tickers)))
 
-    period = period_start("process_date", f"'{checked_interval(interval)}'").alias("period_start")
-    bars = resample(current_bars(prices).repartition("ticker"), ["ticker", period]).drop("first_date", "last_date")
-    previous = F.lag("adjclose").over(Window.partitionBy("ticker").orderBy("period_start"))
-    return bars.withColumn("previous", previous).withColumn("adjclose_growth", ratio("adjclose", "previous")).drop("previous")
+    days = current_bars(prices)
+    if checked_interval(interval) == "1d":
+        bars = days.selectExpr("ticker", "process_date AS period_start", *PRICE_VALUES, "1L AS n_bars")
+    else:
+        # One shuffle by ticker serves both the roll-up and the growth.
+        period = period_start("process_date", f"'{interval}'").alias("period_start")
+        bars = resample(days.repartition("ticker"), ["ticker", period]).drop("first_date", "last_date")
+    compared = bars.withColumn("previous", F.lag("adjclose").over(Window.partitionBy("ticker").orderBy("period_start")))
+    return compared.withColumn("adjclose_growth", ratio("adjclose", "previous")).drop("previous")
 
 
 def monthly_bars_in_range(

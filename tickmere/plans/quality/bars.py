@@ -37,14 +37,18 @@ def bar_violations(spark: SparkSession, source: Source, *, out_dir: str | None =
     broken = ", ".join(f"IF({rule}, '{name}', NULL)" for name, rule in BAR_RULES.items())
     # A filter would be pushed below the parsing and repeat it for every rule; a generator is not.
     listed = parsed.withColumn("_broken", F.expr(f"concat_ws(' ', {broken})"))
-    offenders = listed.selectExpr(*prices.columns, "explode(IF(_broken = '', NULL, array(split(_broken, ' ')))) AS violations")
+    once_if_any = "explode(IF(_broken = '', NULL, array(split(_broken, ' '))))"
+    offenders = listed.selectExpr(*prices.columns, f"{once_if_any} AS violations")
     quarantine = write_table(offenders, f"{job_folder(spark, 'bar-violations', out_dir)}/quarantine")
     violations = quarantine.withColumn("violation", F.explode("violations"))
     return violations.groupBy("ticker", "process_date", "create_date", "violation").agg(F.count("*").alias("n_rows"))
 
 
 def price_revisions(spark: SparkSession, source: Source) -> DataFrame:
-    """The bars whose adjusted close changed between collections, with its first and last value."""
+    """The bars whose adjusted close changed between collections, with its first and last value.
+
+    Closes are compared as numbers, so ``4`` and ``4.0`` are no revision. ``revision`` is the last over the first.
+    """
     rows = dated_rows(read_table(spark, source, "stock_prices")).withColumn("adjclose", as_decimal("adjclose"))
     # Unreadable closes are grouped along and left out by each aggregate, so that they are parsed once.
     readable = "FILTER (WHERE adjclose IS NOT NULL)"

@@ -47,10 +47,10 @@ def _parse_tallies(rows: DataFrame, table: str) -> DataFrame:
     table is turned into a row per column.
     """
     names = _NUMERIC_COLUMNS[table]
-    parsed = rows.withColumns({f"_{name}": as_size(name) if name in SIZE_METRICS else as_decimal(name) for name in names})
+    numbers = {f"_{name}": as_size(name) if name in SIZE_METRICS else as_decimal(name) for name in names}
     failed_texts = [F.expr(f"IF(_{name} IS NULL, {name}, NULL) AS failed_{name}") for name in names]
     ranges = [F.expr(f"(count(_{name}) AS n, min(_{name}) AS low, max(_{name}) AS high) AS {name}") for name in names]
-    groups = parsed.groupBy(*failed_texts).agg(F.count("*").alias("n"), *ranges)
+    groups = rows.withColumns(numbers).groupBy(*failed_texts).agg(F.count("*").alias("n"), *ranges)
     entries = ", ".join(f"'{name}', failed_{name}, {name}.n, {name}.low, {name}.high" for name in names)
     return groups.selectExpr(
         f"'{table}' AS table_name",
@@ -81,16 +81,19 @@ def symbol_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The symbols that the dimension repeats, where their rows disagree, and the rows they add to the price view."""
     summary = read_table(spark, source, "ticker_summary").where("symbol IS NOT NULL")
     differs = ", ".join(
-        f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in COMPANY_DETAILS
+        f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        for name in COMPANY_DETAILS
     )
-    repeated = summary.groupBy("symbol", *COMPANY_DETAILS).count().groupBy("symbol").agg(
+    versions = summary.groupBy("symbol", *COMPANY_DETAILS).count()
+    symbols = versions.groupBy("symbol").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.expr(f"concat_ws(',', {differs}) AS differing_columns"),
-    ).where("n_rows > 1")
+    )
 
     tickers = summary.groupBy(F.col("symbol").alias("ticker")).count().where("count > 1")
-    bars = read_table(spark, source, "stock_prices").join(tickers, "ticker", "left_semi").select(*BAR_COLUMNS).distinct()
+    prices = read_table(spark, source, "stock_prices").join(tickers, "ticker", "left_semi")
+    bars = prices.select(*BAR_COLUMNS).distinct()
     n_bars = bars.groupBy(F.col("ticker").alias("symbol")).agg(F.count("*").alias("n_bars"))
-    counted = repeated.join(n_bars, "symbol", "left").fillna({"n_bars": 0})
+    counted = symbols.where("n_rows > 1").join(n_bars, "symbol", "left").fillna({"n_bars": 0})
     return counted.withColumn("surplus_rows", F.expr("n_bars * (n_rows - 1)"))

@@ -56,7 +56,8 @@ def merge_runs(history: DataFrame, pages: DataFrame, runs: Sequence[Run]) -> Dat
     )
     captured = pages.where(F.col("run_id").isin([run.run_id for run in runs])).select("run_id", "html")
     listed = least_per_key_nulls_last(members(captured).where("symbol IS NOT NULL"), ["symbol", "run_id"], _TRACKED)
-    sightings = listed.join(calendar, "run_id").withColumnRenamed("run_id", "first_run_id").withColumn("n_runs", F.lit(1))
+    placed = listed.join(calendar, "run_id")
+    sightings = placed.withColumnRenamed("run_id", "first_run_id").withColumn("n_runs", F.lit(1))
 
     # An open stretch counts as a sighting just before the first new run.
     first_start = F.lit(runs[0].started_at.isoformat()).cast("timestamp_ntz")

@@ -15,7 +15,10 @@ from tickmere.sources.tables import Source, read_table
 
 
 def sector_valuation_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Tickers, total market cap and median P/E per industry, per sector and overall."""
+    """Tickers, total market cap and median P/E per industry, per sector and overall.
+
+    ``level`` tells a total from the tickers that have no sector or industry. Only positive P/E values count.
+    """
     summary = read_table(spark, source, "ticker_summary").withColumnRenamed("symbol", "ticker")
     classes = least_per_key_nulls_last(summary, ["ticker"], ["gics_sector", "gics_sub_industry"])
     tickers = latest_stats(read_table(spark, source, "ticker_stats")).join(classes, "ticker", "left")
@@ -51,9 +54,14 @@ def top_companies_by_sector(spark: SparkSession, source: Source, *, places: int
 
 
 def peer_valuation_ranks(spark: SparkSession, source: Source) -> DataFrame:
-    """For each positive ratio of each ticker: the share of its sector that is cheaper, and its premium over the median."""
+    """Each ticker's positive ratios ranked against the same ratio of its sector.
+
+    ``cheaper_share`` is the share of its peers with a smaller ratio, and ``premium`` is its ratio over their
+    median. Equal ratios are counted first and ranked as one, so no sector is gathered in one task.
+    """
     peers = ["gics_sector", "metric"]
-    ratios = _stats_with_sector(spark, source).unpivot(["ticker", "gics_sector"], list(RATIO_METRICS), "metric", "amount")
+    stats = _stats_with_sector(spark, source)
+    ratios = stats.unpivot(["ticker", "gics_sector"], list(RATIO_METRICS), "metric", "amount")
     positive = ratios.where("amount > 0")
     amounts = with_counts_before(positive.groupBy(*peers, "amount").count(), peers, ["amount"], weight="count")
 
@@ -77,8 +85,8 @@ def peer_valuation_ranks(spark: SparkSession, source: Source) -> DataFrame:
 
 def value_screen(spark: SparkSession, source: Source) -> DataFrame:
     """The companies in the cheaper half of their sector by P/E whose latest free cash flow is positive."""
-    priced = _stats_with_sector(spark, source).where("trailing_p_over_e > 0")
-    earners = materialise(priced.selectExpr("ticker", "gics_sector", "trailing_p_over_e", "double(trailing_p_over_e) AS pe"))
+    priced = _stats_with_sector(spark, source).select("ticker", "gics_sector", "trailing_p_over_e")
+    earners = materialise(priced.where("trailing_p_over_e > 0")).withColumn("pe", F.expr("double(trailing_p_over_e)"))
     medians = aggregate_with_medians(earners, ["gics_sector"], {"sector_median_pe": "pe"})
     cheap = earners.join(medians, "gics_sector").where("pe <= sector_median_pe")
 

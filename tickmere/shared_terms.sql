@@ -101,17 +101,19 @@ WITH dated_rows AS (
     FROM figures GROUP BY ticker, period
 ), first_files AS (
     SELECT * FROM landed_files QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY arrived_at, delivery_id) = 1
-), file_lines AS (
+), delivered_lines AS (
     -- In the universe's files, commas within an enclosed field do not split.
-    SELECT file_path, line_no::INT AS line_no, line_text, split_part(file_path, '/', 1) AS folder,
+    SELECT delivery_id, file_path, line_no::INT AS line_no, line_text, split_part(file_path, '/', 1) AS folder,
            if(folder = 'tickers_summary',
               regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)', 1),
               string_split(line_text, ',')) AS fields,
            folder = 'tickers_summary' AND regexp_full_match(fields[-1], '"([^"]|"")*') AS unclosed,
            [nullif(if(folder = 'tickers_summary' AND regexp_full_match(field, '"([^"]|"")*"'),
                       replace(field[2:-2], '""', '"'), field), '') FOR field IN fields] AS v
-    FROM first_files, unnest(regexp_split_to_array(file_text, '\r?\n')) WITH ORDINALITY AS t(line_text, line_no)
+    FROM landed_files, unnest(regexp_split_to_array(file_text, '\r?\n')) WITH ORDINALITY AS t(line_text, line_no)
     WHERE line_no > 1 AND line_text != '' AND contains(file_path, '/')
+), file_lines AS (
+    SELECT * EXCLUDE (delivery_id) FROM delivered_lines SEMI JOIN first_files USING (delivery_id)
 ), page_rows AS (
     -- Knows numeric entities and the few named ones below; tests/test_pages.py covers the rest of HTML.
     SELECT page_id, run_id, url, fetched_at, table_no,

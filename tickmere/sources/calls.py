@@ -96,4 +96,6 @@ def call_each(work: DataFrame, fetch: Callable[[str], dict], body: str, policy:
 
 def as_answers(calls: DataFrame, run_id: int) -> DataFrame:
     """Calls in the form of the ``*_responses`` tables."""
-    return calls.select(F.monotonically_increasing_id().alias("response_id"), F.lit(run_id).cast("bigint").alias("run_id"), "*")
+    return calls.select(
+        F.monotonically_increasing_id().alias("response_id"), F.lit(run_id).cast("bigint").alias("run_id"), "*"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmere.functions.delimited import is_unclosed, plain_fields, quoted_fields, unquoted
@@ -13,9 +13,14 @@ LINE_SCHEMA = "file_path string, line_no int"
 REJECTED_SCHEMA = f"{LINE_SCHEMA}, n_expected int, n_found int, reason string, line_text string"
 
 
+def is_in_folder(feed: Feed) -> Column:
+    """Whether a delivery's path lies in a feed's folder."""
+    return F.col("file_path").startswith(f"{feed.folder}/")
+
+
 def in_folder(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The deliveries to a feed's folder."""
-    return deliveries.where(F.col("file_path").startswith(f"{feed.folder}/"))
+    return deliveries.where(is_in_folder(feed))
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -28,10 +33,11 @@ def checked_lines(files: DataFrame, feed: Feed) -> DataFrame:
 
     The first line is a header whatever it says, and empty lines are skipped; both count for ``line_no``.
     """
-    numbered = files.select("file_path", F.posexplode(F.split("file_text", r"\r?\n")).alias("_place", "line_text"))
+    kept = [name for name in files.columns if name != "file_text"]
+    numbered = files.select(*kept, F.posexplode(F.split("file_text", r"\r?\n")).alias("_place", "line_text"))
     fields = quoted_fields("line_text") if feed.delivered_with_quotes else plain_fields("line_text")
     lines = numbered.where("_place > 0 AND line_text != ''").select(
-        "file_path", F.expr("_place + 1 AS line_no"), "line_text", fields.alias("fields")
+        *kept, F.expr("_place + 1 AS line_no"), "line_text", fields.alias("fields")
     )
     n_expected, n_found = F.lit(len(feed.columns)), F.size("fields")
     reason = F.when(n_found < n_expected, "too_short").when(n_found > n_expected, "too_long")
@@ -43,7 +49,7 @@ def checked_lines(files: DataFrame, feed: Feed) -> DataFrame:
 def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines that fit, their fields bound to the feed's columns by position. Empty fields are null."""
 
-    def value(place: int):
+    def value(place: int) -> Column:
         field = f"fields[{place}]"
         return F.nullif(unquoted(field) if feed.delivered_with_quotes else F.expr(field), F.lit(""))
 

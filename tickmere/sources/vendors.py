@@ -25,6 +25,8 @@ RUN_TABLES = ("constituent_pages", "valuation_responses", "price_responses")
 
 
 class Vendor(Protocol):
+    """What the update job collects from."""
+
     policy: CallPolicy
 
     def ask(self, spark: SparkSession, run: Run, folder: str) -> Source:
@@ -84,10 +86,15 @@ class LiveVendor:
         return last.selectExpr("response_id AS page_id", "run_id", "url", "fetched_at", html)
 
     def valuations(self, run: Run, tickers: DataFrame) -> DataFrame:
-        calls = call_each(tickers, lambda ticker: _valuation_body(self.fetch_valuation(ticker)), VALUATION_BODY, self.policy)
-        return as_answers(calls, run.run_id)
+        """The calls for the tickers' valuations, as ``valuation_responses``."""
+
+        def fetch(ticker: str) -> dict:
+            return _valuation_body(self.fetch_valuation(ticker))
+
+        return as_answers(call_each(tickers, fetch, VALUATION_BODY, self.policy), run.run_id)
 
     def statements(self, run: Run, tickers: DataFrame, feed: str, min_periods: int) -> DataFrame:
+        """The calls for one of the tickers' statements, as ``statement_responses``."""
         if self.fetch_statement is None:
             raise ValueError("this vendor has no fetch_statement")
 
@@ -98,6 +105,7 @@ class LiveVendor:
         return as_answers(calls, run.run_id).withColumn("feed", F.lit(feed))
 
     def prices(self, run: Run, tickers: DataFrame) -> DataFrame:
+        """The calls for the tickers' bars in the run's range and interval, as ``price_responses``."""
         days = run.day_range()
         if days is None:
             raise ValueError(f"run {run.run_id} has a date that is not month/day/year")

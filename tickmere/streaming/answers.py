@@ -16,7 +16,9 @@ _RATES_SCHEMA = (
     "feed string, span_start timestamp_ntz, span_end timestamp_ntz, n_answers bigint, n_errors bigint, "
     "error_rate double, alert boolean"
 )
-_ANSWERS_SCHEMA = "run_id bigint, ticker string, is_price boolean, response_id bigint, fetched_at timestamp_ntz, n_bars int"
+_ANSWERS_SCHEMA = (
+    "run_id bigint, ticker string, is_price boolean, response_id bigint, fetched_at timestamp_ntz, n_bars int"
+)
 _PAIRS_SCHEMA = (
     "run_id bigint, ticker string, valuation_id bigint, price_id bigint, valuation_at timestamp_ntz, "
     "price_at timestamp_ntz, n_bars int"
@@ -66,7 +68,9 @@ def stream_paired_feeds(spark: SparkSession, source: Source, *, minutes: int = 6
 
     def answers(table: str, is_price: str, n_bars: str) -> DataFrame:
         good = job.read(table).where("error_text IS NULL")
-        return good.selectExpr("run_id", "ticker", f"{is_price} AS is_price", "response_id", "fetched_at", f"{n_bars} AS n_bars")
+        return good.selectExpr(
+            "run_id", "ticker", f"{is_price} AS is_price", "response_id", "fetched_at", f"{n_bars} AS n_bars"
+        )
 
     def pair(batch: DataFrame, step: int) -> None:
         seen.append(step, batch)
@@ -94,5 +98,7 @@ def pair_answers(answers: DataFrame, minutes: int) -> DataFrame:
     near = f"abs(timestampdiff(MICROSECOND, valuation_at, price_at)) <= {int(minutes) * 60_000_000}"
     reaching = valuations.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
     paired = reaching.join(prices, [*key, "slot"]).where(near)
-    alone = [side.join(paired, name, "left_anti") for side, name in ((valuations, "valuation_id"), (prices, "price_id"))]
-    return paired.unionByName(alone[0], allowMissingColumns=True).unionByName(alone[1], allowMissingColumns=True)
+    lone_valuations = valuations.join(paired, "valuation_id", "left_anti")
+    lone_prices = prices.join(paired, "price_id", "left_anti")
+    alone = lone_valuations.unionByName(lone_prices, allowMissingColumns=True)
+    return paired.unionByName(alone, allowMissingColumns=True)

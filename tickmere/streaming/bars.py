@@ -125,7 +125,9 @@ def stream_sector_turnover(spark: SparkSession, source: Source, **options) -> Da
 def _weekly_turnover(bars: DataFrame, sector_of: DataFrame) -> DataFrame:
     typed = bars.select("ticker", F.trunc("process_date", "week").alias("week_start"), *as_decimals("close", "volume"))
     value = "IF(close > 0 AND volume >= 0, double(close) * double(volume), NULL)"
-    weeks = typed.groupBy("ticker", "week_start").agg(F.expr(f"count({value}) AS n_bars"), F.expr(f"sum({value}) AS turnover"))
+    weeks = typed.groupBy("ticker", "week_start").agg(
+        F.expr(f"count({value}) AS n_bars"), F.expr(f"sum({value}) AS turnover")
+    )
     return weeks.where("n_bars > 0").join(sector_of, "ticker", "left").groupBy("gics_sector", "week_start").agg(
         F.sum("n_bars").alias("n_bars"), F.count("*").alias("n_tickers"), F.sum("turnover").alias("turnover")
     )

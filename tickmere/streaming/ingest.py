@@ -21,12 +21,18 @@ from tickmere.streaming.job import StreamJob
 
 
 def ingest_stats_files(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """The raw stats table after all delivered stats files were loaded. See :func:`ingest_files`."""
+    """The raw stats table after every delivered stats file was loaded once.
+
+    The rules, the options and the tables written are those of :func:`ingest_files`.
+    """
     return ingest_files(spark, source, STATS, **options)
 
 
 def ingest_price_files(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """The raw price table after all delivered price files were loaded. See :func:`ingest_files`."""
+    """The raw price table after every delivered price file was loaded once.
+
+    The rules, the options and the tables written are those of :func:`ingest_files`.
+    """
     return ingest_files(spark, source, PRICES, **options)
 
 
