@@ -124,6 +124,20 @@ def test_views_follow_their_raw_tables(spark, tables):
     assert rows_of(spark.table("stock_prices_view"), "adjclose_growth") == [(None,), (1.5,)]
 
 
+def test_catalog_views_follow_the_lake_in_another_session(spark, lake):
+    lake, reader = Lake(spark, lake.root, database="market"), spark.newSession()
+    update(lake, VENDOR, "1/2/2019", "1/3/2019")
+    assert rows_of(reader.table("market.unique_date_view")) == [("2018-01-02",)]
+
+    Path(lake.generation().landing(PRICES), "late.csv").write_text("header\n2018-01-03,3,3,3,3,3,3,OLD,now\n")
+    lake.generation().load_new_files(PRICES)
+    assert rows_of(reader.table("market.stock_prices_view"), "adjclose_growth") == [(None,), (3,)]
+
+    update(lake, VENDOR, "1/1/2020", "1/1/2020", start_over=True)
+    assert rows_of(reader.table("market.unique_date_view")) == [("2020-01-01",)]
+    assert rows_of(reader.table("market.stats_view")) == rows_of(spark.table("stats_view"))
+
+
 def test_command_line(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     lake = ["--lake", f"{tmp_path}/lake"]

@@ -28,8 +28,7 @@ def test_any_text_survives_landing(spark, tmp_path):
     rows += [(None,) * 9, PRICE_COLUMNS, ("x" * 200_000,) * 9]
     write_batch(small_table(spark, rows, PRICES.schema), PRICES, f"{tmp_path}/batch")
 
-    expected = Counter(tuple(cell or None for cell in row) for row in rows)
-    assert Counter(rows_of(read_batches(spark, PRICES, f"{tmp_path}/batch").drop(MISFIT))) == expected
+    assert Counter(rows_of(read_batches(spark, PRICES, f"{tmp_path}/batch").drop(MISFIT))) == Counter(rows)
 
     csv.field_size_limit(10**6)
     read_by_others = Counter()
@@ -38,7 +37,7 @@ def test_any_text_survives_landing(spark, tmp_path):
             header, *records = csv.reader(file)
         assert tuple(header) == PRICE_COLUMNS
         read_by_others.update(tuple(cell or None for cell in record) for record in records)
-    assert read_by_others == expected
+    assert read_by_others == Counter(tuple(cell or None for cell in row) for row in rows)
 
 
 def test_landing_leaves_earlier_batches_alone(spark, tables, tmp_path):

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, rows_of
-from tests.made_up import bar
+from tests.made_up import NOON, bar
 from tickmere import jobs
 from tickmere.operators.components import component_roots
 from tickmere.operators.histories import extremes_between
@@ -126,6 +126,19 @@ def test_requests_are_served_alike_when_their_spans_are_too_many_to_broadcast(sp
     assert_matches_sql(spark, jobs.serve_price_requests, odd, max_broadcast_bytes=0)
 
 
+@pytest.mark.parametrize("job", [jobs.calendar_filled_prices, jobs.serve_price_requests, jobs.request_outcomes])
+def test_dates_at_the_ends_of_the_calendar(spark, tables, job):
+    days = ["0001-01-01", "1989-12-29", "2021-01-04", "2051-01-02", "9999-12-31"]
+    ranges = [("1/1/0001", "12/31/9999"), ("1/1/1900", "1/1/1950"), ("12/1/1989", "1/2/2051")]
+    requests = [
+        {"request_id": number, "requested_at": NOON, "ticker": "default", "start_date": start, "end_date": end}
+        for number, (start, end) in enumerate(ranges)
+    ]
+    prices = [bar("A", day, 1) for day in days] + [bar("B", day, 2) for day in days[::4]]
+    source = tables(stock_prices=prices, ticker_summary=[{"symbol": "A"}, {"symbol": "B"}], ticker_requests=requests)
+    assert_matches_sql(spark, job, source)
+
+
 def test_only_a_table_of_measured_size_is_broadcast(spark):
     rows = small_table(spark, [("x" * 1000, 1), (None, 2)], "key string, n int")
     assert broadcast_if_small(rows, max_bytes=1000) is None

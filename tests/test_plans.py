@@ -66,6 +66,11 @@ def test_the_price_view_gives_no_whole_ticker_to_one_window(spark, sample, plan_
     assert [len(keys.split(", ")) for keys in partitions] == [2, 2]
 
 
+def test_intervals_join_no_raw_rows_by_ticker_alone(spark, sample, plan_of):
+    join_keys = re.findall(r"Join \[(.*?)\]", plan_of(jobs.classify_bar_intervals(spark, sample)))
+    assert [len(keys.split(", ")) for keys in join_keys] == [2, 2]
+
+
 @pytest.mark.parametrize(
     "job",
     [

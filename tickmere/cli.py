@@ -29,6 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickmere", description="A market-data lake on Spark.")
+    parser.set_defaults(database=None)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -63,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         on_lake.add_argument("--lake", required=True, metavar="ROOT")
     for calling in (new_run, stopped_run):
         calling.add_argument("--vendor", required=True, metavar="MODULE:NAME", help="where your LiveVendor is defined")
+        calling.add_argument("--database", help="also keep the tables and views in this database of the catalog")
     for reading in (run, query):
         reading.add_argument("--result", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     return parser
@@ -126,7 +128,7 @@ def _superseded(arguments: argparse.Namespace) -> None:
 
 
 def _lake(arguments: argparse.Namespace) -> Lake:
-    return Lake(build_session(), arguments.lake)
+    return Lake(build_session(), arguments.lake, arguments.database)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmere.lake.views import define_views, name_tables
+from tickmere.lake.views import define_in_catalog, define_views, name_tables, quoted
 from tickmere.runs import Run
 from tickmere.schemas import FEEDS, PRICES, STATS, SUMMARY, Feed
 from tickmere.sources.feed_files import MISFIT, read_batches, stream_batches
@@ -75,14 +75,12 @@ class Generation:
     def load_dimension(self, run: Run) -> None:
         """Make a run's batch of the universe a new version of the dimension; earlier batches play no part."""
         records = _with_file_path(read_batches(self.spark, SUMMARY, self._landed(SUMMARY, run.run_id)))
-        self._files.publish(self._dimension(run.run_id), records.write.parquet)
+        self._files.publish(self._table(SUMMARY, run.run_id), records.write.parquet)
 
     def loaded(self, feed: Feed, run_id: int | None) -> DataFrame:
         """Every line loaded for a feed, with its ``file_path``; ``misfit_line`` is set where it was rejected."""
         schema = StructType.fromDDL(f"{feed.schema}, {MISFIT} string, file_path string")
-        if feed is SUMMARY and run_id is None:
-            return empty_table(self.spark, schema)
-        path = self._dimension(run_id) if feed is SUMMARY else self._raw(feed)
+        path = self._table(feed, run_id)
         if not self._files.exists(path):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -92,16 +90,23 @@ class Generation:
         tables = {
             feed.table: self.loaded(feed, run_id).where(f"{MISFIT} IS NULL").selectExpr(*feed.columns) for feed in FEEDS
         }
-        if self._files.exists(f"{self.path}/adopted.txt"):
-            folder = self._files.read_text(f"{self.path}/adopted.txt")
+        if adopted := self._adopted_folder():
             # The first run replaces the adopted dimension; the adopted facts stay.
             for feed in FEEDS if run_id is None else FACT_FEEDS:
-                tables[feed.table] = read_table(self.spark, folder, feed.table).unionByName(tables[feed.table])
+                tables[feed.table] = read_table(self.spark, adopted, feed.table).unionByName(tables[feed.table])
         return tables
 
+    def table_query(self, feed: Feed, run_id: int) -> str:
+        """One of :meth:`tables` as SQL, which lists the files anew whenever it is read."""
+        select = f"SELECT {', '.join(feed.columns)} FROM parquet."
+        loaded = f"{select}{quoted(self._table(feed, run_id))} WHERE {MISFIT} IS NULL"
+        if feed in FACT_FEEDS and (adopted := self._adopted_folder()):
+            return f"{loaded} UNION ALL {select}{quoted(table_path(adopted, feed.table))}"
+        return loaded
+
     def dimension_folders(self, run_id: int) -> list[str]:
         """Where a run's version of the dimension was landed and loaded."""
-        return [self._landed(SUMMARY, run_id), self._dimension(run_id)]
+        return [self._landed(SUMMARY, run_id), self._table(SUMMARY, run_id)]
 
     def _landed(self, feed: Feed, run_id: int) -> str:
         return f"{self.landing(feed)}/run-{run_id}"
@@ -109,15 +114,24 @@ class Generation:
     def _raw(self, feed: Feed) -> str:
         return f"{self.path}/raw/{feed.table}"
 
-    def _dimension(self, run_id: int) -> str:
-        return f"{self._raw(SUMMARY)}/run-{run_id}"
+    def _table(self, feed: Feed, run_id: int | None) -> str:
+        return self._raw(feed) if feed in FACT_FEEDS else f"{self._raw(feed)}/run-{run_id}"
+
+    def _adopted_folder(self) -> str | None:
+        note = f"{self.path}/adopted.txt"
+        return self._files.read_text(note) if self._files.exists(note) else None
 
 
 class Lake:
-    """A lake under ``root``. All its state is in those files, and one job at a time may update it."""
+    """A lake under ``root``. All its state is in those files, and one job at a time may update it.
+
+    With ``database``, every update also keeps the tables and views in that database of the catalog, where
+    other sessions find them up to date without this library.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
 
@@ -178,6 +192,9 @@ class Lake:
         """
         name_tables(self.tables())
         define_views(self.spark)
+        if self.database and (finished := self.finished_runs()):
+            queries = {feed.table: self.generation().table_query(feed, finished[-1]) for feed in FEEDS}
+            define_in_catalog(self.spark, self.database, queries)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the lake no longer reads: earlier generations and earlier versions of the dimension."""

@@ -18,7 +18,6 @@ from tickmere.schemas import BAR_COLUMNS, COMPANY_DETAILS, RATIO_METRICS, SIZE_M
 from tickmere.sources.tables import Source, read_table
 
 _DETAILS = ", ".join(COMPANY_DETAILS)
-_DATES_SQL = "SELECT DISTINCT process_date FROM stock_prices"
 
 
 def stats_view(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,7 +39,7 @@ def stock_prices_view(spark: SparkSession, source: Source) -> DataFrame:
 
 def unique_date_view(spark: SparkSession, source: Source) -> DataFrame:
     """The dates that the price table covers, as raw text. Published as ``unique_date_view``."""
-    return _publish(spark, source, "unique_date_view", _DATES_SQL, "stock_prices")
+    return _publish(spark, source, "unique_date_view", _dates_sql(), "stock_prices")
 
 
 def name_tables(tables: Mapping[str, DataFrame]) -> None:
@@ -55,10 +54,31 @@ def define_views(spark: SparkSession) -> None:
     ``precise_prices_view`` is the price view in doubles, as the vendor sent them. In it the versions of one
     day's bar follow each other by the value of their adjusted close instead of by its text.
     """
-    _define(spark, "stats_view", _stats_sql())
-    _define(spark, "stock_prices_view", _prices_sql())
-    _define(spark, "precise_prices_view", _prices_sql(precise=True))
-    _define(spark, "unique_date_view", _DATES_SQL)
+    for view, sql in _statements().items():
+        _define(spark, view, sql)
+
+
+def define_in_catalog(spark: SparkSession, database: str, tables: Mapping[str, str]) -> None:
+    """Define the raw ``tables``, each given as a query, and the views over them as permanent views of a database."""
+    prefix = f"{quoted(database)}."
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for view, sql in {**tables, **_statements(prefix)}.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{view} AS {sql}")
+
+
+def quoted(name: str) -> str:
+    """Any name or path as an SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def _statements(prefix: str = "") -> dict[str, str]:
+    """Each view's query, over the raw tables whose names have ``prefix`` in front."""
+    return {
+        "stats_view": _stats_sql(prefix),
+        "stock_prices_view": _prices_sql(prefix),
+        "precise_prices_view": _prices_sql(prefix, precise=True),
+        "unique_date_view": _dates_sql(prefix),
+    }
 
 
 def _publish(spark: SparkSession, source: Source, view: str, sql: str, *tables: str) -> DataFrame:
@@ -71,7 +91,11 @@ def _define(spark: SparkSession, view: str, sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql}")
 
 
-def _stats_sql() -> str:
+def _dates_sql(prefix: str = "") -> str:
+    return f"SELECT DISTINCT process_date FROM {prefix}stock_prices"
+
+
+def _stats_sql(prefix: str = "") -> str:
     numbers = [
         *(f"{decimal_sql(f'newest.{name}')} AS {name}" for name in RATIO_METRICS),
         *(f"newest.{name}" for name in SIZE_METRICS),
@@ -79,19 +103,22 @@ def _stats_sql() -> str:
     ]
     return f"""
         SELECT ticker, {_DETAILS}, {", ".join(numbers)}
-        FROM (SELECT ticker, max(struct({", ".join(STATS_PRECEDENCE)})) AS newest FROM ticker_stats GROUP BY ticker)
-        LEFT JOIN ticker_summary ON ticker = symbol
+        FROM (
+            SELECT ticker, max(struct({", ".join(STATS_PRECEDENCE)})) AS newest
+            FROM {prefix}ticker_stats GROUP BY ticker
+        )
+        LEFT JOIN {prefix}ticker_summary ON ticker = symbol
     """
 
 
-def _prices_sql(precise: bool = False) -> str:
+def _prices_sql(prefix: str = "", precise: bool = False) -> str:
     number = double_sql if precise else decimal_sql
     order = ["process_date", "level" if precise else "adjclose", "open", "high", "low", "close", "volume"]
     # A ticker that is polled all day has any number of distinct bars, so its lag is taken day by day.
     bars = lag_in_blocks_sql(
         rows=f"""
             SELECT *, {number("adjclose")} AS level
-            FROM (SELECT DISTINCT {", ".join(BAR_COLUMNS)} FROM stock_prices)""",
+            FROM (SELECT DISTINCT {", ".join(BAR_COLUMNS)} FROM {prefix}stock_prices)""",
         key="ticker",
         block="left(process_date, 10)",
         order=", ".join(f"{name} NULLS LAST" for name in order),
@@ -103,5 +130,5 @@ def _prices_sql(precise: bool = False) -> str:
         SELECT bars.process_date, {prices}, level AS adjclose, {ratio_sql("level", "previous")} AS adjclose_growth,
                {number("volume")} AS volume, ticker, {_DETAILS}
         FROM ({bars}) AS bars
-        LEFT JOIN ticker_summary ON ticker = symbol
+        LEFT JOIN {prefix}ticker_summary ON ticker = symbol
     """

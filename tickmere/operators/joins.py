@@ -20,11 +20,22 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def look_up_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], n_salts: int = 16) -> DataFrame:
+    """A left join of raw ``rows`` to a much smaller table that has one row per key.
+
+    The rows of a key are dealt over ``n_salts`` tasks by their content, and each task gets a copy of its fact.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
+    copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {int(n_salts) - 1}))"))
+    return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def for_every_ticker(work: DataFrame, tickers: DataFrame) -> DataFrame:
     """Expand each row of ``work``, a run or a request that covers the whole universe, over ``tickers``.
 
-    The tickers are dealt into lanes by hash and each piece of work visits every lane. That makes it
-    an evenly spread equi-join in which neither side has to fit into one executor.
+    The result is the product of the two, which is what such work asks for. The tickers are dealt into lanes
+    by hash and each piece of work visits every lane, so it is spread evenly and neither side has to fit
+    into one executor.
     """
     lanes = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = tickers.withColumn("_lane", F.expr(f"CAST(pmod(xxhash64(ticker), {lanes}) AS int)"))

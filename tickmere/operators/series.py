@@ -81,6 +81,14 @@ def correlate_tile(tile: pa.Table, min_days: int) -> TileCorrelations:
     return TileCorrelations(tile, left, right, n.astype(np.int64), correlation)
 
 
+def greatest_per_row(matrix: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the ``n`` greatest entries of each row, the leftmost in a tie. NaN is never taken."""
+    left = np.where(np.isnan(matrix), -np.inf, matrix)
+    for _ in range(min(n, matrix.shape[1])):
+        left[np.arange(len(left)), left.argmax(axis=1)] = -np.inf
+    return np.nonzero(left < matrix)
+
+
 def _pearson(x: np.ndarray, y: np.ndarray) -> float:
     common = ~np.isnan(x + y)
     x, y = x[common], y[common]

@@ -20,8 +20,8 @@ from tickmere.sources.tables import Source, read_table, small_table
 def land_feed_files(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
     """Write the three raw tables as CSV, each to its own folder under the time of the newest run.
 
-    Batches of earlier runs are left as they are. Returns what the written files hold, per folder and
-    column, so that a receiver can check that nothing was lost.
+    Null and empty text both become an empty field, and batches of earlier runs are left as they are. Returns
+    what the written files hold, per folder and column, so that a receiver can check that nothing was lost.
     """
     root = job_folder(spark, "landing", out_dir)
     (newest_start,) = read_table(spark, source, "update_runs").agg(F.max("started_at")).first()
@@ -29,7 +29,7 @@ def land_feed_files(spark: SparkSession, source: Source, *, out_dir: str | None
 
     def land(feed: Feed) -> DataFrame:
         path = f"{root}/{feed.folder}/{batch_name(feed, run_time)}"
-        write_batch(read_table(spark, source, feed.table), feed, path)
+        write_batch(read_table(spark, source, feed.table).replace("", None), feed, path)
         return read_batches(spark, feed, path)
 
     written = side_by_side(spark, *[partial(land, feed) for feed in FEEDS])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickmere.operators.bars import return_series
 from tickmere.operators.companies import company_detail
 from tickmere.operators.components import component_roots, least_linked
-from tickmere.operators.series import BLOCK_SIZE, TileCorrelations, correlate_tile
+from tickmere.operators.series import BLOCK_SIZE, TileCorrelations, correlate_tile, greatest_per_row
 from tickmere.operators.tiles import TILE, into_tiles
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
@@ -42,11 +42,9 @@ def _best_in_tile(compared: TileCorrelations, places: int) -> pa.Table:
     """Each ticker's best ``places`` peers within one tile. Its best overall are among those of its tiles."""
     found = []
     for own, others, n_days, correlation in compared.sides():
-        # Rounded, so that equal correlations tie however they were summed. NaN sorts last.
+        # Rounded, so that equal correlations tie however they were summed.
         rounded = correlation.round(9)
-        best = np.argsort(-rounded, axis=1, kind="stable")[:, :places]
-        row, place = np.nonzero(~np.isnan(np.take_along_axis(correlation, best, axis=1)))
-        column = best[row, place]
+        row, column = greatest_per_row(rounded, places)
         peers = {
             "ticker": compared.tile["ticker"].take(own[row]),
             _INDUSTRY: compared.tile[_INDUSTRY].take(own[row]),

@@ -28,6 +28,9 @@ from tickmere.sources.tables import Source, read_table
 _WORDS = 8
 _SIGNATURE = [f"word_{place}" for place in range(_WORDS)]
 
+# Near copies meet in almost every band. A pair that met in one of this many first bands is not passed on again.
+_EARLY_BANDS = 3
+
 _ENTRY = np.dtype([("day", "<i4"), ("value", "<f8")])
 
 
@@ -129,12 +132,18 @@ def _hashed(vectors: DataFrame, hashing: Hashing) -> DataFrame:
 
 def _candidates(hashed: DataFrame, hashing: Hashing, block_size: int) -> DataFrame:
     """The pairs that share a bucket and most of their signature. A crowded bucket is spread over tiles."""
-    entries = hashed.select("ticker", *_SIGNATURE, F.posexplode("keys").alias("band", "key"))
+    early_bands = range(min(_EARLY_BANDS, hashing.n_bands))
+    early_keys = [f"keys[{band}] AS key_{band}" for band in early_bands]
+    entries = hashed.selectExpr("ticker", *_SIGNATURE, *early_keys, "posexplode(keys) AS (band, key)")
     tiled = into_tiles(entries, ["band", "key"], block_size)
     low, high = (tiled.where(f"block = {end}_block").alias(end) for end in ("low", "high"))
-    differing = " + ".join(f"bit_count(low.{word} ^ high.{word})" for word in _SIGNATURE)
-    close = low.join(high.hint("shuffle_hash"), ["band", "key", *TILE]).where(
-        f"(low_block < high_block OR low.ticker < high.ticker) AND {differing} <= {hashing.max_differing_bits}"
-    )
+
+    differing_bits = " + ".join(f"bit_count(low.{word} ^ high.{word})" for word in _SIGNATURE)
+    conditions = [
+        "(low_block < high_block OR low.ticker < high.ticker)",
+        *(f"NOT (band > {band} AND low.key_{band} = high.key_{band})" for band in early_bands),
+        f"{differing_bits} <= {hashing.max_differing_bits}",
+    ]
+    close = low.join(high.hint("merge"), ["band", "key", *TILE]).where(" AND ".join(conditions))
     in_order = ["least(low.ticker, high.ticker) AS ticker_a", "greatest(low.ticker, high.ticker) AS ticker_b"]
     return close.selectExpr(*in_order).distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.numbers import as_decimal, as_decimals, ratio
 from tickmere.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, dated_rows
+from tickmere.operators.joins import look_up_salted
 from tickmere.operators.picks import greatest_per_key
 from tickmere.sources.tables import Source, read_table
 
@@ -48,9 +49,9 @@ def classify_bar_intervals(spark: SparkSession, source: Source, *, closing_hour:
     There is one row per ticker, interval and day for the newest finished bar and one for the newest
     unfinished one. Growth is over the last earlier finished bar of the same interval.
     """
-    bars = label_bars(read_table(spark, source, "stock_prices"), closing_hour)
+    bars = _labelled_closes(read_table(spark, source, "stock_prices"), closing_hour)
     keys = [*BAR_KEY, "price_interval", "bar_kind"]
-    newest = greatest_per_key(bars, keys, [*CLOSE_PRECEDENCE, "decided_by"], F.count("*").alias("n_rows"))
+    newest = greatest_per_key(bars, keys, [*CLOSE_PRECEDENCE, "decided_by"], F.sum("count").alias("n_rows"))
     typed = newest.select(*keys, "decided_by", "n_rows", "create_date", *as_decimals("adjclose"))
     earlier = Window.partitionBy("ticker", "price_interval").orderBy(F.unix_date("process_date"))
     last_finished = F.expr("last(IF(bar_kind != 'unfinished', adjclose, NULL), true)")
@@ -58,28 +59,34 @@ def classify_bar_intervals(spark: SparkSession, source: Source, *, closing_hour:
     return compared.withColumn("adjclose_growth", ratio("adjclose", "previous")).drop("previous")
 
 
-def label_bars(prices: DataFrame, closing_hour: int = 16) -> DataFrame:
-    """The raw rows that have a ticker and a valid day, with ``price_interval``, ``bar_kind`` and ``decided_by``."""
-    rows = dated_rows(prices).withColumn("log_volume", F.ln(as_decimal("volume")))
-    collections = _collections(rows)
-    spacings = collections.where("spans_days").select("ticker", "create_date", "spacing")
-    spaced = rows.join(spacings, ["ticker", "create_date"], "left").join(_habits(collections), "ticker", "left")
-    by_calendar = f"""CASE WHEN spacing IS NOT NULL THEN spacing
-                           WHEN {_MONTHLY.allowed} AND weekday(process_date) > 4 THEN '{_MONTHLY.code}'
-                           WHEN NOT ({_MONTHLY.allowed} OR {_WEEKLY.allowed}) THEN '{_DAILY.code}' END"""
-    labelled = spaced.withColumn("by_calendar", F.expr(by_calendar)).withColumns(
-        {
-            "price_interval": F.coalesce("by_calendar", _likeliest_interval()),
-            "decided_by": F.expr("IF(by_calendar IS NULL, 'volume', 'calendar')"),
-        }
+def _labelled_closes(prices: DataFrame, closing_hour: int) -> DataFrame:
+    """The raw closes that have a ticker and a valid day, with ``price_interval``, ``bar_kind`` and ``decided_by``."""
+    rows = dated_rows(prices).select(*BAR_KEY, *CLOSE_PRECEDENCE, F.ln(as_decimal("volume")).alias("log_volume"))
+    may_be_longer = f"({_MONTHLY.allowed} OR {_WEEKLY.allowed})"
+    daily = rows.where(f"NOT {may_be_longer}").withColumns(
+        {"count": F.lit(1), "price_interval": F.lit(_DAILY.code), "decided_by": F.lit("calendar")}
     )
+    # Only the other rows are joined to anything, and their copies as one.
+    doubtful = rows.where(may_be_longer).groupBy(*rows.columns).count()
+    labelled = daily.unionByName(_judged(doubtful, _collections(rows)))
 
     def kind(interval: _Interval) -> str:
         closed_at = f"timestampadd(HOUR, {int(closing_hour)}, CAST({interval.last_day} AS timestamp_ntz))"
         return f"IF(try_cast(create_date AS timestamp_ntz) < {closed_at}, 'unfinished', '{interval.kind}')"
 
-    bar_kind = _by_interval("price_interval", kind).alias("bar_kind")
-    return labelled.select(*prices.columns, "price_interval", bar_kind, "decided_by")
+    return labelled.withColumn("bar_kind", _by_interval("price_interval", kind))
+
+
+def _judged(doubtful: DataFrame, collections: DataFrame) -> DataFrame:
+    """Rows whose date suits a longer bar, with their ``price_interval`` and what it was ``decided_by``."""
+    spacings = collections.where("spans_days").select("ticker", "create_date", "spacing")
+    spaced = doubtful.join(spacings, ["ticker", "create_date"], "left")
+    by_calendar = F.coalesce("spacing", F.when(F.weekday("process_date") > 4, _MONTHLY.code))
+    return look_up_salted(spaced, _habits(collections), ["ticker"]).select(
+        *doubtful.columns,
+        F.coalesce(by_calendar, _likeliest_interval()).alias("price_interval"),
+        F.when(by_calendar.isNull(), "volume").otherwise("calendar").alias("decided_by"),
+    )
 
 
 def _collections(rows: DataFrame) -> DataFrame:

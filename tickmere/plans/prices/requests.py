@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import INTERVALS, period_start, range_day
@@ -45,7 +45,7 @@ def serve_price_requests(
     """
     years = _asked_years(spark, source)
     prices = _rows_in_demand(read_table(spark, source, "stock_prices"), years, max_broadcast_bytes)
-    bars = current_bars(prices).withColumn("year", F.year("process_date"))
+    bars = current_bars(prices).withColumn("year", _year("process_date"))
     served = years.join(bars, ["ticker", "year"]).where("process_date BETWEEN first_day AND last_day")
     period = period_start("process_date", "price_interval").alias("period_start")
     return resample(served, ["request_id", "ticker", period]).drop("first_date", "last_date")
@@ -58,7 +58,7 @@ def request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     ``unreadable_date``, ``reversed_range`` or ``unknown_interval``. A void request counts no tickers.
     """
     rows = dated_rows(read_table(spark, source, "stock_prices"))
-    held = rows.groupBy("ticker", F.year("process_date").alias("year")).agg(F.collect_set("process_date").alias("days"))
+    held = rows.groupBy("ticker", _year("process_date").alias("year")).agg(F.collect_set("process_date").alias("days"))
     looked_up = _asked_years(spark, source).join(held, ["ticker", "year"], "left")
     tickers = looked_up.groupBy("request_id", "ticker").agg(
         F.expr("any(exists(days, day -> day BETWEEN first_day AND last_day)) AS has_bars")
@@ -103,7 +103,12 @@ def _asked_years(spark: SparkSession, source: Source) -> DataFrame:
     named = sound.where(f"NOT ({_MEANS_UNIVERSE})").selectExpr(*terms, each_ticker)
     universe = listed_tickers(read_table(spark, source, "ticker_summary"))
     asked = named.unionByName(for_every_ticker(sound.where(_MEANS_UNIVERSE).select(*terms), universe))
-    return asked.withColumn("year", F.expr("explode(sequence(year(first_day), year(last_day)))"))
+    return asked.withColumn("year", F.explode(F.sequence(_year("first_day"), _year("last_day"))))
+
+
+def _year(day: str) -> Column:
+    """The year of a date or of its text. Remote years count as one, so that an open-ended range stays a few rows."""
+    return F.expr(f"least(greatest(try_cast(left({day}, 4) AS int), 1990), 2050)")
 
 
 def _rows_in_demand(prices: DataFrame, years: DataFrame, max_broadcast_bytes: int) -> DataFrame:
@@ -112,11 +117,11 @@ def _rows_in_demand(prices: DataFrame, years: DataFrame, max_broadcast_bytes: in
     That takes one span of days per requested ticker and year in every executor. If those are too many,
     all rows go on and the join with the requests does the choosing.
     """
-    spans = years.groupBy(F.col("ticker").alias("asked"), F.expr("lpad(year, 4, '0') AS year")).agg(
+    spans = years.groupBy(F.col("ticker").alias("asked"), "year").agg(
         F.expr("string(min(first_day)) AS first_day"), F.expr("string(max(last_day)) AS last_day")
     )
     everywhere = broadcast_if_small(spans, max_broadcast_bytes)
     if everywhere is None:
         return prices
-    reached = "ticker = asked AND left(process_date, 4) = year AND process_date BETWEEN first_day AND last_day"
-    return prices.join(everywhere, F.expr(reached), "left_semi")
+    in_span = F.expr("ticker = asked AND process_date BETWEEN first_day AND last_day")
+    return prices.join(everywhere, in_span & (_year("process_date") == F.col("year")), "left_semi")

@@ -110,16 +110,21 @@ def _closes_with_level(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def calendar_filled_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Every ticker on every date of the price table between its first and last close, gaps filled forward."""
+    """Every ticker on every date of the price table between its first and last close, gaps filled forward.
+
+    ``source_date`` is the day of the close that a row shows, and ``is_filled`` says that this is an earlier one.
+    """
     prices = read_table(spark, source, "stock_prices")
-    calendar = prices.select("process_date").distinct().select(iso_day("process_date").alias("process_date"))
-    closes = daily_closes(prices).withColumn("last_day", F.date_sub(F.lead("process_date").over(by_day()), 1))
-    carried = closes.selectExpr(
+    days = prices.select("process_date").distinct().agg(F.collect_list(iso_day("process_date")).alias("days"))
+    # The calendar has one row per day with a four-digit year at most, whatever the size of the table.
+    calendar = F.broadcast(days.select(F.posexplode(F.sort_array("days")).alias("place", "process_date")))
+
+    placed = daily_closes(prices).join(calendar, "process_date")
+    carried = placed.withColumn("next_place", F.lead("place").over(by_day())).selectExpr(
         "ticker",
-        "explode(sequence(unix_date(process_date), unix_date(coalesce(last_day, process_date)))) AS day",
         "adjclose",
         "process_date AS source_date",
-    ).withColumn("process_date", F.date_from_unix_date("day"))
-    # The calendar has one row per day with a four-digit year at most, whatever the size of the table.
-    filled = carried.join(F.broadcast(calendar), "process_date", "left_semi")
+        "explode(sequence(place, coalesce(next_place - 1, place))) AS place",
+    )
+    filled = carried.join(calendar, "place")
     return filled.selectExpr(*BAR_KEY, "adjclose", "source_date", "source_date != process_date AS is_filled")

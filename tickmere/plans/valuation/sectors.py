@@ -60,7 +60,7 @@ def peer_valuation_ranks(spark: SparkSession, source: Source) -> DataFrame:
     median. Equal ratios are counted first and ranked as one, so no sector is gathered in one task.
     """
     peers = ["gics_sector", "metric"]
-    stats = _stats_with_sector(spark, source)
+    stats = materialise(_stats_with_sector(spark, source).drop("market_cap"))
     ratios = stats.unpivot(["ticker", "gics_sector"], list(RATIO_METRICS), "metric", "amount")
     positive = ratios.where("amount > 0")
     amounts = with_counts_before(positive.groupBy(*peers, "amount").count(), peers, ["amount"], weight="count")

@@ -13,7 +13,7 @@ from tickmere.sources.tables import file_stream
 # A line that does not have the feed's number of fields is kept whole in this column.
 MISFIT = "misfit_line"
 
-# Standard quoting, and nothing trimmed. Null and empty text are both an empty field.
+# Standard quoting, and nothing trimmed. Null is an empty field, and empty text an empty pair of quotes.
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -21,12 +21,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A quoted cell may hold a line break, so a file cannot be split between tasks. Its size is bounded instead.
-_WRITING = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
+_WRITING = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
 _READING = {
     **_DIALECT,
     "multiLine": True,
     "recursiveFileLookup": True,
     "columnNameOfCorruptRecord": MISFIT,
+    # An empty field is null anyway. Left at its default, this would make quoted empty text null as well.
+    "nullValue": "\0no cell holds this\0",
     # Left unset, this makes the parser drop NUL characters from a cell that holds a quote.
     "charToEscapeQuoteEscaping": '"',
 }

@@ -30,12 +30,12 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that each unfold into many, such as pages, over the cluster if a few files hold them all.
+    """Deal scanned rows that each unfold into many, such as pages, over the cluster if few tasks would read them.
 
-    Such a table compresses so well that Spark would give it to a few tasks. One in many files is left as it is.
+    Such a table compresses so well that its size says little about its work. A large one is left as it is.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if 0 < len(rows.inputFiles()) < n_cores else rows
+    return rows.hint("rebalance") if rows.rdd.getNumPartitions() < n_cores else rows
 
 
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -87,18 +87,27 @@ def pair_answers(answers: DataFrame, minutes: int) -> DataFrame:
     Time is cut into slots of ``minutes``, and an answer is compared only with those of its own and
     the two neighbouring slots, however often its ticker was asked for.
     """
-    slot = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', fetched_at) div {int(minutes)}"
-    key = ["run_id", "ticker"]
-    valuations = answers.where("NOT is_price").selectExpr(
-        *key, "response_id AS valuation_id", "fetched_at AS valuation_at", f"{slot} AS slot"
+    slot = F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', fetched_at) div {int(minutes)}")
+    valuations, prices = (answers.where(side).withColumn("slot", slot) for side in ("NOT is_price", "is_price"))
+    are_near = F.expr(
+        "own.run_id = other.run_id AND own.ticker = other.ticker AND own.slot = other.slot "
+        f"AND abs(timestampdiff(MICROSECOND, own.fetched_at, other.fetched_at)) <= {int(minutes) * 60_000_000}"
     )
-    prices = answers.where("is_price").selectExpr(
-        *key, "response_id AS price_id", "fetched_at AS price_at", "n_bars", f"{slot} AS slot"
+
+    def meet(own: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        reaching = other.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
+        return own.alias("own").join(reaching.alias("other"), are_near, how)
+
+    with_valuation = meet(valuations, prices, "left").selectExpr(
+        "own.run_id",
+        "own.ticker",
+        "own.response_id AS valuation_id",
+        "other.response_id AS price_id",
+        "own.fetched_at AS valuation_at",
+        "other.fetched_at AS price_at",
+        "other.n_bars",
+    )
+    lone_prices = meet(prices, valuations, "left_anti").selectExpr(
+        "run_id", "ticker", "response_id AS price_id", "fetched_at AS price_at", "n_bars"
     )
-    near = f"abs(timestampdiff(MICROSECOND, valuation_at, price_at)) <= {int(minutes) * 60_000_000}"
-    reaching = valuations.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
-    paired = reaching.join(prices, [*key, "slot"]).where(near)
-    lone_valuations = valuations.join(paired, "valuation_id", "left_anti")
-    lone_prices = prices.join(paired, "price_id", "left_anti")
-    alone = lone_valuations.unionByName(lone_prices, allowMissingColumns=True)
-    return paired.unionByName(alone, allowMissingColumns=True)
+    return with_valuation.unionByName(lone_prices, allowMissingColumns=True)
