@@ -23,7 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    # A task that fails is tried once more, as it would be on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -11,6 +11,7 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from tests.comparing import duck, rows_of
 from tests.made_up import answer
@@ -176,6 +177,21 @@ def test_own_function_is_called_once_per_attempt_and_fails_alone(spark, tables,
     ]
 
 
+def test_a_lost_task_loses_and_repeats_no_row(spark, tmp_path):
+    def fetch(ticker):
+        if ticker == "T500" and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return [(ticker.lower(),)]
+
+    tickers = [f"T{number:03d}" for number in range(1000)]
+    policy = CallPolicy(parallel_calls=2)
+    rows, failures = collect_typed(spark, {}, fetch, "name string", tickers=tickers, policy=policy)
+    assert (tmp_path / "died").exists()
+    assert rows_of(rows, "ticker", "name") == [(ticker, ticker.lower()) for ticker in tickers]
+    assert failures.isEmpty()
+
+
 def test_grids_are_turned_labelled_and_stacked_with_the_union_of_their_columns(spark):
     def fetch(ticker):
         if ticker == "SHORT":

@@ -9,6 +9,7 @@ import pytest
 from tickmere import jobs
 from tickmere.operators.bars import current_bars, daily_returns
 from tickmere.operators.companies import latest_stats
+from tickmere.sources.prices import read_closes
 from tickmere.sources.tables import read_table
 
 
@@ -48,10 +49,9 @@ def test_a_range_of_bars_is_filtered_in_the_scan(spark, sample, plan_of):
 
 
 def test_returns_read_four_columns_and_shuffle_twice(spark, sample, plan_of):
-    plan = plan_of(daily_returns(read_table(spark, sample, "stock_prices")))
-    assert "struct<process_date:string,adjclose:string,ticker:string,create_date:string>" in scan_of(
-        plan, "stock_prices"
-    )
+    plan = plan_of(daily_returns(read_closes(spark, sample)))
+    columns = "process_date:string,adjclose:string,ticker:string,create_date:string"
+    assert f"struct<{columns}>" in scan_of(plan, "stock_prices")
     assert plan.count("Exchange") == 2
 
 

@@ -56,16 +56,16 @@ def with_growth(closes: DataFrame) -> DataFrame:
     return previous.withColumn("growth", ratio("adjclose", "_previous")).drop("_previous")
 
 
-def daily_returns(prices: DataFrame) -> DataFrame:
+def daily_returns(closes: DataFrame) -> DataFrame:
     """The plausible ``log_return`` of each ticker and day."""
-    closes = daily_closes(prices).withColumn("adjclose", F.expr("CAST(adjclose AS double)"))
-    returns = with_growth(closes).selectExpr(*BAR_KEY, "ln(growth) AS log_return")
+    levels = closes.withColumn("adjclose", F.expr("CAST(adjclose AS double)"))
+    returns = with_growth(levels).selectExpr(*BAR_KEY, "ln(growth) AS log_return")
     return returns.where(f"abs(log_return) <= {MAX_LOG_RETURN}")
 
 
-def return_series(prices: DataFrame, min_returns: int) -> DataFrame:
+def return_series(closes: DataFrame, min_returns: int) -> DataFrame:
     """One row per ticker with enough returns: ``returns`` is an array of (day, value), days as numbers."""
-    per_ticker = daily_returns(prices).groupBy("ticker").agg(
+    per_ticker = daily_returns(closes).groupBy("ticker").agg(
         F.expr("collect_list(named_struct('day', unix_date(process_date), 'value', log_return)) AS returns"),
         F.count("*").alias("n_returns"),
         F.expr("min(log_return) < max(log_return) AS varies"),
@@ -76,14 +76,14 @@ def return_series(prices: DataFrame, min_returns: int) -> DataFrame:
     return per_ticker.where(f"n_returns >= {int(min_returns)}")
 
 
-def month_end_closes(prices: DataFrame) -> DataFrame:
+def month_end_closes(closes: DataFrame) -> DataFrame:
     """Each ticker's last close of a month as a double; ``month`` counts months since the year 0.
 
     The result is partitioned by ticker, so that windows over its months need no further shuffle.
     """
     month = F.expr(f"{month_count_sql('process_date')} AS month")
     closing = F.expr("max_by(CAST(adjclose AS double), process_date) AS closing")
-    return daily_closes(prices).repartition("ticker").groupBy("ticker", month).agg(closing)
+    return closes.repartition("ticker").groupBy("ticker", month).agg(closing)
 
 
 def closing_before(months: int) -> Column:

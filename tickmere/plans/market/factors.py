@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from tickmere.operators.bars import daily_returns, return_series
 from tickmere.operators.series import as_matrix, in_blocks
+from tickmere.sources.prices import read_closes
 from tickmere.sources.storage import materialise
-from tickmere.sources.tables import Source, read_table
+from tickmere.sources.tables import Source
 
 _MAX_PASSES = 200
 
 
 def market_betas(spark: SparkSession, source: Source, *, min_returns: int = 30) -> DataFrame:
     """Each ticker's regression on the market, the plain mean of all tickers' returns of a day."""
-    returns = daily_returns(read_table(spark, source, "stock_prices"))
+    returns = daily_returns(read_closes(spark, source))
     market = returns.groupBy("process_date").agg(F.avg("log_return").alias("market"))
     # The market has one row per day with a four-digit year at most, whatever the size of the table.
     moments = returns.join(F.broadcast(market), "process_date").groupBy("ticker").agg(
@@ -50,7 +51,7 @@ def principal_market_factor(
     iteration with as many vectors as fit into ``max_cells`` numbers. For up to 1,400 days that is all
     of them, and a single pass is exact.
     """
-    series = materialise(return_series(read_table(spark, source, "stock_prices"), min_returns).where("varies"))
+    series = materialise(return_series(read_closes(spark, source), min_returns).where("varies"))
     days, total_squares = _days_and_squares(series)
     if not len(days):
         return series.selectExpr("ticker", "n_returns", "0d AS loading", "0d AS explained_share")

@@ -16,6 +16,7 @@ from tickmere.operators.companies import company_detail
 from tickmere.operators.components import component_roots, least_linked
 from tickmere.operators.series import BLOCK_SIZE, TileCorrelations, correlate_tile, greatest_per_row
 from tickmere.operators.tiles import TILE, into_tiles
+from tickmere.sources.prices import read_closes
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
 
@@ -91,7 +92,7 @@ def _links_in_tile(compared: TileCorrelations, threshold: float) -> pa.Table:
 
 def _industry_tiles(spark: SparkSession, source: Source, min_days: int, block_size: int) -> GroupedData:
     """The return series that can correlate at all, grouped by industry and tile."""
-    series = return_series(read_table(spark, source, "stock_prices"), min_days).where("varies")
+    series = return_series(read_closes(spark, source), min_days).where("varies")
     industries = company_detail(read_table(spark, source, "ticker_summary"), _INDUSTRY)
     classed = series.select("ticker", "returns").join(industries, "ticker")
     return into_tiles(classed, [_INDUSTRY], block_size, members=industries).groupBy(_INDUSTRY, *TILE)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickmere.operators.bars import closing_before, daily_closes, month_end_closes, with_growth
+from tickmere.operators.bars import closing_before, month_end_closes, with_growth
 from tickmere.operators.companies import company_detail
 from tickmere.operators.order_stats import aggregate_with_medians, with_counts_before
+from tickmere.sources.prices import read_closes
 from tickmere.sources.tables import Source, read_table
 
 
@@ -16,7 +17,7 @@ def daily_top_movers(spark: SparkSession, source: Source, *, places: int = 10) -
 
     ``growth`` is a close over the ticker's previous one, whatever the days between, and no outlier is removed.
     """
-    moves = with_growth(daily_closes(read_table(spark, source, "stock_prices"))).where("growth != 1")
+    moves = with_growth(read_closes(spark, source)).where("growth != 1")
     sided = moves.withColumn("side", F.expr("IF(growth > 1, 'gainer', 'loser')"))
     # Spark applies the limit on the rank before the shuffle, so a day sends a few rows per task.
     mildness = F.expr("IF(growth > 1, -growth, growth)")
@@ -33,7 +34,7 @@ def momentum_backtest(spark: SparkSession, source: Source) -> DataFrame:
     Quintile 5 holds the past winners. The ``signal`` uses only closes from before the month, and the
     ``outcome`` is the growth within it. Ranks and medians are exact, and no month is gathered in one task.
     """
-    months = month_end_closes(read_table(spark, source, "stock_prices"))
+    months = month_end_closes(read_closes(spark, source))
     entries = months.select(
         "month",
         "ticker",

@@ -11,6 +11,7 @@ from tickmere.operators.companies import sectors
 from tickmere.operators.joins import join_as_of
 from tickmere.operators.order_stats import aggregate_with_medians
 from tickmere.operators.picks import greatest_per_key
+from tickmere.sources.prices import read_closes
 from tickmere.sources.tables import Source, read_table
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -23,7 +24,7 @@ def cap_weighted_sector_index(spark: SparkSession, source: Source) -> DataFrame:
 
     A ticker counts from the day after its first known cap, so the index never looks ahead.
     """
-    returns = daily_returns(read_table(spark, source, "stock_prices")).withColumn("day", F.expr("string(process_date)"))
+    returns = daily_returns(read_closes(spark, source)).withColumn("day", F.expr("string(process_date)"))
     weights = _daily_weights(read_table(spark, source, "ticker_stats"))
     weighted = join_as_of(returns, weights, "ticker", "day", same_time=False).where("weight IS NOT NULL")
 
@@ -72,7 +73,7 @@ def approx_return_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def _sector_returns(spark: SparkSession, source: Source) -> DataFrame:
     """The daily returns with their sector, null for a ticker that has none."""
-    returns = daily_returns(read_table(spark, source, "stock_prices"))
+    returns = daily_returns(read_closes(spark, source))
     return returns.join(sectors(read_table(spark, source, "ticker_summary")), "ticker", "left")
 
 

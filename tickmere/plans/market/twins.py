@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tickmere.operators.bars import return_series
 from tickmere.operators.series import BLOCK_SIZE, in_blocks
 from tickmere.operators.tiles import TILE, into_tiles
+from tickmere.sources.prices import read_closes
 from tickmere.sources.storage import materialise
-from tickmere.sources.tables import Source, read_table
+from tickmere.sources.tables import Source
 
 # The signature that screens candidates has this many words of 64 bits.
 _WORDS = 8
@@ -66,7 +67,7 @@ def approx_twin_series(
     Every pair returned is a true one, with its exact ``similarity``. A pair at the threshold is found
     with probability ``recall``, and a closer one more surely.
     """
-    series = return_series(read_table(spark, source, "stock_prices"), min_returns).where("length > 0")
+    series = return_series(read_closes(spark, source), min_returns).where("length > 0")
     pack = F.arrow_udf(_unit_vectors, "binary")
     vectors = materialise(series.select("ticker", pack("returns", "length").alias("vector")))
     hashing = Hashing.choose(vectors.count(), threshold, recall)

@@ -10,6 +10,7 @@ from tickmere.functions.numbers import finite
 from tickmere.operators.bars import daily_returns
 from tickmere.operators.companies import latest_stats
 from tickmere.operators.moments import Ridge
+from tickmere.sources.prices import read_closes
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
 
@@ -66,7 +67,7 @@ def forecast_monthly_volatility(spark: SparkSession, source: Source, *, first_ye
     One month is a noisy measure, so the model learns how far volatility moves back to the ticker's
     level of the last quarter and of all its past. It is trained on the months before ``first_year``.
     """
-    returns = daily_returns(read_table(spark, source, "stock_prices"))
+    returns = daily_returns(read_closes(spark, source))
     months = returns.groupBy("ticker", F.trunc("process_date", "month").alias("month_start")).agg(
         F.count("*").alias("n_returns"), F.stddev_samp("log_return").alias("actual")
     )

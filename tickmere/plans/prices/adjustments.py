@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.dates import leading_day
 from tickmere.functions.numbers import ratio
-from tickmere.operators.bars import BAR_KEY, MAX_LOG_RETURN, by_day, current_bars
-from tickmere.sources.tables import Source, read_table
+from tickmere.operators.bars import BAR_KEY, MAX_LOG_RETURN, by_day
+from tickmere.sources.prices import read_bars
+from tickmere.sources.tables import Source
 
 # A change of the adjustment factor up to this is rounding in the vendor's prices.
 BASIS_TOLERANCE = 0.001
@@ -29,7 +30,7 @@ def adjusted_bars(spark: SparkSession, source: Source) -> DataFrame:
 
     One row per current bar with a positive close and adjusted close; ``factor`` is their ratio.
     """
-    bars = current_bars(read_table(spark, source, "stock_prices")).where("close > 0 AND adjclose > 0")
+    bars = read_bars(spark, source).where("close > 0 AND adjclose > 0")
     scaled = bars.withColumn("factor", ratio("adjclose", "close")).selectExpr(
         *BAR_KEY, "adjclose", "factor", *[f"double({name}) * factor AS adj_{name}" for name in ("open", "high", "low")]
     )
@@ -46,7 +47,7 @@ def rebase_adjusted_closes(spark: SparkSession, source: Source) -> DataFrame:
     contradict is ignored, so a bad bar spoils no other. A split that falls between two collections
     leaves no link; it is recognised by the jump of the close and marked ``split_assumed``.
     """
-    bars = current_bars(read_table(spark, source, "stock_prices")).where("close > 0 OR adjclose > 0").select(
+    bars = read_bars(spark, source).where("close > 0 OR adjclose > 0").select(
         *BAR_KEY,
         F.expr("IF(close > 0, double(close), NULL) AS close"),
         F.expr("IF(adjclose > 0, double(adjclose), NULL) AS adjclose"),

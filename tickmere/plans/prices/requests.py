@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import INTERVALS, period_start, range_day
-from tickmere.operators.bars import current_bars, dated_rows, resample
+from tickmere.operators.bars import dated_rows, resample
 from tickmere.operators.companies import listed_tickers
 from tickmere.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, for_every_ticker
 from tickmere.sources.calls import WHOLE_UNIVERSE
+from tickmere.sources.prices import read_bars
 from tickmere.sources.tables import Source, read_table
 
 # A list wins over a single ticker, and inside a list the word for the universe is an ordinary ticker.
@@ -44,8 +45,8 @@ def serve_price_requests(
     A request with an unreadable date, a reversed range or an unknown interval gets no rows.
     """
     years = _asked_years(spark, source)
-    prices = _rows_in_demand(read_table(spark, source, "stock_prices"), years, max_broadcast_bytes)
-    bars = current_bars(prices).withColumn("year", _year("process_date"))
+    in_demand = read_bars(spark, source, lambda rows: _rows_in_demand(rows, years, max_broadcast_bytes))
+    bars = in_demand.withColumn("year", _year("process_date"))
     served = years.join(bars, ["ticker", "year"]).where("process_date BETWEEN first_day AND last_day")
     period = period_start("process_date", "price_interval").alias("period_start")
     return resample(served, ["request_id", "ticker", period]).drop("first_date", "last_date")
@@ -112,7 +113,7 @@ def _year(day: str) -> Column:
 
 
 def _rows_in_demand(prices: DataFrame, years: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Drop the raw rows that no request can reach before they are shuffled.
+    """Drop the price rows that no request can reach before they are shuffled.
 
     That takes one span of days per requested ticker and year in every executor. If those are too many,
     all rows go on and the join with the requests does the choosing.

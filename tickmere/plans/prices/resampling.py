@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.dates import checked_interval, parse_range_day, period_start
 from tickmere.functions.numbers import ratio
-from tickmere.operators.bars import closing_before, current_bars, month_end_closes, resample
+from tickmere.operators.bars import closing_before, month_end_closes, resample
 from tickmere.schemas import PRICE_VALUES
-from tickmere.sources.tables import Source, read_table
+from tickmere.sources.prices import read_bars, read_closes
+from tickmere.sources.tables import Source
 
 
 def weekly_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Every ticker's whole history as bars of one week, Monday to Sunday."""
-    bars = current_bars(read_table(spark, source, "stock_prices"))
+    bars = read_bars(spark, source)
     return resample(bars, ["ticker", F.trunc("process_date", "week").alias("week_start")])
 
 
@@ -33,15 +34,15 @@ def bars_in_range(
     Both dates are included, and a missing one leaves that end open. ``tickers`` is one ticker, a list, or
     None for all. The dates and tickers are filtered in the scan.
     """
-    prices = read_table(spark, source, "stock_prices")
+    wanted = F.lit(True)
     if start_date is not None:
-        prices = prices.where(F.col("process_date") >= parse_range_day(start_date).isoformat())
+        wanted &= F.col("process_date") >= parse_range_day(start_date).isoformat()
     if end_date is not None:
-        prices = prices.where(F.col("process_date") <= parse_range_day(end_date).isoformat())
+        wanted &= F.col("process_date") <= parse_range_day(end_date).isoformat()
     if tickers is not None:
-        prices = prices.where(F.col("ticker").isin([tickers] if isinstance(tickers, str) else list(tickers)))
+        wanted &= F.col("ticker").isin([tickers] if isinstance(tickers, str) else list(tickers))
 
-    days = current_bars(prices)
+    days = read_bars(spark, source, lambda rows: rows.where(wanted))
     if checked_interval(interval) == "1d":
         bars = days.selectExpr("ticker", "process_date AS period_start", *PRICE_VALUES, "1L AS n_bars")
     else:
@@ -61,7 +62,7 @@ def monthly_bars_in_range(
 
 def monthly_growth_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """One row per ticker and year, with each month's growth over the month before and the year's over the last."""
-    months = month_end_closes(read_table(spark, source, "stock_prices"))
+    months = month_end_closes(read_closes(spark, source))
     grown = months.withColumn("growth", F.col("closing") / closing_before(1))
     years = grown.groupBy("ticker", F.expr("int(month div 12) AS year")).agg(
         *[F.expr(f"max(growth) FILTER (WHERE month % 12 = {month}) AS m{month + 1:02d}") for month in range(12)],

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.dates import iso_day
 from tickmere.functions.numbers import DECIMAL
-from tickmere.operators.bars import BAR_KEY, by_day, daily_closes, daily_returns
+from tickmere.operators.bars import BAR_KEY, by_day, daily_returns
 from tickmere.operators.histories import extremes_between, history_starts, map_histories
+from tickmere.sources.prices import read_closes
 from tickmere.sources.tables import Source, read_table
 
 TRADING_DAYS_PER_YEAR = 252
@@ -28,7 +29,7 @@ _CLOSE_SCHEMA = f"ticker string, process_date date, adjclose {DECIMAL}"
 def ticker_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticker's total growth, worst fall from a peak and yearly volatility over its whole history."""
     so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    returns = daily_returns(read_table(spark, source, "stock_prices"))
+    returns = daily_returns(read_closes(spark, source))
     wealth = returns.withColumn("log_wealth", F.sum("log_return").over(so_far))
     peaks = wealth.withColumn("log_peak", F.greatest(F.max("log_wealth").over(so_far), F.lit(0.0)))
     return peaks.groupBy("ticker").agg(
@@ -106,7 +107,7 @@ def _exponential_averages(closes: pa.RecordBatch) -> pa.RecordBatch:
 
 def _closes_with_level(spark: SparkSession, source: Source) -> DataFrame:
     """The daily closes, each also as the double ``level``."""
-    return daily_closes(read_table(spark, source, "stock_prices")).withColumn("level", F.expr("double(adjclose)"))
+    return read_closes(spark, source).withColumn("level", F.expr("double(adjclose)"))
 
 
 def calendar_filled_prices(spark: SparkSession, source: Source) -> DataFrame:
@@ -119,7 +120,7 @@ def calendar_filled_prices(spark: SparkSession, source: Source) -> DataFrame:
     # The calendar has one row per day with a four-digit year at most, whatever the size of the table.
     calendar = F.broadcast(days.select(F.posexplode(F.sort_array("days")).alias("place", "process_date")))
 
-    placed = daily_closes(prices).join(calendar, "process_date")
+    placed = read_closes(spark, source).join(calendar, "process_date")
     carried = placed.withColumn("next_place", F.lead("place").over(by_day())).selectExpr(
         "ticker",
         "adjclose",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import leading_day
-from tickmere.operators.bars import BAR_KEY, by_day, daily_closes, dated_rows
+from tickmere.operators.bars import BAR_KEY, by_day, dated_rows
+from tickmere.sources.prices import read_closes
 from tickmere.sources.tables import Source, read_table
 
 
@@ -34,7 +35,7 @@ def frozen_price_stretches(spark: SparkSession, source: Source, *, min_closes: i
     A halted or delisted ticker whose last price the vendor keeps sending looks like this, and it would
     pass for one without risk.
     """
-    closes = daily_closes(read_table(spark, source, "stock_prices"))
+    closes = read_closes(spark, source)
     moved = closes.withColumn("moved", F.col("adjclose") != F.lag("adjclose").over(by_day()))
     numbered = moved.withColumn("stretch", F.count_if("moved").over(by_day()))
     stretches = numbered.groupBy("ticker", "stretch", "adjclose").agg(

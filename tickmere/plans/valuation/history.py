@@ -9,10 +9,11 @@ from tickmere.functions.dates import leading_day
 from tickmere.functions.labels import normalised_label
 from tickmere.functions.numbers import as_amount, as_decimals, as_size
 from tickmere.operators.answers import RETRIES, VALUATION_GRID, first_answers, usable
-from tickmere.operators.bars import BAR_KEY, daily_closes
+from tickmere.operators.bars import BAR_KEY
 from tickmere.operators.companies import STATS_PRECEDENCE
 from tickmere.operators.joins import join_as_of
 from tickmere.operators.picks import greatest_per_key
+from tickmere.sources.prices import read_closes
 from tickmere.sources.tables import Source, read_table
 
 
@@ -45,6 +46,6 @@ def prices_with_valuation_asof(spark: SparkSession, source: Source) -> DataFrame
         as_size("market_cap_intraday_5").alias("market_cap"),
         *as_decimals("trailing_p_over_e"),
     )
-    known = join_as_of(daily_closes(read_table(spark, source, "stock_prices")), snapshots, "ticker", "process_date")
+    known = join_as_of(read_closes(spark, source), snapshots, "ticker", "process_date")
     age = "datediff(process_date, stats_date) AS age_days"
     return known.selectExpr(*BAR_KEY, "adjclose", "stats_date", age, "market_cap", "trailing_p_over_e")

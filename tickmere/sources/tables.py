@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,18 @@ from pyspark.sql.types import StructType
 
 from tickmere.schemas import TABLE_SCHEMAS
 
+
+@dataclass(frozen=True)
+class WithBars:
+    """Input ``tables`` whose current ``bars`` are at hand, so that no job has to derive them from the raw prices."""
+
+    tables: Source
+    bars: DataFrame
+
+
 # What a job reads from: a folder that holds NAME.parquet (a file or a folder) for each table it
-# needs, or the tables themselves by name, as Lake.tables() returns them.
-Source = str | Mapping[str, DataFrame]
+# needs, or the tables themselves by name, as Lake.tables() returns them. Either may come with its bars.
+Source = str | Mapping[str, DataFrame] | WithBars
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,6 +34,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table. Nothing is read until an action needs it."""
+    if isinstance(source, WithBars):
+        return read_table(spark, source.tables, name)
     if isinstance(source, Mapping):
         return source[name]
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source, name))
@@ -43,6 +55,8 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
 
     A mapping must hold a streaming DataFrame for ``name``, which can then come from any source.
     """
+    if isinstance(source, WithBars):
+        return stream_table(spark, source.tables, name, files_per_batch)
     if isinstance(source, Mapping):
         return source[name]
     reader = file_stream(spark, TABLE_SCHEMAS[name])
