@@ -15,7 +15,7 @@ from tests.made_up_vendor import VENDOR
 from tickmere import cli, jobs
 from tickmere.lake.layout import Generation, Lake
 from tickmere.lake.update import apply_runs, collect_runs, land_run, load_landed_files, resume, update
-from tickmere.runs import new_run
+from tickmere.runs import new_run, runs_in_order
 from tickmere.schemas import PRICES
 
 
@@ -52,7 +52,7 @@ def test_updates_append_facts_and_replace_the_dimension(spark, lake):
     assert spark.table("ticker_stats").where("forward_p_over_e_1 = '1,234'").count() == 4
 
     assert rows_of(lake.uncollected(run), "feed", "ticker") == [("prices", "DOWN"), ("stats", "DOWN")]
-    assert jobs.weekly_bars(spark, lake.tables()).count() == 7
+    assert jobs.weekly_bars(spark, lake).count() == 7
     assert lake.superseded_folders() == lake.generation().dimension_folders(first.run_id)
 
 
@@ -124,6 +124,27 @@ def test_views_follow_their_raw_tables(spark, tables):
     assert rows_of(spark.table("stock_prices_view"), "adjclose_growth") == [(None,), (1.5,)]
 
 
+def test_jobs_read_what_a_lake_has_loaded_and_recorded(spark, lake, tmp_path):
+    vendor = replace(VENDOR, statements_in_updates=True)
+    for month in (1, 2):
+        run = update(lake, vendor, f"{month}/1/2019", f"{month}/1/2019")
+        growth = jobs.stream_price_growth(spark, lake, out_dir=f"{tmp_path}/growth")
+    assert rows_of(growth, "ticker", "adjclose_growth")[2:] == [("GOOD", None), ("GOOD", 1.5), ("OLD", None)]
+
+    assert runs_in_order(lake.read("update_runs"))[-1] == run
+    assert rows_of(jobs.uncollected_tickers(spark, lake), "ticker") == [("DOWN",)] * 4
+    assert rows_of(jobs.fetch_outcome_report(spark, lake), "n_tickers", "n_failed") == [(3, 1)] * 10
+    assert rows_of(jobs.universe_history(spark, lake), "n_runs") == [(2,)] * 3
+    pairs = rows_of(jobs.stream_paired_feeds(spark, lake), "valuation_id", "price_id")
+    assert len({answer for pair in pairs for answer in pair}) == 2 * len(pairs) == 8
+
+
+def test_a_list_page_without_a_table_fails_the_run_and_keeps_the_dimension(lake):
+    with pytest.raises(Exception, match="it has no table"):
+        update(lake, replace(VENDOR, fetch_page=str.upper))
+    assert rows_of(lake.read("ticker_summary"), "symbol") == [("OLD",)]
+
+
 def test_catalog_views_follow_the_lake_in_another_session(spark, lake):
     lake, reader = Lake(spark, lake.root, database="market"), spark.newSession()
     update(lake, VENDOR, "1/2/2019", "1/3/2019")
@@ -153,3 +174,12 @@ def test_command_line(spark, tmp_path, capsys, monkeypatch):
     shown = capsys.readouterr().out
     assert "GOOD, Inc." in shown
     assert all(name in shown for name in jobs.__all__)
+
+
+def test_command_line_refuses_a_missing_lake_and_a_bad_date(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="no lake"):
+        cli.main(["sql", "--lake", f"{tmp_path}/mistyped", "SELECT * FROM stats_view"])
+    with pytest.raises(SystemExit):
+        cli.main(["update", "--lake", str(tmp_path), "--vendor", "a:b", "--start-date", "2019-01-01"])
+    assert "month/day/year" in capsys.readouterr().err

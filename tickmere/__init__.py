@@ -15,8 +15,7 @@ from tickmere.plans.collection.collector import Collector
 from tickmere.plans.collection.own_feeds import collect_grids, collect_typed
 from tickmere.session import build_session
 from tickmere.sources.calls import CallPolicy
-from tickmere.sources.prices import store_bars
-from tickmere.sources.tables import WithBars
+from tickmere.sources.prices import WithBars, store_bars
 from tickmere.sources.vendors import LiveVendor
 
 __all__ = [

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tickmere import jobs
-from tickmere.functions.dates import INTERVALS
+from tickmere.functions.dates import INTERVALS, parse_range_day
 from tickmere.lake.layout import Lake
 from tickmere.lake.update import load_landed_files, resume, update
 from tickmere.runs import DEFAULT_RUN_INTERVAL
@@ -43,12 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="a name that 'list' shows")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="FOLDER", help="read NAME.parquet in this folder")
-    source.add_argument("--lake", metavar="ROOT", help="read the raw tables of this lake")
+    source.add_argument("--lake", metavar="ROOT", help="read the tables of this lake")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
 
     new_run = command("update", _update)
-    new_run.add_argument("--start-date", metavar="M/D/YYYY", help="first day of the prices (default: today)")
-    new_run.add_argument("--end-date", metavar="M/D/YYYY", help="last day of the prices (default: today)")
+    new_run.add_argument("--start-date", type=_day, metavar="M/D/YYYY", help="first day of prices (default: today)")
+    new_run.add_argument("--end-date", type=_day, metavar="M/D/YYYY", help="last day of prices (default: today)")
     new_run.add_argument("--interval", choices=INTERVALS, default=DEFAULT_RUN_INTERVAL)
     new_run.add_argument("--start-over", action="store_true", help="let nothing older stay visible")
 
@@ -70,6 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _day(text: str) -> str:
+    try:
+        parse_range_day(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+    return text
+
+
 def _option(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -89,7 +97,7 @@ def _list(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job."""
     spark = build_session()
-    source = arguments.tables or Lake(spark, arguments.lake).tables()
+    source = arguments.tables or _existing_lake(arguments)
     _deliver(getattr(jobs, arguments.job)(spark, source, **dict(arguments.set)), arguments.result)
 
 
@@ -107,7 +115,7 @@ def _resume(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Load the stats and price files that others have put into the landing folders."""
-    lake = _lake(arguments)
+    lake = _existing_lake(arguments)
     load_landed_files(lake)
     while arguments.every:
         time.sleep(arguments.every)
@@ -116,14 +124,14 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Query a lake's raw tables and views."""
-    lake = _lake(arguments)
+    lake = _existing_lake(arguments)
     lake.publish()
     _deliver(lake.spark.sql(arguments.statement), arguments.result)
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
     """List the folders that a lake no longer reads."""
-    for folder in _lake(arguments).superseded_folders():
+    for folder in _existing_lake(arguments).superseded_folders():
         print(folder)
 
 
@@ -131,6 +139,13 @@ def _lake(arguments: argparse.Namespace) -> Lake:
     return Lake(build_session(), arguments.lake, arguments.database)
 
 
+def _existing_lake(arguments: argparse.Namespace) -> Lake:
+    lake = _lake(arguments)
+    if not lake.exists():
+        raise SystemExit(f"there is no lake at {lake.root}")
+    return lake
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)

@@ -15,6 +15,7 @@ visible when that run finishes. :meth:`Lake.superseded_folders` lists what can t
 from __future__ import annotations
 
 import json
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from pyspark.sql.types import StructType
 
 from tickmere.lake.views import define_in_catalog, define_views, name_tables, quoted
 from tickmere.runs import Run
-from tickmere.schemas import FEEDS, PRICES, STATS, SUMMARY, Feed
+from tickmere.schemas import FEEDS, PRICES, STATS, SUMMARY, TABLE_SCHEMAS, Feed
 from tickmere.sources.feed_files import MISFIT, read_batches, stream_batches
 from tickmere.sources.storage import Files
-from tickmere.sources.tables import Source, empty_table, read_table, table_path
+from tickmere.sources.tables import Source, empty_table, file_stream, read_table, stream_table, table_path
 from tickmere.streaming.job import run_stream
 
 # The feeds whose tables only grow.
@@ -51,11 +52,13 @@ class Generation:
 
     def adopt(self, source: Source) -> None:
         """Start with the three raw tables of ``source``. Those in a folder are read where they lie."""
-        folder = source
-        if not isinstance(source, str):
+        if isinstance(source, (str, PathLike)):
+            folder = fspath(source)
+        else:
             folder = f"{self.path}/adopted"
             for feed in FEEDS:
-                self._files.publish(table_path(folder, feed.table), source[feed.table].write.parquet)
+                table = read_table(self.spark, source, feed.table)
+                self._files.publish(table_path(folder, feed.table), table.write.parquet)
         self._files.publish_text(f"{self.path}/adopted.txt", folder)
 
     def landing(self, feed: Feed) -> str:
@@ -87,15 +90,21 @@ class Generation:
 
     def tables(self, run_id: int | None) -> dict[str, DataFrame]:
         """The raw tables as they are now, with the dimension of ``run_id``."""
-        tables = {
-            feed.table: self.loaded(feed, run_id).where(f"{MISFIT} IS NULL").selectExpr(*feed.columns) for feed in FEEDS
-        }
+        tables = {feed.table: _fitting(self.loaded(feed, run_id), feed) for feed in FEEDS}
         if adopted := self._adopted_folder():
             # The first run replaces the adopted dimension; the adopted facts stay.
             for feed in FEEDS if run_id is None else FACT_FEEDS:
                 tables[feed.table] = read_table(self.spark, adopted, feed.table).unionByName(tables[feed.table])
         return tables
 
+    def stream(self, feed: Feed, files_per_batch: int | None) -> DataFrame:
+        """The rows of a fact feed's table as they are loaded."""
+        lines = file_stream(self.spark, f"{feed.schema}, {MISFIT} string", files_per_batch).parquet(self._raw(feed))
+        rows = _fitting(lines, feed)
+        if adopted := self._adopted_folder():
+            return stream_table(self.spark, adopted, feed.table, files_per_batch).unionByName(rows)
+        return rows
+
     def table_query(self, feed: Feed, run_id: int) -> str:
         """One of :meth:`tables` as SQL, which lists the files anew whenever it is read."""
         select = f"SELECT {', '.join(feed.columns)} FROM parquet."
@@ -125,6 +134,8 @@ class Generation:
 class Lake:
     """A lake under ``root``. All its state is in those files, and one job at a time may update it.
 
+    It can be the source of any job whose tables it has.
+
     With ``database``, every update also keeps the tables and views in that database of the catalog, where
     other sessions find them up to date without this library.
     """
@@ -140,7 +151,12 @@ class Lake:
         if not self.finished_runs():
             self.generation().adopt(source)
 
+    def exists(self) -> bool:
+        """Whether anything has been adopted or landed here."""
+        return self._files.exists(self.generation().path)
+
     def run_folder(self, run: Run) -> str:
+        """Where a run keeps its arguments, its answers and what it collected."""
         return f"{self.root}/runs/run-{run.run_id}"
 
     def begin(self, run: Run) -> None:
@@ -172,10 +188,25 @@ class Lake:
         return Generation(self.spark, self.root, self._last_record()["generation"])
 
     def tables(self) -> dict[str, DataFrame]:
-        """The three raw tables by name, as they are now. Any job that reads only these takes this as its source."""
+        """The three raw tables by name, as they are now."""
         record = self._last_record()
         return Generation(self.spark, self.root, record["generation"]).tables(record["run_id"])
 
+    def read(self, name: str) -> DataFrame:
+        """A raw table, ``update_runs``, or the pages or answers that the runs have recorded from a live vendor."""
+        if name == "update_runs":
+            return self.spark.read.schema(TABLE_SCHEMAS[name]).json(f"{self.root}/runs/*/run.json")
+        if any(feed.table == name for feed in FEEDS):
+            return self.tables()[name]
+        return read_table(self.spark, f"{self.root}/runs/*", name)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The raw stats or prices of the visible generation, or the recorded answers, as they arrive."""
+        for feed in FACT_FEEDS:
+            if feed.table == name:
+                return self.generation().stream(feed, files_per_batch)
+        return stream_table(self.spark, f"{self.root}/runs/*", name, files_per_batch)
+
     def rejected_lines(self, feed: Feed) -> DataFrame:
         """The landed lines of a feed that did not have its number of fields, with their file."""
         loaded = self.generation().loaded(feed, self._last_record()["run_id"])
@@ -221,5 +252,9 @@ class Lake:
         return self._record(names[-1]) if names else {"run_id": None, "generation": _FIRST_GENERATION}
 
 
+def _fitting(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.where(f"{MISFIT} IS NULL").selectExpr(*feed.columns)
+
+
 def _with_file_path(records: DataFrame) -> DataFrame:
     return records.withColumn("file_path", F.col("_metadata.file_path"))

@@ -41,6 +41,10 @@ class CallPolicy:
         if self.retries < 0:
             raise ValueError("retries cannot be negative")
 
+    def n_tasks(self, spark: SparkSession) -> int:
+        """How many tasks make the calls, each of them one at a time."""
+        return self.parallel_calls or spark.sparkContext.defaultParallelism
+
 
 def work_list(spark: SparkSession, tickers: Selection, universe: Callable[[], DataFrame]) -> DataFrame:
     """The ``ticker`` of each entry of a selection, repeats kept. The universe is read only if it is meant."""
@@ -89,13 +93,12 @@ def call_each(work: DataFrame, fetch: Callable[[str], dict], body: str, policy:
                 calls = [made for entry in entries for made in attempts(entry)]
                 yield pa.record_batch([list(column) for column in zip(*calls)], schema=arrow_schema)
 
-    n_tasks = policy.parallel_calls or work.sparkSession.sparkContext.defaultParallelism
-    calls = work.repartition(n_tasks).mapInArrow(call, schema)
+    calls = work.repartition(policy.n_tasks(work.sparkSession)).mapInArrow(call, schema)
     return calls.select(*schema.names[:-1], "body.*")
 
 
 def as_answers(calls: DataFrame, run_id: int) -> DataFrame:
-    """Calls in the form of the ``*_responses`` tables."""
-    return calls.select(
-        F.monotonically_increasing_id().alias("response_id"), F.lit(run_id).cast("bigint").alias("run_id"), "*"
-    )
+    """Calls in the form of the ``*_responses`` tables. Their ids are hashes, so that those of other runs differ."""
+    run = F.lit(run_id).cast("bigint")
+    response_id = F.xxhash64(run, "fetched_at", F.monotonically_increasing_id())
+    return calls.select(response_id.alias("response_id"), run.alias("run_id"), "*")

@@ -7,12 +7,27 @@ analyses can share that work through :func:`store_bars`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmere.operators.bars import BAR_KEY, current_bars, daily_closes
 from tickmere.sources.storage import Files, job_folder
-from tickmere.sources.tables import Source, WithBars, read_table
+from tickmere.sources.tables import Source, read_table, stream_table
+
+
+@dataclass(frozen=True)
+class WithBars:
+    """A source whose current ``bars`` are at hand, so that no job has to derive them from the raw prices."""
+
+    source: Source
+    bars: DataFrame
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.bars.sparkSession, self.source, name)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        return stream_table(self.bars.sparkSession, self.source, name, files_per_batch)
 
 
 def read_bars(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from os import PathLike
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +16,31 @@ from pyspark.sql.types import StructType
 from tickmere.schemas import TABLE_SCHEMAS
 
 
-@dataclass(frozen=True)
-class WithBars:
-    """Input ``tables`` whose current ``bars`` are at hand, so that no job has to derive them from the raw prices."""
+class TableStore(Protocol):
+    """Something that keeps input tables in a layout of its own, such as a lake."""
 
-    tables: Source
-    bars: DataFrame
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now."""
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of the rows that are added to it."""
 
-# What a job reads from: a folder that holds NAME.parquet (a file or a folder) for each table it
-# needs, or the tables themselves by name, as Lake.tables() returns them. Either may come with its bars.
-Source = str | Mapping[str, DataFrame] | WithBars
+
+# What a job reads from: a folder that holds NAME.parquet (a file or a folder) for each table that it needs,
+# the tables themselves by name, or a store.
+Source = str | PathLike | Mapping[str, DataFrame] | TableStore
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder of input tables keeps one of them."""
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table. Nothing is read until an action needs it."""
-    if isinstance(source, WithBars):
-        return read_table(spark, source.tables, name)
-    if isinstance(source, Mapping):
-        return source[name]
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source, name))
+    if isinstance(source, (str, PathLike)):
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source, name))
+    return source[name] if isinstance(source, Mapping) else source.read(name)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -55,20 +57,16 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
 
     A mapping must hold a streaming DataFrame for ``name``, which can then come from any source.
     """
-    if isinstance(source, WithBars):
-        return stream_table(spark, source.tables, name, files_per_batch)
-    if isinstance(source, Mapping):
-        return source[name]
-    reader = file_stream(spark, TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a pattern, the path may match a single file; a plain path would have to be a folder.
-    return reader.parquet(table_path(source, f"{{{name}}}"))
-
-
-def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    if isinstance(source, (str, PathLike)):
+        # As a pattern, the path may match a single file; a plain path would have to be a folder.
+        return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(table_path(source, f"{{{name}}}"))
+    return source[name] if isinstance(source, Mapping) else source.stream(name, files_per_batch)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files that takes every new file, however old its modification time."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

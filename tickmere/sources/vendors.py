@@ -6,15 +6,16 @@ import urllib.request
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmere.functions.markup import has_table
 from tickmere.runs import Run
-from tickmere.schemas import PRICE_BODY, PRICE_VALUES, STATEMENT_BODY, VALUATION_BODY
-from tickmere.session import side_by_side
+from tickmere.schemas import PRICE_BODY, PRICE_VALUES, STATEMENT_BODY, STATEMENT_ITEMS, VALUATION_BODY
 from tickmere.sources.calls import CallPolicy, as_answers, call_each
 from tickmere.sources.pages import members
 from tickmere.sources.storage import Files
@@ -57,6 +58,8 @@ class LiveVendor:
     ``fetch_valuation(ticker)`` has the labels in its first column and a column per period, the current
     one first. ``fetch_prices(ticker, first_day, last_day, interval)`` has a row per bar, indexed by
     day. ``fetch_statement(ticker, feed)`` has a row per item, indexed by name, and a column per period.
+
+    With ``statements_in_updates``, an update also records the three statements for the jobs that read them.
     """
 
     list_urls: Sequence[str]
@@ -65,25 +68,29 @@ class LiveVendor:
     fetch_statement: Callable[[str, str], pd.DataFrame] | None = None
     fetch_page: Callable[[str], str] = download
     policy: CallPolicy = field(default_factory=CallPolicy)
+    statements_in_updates: bool = False
 
     def ask(self, spark: SparkSession, run: Run, folder: str) -> Source:
         """Make each kind of call once per run: a restart finds the answers in ``folder``."""
         pages = record(self.pages(spark, run), folder, "constituent_pages")
         tickers = members(pages.select("html")).selectExpr("symbol AS ticker").where("ticker IS NOT NULL").distinct()
-        side_by_side(
-            spark,
-            lambda: record(self.valuations(run, tickers), folder, "valuation_responses"),
-            lambda: record(self.prices(run, tickers), folder, "price_responses"),
-        )
+        # One feed after the other, so that the policy's limit on parallel calls holds for the whole run.
+        record(self.valuations(run, tickers), folder, "valuation_responses")
+        record(self.prices(run, tickers), folder, "price_responses")
+        if self.statements_in_updates:
+            feeds = [self.statements(run, tickers, feed, min_periods=1) for feed in STATEMENT_ITEMS]
+            statements = reduce(DataFrame.unionByName, feeds).coalesce(self.policy.n_tasks(spark))
+            record(statements, folder, "statement_responses")
         return folder
 
     def pages(self, spark: SparkSession, run: Run) -> DataFrame:
-        """The list pages. One that cannot be fetched fails the job, since its companies would be delisted."""
+        """The list pages. One that does not come or has no table fails the job, instead of delisting its members."""
         urls = small_table(spark, [(url,) for url in self.list_urls], "url string")
         calls = call_each(urls, lambda url: {"html": self.fetch_page(url)}, "html string", self.policy)
         last = as_answers(calls, run.run_id).where(f"error_text IS NULL OR attempt > {self.policy.retries}")
-        html = "IF(error_text IS NULL, html, raise_error(concat('cannot fetch ', url, ': ', error_text))) AS html"
-        return last.selectExpr("response_id AS page_id", "run_id", "url", "fetched_at", html)
+        failure = F.expr("raise_error(concat('cannot fetch ', url, ': ', coalesce(error_text, 'it has no table')))")
+        html = F.when(has_table("html"), F.col("html")).otherwise(failure).alias("html")
+        return last.select(F.col("response_id").alias("page_id"), "run_id", "url", "fetched_at", html)
 
     def valuations(self, run: Run, tickers: DataFrame) -> DataFrame:
         """The calls for the tickers' valuations, as ``valuation_responses``."""
