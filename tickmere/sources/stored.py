@@ -8,6 +8,7 @@ nothing, and reading ``before`` a step shows what that step saw the first time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ class StoredTable:
     """A table under ``path``.
 
     ``part`` is an SQL expression that maps a row to one of a modest number of integers, such as its
-    month. A step reads and rewrites only the parts that it touches.
+    month. A step reads and rewrites only the parts that it touches. An instance knows the steps that
+    existed when it was made and those that it has written since.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: str | None = None):
@@ -33,13 +35,14 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self._part = part
         self._files = Files(spark, path)
+        self._steps = frozenset(_numbers(self._files.names(path)))
 
     def last_step(self, before: int | None = None) -> int | None:
         """The newest published step, or the newest one before another."""
-        steps = _numbers(self._files.names(self.path))
-        return max((step for step in steps if before is None or step < before), default=None)
+        return max((step for step in self._steps if before is None or step < before), default=None)
 
     def next_step(self) -> int:
+        """The number for a step that follows all published ones."""
         last = self.last_step()
         return 0 if last is None else last + 1
 
@@ -77,6 +80,16 @@ class StoredTable:
         """Add ``rows``."""
         self._write(step, rows, lambda part, written: True)
 
+    def append_compacting(self, step: int, rows: DataFrame, max_folders: int = 32) -> None:
+        """Add ``rows`` and rewrite each part that lies in ``max_folders`` folders as one.
+
+        This is for a table that every step reads again, which ever more small files would slow down.
+        """
+        n_folders = Counter(part for _, part in self._contents(step)["folders"])
+        scattered = {part for part, count in n_folders.items() if count >= max_folders}
+        gathered = rows.select(*self.schema.names).unionByName(self.read(scattered, before=step))
+        self._write(step, gathered, lambda part, written: part not in scattered)
+
     def replace_parts(self, step: int, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` fall into."""
         self._write(step, rows, lambda part, written: part not in written)
@@ -98,12 +111,13 @@ class StoredTable:
         needed = self._contents(None)["folders"] + self._contents(self.last_step())["folders"]
         return [
             f"{self.path}/step={step}/part={part}"
-            for step in sorted(_numbers(self._files.names(self.path)))
+            for step in sorted(self._steps)
             for part in _numbers(self._files.names(f"{self.path}/step={step}"))
             if [step, part] not in needed
         ]
 
     def _contents(self, before: int | None) -> dict:
+        """The record of the last step: its ``note``, and the table's ``folders`` as pairs of step and part."""
         step = self.last_step(before)
         if step is None:
             return {"folders": [], "note": None}
@@ -116,6 +130,8 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, step: int, rows: DataFrame, stays: Callable[[int, list[int]], bool], note: object = None) -> None:
+        """Publish a step. ``stays`` says, given the parts just written, whether a part keeps its earlier folders."""
+
         def write(folder: str) -> None:
             table = rows.select(*self.schema.names)
             if self._part is None:
@@ -128,6 +144,7 @@ class StoredTable:
             self._files.write_text(f"{folder}/{_CONTENTS}", json.dumps(contents))
 
         self._files.publish(f"{self.path}/step={step}", write)
+        self._steps |= {step}
 
 
 def write_in_parts(rows: DataFrame, part: str, path: str) -> None:

@@ -73,7 +73,7 @@ def stream_paired_feeds(spark: SparkSession, source: Source, *, minutes: int = 6
         )
 
     def pair(batch: DataFrame, step: int) -> None:
-        seen.append(step, batch)
+        seen.append_compacting(step, batch)
         pairs.replace_parts(step, pair_answers(seen.read(seen.parts_written(step)), minutes))
 
     valuations = answers("valuation_responses", "false", "int(NULL)")

@@ -40,7 +40,7 @@ def stream_distinct_bars(spark: SparkSession, source: Source, **options) -> Data
 
     def append_new(batch: DataFrame, step: int) -> None:
         known = table.read_beside(batch, before=step)
-        table.append(step, join_nulls_equal(batch.distinct(), known, BAR_COLUMNS, "left_anti"))
+        table.append_compacting(step, join_nulls_equal(batch.distinct(), known, BAR_COLUMNS, "left_anti"))
 
     job.run(job.read("stock_prices").select(*BAR_COLUMNS), append_new)
     return table.read()
@@ -60,10 +60,11 @@ def stream_price_growth(spark: SparkSession, source: Source, **options) -> DataF
         arrived_months = batch.selectExpr("ticker", f"{_MONTH} AS month").distinct()
         known_months = index.read(before=step)
         nearby = _stored_around(table, step, arrived_months, known_months)
+        new_months = arrived_months.join(known_months, ["ticker", "month"], "left_anti")
         side_by_side(
             spark,
             lambda: table.upsert(step, _changed_growth(batch, nearby), BAR_KEY),
-            lambda: index.append(step, arrived_months.join(known_months, ["ticker", "month"], "left_anti")),
+            lambda: index.append_compacting(step, new_months),
         )
 
     job.run(dated_rows(job.read("stock_prices")).select(*BAR_KEY, *CLOSE_PRECEDENCE), correct)

@@ -54,7 +54,7 @@ def ingest_files(spark: SparkSession, source: Source, feed: Feed, **options) ->
                 spark,
                 lambda: raw.append(step, accepted_rows(lines, feed)),
                 lambda: rejected.append(step, rejected_lines(lines)),
-                lambda: loaded.append(step, files),
+                lambda: loaded.append_compacting(step, files),
             )
 
     job.run(in_folder(job.read("landed_files"), feed), load)
