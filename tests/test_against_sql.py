@@ -15,6 +15,13 @@ ALL_JOBS = [getattr(jobs, name) for name in jobs.__all__]
 STATED_JOBS = [job for job in ALL_JOBS if check_sql(job)]
 
 
+@pytest.fixture(scope="module")
+def documented_columns() -> dict[str, list[str]]:
+    catalogue = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    entries = re.findall(r"^### (\w+)$.*?^Columns: `(.*?)`", catalogue, re.MULTILINE | re.DOTALL)
+    return {job: re.split(r",\s", columns) for job, columns in entries}
+
+
 def name_of(job) -> str:
     return job.__name__
 
@@ -26,8 +33,9 @@ def test_job_matches_its_sql(spark, request, folder, job):
 
 
 @pytest.mark.parametrize("job", ALL_JOBS, ids=name_of)
-def test_job_takes_empty_tables(spark, empty, job):
+def test_job_takes_empty_tables(spark, empty, documented_columns, job):
     found = job(spark, empty).toArrow()
+    assert found.column_names == documented_columns[job.__name__]
     if job is jobs.land_feed_files:
         assert found["n_rows"].to_pylist() == [0] * 31
     elif job is jobs.approx_monthly_coverage:
@@ -38,6 +46,5 @@ def test_job_takes_empty_tables(spark, empty, job):
         assert found.num_rows == 0
 
 
-def test_every_job_is_in_the_catalogue():
-    catalogue = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == jobs.__all__
+def test_every_job_is_in_the_catalogue(documented_columns):
+    assert sorted(documented_columns) == jobs.__all__

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import date
 
 import numpy as np
@@ -13,7 +14,7 @@ from tests.made_up import answer
 from tickmere import jobs
 from tickmere.operators.moments import Ridge
 from tickmere.plans.models.profiles import PROFILE_RATIOS
-from tickmere.schemas import TABLE_SCHEMAS
+from tickmere.schemas import RATIO_METRICS, TABLE_SCHEMAS
 from tickmere.sources.tables import read_table, small_table
 from tickmere.sql_checks import with_shared_terms
 
@@ -79,6 +80,23 @@ def test_sectors_are_mostly_right_and_blind_to_a_tickers_own(spark, sample):
     assert again.where(F.col("ticker") == ticker).first().predicted_sector == found.at[ticker, "predicted_sector"]
 
 
+def test_planted_sectors_are_learnt_and_a_wrong_label_is_questioned(spark, tables):
+    draw = np.random.default_rng(13)
+    levels = {"Food": 1.0, "Water": 2.0, "Chips": 3.0}
+    true = {f"{sector}{number}": sector for sector in levels for number in range(30)}
+    stats = [
+        {"ticker": ticker} | {name: f"{draw.lognormal(levels[sector], 0.25):.2f}" for name in RATIO_METRICS}
+        for ticker, sector in true.items()
+    ]
+    for row, text in zip(stats[::9], itertools.cycle(["N/A", None, "-3", "0"])):
+        row["trailing_p_over_e"] = text
+    labels = true | {"Food0": None, "Water0": "Chips"}
+    summary = [{"symbol": ticker, "gics_sector": sector} for ticker, sector in labels.items()]
+
+    found = jobs.infer_sectors(spark, tables(ticker_stats=stats * 2 + [{}], ticker_summary=summary * 2 + [{}]))
+    assert rows_of(found) == sorted((ticker, labels[ticker], sector) for ticker, sector in true.items())
+
+
 def test_the_only_known_sector_is_predicted_for_all_but_its_own_ticker(spark, tables):
     stats = [{"ticker": "A", "trailing_p_over_e": "5"}, {"ticker": "B"}, {"ticker": "C", "price_over_book_mrq": "-1"}]
     source = tables(ticker_stats=stats, ticker_summary=[{"symbol": "A", "gics_sector": "Food"}])
@@ -99,6 +117,23 @@ def test_caps_are_well_estimated_and_blind_to_a_tickers_own(spark, sample):
     )
 
 
+def test_caps_that_follow_profit_are_estimated_where_the_stats_give_none(spark, tables):
+    draw = np.random.default_rng(14)
+    answers, stats, withheld = [answer("T0", feed="income_statement", error_text="timeout")], [{}], {}
+    for number in range(200):
+        ticker, revenue, margin = f"T{number}", draw.lognormal(22, 1), draw.lognormal(-2, 0.7)
+        lines = [("total_revenue", [revenue, None]), (None, [1.0]), ("net_income", [np.nan, revenue * margin])]
+        answers.append(answer(ticker, feed="income_statement", line_items=lines))
+        cap = 20 * revenue * margin
+        if number % 10 == 0:
+            withheld[ticker] = cap
+        stats.append({"ticker": ticker, "market_cap_intraday_5": "N/A" if ticker in withheld else f"{cap / 1e9:.4f}B"})
+
+    found = jobs.estimate_market_caps(spark, tables(statement_responses=answers, ticker_stats=stats * 2))
+    estimates = dict(rows_of(found.where("market_cap IS NULL"), "ticker", "estimated_cap"))
+    assert estimates == pytest.approx(withheld, rel=0.05)
+
+
 def test_the_only_cap_estimates_all_but_its_own_ticker(spark, tables):
     revenues = {"A": [1e9], "B": [None, 2e9], "LOSS": [-5.0], "ENDLESS": [np.inf, np.nan]}
     answers = [

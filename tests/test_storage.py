@@ -38,11 +38,16 @@ def test_compacting_keeps_every_row_in_few_folders(spark, table):
     table.append(0, small_table(spark, [(10, "untouched")], SCHEMA))
     for step in (1, 2, 3, 3, 4, 5):
         table.append_compacting(step, small_table(spark, [(step, "a")], SCHEMA), max_folders=2)
-    reopened = StoredTable(spark, table.path, SCHEMA).read()
+    reopened = StoredTable(spark, table.path).read()
     assert rows_of(reopened, "key") == [(key,) for key in (1, 2, 3, 4, 5, 10)]
     assert {path.split("/")[-3] for path in reopened.inputFiles()} == {"step=0", "step=5"}
 
 
+def test_a_missing_table_cannot_be_opened(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        StoredTable(spark, f"{tmp_path}/mistyped")
+
+
 def test_a_step_takes_effect_once(spark, table):
     for step in (0, 0, 1, 1):
         table.append(step, small_table(spark, [(1, "a")], SCHEMA))

@@ -16,6 +16,7 @@ from tickmere.plans.collection.own_feeds import collect_grids, collect_typed
 from tickmere.session import build_session
 from tickmere.sources.calls import CallPolicy
 from tickmere.sources.prices import WithBars, store_bars
+from tickmere.sources.stored import StoredTable
 from tickmere.sources.vendors import LiveVendor
 
 __all__ = [
@@ -23,6 +24,7 @@ __all__ = [
     "Collector",
     "Lake",
     "LiveVendor",
+    "StoredTable",
     "WithBars",
     "build_session",
     "collect_grids",

@@ -22,20 +22,23 @@ _CONTENTS = "_contents.json"
 
 
 class StoredTable:
-    """A table under ``path``.
+    """A table under ``path``. One that exists can be opened without its ``schema``.
 
     ``part`` is an SQL expression that maps a row to one of a modest number of integers, such as its
     month. A step reads and rewrites only the parts that it touches. An instance knows the steps that
     existed when it was made and those that it has written since.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, part: str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
         self._part = part
         self._files = Files(spark, path)
         self._steps = frozenset(_numbers(self._files.names(path)))
+        self._ddl = schema or self._contents(None).get("schema")
+        if self._ddl is None:
+            raise FileNotFoundError(f"there is no stored table at {path}")
+        self.schema = StructType.fromDDL(self._ddl)
 
     def last_step(self, before: int | None = None) -> int | None:
         """The newest published step, or the newest one before another."""
@@ -140,7 +143,8 @@ class StoredTable:
                 write_in_parts(table.withColumn("part", F.expr(self._part)), "part", folder)
             written = _numbers(self._files.names(folder))
             earlier = [held for held in self._contents(step)["folders"] if stays(held[1], written)]
-            contents = {"folders": earlier + [[step, part] for part in written], "note": note}
+            folders = earlier + [[step, part] for part in written]
+            contents = {"folders": folders, "schema": self._ddl, "note": note}
             self._files.write_text(f"{folder}/{_CONTENTS}", json.dumps(contents))
 
         self._files.publish(f"{self.path}/step={step}", write)

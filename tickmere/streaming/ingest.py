@@ -15,7 +15,7 @@ from tickmere.sources.deliveries import (
     in_folder,
     rejected_lines,
 )
-from tickmere.sources.storage import cached
+from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source
 from tickmere.streaming.job import StreamJob
 
@@ -48,14 +48,14 @@ def ingest_files(spark: SparkSession, source: Source, feed: Feed, **options) ->
     loaded = job.table("loaded_files", "file_path string, delivery_id bigint, arrived_at timestamp_ntz")
 
     def load(deliveries: DataFrame, step: int) -> None:
-        with cached(first_deliveries(deliveries).join(loaded.read(before=step), "file_path", "left_anti")) as files:
-            lines = checked_lines(files, feed)
-            side_by_side(
-                spark,
-                lambda: raw.append(step, accepted_rows(lines, feed)),
-                lambda: rejected.append(step, rejected_lines(lines)),
-                lambda: loaded.append_compacting(step, files),
-            )
+        files = materialise(first_deliveries(deliveries).join(loaded.read(before=step), "file_path", "left_anti"))
+        lines = checked_lines(files, feed)
+        side_by_side(
+            spark,
+            lambda: raw.append(step, accepted_rows(lines, feed)),
+            lambda: rejected.append(step, rejected_lines(lines)),
+            lambda: loaded.append_compacting(step, files),
+        )
 
     job.run(in_folder(job.read("landed_files"), feed), load)
     return raw.read()
