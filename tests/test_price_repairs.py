@@ -37,6 +37,9 @@ def test_errors_are_flagged_and_real_moves_are_not(spark, tables):
     scale("D", 70, 3, "adjclose")
     scale("E", 119, 100, "close", "adjclose")
     scale("F", 70, 0, "close")
+    # H really falls for a day: the next one opens down there and recovers.
+    scale("H", 70, 0.8, *whole_bar)
+    rows["H"][71] |= dict.fromkeys(("open", "low"), rows["H"][70]["close"])
     history = [row for own in rows.values() for row in own] + [bar("NEW", DAYS[0], 5), bar("G", "2020-12-01", None)]
     source = tables(
         stock_prices=history, ticker_summary=[{"symbol": ticker, "gics_sector": "Food"} for ticker in spreads]
