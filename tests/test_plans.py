@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
+from tests.made_up import bar, weekdays
 from tickmere import jobs
 from tickmere.operators.bars import current_bars, daily_returns
 from tickmere.operators.companies import latest_stats
+from tickmere.schemas import BAR_COLUMNS
 from tickmere.sources.prices import read_closes
 from tickmere.sources.tables import read_table
 
@@ -66,9 +69,42 @@ def test_the_price_view_gives_no_whole_ticker_to_one_window(spark, sample, plan_
     assert [len(keys.split(", ")) for keys in partitions] == [2, 2]
 
 
+def shuffle_keys(plan: str) -> list[set[str]]:
+    """The columns that each shuffle partitions by, from the result down to the scans."""
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
+
+
 def test_intervals_join_no_raw_rows_by_ticker_alone(spark, sample, plan_of):
     join_keys = re.findall(r"Join \[(.*?)\]", plan_of(jobs.classify_bar_intervals(spark, sample)))
-    assert [len(keys.split(", ")) for keys in join_keys] == [2, 2]
+    assert [set(re.findall(r"(\w+)#", keys)) for keys in join_keys] == [{"ticker", "_salt"}, {"ticker", "create_date"}]
+
+
+def test_an_industrys_series_are_shuffled_by_tile(spark, sample, plan_of):
+    _, below_tiles = plan_of(jobs.closest_peers(spark, sample)).split("FlatMapGroupsInArrow")
+    assert shuffle_keys(below_tiles)[0] == {"gics_sub_industry", "low_block", "high_block"}
+
+
+def test_medians_gather_no_group_in_a_join(spark, sample, plan_of):
+    _, below_join = plan_of(jobs.sector_valuation_rollup(spark, sample)).split("SortMergeJoin")
+    assert "_salt" in shuffle_keys(below_join)[0]
+
+
+def test_conflicts_shuffle_no_raw_rows_by_ticker_alone(spark, sample, plan_of):
+    above_prices, _ = plan_of(jobs.symbol_conflicts(spark, sample)).split("stock_prices.parquet")
+    assert shuffle_keys(above_prices)[-1] == set(BAR_COLUMNS)
+
+
+def test_a_hot_ticker_is_split_where_the_dimension_is_too_large_to_broadcast(spark, tables, setting, plan_of):
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    days = weekdays(date(2021, 1, 4), 40)
+    polled = [bar("HOT", day, price) for day in days for price in range(1, 100)]
+    quiet = [bar(f"T{number}", days[0], 1) for number in range(40)]
+    view = jobs.stock_prices_view(spark, tables(stock_prices=polled + quiet, ticker_summary=[{"symbol": "HOT"}]))
+    assert len(view.collect()) == len(polled + quiet)
+    assert "SortMergeJoin(skew=true)" in plan_of(view)
 
 
 @pytest.mark.parametrize(

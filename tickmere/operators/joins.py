@@ -20,14 +20,16 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def look_up_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], n_salts: int = 16) -> DataFrame:
-    """A left join of raw ``rows`` to a much smaller table that has one row per key.
+def look_up_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], n_salts: int = 8) -> DataFrame:
+    """A left join of ``rows`` to a much smaller table that has one row per key. Null is a key like any other.
 
     The rows of a key are dealt over ``n_salts`` tasks by their content, and each task gets a copy of its fact.
+    After a plain join, grouping by the same keys would stay in the join's task, and Spark does not split a
+    skewed join whose partitioning is used that way. This one it can split further.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
     copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {int(n_salts) - 1}))"))
-    return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return join_nulls_equal(dealt, copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def for_every_ticker(work: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmere.operators.joins import join_nulls_equal
+from tickmere.operators.joins import join_nulls_equal, look_up_salted
 from tickmere.sources.storage import materialise
 
 
@@ -44,7 +44,7 @@ def aggregate_with_medians(
         )
         for name, value in medians.items()
     ]
-    grouped = join_nulls_equal(rows, brackets, keys).groupBy(*keys).agg(*extra, *tallies)
+    grouped = look_up_salted(rows, brackets, keys).groupBy(*keys).agg(*extra, *tallies)
     return grouped.withColumns({name: _middle(name) for name in medians})
 
 

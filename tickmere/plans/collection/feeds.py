@@ -93,10 +93,12 @@ def collect_stock_prices(
         range_day("end_date", "started_at").alias("last_day"),
         F.coalesce("price_interval", F.lit(DEFAULT_RUN_INTERVAL)).alias("price_interval"),
     )
-    bars = price_rows(answers, retries).join(ranges, "run_id").where("process_date BETWEEN first_day AND last_day")
+    # There is one range per call of the update job, however large the universe.
+    bars = price_rows(answers, retries).join(F.broadcast(ranges), "run_id")
+    in_range = bars.where("process_date BETWEEN first_day AND last_day")
     collected, _ = write_tables(
         job_folder(spark, "stock-prices", out_dir),
-        collected=bars.select("run_id", "process_date", *PRICE_VALUES, "ticker", "price_interval", "create_date"),
+        collected=in_range.select("run_id", "process_date", *PRICE_VALUES, "ticker", "price_interval", "create_date"),
         uncollected=failures(answers, ANY_BODY, retries),
     )
     return collected

@@ -94,5 +94,6 @@ def _industry_tiles(spark: SparkSession, source: Source, min_days: int, block_si
     """The return series that can correlate at all, grouped by industry and tile."""
     series = return_series(read_closes(spark, source), min_days).where("varies")
     industries = company_detail(read_table(spark, source, "ticker_summary"), _INDUSTRY)
-    classed = series.select("ticker", "returns").join(industries, "ticker")
-    return into_tiles(classed, [_INDUSTRY], block_size, members=industries).groupBy(_INDUSTRY, *TILE)
+    # The tiles are laid out on the bare tickers, so the series are never shuffled by industry alone.
+    places = into_tiles(industries, [_INDUSTRY], block_size)
+    return series.select("ticker", "returns").join(places, "ticker").groupBy(_INDUSTRY, *TILE)

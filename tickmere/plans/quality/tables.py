@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.numbers import as_decimal, as_size
 from tickmere.operators.companies import rows_per_ticker
+from tickmere.operators.joins import broadcast_if_small
 from tickmere.schemas import BAR_COLUMNS, COMPANY_DETAILS, FEEDS, METRICS, PRICE_VALUES, SIZE_METRICS
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table, small_table
@@ -91,8 +92,11 @@ def symbol_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         F.expr(f"concat_ws(',', {differs}) AS differing_columns"),
     )
 
-    tickers = summary.groupBy(F.col("symbol").alias("ticker")).count().where("count > 1")
-    prices = read_table(spark, source, "stock_prices").join(tickers, "ticker", "left_semi")
+    # Joining raw rows by a shuffle would give a hot ticker to one task, so with too many symbols all bars are counted.
+    prices = read_table(spark, source, "stock_prices")
+    repeated = broadcast_if_small(summary.groupBy(F.col("symbol").alias("ticker")).count().where("count > 1"))
+    if repeated is not None:
+        prices = prices.join(repeated, "ticker", "left_semi")
     bars = prices.select(*BAR_COLUMNS).distinct()
     n_bars = bars.groupBy(F.col("ticker").alias("symbol")).agg(F.count("*").alias("n_bars"))
     counted = symbols.where("n_rows > 1").join(n_bars, "symbol", "left").fillna({"n_bars": 0})

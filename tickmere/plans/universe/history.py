@@ -29,7 +29,8 @@ def universe_history(spark: SparkSession, source: Source, *, out_dir: str | None
     """
     table = StoredTable(spark, f"{job_folder(spark, 'universe-history', out_dir)}/history", HISTORY_SCHEMA)
     pages = read_table(spark, source, "constituent_pages")
-    runs = runs_in_order(read_table(spark, source, "update_runs").join(pages, "run_id", "left_semi"))
+    with_pages = pages.select("run_id").distinct()
+    runs = runs_in_order(read_table(spark, source, "update_runs").join(with_pages, "run_id", "left_semi"))
 
     applied = table.note() or []
     new = [run for run in runs if run.run_id not in applied]
@@ -56,7 +57,8 @@ def merge_runs(history: DataFrame, pages: DataFrame, runs: Sequence[Run]) -> Dat
     )
     captured = pages.where(F.col("run_id").isin([run.run_id for run in runs])).select("run_id", "html")
     listed = least_per_key_nulls_last(members(captured).where("symbol IS NOT NULL"), ["symbol", "run_id"], _TRACKED)
-    placed = listed.join(calendar, "run_id")
+    # The calendar has one row per call of the update job, however large the universe.
+    placed = listed.join(F.broadcast(calendar), "run_id")
     sightings = placed.withColumnRenamed("run_id", "first_run_id").withColumn("n_runs", F.lit(1))
 
     # An open stretch counts as a sighting just before the first new run.
