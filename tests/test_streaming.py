@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -66,6 +69,25 @@ def test_batches_and_a_stop_change_nothing(spark, tables, tmp_path, monkeypatch,
     assert_same_rows(job(spark, source, out_dir=str(tmp_path)).toArrow(), expected)
 
 
+def test_a_running_job_takes_files_as_they_arrive(spark, tables, tmp_path):
+    source = tables(stock_prices=[bar("A", "2021-01-04", 1)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_distinct_bars, spark, source, out_dir=str(tmp_path), every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Written elsewhere first, so that the stream cannot see half a file.
+            staged = tables(stock_prices=[bar("A", "2021-01-04", 1), bar("B", "2021-01-04", 1)])
+            (arriving,) = Path(staged).glob("*/*.parquet")
+            arriving.rename(Path(source, "stock_prices.parquet", arriving.name))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "ticker") == [("A",), ("B",)]
+
+
 def test_a_late_bar_corrects_its_neighbour_months_away_and_rewrites_nothing_else(spark, tables, tmp_path):
     days = ["2020-01-06", "2020-02-03", "2020-09-01", "2020-10-01"]
     source = tables(stock_prices=[bar("A", day, 10) for day in days])

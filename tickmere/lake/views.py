@@ -96,17 +96,18 @@ def _dates_sql(prefix: str = "") -> str:
 
 
 def _stats_sql(prefix: str = "") -> str:
-    numbers = [
+    metrics = [
         *(f"{decimal_sql(f'newest.{name}')} AS {name}" for name in RATIO_METRICS),
         *(f"newest.{name}" for name in SIZE_METRICS),
         *(f"{size_sql(f'newest.{name}')} AS {name}_expanded" for name in SIZE_METRICS),
     ]
+    newest = f"max(struct({', '.join(STATS_PRECEDENCE)}))"
     return f"""
-        SELECT ticker, {_DETAILS}, {", ".join(numbers)}
+        SELECT ticker, {_DETAILS}, latest.* EXCEPT (ticker)
         FROM (
-            SELECT ticker, max(struct({", ".join(STATS_PRECEDENCE)})) AS newest
-            FROM {prefix}ticker_stats GROUP BY ticker
-        )
+            SELECT ticker, {", ".join(metrics)}
+            FROM (SELECT ticker, {newest} AS newest FROM {prefix}ticker_stats GROUP BY ticker)
+        ) AS latest
         LEFT JOIN {prefix}ticker_summary ON ticker = symbol
     """
 

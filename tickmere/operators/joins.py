@@ -12,6 +12,9 @@ from tickmere.sources.storage import materialise
 # The largest table that is sent to every executor on purpose.
 MAX_BROADCAST_BYTES = 128 * 2**20
 
+# Spark sizes a table without the copies that lanes make of its rows, so they must stay few enough to broadcast.
+_MAX_LANES = 1024
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null is a value like any other."""
@@ -39,7 +42,7 @@ def for_every_ticker(work: DataFrame, tickers: DataFrame) -> DataFrame:
     by hash and each piece of work visits every lane, so it is spread evenly and neither side has to fit
     into one executor.
     """
-    lanes = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = min(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_LANES)
     dealt = tickers.withColumn("_lane", F.expr(f"CAST(pmod(xxhash64(ticker), {lanes}) AS int)"))
     visits = work.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     return visits.join(dealt, "_lane").drop("_lane")
