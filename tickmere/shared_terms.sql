@@ -25,11 +25,12 @@ WITH dated_rows AS (
     SELECT symbol AS ticker, min(security) AS security, min(gics_sector) AS gics_sector,
            min(gics_sub_industry) AS gics_sub_industry
     FROM ticker_summary WHERE symbol IS NOT NULL GROUP BY symbol
+), industry_returns AS MATERIALIZED (
+    SELECT ticker, process_date, r, gics_sub_industry FROM log_returns JOIN companies USING (ticker)
 ), industry_pairs AS (
-    SELECT a.ticker, b.ticker AS peer, x.gics_sub_industry, count(*) AS n_days, corr(a.r, b.r) AS correlation
-    FROM log_returns AS a JOIN companies AS x ON x.ticker = a.ticker
-    JOIN companies AS y ON y.gics_sub_industry = x.gics_sub_industry AND y.ticker != x.ticker
-    JOIN log_returns AS b ON b.ticker = y.ticker AND b.process_date = a.process_date
+    SELECT a.ticker, b.ticker AS peer, gics_sub_industry, count(*) AS n_days, corr(a.r, b.r) AS correlation
+    FROM industry_returns AS a JOIN industry_returns AS b USING (gics_sub_industry, process_date)
+    WHERE a.ticker != b.ticker
     GROUP BY ALL HAVING count(*) >= 60 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
 ), typed_stats AS (
     SELECT ticker, create_date, market_cap_intraday_5, enterprise_value_3,
