@@ -12,15 +12,28 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmere.llm.embedding_dedup import similar_embeddings
 from tickmere.llm.line_dedup import dedup_lines
+from tickmere.llm.lm_scoring import score_texts
 from tickmere.llm.mixing import plainness, plan_mix, weights_in_turn
+from tickmere.llm.near_dedup import near_duplicates
 from tickmere.llm.pieces import PieceModel, encode_texts, read_model
 from tickmere.llm.quality import judge_quality
 from tickmere.llm.secret_scan import BASE_RULES, scan_secrets
 from tickmere.llm.tables import read_corpus_table
+from tickmere.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from tickmere.llm.warc import read_archives, write_archives
+from tickmere.sources.storage import job_folder, write_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +65,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links to others of its label at a cosine of 0.93 or more, and the group that they form."""
+    return similar_embeddings(read_corpus_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability under models of the corpus from which a fifth is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(read_corpus_table(spark, folder, "documents"), held_out)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its counts and whether the rules keep it, with cutoffs calibrated for each language."""
     judged = judge_quality(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"))
@@ -60,6 +84,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, whether its URL is allowed or blocked, by a rule or else by character models of ruled URLs."""
+    return filter_urls(read_corpus_table(spark, folder, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, read them back, and return what each record says about its payload.
+
+    ``out_dir`` gets the ``archives`` and the table ``entries``, which locates every record and quarantined gap.
+    """
+    target = job_folder(spark, "archived-pages", out_dir)
+    write_archives(read_corpus_table(spark, folder, "pages"), f"{target}/archives", revisit_from_bytes=0)
+    entries = write_table(read_archives(spark, f"{target}/archives").drop("payload"), f"{target}/entries")
+    records = entries.where("problem IS NULL")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group that it forms with those that share 85% of their three-word shingles."""
+    return near_duplicates(read_corpus_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that a mix of the corpus's size takes from it."""
     plan = plan_standard_mix(read_corpus_table(spark, folder, "documents"))
