@@ -13,6 +13,7 @@ import pytest
 from tests.comparing import assert_matches_sql, duck, rows_of
 from tests.made_up import bar, series, weekdays
 from tickmere import jobs
+from tickmere.plans.market.twins import Hashing
 from tickmere.sql_checks import with_shared_terms
 
 DAYS = weekdays(date(2020, 1, 1), 200)
@@ -46,6 +47,13 @@ def crowded(tables) -> str:
     return tables(stock_prices=rows, ticker_summary=summary)
 
 
+@pytest.fixture
+def decade(tables) -> str:
+    """Ten years of unrelated tickers, among whose movements none stands out."""
+    draw, days = np.random.default_rng(15), weekdays(date(2010, 1, 1), 2600)
+    return tables(stock_prices=[row for n in range(12) for row in series(f"T{n}", days, draw.normal(0, 0.01, 2600))])
+
+
 @pytest.mark.parametrize("job", [jobs.closest_peers, jobs.comoving_groups])
 def test_tiles_change_no_answer(spark, crowded, job):
     assert_matches_sql(spark, job, crowded, block_size=4)
@@ -66,7 +74,7 @@ def test_twins_are_true_and_nearly_all_found(spark, request, folder, options):
     assert all(pair in found for pair, cosine in true.items() if cosine >= 0.97)
 
 
-@pytest.mark.parametrize(("folder", "options"), [("sample", {}), ("odd", {}), ("odd", {"max_cells": 2000})])
+@pytest.mark.parametrize(("folder", "options"), [("sample", {}), ("odd", {}), ("odd", {"width": 2}), ("decade", {})])
 def test_market_factor_is_the_leading_singular_vector(spark, request, folder, options):
     source = request.getfixturevalue(folder)
     matrix = return_matrix(source)
@@ -120,3 +128,8 @@ def test_heavy_tickers_among_more_tickers_than_counters(spark, tables):
     assert found[-1] == ("ticker_stats", "ONLY", 1, 1)
     assert [(ticker, total) for _, ticker, _, total in found[:-1]] == [("", 60_000), ("HOT", 60_000), ("OVER", 60_000)]
     assert all(abs(estimate - counts[ticker]) <= 300 for _, ticker, estimate, _ in found[:-1])
+
+
+@pytest.mark.parametrize("n_series", [10, 10**4, 10**7, 10**10])
+def test_twin_buckets_stay_sparse_in_a_universe_of_any_size(n_series):
+    assert 2 ** Hashing.choose(n_series, 0.9, 0.99).band_bits >= 4 * n_series

@@ -97,6 +97,15 @@ def test_planted_sectors_are_learnt_and_a_wrong_label_is_questioned(spark, table
     assert rows_of(found) == sorted((ticker, labels[ticker], sector) for ticker, sector in true.items())
 
 
+def test_sectors_may_be_as_many_as_their_texts(spark, tables):
+    draw = np.random.default_rng(16)
+    profiles = [dict(zip(RATIO_METRICS, map(str, draw.lognormal(8, 2, 7)))) for _ in range(1100)]
+    stats = [{"ticker": f"T{number}"} | profiles[number // 2] for number in range(2200)]
+    summary = [{"symbol": f"T{number}", "gics_sector": f"Sector {number // 2}"} for number in range(2200)]
+    found = jobs.infer_sectors(spark, tables(ticker_stats=stats, ticker_summary=summary))
+    assert found.where("predicted_sector = known_sector").count() == 2200
+
+
 def test_the_only_known_sector_is_predicted_for_all_but_its_own_ticker(spark, tables):
     stats = [{"ticker": "A", "trailing_p_over_e": "5"}, {"ticker": "B"}, {"ticker": "C", "price_over_book_mrq": "-1"}]
     source = tables(ticker_stats=stats, ticker_summary=[{"symbol": "A", "gics_sector": "Food"}])

@@ -10,23 +10,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model is a small matrix per group, so this bounds what is collected. More groups raise an error.
-MAX_GROUPS = 1000
 
-
-def gram_matrices(rows: DataFrame, group: str, vector: str) -> dict[object, np.ndarray]:
-    """Per value of the expression ``group``, the sum of the outer products of the array ``vector`` with itself."""
+def gram_sum(vector: str) -> Column:
+    """The aggregate that sums the outer products of the array ``vector`` with itself, as one flat array."""
     products = F.expr(f"flatten(transform({vector}, a -> transform({vector}, b -> a * b)))")
-    sums = rows.groupBy(F.expr(group).alias("_group")).agg(Summarizer.sum(array_to_vector(products)))
-    found = sums.take(MAX_GROUPS + 1)
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"{group} has more than {MAX_GROUPS} values, too many for one model")
-    return {key: total.toArray().reshape(round(total.size**0.5), -1) for key, total in found}
+    return vector_to_array(Summarizer.sum(array_to_vector(products)))
 
 
 @dataclass(frozen=True)
@@ -43,7 +36,10 @@ class Ridge:
         """Fit the column ``target`` on the non-null columns ``features``, over the rows that have a target."""
         terms = ("1d", *features)
         labelled = rows.where(f"{target} IS NOT NULL").selectExpr(f"array({', '.join(terms)}, {target}) AS _vector")
-        gram = gram_matrices(labelled, "'all'", "_vector").get("all", np.zeros((len(terms) + 1,) * 2))
+        # Grouped by a constant, no rows give no sum instead of an error.
+        total = labelled.groupBy(F.lit(True)).agg(gram_sum("_vector").alias("gram")).first()
+        shape = (len(terms) + 1,) * 2
+        gram = np.reshape(total.gram, shape) if total else np.zeros(shape)
         inverse = np.linalg.inv(gram[:-1, :-1] + np.diag([1e-6] + [penalty] * len(features)))
         return cls(terms, inverse @ gram[:-1, -1], inverse, round(gram[0, 0]))
 

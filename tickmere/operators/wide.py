@@ -7,18 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Holds the entries whose names got no column because there were more than spark.sql.pivotMaxValues.
-OVERFLOW = "further_items"
-
 
 def names_seen(names: DataFrame) -> list[str]:
-    """The non-null values of a one-column table that can become columns, commonest first.
-
-    One name more than the limit is returned if there are too many, which tells :func:`widen` so.
-    """
+    """The non-null values of a one-column table, commonest first. They become a schema, so all are collected."""
     counted = names.toDF("name").where("name IS NOT NULL").groupBy("name").count()
-    commonest = counted.orderBy(F.desc("count"), "name").limit(_max_columns(names) + 1)
-    return [row.name for row in commonest.collect()]
+    return [name for name, _ in sorted(counted.collect(), key=lambda row: (-row["count"], row["name"]))]
 
 
 def widen(rows: DataFrame, items: str, seen: Sequence[str], always: Sequence[str] = ()) -> DataFrame:
@@ -27,21 +20,14 @@ def widen(rows: DataFrame, items: str, seen: Sequence[str], always: Sequence[str
     A name is kept as it is, however odd, unless Spark could not tell it from another column or from a
     commoner name: then it is numbered.
     """
-    limit = _max_columns(rows)
-    names = [*always, *sorted(set(seen[:limit]).difference(always))]
-    taken = {name.lower() for name in (*rows.columns, OVERFLOW) if name != items}
-    column_names = {name: _free_name(name, taken) for name in dict.fromkeys([*always, *seen[:limit]])}
+    names = [*always, *sorted(set(seen).difference(always))]
+    taken = {name.lower() for name in rows.columns if name != items}
+    column_names = {name: _free_name(name, taken) for name in dict.fromkeys([*always, *seen])}
     spread = [F.col(items)[F.lit(name)].alias(column_names[name]) for name in names]
-    if len(seen) > limit:
-        spread.append(F.map_filter(items, lambda name, _: ~name.isin(names)).alias(OVERFLOW))
     place = rows.columns.index(items)
     return rows.select(*rows.columns[:place], *spread, *rows.columns[place + 1 :])
 
 
-def _max_columns(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-
-
 def _free_name(name: str, taken: set[str]) -> str:
     free, number = name, 1
     while not free or free.lower() in taken:

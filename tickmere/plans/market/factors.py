@@ -17,7 +17,8 @@ from tickmere.sources.prices import read_closes
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source
 
-_MAX_PASSES = 200
+# A movement is found when one more pass would change it by at most this share.
+_TOLERANCE = 1e-11
 
 
 def market_betas(spark: SparkSession, source: Source, *, min_returns: int = 30) -> DataFrame:
@@ -43,19 +44,19 @@ def market_betas(spark: SparkSession, source: Source, *, min_returns: int = 30)
 
 
 def principal_market_factor(
-    spark: SparkSession, source: Source, *, min_returns: int = 60, max_cells: int = 2_000_000
+    spark: SparkSession, source: Source, *, min_returns: int = 60, width: int = 64
 ) -> DataFrame:
     """Each ticker's ``loading`` on the strongest common movement of the standardised returns, and its share.
 
-    The tickers stay distributed. The movement itself is a vector over the days, found by subspace
-    iteration with as many vectors as fit into ``max_cells`` numbers. For up to 1,400 days that is all
-    of them, and a single pass is exact.
+    The tickers stay distributed. The movement itself is a vector over the days. Each pass over the tickers
+    refines ``width`` candidates for it, by block Lanczos iteration with thick restarts, until the best
+    has converged.
     """
     series = materialise(return_series(read_closes(spark, source), min_returns).where("varies"))
     days, total_squares = _days_and_squares(series)
     if not len(days):
         return series.selectExpr("ticker", "n_returns", "0d AS loading", "0d AS explained_share")
-    strength, movement = _leading_movement(series, days, max_cells)
+    strength, movement = _leading_movement(series, days, width)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -78,30 +79,30 @@ def _standardised(block: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
     return np.nan_to_num((matrix - block["mean"].to_numpy()[:, None]) / block["deviation"].to_numpy()[:, None])
 
 
-def _leading_movement(series: DataFrame, days: np.ndarray, max_cells: int) -> tuple[float, np.ndarray]:
+def _leading_movement(series: DataFrame, days: np.ndarray, width: int) -> tuple[float, np.ndarray]:
     """The greatest eigenvalue of the days' Gram matrix and its vector, signed so that the loadings sum above zero."""
-    width = min(len(days), max(2, max_cells // len(days)))
-    basis = None if width == len(days) else np.linalg.qr(np.random.default_rng(0).normal(size=(len(days), width)))[0]
-    for _ in range(_MAX_PASSES):
-        product, day_sums = _gram_times(series, days, basis)
-        strengths, vectors = np.linalg.eigh(product if basis is None else basis.T @ product)
-        strength, leading = float(strengths[-1]), vectors[:, -1]
-        movement = leading if basis is None else basis @ leading
-        if np.linalg.norm(product @ leading - strength * movement) <= 1e-11 * strength:
-            return strength, movement if day_sums @ movement >= 0 else -movement
-        basis = np.linalg.qr(product)[0]
-    raise RuntimeError(f"no single strongest movement emerged in {_MAX_PASSES} passes; raise max_cells")
-
-
-def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over the tickers: the Gram matrix times ``basis`` (or alone), and each day's sum of entries."""
-    width = len(days) if basis is None else basis.shape[1]
+    basis = products = np.empty((len(days), 0))
+    directions = np.random.default_rng(0).normal(size=(len(days), width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
+        fresh_products, day_sums = _gram_times(series, days, fresh)
+        basis, products = np.hstack([basis, fresh]), np.hstack([products, fresh_products])
+        strengths, vectors = np.linalg.eigh(basis.T @ products)
+        strongest = vectors[:, -2 * width :]
+        basis, products = basis @ strongest, products @ strongest
+        directions = products[:, -width:] - basis[:, -width:] * strengths[-width:]
+        if np.linalg.norm(directions[:, -1]) <= _TOLERANCE * strengths[-1]:
+            return float(strengths[-1]), basis[:, -1] if day_sums @ basis[:, -1] >= 0 else -basis[:, -1]
+
+
+def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over the tickers: the Gram matrix times ``basis``, and each day's sum of entries."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(days), width + 1))
+        total = np.zeros((len(days), basis.shape[1] + 1))
         for block in in_blocks(batches):
             matrix = _standardised(block, days)
-            total += matrix.T @ np.column_stack([matrix if basis is None else matrix @ basis, np.ones(len(matrix))])
+            total += matrix.T @ np.column_stack([matrix @ basis, np.ones(len(matrix))])
         yield pa.record_batch({"place": np.arange(len(days)), "line": list(total)})
 
     lines = series.mapInArrow(multiply, "place bigint, line array<double>")

@@ -47,8 +47,8 @@ class Hashing:
     def choose(cls, n_series: int, threshold: float, recall: float) -> Hashing:
         """Bands that grow with the universe, so that buckets stay small, and enough of them for ``recall``."""
         differ = max(math.acos(threshold) / math.pi, 1e-3)
-        band_bits = min(max(math.ceil(math.log2(max(n_series, 2))) + 2, 8), 24)
-        n_bands = math.ceil(math.log(1 - recall) / math.log(1 - (1 - differ) ** band_bits))
+        band_bits = math.ceil(math.log2(max(n_series, 64))) + 2
+        n_bands = math.ceil(math.log(1 - recall) / math.log1p(-((1 - differ) ** band_bits)))
         n_bits = 64 * _WORDS
         return cls(band_bits, n_bands, math.ceil(n_bits * differ + 4 * math.sqrt(n_bits * differ * (1 - differ))))
 
@@ -94,16 +94,20 @@ def _unit_vectors(returns: pa.Array, length: pa.Array) -> pa.Array:
     return pa.array([vector.tobytes() for vector in np.split(in_order, n_entries.cumsum()[:-1])], pa.binary())
 
 
-def _unpacked(vectors: pa.Array) -> Iterator[np.ndarray]:
-    return (np.frombuffer(vector.as_buffer(), _ENTRY) for vector in vectors)
+def _unpacked(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of all vectors in a row, and the number of each entry's vector."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(vectors)], vectors), pa.scalar(b"", vectors.type))
+    n_entries = pc.binary_length(vectors).to_numpy() // _ENTRY.itemsize
+    return np.frombuffer(joined[0].as_buffer(), _ENTRY), np.repeat(np.arange(len(vectors)), n_entries)
 
 
 def _dot_products(left: pa.Array, right: pa.Array) -> pa.Array:
-    def dot(a: np.ndarray, b: np.ndarray) -> float:
-        _, in_a, in_b = np.intersect1d(a["day"], b["day"], assume_unique=True, return_indices=True)
-        return min(a["value"][in_a] @ b["value"][in_b], 1.0)
-
-    return pa.array(map(dot, _unpacked(left), _unpacked(right)), pa.float64())
+    """For a whole batch of pairs at once: both sides' entries are in order of pair and day, so they can be merged."""
+    (ours, our_pair), (theirs, their_pair) = _unpacked(left), _unpacked(right)
+    our_keys, their_keys = (our_pair << 32) + ours["day"], (their_pair << 32) + theirs["day"]
+    partner = np.minimum(np.searchsorted(their_keys, our_keys), len(their_keys) - 1)
+    products = ours["value"] * theirs["value"][partner] * (their_keys[partner] == our_keys)
+    return pa.array(np.minimum(np.bincount(our_pair, products, len(left)), 1.0))
 
 
 def _hashed(vectors: DataFrame, hashing: Hashing) -> DataFrame:
@@ -115,11 +119,10 @@ def _hashed(vectors: DataFrame, hashing: Hashing) -> DataFrame:
         # A day's coefficients follow from the day alone, so all tasks use the same planes.
         coefficients = cache(lambda day: np.random.default_rng(day % 2**32).standard_normal(n_planes, np.float32))
         for block in in_blocks(batches):
-            series = list(_unpacked(block["vector"]))
-            days = np.unique(np.concatenate([entries["day"] for entries in series]))
-            matrix = np.zeros((len(series), len(days)), np.float32)
-            for line, entries in zip(matrix, series):
-                line[np.searchsorted(days, entries["day"])] = entries["value"]
+            entries, owner = _unpacked(block["vector"])
+            days, column = np.unique(entries["day"], return_inverse=True)
+            matrix = np.zeros((block.num_rows, len(days)), np.float32)
+            matrix[owner, column] = entries["value"]
 
             bits = matrix @ np.array([coefficients(day) for day in days.tolist()]) > 0
             words = np.packbits(bits[:, :n_signature_bits], axis=1).view(np.int64)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.operators.companies import latest_stats, sectors
-from tickmere.operators.moments import gram_matrices
+from tickmere.operators.joins import for_every_ticker
+from tickmere.operators.moments import gram_sum
 from tickmere.schemas import RATIO_METRICS
 from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
@@ -21,8 +24,8 @@ PROFILE_RATIOS = ("trailing_p_over_e", "price_over_sales_ttm", "price_over_book_
 
 _N_RATIOS = len(RATIO_METRICS)
 
-# Every ticker is judged by a model of its own, so a task takes as many at once as fit into this many numbers.
-_MAX_CELLS = 2_000_000
+# A ticker's evidence holds its log ratios with zero for a missing one, a flag per ratio that is present, and a one.
+_VALUES, _FLAGS, _WIDTH = slice(0, _N_RATIOS), slice(_N_RATIOS, 2 * _N_RATIOS), 2 * _N_RATIOS + 1
 
 # The variance of a log ratio that is assumed before any is seen. It weighs as much as one ticker.
 _GUESSED_VARIANCE = 0.25
@@ -62,7 +65,7 @@ def infer_sectors(spark: SparkSession, source: Source) -> DataFrame:
 
     The model is linear discriminant analysis on the log ratios; one that is missing or not positive is
     left out of that ticker's evidence. A ticker's own sector is taken out of the model that judges it,
-    so a disagreement is a real doubt.
+    so a disagreement is a real doubt. Only the sums pooled over all sectors are collected.
     """
     stats = latest_stats(read_table(spark, source, "ticker_stats"))
     logs = [f"coalesce(ln({name}), 0)" for name in RATIO_METRICS]
@@ -72,52 +75,71 @@ def infer_sectors(spark: SparkSession, source: Source) -> DataFrame:
             "ticker", "gics_sector AS known_sector", f"array({', '.join(logs + present)}, 1d) AS evidence"
         )
     )
-    grams = gram_matrices(tickers.where("known_sector IS NOT NULL"), "known_sector", "evidence")
-    if not grams:
+    known = tickers.where("known_sector IS NOT NULL")
+    grams = materialise(known.groupBy("known_sector").agg(gram_sum("evidence").alias("gram")))
+    shares = grams.select(F.arrow_udf(_flat_shares, "array<double>")("gram").alias("share"))
+    pooled = shares.groupBy(F.lit(True)).agg(Summarizer.sum(array_to_vector("share")).alias("total")).first()
+    if pooled is None:
         return tickers.selectExpr("ticker", "known_sector", "string(NULL) AS predicted_sector")
-    names = sorted(grams)
-    sums = np.array([grams[name] for name in names])
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = {name: place for place, name in enumerate(names)}
-        chunk = max(1, _MAX_CELLS // sums.size)
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk):
-                rows = batch.slice(start, chunk)
-                evidence = rows["evidence"].flatten().to_numpy().reshape(rows.num_rows, -1)
-                own = np.array([places.get(name, -1) for name in rows["known_sector"].to_pylist()])
-                scores = _held_out_scores(sums, evidence, own)
-                best = pa.array(names).take(pa.array(scores.argmax(axis=1), mask=np.isinf(scores).all(axis=1)))
-                yield rows.drop_columns("evidence").append_column("predicted_sector", best)
+    with_own = tickers.join(grams, "known_sector", "left").selectExpr(
+        "ticker", "known_sector", "evidence", f"coalesce(gram, array_repeat(0d, {_WIDTH**2})) AS gram"
+    )
+    models = with_own.mapInArrow(
+        partial(_held_out_models, pooled.total.toArray().reshape(-1, _N_RATIOS)),
+        "ticker string, known_sector string, evidence array<double>, overall array<double>, whitening array<double>",
+    )
+    sums = grams.selectExpr("known_sector AS sector", f"slice(gram, -{_WIDTH}, {_WIDTH}) AS sums")
+    best = F.expr("min_by(sector, struct(-posterior, sector)) FILTER (WHERE posterior IS NOT NULL)")
+    judged = _with_posterior(for_every_ticker(sums, models))
+    return judged.groupBy("ticker", "known_sector").agg(best.alias("predicted_sector"))
 
-    return tickers.mapInArrow(predict, "ticker string, known_sector string, predicted_sector string")
 
+def _shares(grams: np.ndarray) -> np.ndarray:
+    """What each sector adds to the pool: its sums of products around its means, then its totals and its counts."""
+    counts, totals = grams[:, -1:, _FLAGS], grams[:, -1:, _VALUES]
+    means = totals / np.maximum(counts, 1)
+    cross = grams[:, _VALUES, _FLAGS] * means
+    scatter = grams[:, _VALUES, _VALUES] - cross - cross.swapaxes(1, 2)
+    scatter += grams[:, _FLAGS, _FLAGS] * means * means.swapaxes(1, 2)
+    return np.concatenate([scatter, totals, counts], axis=1)
 
-def _held_out_scores(sums: np.ndarray, evidence: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Each row's log posterior per sector, from the sectors' sums of products less the row's own.
 
-    ``evidence`` holds the log ratios with zero for a missing one, a flag per ratio that is present, and a one.
-    """
-    value, flag = slice(0, _N_RATIOS), slice(_N_RATIOS, 2 * _N_RATIOS)
-    is_own = own[:, None] == np.arange(len(sums))
-    gram = sums - is_own[:, :, None, None] * (evidence[:, :, None] * evidence[:, None, :])[:, None]
-    sizes, counts, totals = gram[..., -1, -1], gram[..., -1, flag], gram[..., -1, value]
+def _flat_shares(grams: pa.Array) -> pa.Array:
+    return _as_lists(_shares(grams.flatten().to_numpy().reshape(-1, _WIDTH, _WIDTH)))
 
-    # A sector without a value of some ratio gets the mean of all sectors for it.
-    overall = totals.sum(axis=1, keepdims=True) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    means = np.where(counts > 0, totals / np.maximum(counts, 1), overall)
 
-    # The sums of products around each sector's means, pooled into the one covariance that all sectors share.
-    cross = gram[..., value, flag] * means[..., None, :]
-    scatter = gram[..., value, value] - cross - cross.swapaxes(-1, -2)
-    scatter += gram[..., flag, flag] * means[..., :, None] * means[..., None, :]
+def _held_out_models(pooled: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ticker, the ``overall`` means and the ``whitening`` matrix of a model that has not seen it."""
     identity = np.eye(_N_RATIOS)
-    covariance = (scatter.sum(axis=1) + _GUESSED_VARIANCE * identity) / (sizes.sum(axis=1) + 1)[:, None, None]
-
-    # Leaving a ratio out is the same as giving it no offset and no covariance with the others.
-    present = evidence[:, flag]
-    seen = present[:, :, None] * present[:, None, :]
-    precision = np.linalg.inv(covariance * seen + identity * (1 - seen))
-    offsets = (evidence[:, None, value] - means) * present[:, None, :]
-    with np.errstate(divide="ignore"):
-        return np.log(sizes) - 0.5 * np.einsum("rsi,rij,rsj->rs", offsets, precision, offsets)
+    for batch in batches:
+        evidence = batch["evidence"].flatten().to_numpy().reshape(-1, _WIDTH)
+        grams = batch["gram"].flatten().to_numpy().reshape(-1, _WIDTH, _WIDTH)
+        own = evidence * (grams[:, -1, -1:] > 0)
+        pool = pooled - _shares(grams) + _shares(grams - own[:, :, None] * own[:, None, :])
+        scatter, totals, counts = pool[:, :-2], pool[:, -2], pool[:, -1]
+        covariance = (scatter + _GUESSED_VARIANCE * identity) / (counts.max(axis=1) + 1)[:, None, None]
+        # Leaving a ratio out is the same as giving it no offset and no covariance with the others.
+        seen = evidence[:, _FLAGS, None] * evidence[:, None, _FLAGS]
+        whitening = np.linalg.cholesky(np.linalg.inv(covariance * seen + identity * (1 - seen)))
+        with_means = batch.drop_columns("gram").append_column("overall", _as_lists(totals / np.maximum(counts, 1)))
+        yield with_means.append_column("whitening", _as_lists(whitening))
+
+
+def _as_lists(values: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(values.reshape(-1), values[0].size).cast(pa.list_(pa.float64()))
+
+
+def _with_posterior(pairs: DataFrame) -> DataFrame:
+    """The log ``posterior`` of each pair's sector for its ticker; null if the sector has no other ticker."""
+
+    def others(place: int) -> str:
+        return f"(sums[{place}] - IF(sector = known_sector, evidence[{place}], 0))"
+
+    # A sector without a value of some ratio gets the mean of all sectors for it.
+    ratios = range(_N_RATIOS)
+    means = [f"coalesce(try_divide({others(n)}, {others(_N_RATIOS + n)}), overall[{n}])" for n in ratios]
+    offsets = {f"offset_{n}": F.expr(f"(evidence[{n}] - {means[n]}) * evidence[{_N_RATIOS + n}]") for n in ratios}
+    whitened = [" + ".join(f"offset_{m} * whitening[{m * _N_RATIOS + n}]" for m in ratios[n:]) for n in ratios]
+    distance = " + ".join(f"pow({part}, 2)" for part in whitened)
+    return pairs.withColumns(offsets).withColumn("posterior", F.expr(f"ln({others(_WIDTH - 1)}) - ({distance}) / 2"))
