@@ -155,14 +155,30 @@ def test_a_bad_bar_spoils_no_other(spark, tables):
     faults = {
         20: {"adjclose": "1e3"},
         24: {"close": "5000"},
+        28: {"close": ".5"},
         33: {"close": None},
         59: dict.fromkeys(("open", "high", "low", "close", "adjclose"), "100"),
         70: {"create_date": None},
         81: {"adjclose": "-1"},
+        86: {"adjclose": "49"},
+        90: {"adjclose": "51"},
+        95: {"adjclose": "42.5"},
+        102: {"adjclose": "57.5"},
+        108: {"adjclose": "42.5"},
     }
     rows = [row | faults.get(day, {}) for day, row in enumerate(rows)]
-    found = jobs.rebase_adjusted_closes(spark, tables(stock_prices=rows)).toPandas().sort_values("process_date")
-    assert np.flatnonzero(~np.isclose(found["rebased_adjclose"], expected)).tolist() == [24, 59]
+    source = tables(stock_prices=rows)
+    found = jobs.rebase_adjusted_closes(spark, source).toPandas().sort_values("process_date")
+    assert np.flatnonzero(~np.isclose(found["rebased_adjclose"], expected)).tolist() == [59]
+    actions = jobs.infer_corporate_actions(spark, source)
+    assert rows_of(actions, "ex_date", "action") == [(DAYS[12], "dividend"), (DAYS[47], "split")]
+
+
+def test_rebasing_the_sample_makes_no_jump_and_undoes_no_dividend(spark, sample):
+    found = jobs.rebase_adjusted_closes(spark, sample).toPandas().sort_values(["ticker", "process_date"])
+    steps = np.log(found[["adjclose", "rebased_adjclose", "factor"]]).groupby(found["ticker"]).diff()
+    assert not ((steps["rebased_adjclose"].abs() > 0.5) & (steps["adjclose"].abs() <= 0.5)).any()
+    assert not steps["factor"].between(-0.1, -1e-9).any()
 
 
 @pytest.mark.parametrize("job", [jobs.detect_price_anomalies, jobs.classify_bar_intervals, jobs.rebase_adjusted_closes])

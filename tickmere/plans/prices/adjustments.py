@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from tickmere.functions.dates import leading_day
 from tickmere.functions.numbers import ratio
 from tickmere.operators.bars import BAR_KEY, MAX_LOG_RETURN, by_day
+from tickmere.operators.histories import history_starts, map_histories
 from tickmere.sources.prices import read_bars
 from tickmere.sources.tables import Source
 
@@ -24,6 +23,9 @@ _MAX_DIVIDEND = 0.1
 # The splits, and their reverses, that are assumed where the close jumps by that much and no collection saw why.
 _USUAL_SPLITS = (2, 3, 4, 5, 10)
 
+# So many earlier bars whose collection saw the same day are heard before a step of the basis is believed.
+_WITNESSES = 4
+
 
 def adjusted_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Open, high and low on the basis of the adjusted close, and the days on which that basis changes.
@@ -43,9 +45,11 @@ def rebase_adjusted_closes(spark: SparkSession, source: Source) -> DataFrame:
 
     An adjusted close knows the dividends and splits up to its collection, so its ratio to the close
     links the bar's day to the day of collection. Following those links from the newest day backwards
-    gives each day's ``factor``, from its close to ``rebased_adjclose``. A link that the closes
-    contradict is ignored, so a bad bar spoils no other. A split that falls between two collections
-    leaves no link; it is recognised by the jump of the close and marked ``split_assumed``.
+    gives each day's ``factor``, from its close to ``rebased_adjclose``. A step counts only if the
+    earlier bars that saw its day bear it out, and a split only if it explains the move of the close. So a
+    bad bar spoils no other, and is itself rebased from whichever of its two prices is sound. A split that
+    falls between two collections leaves no link; it is recognised by the jump of both prices and marked
+    ``split_assumed``.
     """
     bars = read_bars(spark, source).where("close > 0 OR adjclose > 0").select(
         *BAR_KEY,
@@ -58,7 +62,7 @@ def rebase_adjusted_closes(spark: SparkSession, source: Source) -> DataFrame:
         "ticker string, process_date date, close double, adjclose double, "
         "factor double, rebased_adjclose double, adjclose_growth double, split_assumed boolean"
     )
-    return bars.groupBy("ticker").applyInArrow(_rebase, schema)
+    return map_histories(bars, _rebase, schema)
 
 
 def infer_corporate_actions(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,56 +88,95 @@ def infer_corporate_actions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _rebase(bars: pa.Table) -> pa.Table:
-    """One ticker's current bars, which the calendar bounds, on its newest basis."""
-    bars = bars.sort_by("process_date")
-    day, collected = bars["process_date"].to_numpy(), bars["collected"].to_numpy()
-    close, adjclose = bars["close"].to_numpy(), bars["adjclose"].to_numpy()
-    trusted = _without_spikes(np.log(np.where(bars["in_range"].to_numpy(), close, np.nan)))
+def _rebase(bars: pa.RecordBatch) -> pa.RecordBatch:
+    """Whole histories, each on its newest basis."""
+    starts = np.unique(history_starts(bars))
+    names = ("process_date", "collected", "close", "adjclose", "in_range")
+    histories = zip(*(np.split(bars[name].to_numpy(zero_copy_only=False), starts[1:]) for name in names))
+    factor, rebased, assumed = map(np.concatenate, zip(*(_rebase_history(*history) for history in histories)))
+    previous = np.roll(rebased, 1)
+    previous[starts] = np.nan
+    added = {
+        "factor": factor,
+        "rebased_adjclose": pa.array(rebased, from_pandas=True),
+        "adjclose_growth": pa.array(rebased / previous, from_pandas=True),
+        "split_assumed": assumed,
+    }
+    return pa.record_batch({name: bars[name] for name in (*BAR_KEY, "close", "adjclose")} | added)
+
+
+def _rebase_history(
+    day: np.ndarray, collected: np.ndarray, close: np.ndarray, adjclose: np.ndarray, in_range: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each bar's factor, its rebased adjusted close, and whether a split after it was assumed."""
+    log_close, log_adjusted = _without_spikes(np.log(np.where(in_range, close, np.nan))), np.log(adjclose)
 
     # The bar whose basis a collection had: the last one up to its day, unless that knows no more itself.
-    places = np.arange(len(day))
     last = np.searchsorted(day, collected, side="right") - 1
-    knows_more = (last > places) & ((day[last] == collected) | (collected[last] > collected))
+    saw_next_day = last > np.arange(len(day))
+    knows_more = saw_next_day & ((day[last] == collected) | (collected[last] > collected))
     anchor = np.where(knows_more, last, last + 1)
-    link = np.where(collected > day, np.log(adjclose) - trusted, np.nan)
-    saw_next_day = last > places
+    link = np.where(collected > day, log_adjusted - log_close, np.nan)
 
-    log_factor, assumed = _follow_links(link.tolist(), anchor.tolist(), trusted.tolist(), saw_next_day.tolist())
-    factor = np.exp(log_factor)
-    rebased = np.where(np.isnan(close), adjclose * factor[anchor], close * factor[:-1])
-    added = {
-        "factor": factor[:-1],
-        "rebased_adjclose": rebased,
-        "adjclose_growth": pa.array(rebased / np.append(np.nan, rebased[:-1]), from_pandas=True),
-        "split_assumed": assumed,
-    }
-    return pa.table({name: bars[name] for name in (*BAR_KEY, "close", "adjclose")} | added)
+    moves = _moves(log_close)
+    jumps_unseen = ~saw_next_day & ~(np.abs(_moves(log_adjusted) - moves) > _MAX_DIVIDEND)
+    log_factor, assumed = _follow_links(link, anchor, saw_next_day, moves, _usual_splits(moves) * jumps_unseen)
+    by_close, by_adjusted = log_close + log_factor[:-1], log_adjusted + log_factor[anchor]
+    is_sound = np.isnan(by_close) | (np.abs(by_adjusted - by_close) <= BASIS_TOLERANCE)
+    return np.exp(log_factor[:-1]), np.exp(np.where(is_sound, by_adjusted, by_close)), assumed
 
 
 def _without_spikes(log_close: np.ndarray) -> np.ndarray:
     """NaN for each close that lies far from two neighbours which agree with each other."""
-    before, after = np.append(np.nan, log_close[:-1]), np.append(log_close[1:], np.nan)
-    spikes = (np.abs(log_close - before) > MAX_LOG_RETURN) & (np.abs(after - before) < 2 * _MAX_DIVIDEND)
-    return np.where(spikes, np.nan, log_close)
-
-
-def _follow_links(link: list, anchor: list, log_close: list, saw_next_day: list) -> tuple[list, list]:
-    """Each bar's log factor, with a final zero for the newest basis, and whether a split after it was assumed."""
-    log_factor, assumed = [0.0] * (len(link) + 1), [False] * len(link)
-    later_level = math.nan
-    for place in reversed(range(len(link))):
-        later = log_factor[place + 1]
-        linked = link[place] + log_factor[anchor[place]]
-        # How far the basis would have to step for the rebased closes to show no move at all.
-        jump = later_level - log_close[place] - later
-        claims_split = abs(linked - later) > _MAX_DIVIDEND
-        closes_agree = abs(linked - later - jump) < 2 * _MAX_DIVIDEND
-        log_factor[place] = later if math.isnan(linked) or (claims_split and not closes_agree) else linked
-        if abs(jump) > MAX_LOG_RETURN and not saw_next_day[place] and not (claims_split and closes_agree):
-            split = next((math.log(n) for n in _USUAL_SPLITS if abs(abs(jump) - math.log(n)) < _MAX_DIVIDEND), 0.0)
-            log_factor[place] += math.copysign(split, jump)
-            assumed[place] = split > 0
-        if not math.isnan(log_close[place]):
-            later_level = log_close[place] + log_factor[place]
-    return log_factor, assumed
+    known = np.flatnonzero(~np.isnan(log_close))
+    before, own, after = log_close[known[:-2]], log_close[known[1:-1]], log_close[known[2:]]
+    cleaned = log_close.copy()
+    cleaned[known[1:-1][(np.abs(own - before) > MAX_LOG_RETURN) & (np.abs(after - before) < 2 * _MAX_DIVIDEND)]] = np.nan
+    return cleaned
+
+
+def _moves(log_prices: np.ndarray) -> np.ndarray:
+    """From each known price to the next known one."""
+    known = np.flatnonzero(~np.isnan(log_prices))
+    moves = np.full(len(log_prices), np.nan)
+    moves[known[:-1]] = np.diff(log_prices[known])
+    return moves
+
+
+def _usual_splits(moves: np.ndarray) -> np.ndarray:
+    """The log step of the usual split that each move resembles, else zero."""
+    steps = np.log(_USUAL_SPLITS) * np.sign(np.nan_to_num(moves))[:, None]
+    return (steps * (np.abs(moves[:, None] - steps) < _MAX_DIVIDEND)).sum(axis=1)
+
+
+def _follow_links(
+    link: np.ndarray, anchor: np.ndarray, saw_next_day: np.ndarray, moves: np.ndarray, unseen_splits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each bar's log factor, with a final zero for the newest basis, and whether a split after it was assumed.
+
+    It goes backwards from one bar that claims a step of the basis to the next.
+    """
+    log_factor, assumed = np.zeros(len(link) + 1), np.zeros(len(link), bool)
+    is_believed, place = np.append(~np.isnan(link), True), len(link)
+    while True:
+        claims = link[:place] + log_factor[anchor[:place]] - log_factor[place]
+        claimants = np.flatnonzero((np.abs(claims) > BASIS_TOLERANCE) | (unseen_splits[:place] != 0))
+        if not len(claimants):
+            return log_factor, assumed
+        place = claimants[-1]
+        heard = claims[: place + 1][(anchor[: place + 1] > place) & is_believed[: place + 1]][-_WITNESSES - 1 :]
+        # The added zero settles a tie in favour of the smaller step.
+        step = np.median(heard if len(heard) % 2 else np.append(heard, 0))
+
+        # The step lies before the next believed link, and a split where the close moves most like it.
+        misfits = np.abs(moves[place : place + 1 + is_believed[place + 1 :].argmax()] - step)
+        offset = np.nan_to_num(misfits, nan=np.inf).argmin()
+        if abs(step) > _MAX_DIVIDEND and misfits[offset] < min(abs(moves[place + offset]), 2 * _MAX_DIVIDEND):
+            log_factor[: place + offset + 1] += step
+            continue
+        if -_MAX_DIVIDEND <= step < -BASIS_TOLERANCE and (len(heard) > 1 or saw_next_day[place]):
+            log_factor[: place + 1] += step
+        else:
+            is_believed[place] = False
+        log_factor[: place + 1] += unseen_splits[place]
+        assumed[place] = unseen_splits[place] != 0
