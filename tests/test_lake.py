@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,9 +16,10 @@ from tests.made_up import add_file, bar
 from tests.made_up_vendor import VENDOR
 from tickmere import cli, jobs
 from tickmere.lake.layout import Generation, Lake
-from tickmere.lake.update import apply_runs, collect_runs, land_run, load_landed_files, resume, update
+from tickmere.lake.standing import load_landed_files, loaded_per_ticker, standing_load
+from tickmere.lake.update import apply_runs, collect_runs, land_run, resume, update
 from tickmere.runs import new_run, runs_in_order
-from tickmere.schemas import PRICES
+from tickmere.schemas import PRICES, STATS, SUMMARY, Feed
 
 
 @pytest.fixture
@@ -72,7 +75,7 @@ def test_a_fresh_start_shows_only_when_it_has_finished_and_deletes_nothing(lake)
     assert lake.superseded_folders() == [f"{lake.root}/initial"]
 
 
-@pytest.mark.parametrize(("owner", "step"), [(Generation, "land"), (Generation, "load_new_files"), (Lake, "finish")])
+@pytest.mark.parametrize(("owner", "step"), [(Generation, "land"), (Generation, "load_batch"), (Lake, "finish")])
 def test_a_run_that_dies_is_resumed_without_asking_the_vendor_again(spark, lake, monkeypatch, owner, step):
     original = getattr(owner, step)
 
@@ -102,18 +105,80 @@ def test_a_stopped_run_is_not_resumed_once_a_later_one_has_finished(lake):
     assert sizes(lake) == [3, 3, 3]
 
 
+def drop(lake: Lake, feed: Feed, name: str, text: str) -> Path:
+    """Put a file into a feed's folder so that it appears whole."""
+    hidden = Path(lake.generation().landing(feed), ".arriving")
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    hidden.write_bytes(text.encode())
+    return hidden.rename(hidden.with_name(name))
+
+
 def test_files_from_others_are_loaded_by_position_once_however_old(lake):
     update(lake, VENDOR, "1/1/2019", "1/1/2019")
-    dropped = Path(lake.generation().landing(PRICES), "from elsewhere.csv")
-    dropped.write_text('any,header\r\n2019-05-01,1,2,3,4,5,"6,000",NEW,now\r\n1,2\r\n1,2,3,4,5,6,7,8,9,10\r\n')
-    os.utime(dropped, (1e9, 1e9))
+    lines = ["a,header,that,has,the,right,number,of,fields", '2019-05-01,1,2,3,4,5,"6,NEW,', "", "1,2"]
+    lines += ['2019-05-02,1,2,3,4,5,"6,000",NEW,now', "2019-05-03,1,2,3,4,5, 7 ,NEW,cut off\r"]
+    os.utime(drop(lake, PRICES, "from elsewhere.csv", "\r\n".join(lines)), (1e9, 1e9))
+    drop(lake, PRICES, "empty header.csv", "\n2019-05-04,1,2,3,4,5,8,NEW,now\r\n")
     for _ in range(2):
         load_landed_files(lake)
-    assert rows_of(lake.tables()["stock_prices"].where("ticker = 'NEW'"), "volume", "create_date") == [("6,000", "now")]
-    assert [line.strip() for (line,) in rows_of(lake.rejected_lines(PRICES), "misfit_line")] == [
-        "1,2", "1,2,3,4,5,6,7,8,9,10"
+    loaded = rows_of(lake.tables()["stock_prices"].where("ticker = 'NEW'"), "volume", "create_date")
+    assert loaded == [(" 7 ", "cut off\r"), ('"6', None), ("8", "now")]
+    assert rows_of(lake.rejected_lines(PRICES), "misfit_line") == [(lines[3],), (lines[4],)]
+    assert sizes(lake) == [3, 1 + 2 + 3, 3]
+
+
+def test_a_large_file_from_others_is_read_by_several_tasks(lake, setting):
+    setting("spark.sql.files.maxPartitionBytes", 20_000)
+    drop(lake, STATS, "large.csv", "".join(f"{number},1,2,3,4,5,6,7,8,9,NEW,now\r\n" for number in range(3001)))
+    load_landed_files(lake)
+    assert rows_of(loaded_per_ticker(lake), "folder", "ticker", "n_rows", "n_distinct") == [("stat", "NEW", 3000, 3000)]
+    assert len(lake.generation().loaded(STATS, None).inputFiles()) >= 4
+
+
+def test_a_standing_load_takes_all_three_folders_in_bounded_batches(spark, lake):
+    for day in range(3, 8):
+        drop(lake, PRICES, f"{day}.csv", f"header\n2018-01-0{day},1,1,1,1,1,1,NEW,now\n")
+    with standing_load(lake, every="100 milliseconds", files_per_batch=2) as streams:
+        drop(lake, SUMMARY, "new.csv", 'header\n0,NEW,"New ""Inc"", Ltd",,Food,,,,,\n1,BAD,"open,,,,,,,\n')
+        drop(lake, STATS, "new.csv", "header\nCurrent,2B,,,,,,,,,NEW,now")
+        for stream in streams * 2:
+            stream.processAllAvailable()
+        assert rows_of(spark.table("stats_view"), "ticker", "security") == [("NEW", 'New "Inc", Ltd'), ("OLD", None)]
+    assert len(list(Path(lake.generation().path).glob("raw/stock_prices/load=*"))) == 3
+
+    drop(lake, PRICES, "while stopped.csv", "header\n2018-01-07,1,1,1,1,1,1,NEW,now\n")
+    load_landed_files(lake)
+    assert rows_of(loaded_per_ticker(lake).where("folder = 'stock_prices'")) == [("stock_prices", "NEW", 6, 5, 6, 132)]
+    assert lake.rejected_lines(SUMMARY).count() == 1
+    update(lake, VENDOR)
+    assert rows_of(lake.read("ticker_summary"), "symbol") == [("DOWN",), ("FLAKY",), ("GOOD",)]
+
+
+def test_an_update_for_chosen_tickers_asks_for_no_others_also_when_resumed(spark, lake):
+    run = new_run("1/1/2019", "1/1/2019")
+    lake.begin(run, spark.sql("SELECT explode(array('GOOD', 'GOOD', 'DOWN')) AS ticker"))
+    assert resume(lake, VENDOR) == [run]
+    update(lake, VENDOR, "1/1/2019", "1/1/2019", tickers="UNLISTED")
+    for answers in ("valuation_responses", "price_responses"):
+        assert set(rows_of(lake.read(answers), "ticker")) == {("DOWN",), ("GOOD",), ("UNLISTED",)}
+    assert rows_of(lake.read("stock_prices"), "ticker") == [("GOOD",), ("OLD",), ("UNLISTED",)]
+    assert rows_of(lake.read("ticker_summary"), "symbol") == [("DOWN",), ("FLAKY",), ("GOOD",)]
+    assert rows_of(lake.uncollected(run), "feed", "ticker") == [("prices", "DOWN"), ("stats", "DOWN")]
+
+
+def test_growth_stays_within_an_interval_and_a_range_reads_only_its_months(spark, lake, capsys):
+    update(lake, VENDOR, "1/1/2019", "2/28/2019", "1mo", tickers=["GOOD"])
+    update(lake, VENDOR, "1/31/2019", "2/1/2019", "1d", tickers=["GOOD"])
+    assert rows_of(spark.table("interval_prices_view"), "price_interval", "process_date", "adjclose_growth") == [
+        ("1d", date(2019, 1, 31), None),
+        ("1d", date(2019, 2, 1), 3 / 32),
+        ("1mo", date(2019, 1, 1), None),
+        ("1mo", date(2019, 2, 1), 3 / 2),
     ]
-    assert sizes(lake)[1] == 1 + 2 + 1
+    february = jobs.bars_in_range(spark, lake, "2/1/2019", "2/28/2019")
+    february.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 201902", capsys.readouterr().out)
+    assert february.count() == 1
 
 
 def test_views_follow_their_raw_tables(spark, tables):
@@ -151,7 +216,7 @@ def test_catalog_views_follow_the_lake_in_another_session(spark, lake):
     assert rows_of(reader.table("market.unique_date_view")) == [("2018-01-02",)]
 
     Path(lake.generation().landing(PRICES), "late.csv").write_text("header\n2018-01-03,3,3,3,3,3,3,OLD,now\n")
-    lake.generation().load_new_files(PRICES)
+    load_landed_files(lake)
     assert rows_of(reader.table("market.stock_prices_view"), "adjclose_growth") == [(None,), (3,)]
 
     update(lake, VENDOR, "1/1/2020", "1/1/2020", start_over=True)

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import NOON, bar
 from tickmere import jobs
+from tickmere.operators import joins
 from tickmere.operators.components import component_roots
 from tickmere.operators.histories import extremes_between
-from tickmere.operators.joins import broadcast_if_small, for_every_ticker, join_as_of
+from tickmere.operators.joins import broadcast_if_small, for_every_ticker, join_as_of, salt_hot_keys
 from tickmere.operators.order_stats import aggregate_with_medians, with_counts_before
 from tickmere.operators.tiles import into_tiles
-from tickmere.operators.wide import OVERFLOW, names_seen, widen
+from tickmere.operators.wide import names_seen, widen
 from tickmere.sources.tables import small_table
 
 
@@ -158,11 +159,27 @@ def test_every_piece_of_work_gets_every_ticker(spark):
     assert rows_of(work) == list(itertools.product(range(3), tickers))
 
 
-def test_names_beyond_the_column_limit_stay_in_a_map(spark, setting):
+def test_every_name_gets_a_column_beyond_the_limit_of_a_pivot(spark, setting):
     setting("spark.sql.pivotMaxValues", 2)
     rows = spark.sql(
         "SELECT * FROM VALUES (1, map('a', 1, 'b', 2, 'rare', 3)), (2, map('a', 4, 'b', 5)) AS t(id, items)"
     )
     wide = widen(rows, "items", names_seen(rows.select(F.explode(F.map_keys("items")))), always=["never"])
-    assert wide.columns == ["id", "never", "a", "b", OVERFLOW]
-    assert [tuple(row) for row in wide.orderBy("id").collect()] == [(1, None, 1, 2, {"rare": 3}), (2, None, 4, 5, {})]
+    assert wide.columns == ["id", "never", "a", "b", "rare"]
+    assert [tuple(row) for row in wide.orderBy("id").collect()] == [(1, None, 1, 2, 3), (2, None, 4, 5, None)]
+
+
+def test_no_task_forms_most_rows_of_a_join_with_a_hot_key(spark, many_partitions, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    requests = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    bars = spark.range(200).selectExpr("id AS bar", "IF(id < 100, 0, id) AS key")
+    dealt, copied = salt_hot_keys(requests, bars, ["key"])
+    per_task = [n for _, n in dealt.join(copied, ["key", "_salt"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == requests.join(bars, "key").count()
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+@pytest.mark.parametrize("job", [jobs.serve_price_requests, jobs.request_outcomes, jobs.stream_paired_feeds])
+def test_salts_change_no_answer(spark, odd, monkeypatch, job):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    assert_matches_sql(spark, job, odd)

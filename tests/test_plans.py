@@ -30,8 +30,12 @@ def plan_of(capsys, setting):
     return plan
 
 
+def scans_of(plan: str, table: str) -> list[str]:
+    return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+
+
 def scan_of(plan: str, table: str) -> str:
-    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+    (scan,) = scans_of(plan, table)
     return scan
 
 
@@ -39,7 +43,8 @@ def scan_of(plan: str, table: str) -> str:
     ("view", "table"), [(jobs.stats_view, "ticker_stats"), (jobs.stock_prices_view, "stock_prices")]
 )
 def test_a_ticker_filter_on_a_view_reaches_the_scan(spark, sample, plan_of, view, table):
-    assert "EqualTo(ticker,AAA)" in scan_of(plan_of(view(spark, sample).where("ticker = 'AAA'")), table)
+    scans = scans_of(plan_of(view(spark, sample).where("ticker = 'AAA'")), table)
+    assert scans and all("EqualTo(ticker,AAA)" in scan for scan in scans)
 
 
 def test_a_range_of_bars_is_filtered_in_the_scan(spark, sample, plan_of):
@@ -64,16 +69,21 @@ def test_raw_rows_are_combined_before_they_are_shuffled(spark, sample, plan_of,
     assert "partial_max" in before_shuffle
 
 
-def test_the_price_view_gives_no_whole_ticker_to_one_window(spark, sample, plan_of):
-    partitions = re.findall(r"Window \[.*\], \[(.*)\], \[", plan_of(jobs.stock_prices_view(spark, sample)))
-    assert [len(keys.split(", ")) for keys in partitions] == [2, 2]
-
-
 def shuffle_keys(plan: str) -> list[set[str]]:
     """The columns that each shuffle partitions by, from the result down to the scans."""
     return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
 
 
+def test_the_price_view_shuffles_whole_bars_twice_and_never_by_ticker_alone_before_its_join(spark, sample, plan_of):
+    _, *whole_bars, one_row_per_block, last_values, _ = shuffle_keys(plan_of(jobs.stock_prices_view(spark, sample)))
+    assert whole_bars == [{"ticker", "_block_0", "_block_1"}, set(BAR_COLUMNS)]
+    assert {"ticker"} == one_row_per_block < last_values
+
+
+def test_intervals_scan_the_prices_only_once_more_after_tallying_them(spark, sample, plan_of):
+    assert len(scans_of(plan_of(jobs.classify_bar_intervals(spark, sample)), "stock_prices")) == 1
+
+
 def test_intervals_join_no_raw_rows_by_ticker_alone(spark, sample, plan_of):
     join_keys = re.findall(r"Join \[(.*?)\]", plan_of(jobs.classify_bar_intervals(spark, sample)))
     assert [set(re.findall(r"(\w+)#", keys)) for keys in join_keys] == [{"ticker", "_salt"}, {"ticker", "create_date"}]

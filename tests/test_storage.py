@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
+from tickmere import jobs
 from tickmere.sources.storage import job_folder, materialise, shared_folder
 from tickmere.sources.stored import StoredTable
 from tickmere.sources.tables import small_table
@@ -20,27 +21,64 @@ def table(spark, tmp_path) -> StoredTable:
     return StoredTable(spark, f"{tmp_path}/table", SCHEMA, part="key div 10")
 
 
-def test_upsert_rewrites_only_the_parts_it_touches(spark, table):
+def test_upsert_writes_only_the_rows_it_brings(spark, table):
     table.upsert(0, small_table(spark, [(1, "a"), (2, "b"), (11, "c"), (-15, "d")], SCHEMA), ["key"])
     table.upsert(1, small_table(spark, [(2, "B"), (21, "e")], SCHEMA), ["key"])
     assert rows_of(table.read()) == [(-15, "d"), (1, "a"), (2, "B"), (11, "c"), (21, "e")]
-    assert table.parts_written(1) == {0, 2}
+    assert rows_of(table.read_step(1)) == [(2, "B"), (21, "e")]
     assert rows_of(table.read(parts=[0], before=1)) == [(1, "a"), (2, "b")]
 
 
 def test_superseded_folders_are_those_that_no_restart_needs(spark, table):
     for step, key in enumerate((1, 11, 1, 1)):
-        table.upsert(step, small_table(spark, [(key, "a")], SCHEMA), ["key"])
+        table.replace_parts(step, small_table(spark, [(key, "a")], SCHEMA))
     assert table.superseded_folders() == [f"{table.path}/step=0/part=0"]
 
 
-def test_compacting_keeps_every_row_in_few_folders(spark, table):
-    table.append(0, small_table(spark, [(10, "untouched")], SCHEMA))
-    for step in (1, 2, 3, 3, 4, 5):
-        table.append_compacting(step, small_table(spark, [(step, "a")], SCHEMA), max_folders=2)
+def test_a_hundred_steps_keep_every_row_in_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    for step in range(100):
+        table.append(step, spark.sql(f"SELECT {step} AS key, 'a' AS value"))
     reopened = StoredTable(spark, table.path).read()
-    assert rows_of(reopened, "key") == [(key,) for key in (1, 2, 3, 4, 5, 10)]
-    assert {path.split("/")[-3] for path in reopened.inputFiles()} == {"step=0", "step=5"}
+    assert rows_of(reopened, "key") == [(key,) for key in range(100)]
+    steps = {int(path.split("/")[-3].removeprefix("step=")) for path in reopened.inputFiles()}
+    assert steps == {0, 64, 72, 80, 88, 96, 97, 98, 99}
+
+
+def test_gathering_keeps_only_the_newest_rows_of_each_key(spark, table):
+    for step, key in enumerate((1, 2, 1, 12, 2, 2, 3, 12, 3, 1)):
+        for _ in range(2):
+            table.upsert(step, small_table(spark, [(key, str(step))] * key, SCHEMA), ["key"])
+    reopened = StoredTable(spark, table.path).read()
+    assert rows_of(reopened) == [(1, "9"), *[(2, "5")] * 2, *[(3, "8")] * 3, *[(12, "7")] * 12]
+
+
+def test_withdrawing_rewrites_only_the_folders_that_hold_the_rows(spark, table):
+    for step, keys in enumerate([(1, 2, 11), (3, 4)]):
+        table.append(step, small_table(spark, [(key, "a") for key in keys], SCHEMA))
+    table.append(2, small_table(spark, [(1, "b")], SCHEMA), withdrawn=small_table(spark, [(1,)], "key int"))
+    assert rows_of(table.read()) == [(1, "b"), (2, "a"), (3, "a"), (4, "a"), (11, "a")]
+    assert rows_of(table.read_step(2), "key") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.collect_valuation_stats,
+        jobs.collect_cash_flows,
+        jobs.collect_stock_prices,
+        jobs.extract_ticker_universe,
+        jobs.latest_statements_union,
+        jobs.rejected_file_lines,
+        jobs.bar_violations,
+        jobs.compact_latest_bars,
+    ],
+)
+def test_a_job_runs_again_into_its_folder_and_keeps_the_earlier_version(spark, empty, odd, tmp_path, job):
+    job(spark, empty, out_dir=str(tmp_path))
+    first = {path.name for path in tmp_path.iterdir()}
+    assert_matches_sql(spark, job, odd, out_dir=str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == first | {f"{name}.version-1" for name in first}
 
 
 def test_a_missing_table_cannot_be_opened(spark, tmp_path):

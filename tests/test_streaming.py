@@ -10,8 +10,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows, duck, rows_of
-from tests.made_up import add_file, bar, delivery, odd_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, duck, rows_of
+from tests.made_up import add_file, answer, bar, delivery, odd_tables, weekdays
 from tickmere import jobs
 from tickmere.sources.stored import StoredTable
 from tickmere.sql_checks import check_sql
@@ -29,12 +29,8 @@ STREAMED = {
 }
 
 
-def in_three_parts(table: str, rows: list[dict]) -> list[list[dict]]:
-    """Deliveries in the order of their arrival, anything else shuffled."""
-    if table == "landed_files":
-        rows = sorted(rows, key=lambda row: (row["arrived_at"], row["delivery_id"]))
-    else:
-        rows = random.Random(6).sample(rows, len(rows))
+def in_three_parts(rows: list[dict]) -> list[list[dict]]:
+    rows = random.Random(6).sample(rows, len(rows))
     return [rows[: len(rows) // 2], rows[len(rows) // 2 : -20], rows[-20:]]
 
 
@@ -42,7 +38,7 @@ def in_three_parts(table: str, rows: list[dict]) -> list[list[dict]]:
 def test_batches_and_a_stop_change_nothing(spark, tables, tmp_path, monkeypatch, job):
     made_up = odd_tables()
     source = tables(ticker_summary=made_up["ticker_summary"])
-    parts = {table: in_three_parts(table, made_up[table]) for table in STREAMED[job]}
+    parts = {table: in_three_parts(made_up[table]) for table in STREAMED[job]}
 
     def arrive(part: int) -> None:
         for table in parts:
@@ -54,8 +50,8 @@ def test_batches_and_a_stop_change_nothing(spark, tables, tmp_path, monkeypatch,
     # The job dies in its second batch, after a table was written and before the batch is committed.
     write = StoredTable._write
 
-    def write_and_die(*arguments) -> None:
-        write(*arguments)
+    def write_and_die(*arguments, **facts) -> None:
+        write(*arguments, **facts)
         raise OSError("stopped by the test")
 
     arrive(1)
@@ -119,3 +115,36 @@ def test_rejected_lines_are_set_aside_once_with_their_file(spark, tables, tmp_pa
     assert rows_of(jobs.ingest_price_files(spark, source, out_dir=str(tmp_path)), "line_no") == [(2,)]
     rejected = StoredTable(spark, f"{tmp_path}/rejected_lines", "file_path string, line_no int, reason string")
     assert rows_of(rejected.read()) == [("stock_prices/x/1.csv", 4, "too_short")]
+
+
+def test_a_first_delivery_that_is_announced_late_replaces_the_grown_file(spark, tables):
+    path, line = "stock_prices/x/1.csv", "1,2,3,4,5,6,7,8,9\n"
+    source = tables(landed_files=[delivery(path, f"header\n{line}{line}", minute=1)])
+    add_file(source, "landed_files", [delivery(path, f"header\n{line}")])
+    assert rows_of(jobs.ingest_price_files(spark, source, files_per_batch=1), "line_no") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        (jobs.stream_price_growth, "price_growth"),
+        (jobs.stream_sector_turnover, "bars"),
+        (jobs.stream_distinct_bars, "distinct_bars"),
+        (jobs.stream_latest_stats, "latest_stats"),
+        (jobs.stream_paired_feeds, "pairs"),
+    ],
+)
+def test_one_tickers_backfill_writes_only_its_own_rows(spark, tables, tmp_path, job, stored):
+    def rows(tickers: str, price: int) -> dict[str, list[dict]]:
+        return {
+            "stock_prices": [bar(ticker, day, price) for ticker in tickers for day in weekdays(date(2021, 1, 4), 50)],
+            "ticker_stats": [{"ticker": ticker} for ticker in tickers],
+            **{table: [answer(ticker) for ticker in tickers] for table in ANSWERS},
+        }
+
+    source = tables(**rows("ABCDEFGHIJ", 10), ticker_summary=[])
+    job(spark, source, out_dir=str(tmp_path))
+    for table, backfill in rows("C", 11).items():
+        add_file(source, table, backfill)
+    assert_matches_sql(spark, job, source, out_dir=str(tmp_path))
+    assert set(rows_of(StoredTable(spark, f"{tmp_path}/{stored}").read_step(1), "ticker")) == {("C",)}

@@ -10,7 +10,8 @@ import sys
 from pyspark import cloudpickle
 
 from tickmere.lake.layout import Lake
-from tickmere.lake.update import load_landed_files, resume, update
+from tickmere.lake.standing import load_landed_files, standing_load
+from tickmere.lake.update import resume, update
 from tickmere.plans.collection.collector import Collector
 from tickmere.plans.collection.own_feeds import collect_grids, collect_typed
 from tickmere.session import build_session
@@ -31,6 +32,7 @@ __all__ = [
     "collect_typed",
     "load_landed_files",
     "resume",
+    "standing_load",
     "store_bars",
     "update",
 ]

@@ -7,7 +7,6 @@ import ast
 import inspect
 import logging
 import pkgutil
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,11 @@ from pyspark.sql import DataFrame
 from tickmere import jobs
 from tickmere.functions.dates import INTERVALS, parse_range_day
 from tickmere.lake.layout import Lake
-from tickmere.lake.update import load_landed_files, resume, update
+from tickmere.lake.standing import FILES_PER_BATCH, load_landed_files
+from tickmere.lake.update import resume, update
 from tickmere.runs import DEFAULT_RUN_INTERVAL
 from tickmere.session import build_session
+from tickmere.sources.calls import WHOLE_UNIVERSE
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,11 +52,13 @@ def _parser() -> argparse.ArgumentParser:
     new_run.add_argument("--end-date", type=_day, metavar="M/D/YYYY", help="last day of prices (default: today)")
     new_run.add_argument("--interval", choices=INTERVALS, default=DEFAULT_RUN_INTERVAL)
     new_run.add_argument("--start-over", action="store_true", help="let nothing older stay visible")
+    new_run.add_argument("--tickers", nargs="+", default=WHOLE_UNIVERSE, help="fetch only these (default: all)")
 
     stopped_run = command("resume", _resume)
 
     load = command("load", _load)
     load.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for new files at this interval")
+    load.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N", help="for each folder")
 
     query = command("sql", _sql)
     query.add_argument("statement")
@@ -104,7 +107,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _update(arguments: argparse.Namespace) -> None:
     """Collect, land and load one run."""
     vendor = pkgutil.resolve_name(arguments.vendor)
-    update(_lake(arguments), vendor, arguments.start_date, arguments.end_date, arguments.interval, arguments.start_over)
+    days = arguments.start_date, arguments.end_date
+    update(_lake(arguments), vendor, *days, arguments.interval, arguments.start_over, arguments.tickers)
 
 
 def _resume(arguments: argparse.Namespace) -> None:
@@ -114,12 +118,9 @@ def _resume(arguments: argparse.Namespace) -> None:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    """Load the stats and price files that others have put into the landing folders."""
-    lake = _existing_lake(arguments)
-    load_landed_files(lake)
-    while arguments.every:
-        time.sleep(arguments.every)
-        load_landed_files(lake)
+    """Load the files that others have put into the landing folders."""
+    every = f"{round(arguments.every * 1000)} milliseconds" if arguments.every else None
+    load_landed_files(_existing_lake(arguments), every=every, files_per_batch=arguments.files_per_batch)
 
 
 def _sql(arguments: argparse.Namespace) -> None:

@@ -1,6 +1,12 @@
 """Every job that needs only a session and a source of tables, in one place. The command line offers these."""
 
-from tickmere.lake.replays import update_incremental, update_resume_after_stop, update_start_over
+from tickmere.lake.replays import (
+    interval_prices_view,
+    update_chosen_tickers,
+    update_incremental,
+    update_resume_after_stop,
+    update_start_over,
+)
 from tickmere.lake.views import stats_view, stock_prices_view, unique_date_view
 from tickmere.plans.collection.feeds import (
     collect_balance_sheets,
@@ -25,7 +31,13 @@ from tickmere.plans.models.regressions import estimate_market_caps, forecast_mon
 from tickmere.plans.prices.adjustments import adjusted_bars, infer_corporate_actions, rebase_adjusted_closes
 from tickmere.plans.prices.intervals import classify_bar_intervals
 from tickmere.plans.prices.requests import request_outcomes, resolve_ticker_requests, serve_price_requests
-from tickmere.plans.prices.resampling import bars_in_range, monthly_bars_in_range, monthly_growth_matrix, weekly_bars
+from tickmere.plans.prices.resampling import (
+    bars_in_range,
+    monthly_bars_in_range,
+    monthly_growth_matrix,
+    weekly_bars,
+    weekly_bars_in_range,
+)
 from tickmere.plans.prices.series import (
     calendar_filled_prices,
     exponential_averages,
@@ -40,6 +52,7 @@ from tickmere.plans.statements.history import latest_statements_union, statement
 from tickmere.plans.statements.ratios import financial_ratios, statement_cross_checks
 from tickmere.plans.universe.history import universe_history
 from tickmere.plans.universe.lists import company_identity, extract_list_changes, extract_ticker_universe
+from tickmere.plans.universe.renamings import stitch_renamed_histories
 from tickmere.plans.valuation.history import prices_with_valuation_asof, valuation_history
 from tickmere.plans.valuation.sectors import (
     peer_valuation_ranks,
@@ -90,6 +103,7 @@ __all__ = [
     "infer_sectors",
     "ingest_price_files",
     "ingest_stats_files",
+    "interval_prices_view",
     "land_feed_files",
     "latest_statements_union",
     "market_betas",
@@ -116,6 +130,7 @@ __all__ = [
     "statement_history",
     "statement_restatements",
     "stats_view",
+    "stitch_renamed_histories",
     "stock_prices_view",
     "stream_distinct_bars",
     "stream_fetch_error_rates",
@@ -129,6 +144,7 @@ __all__ = [
     "uncollected_tickers",
     "unique_date_view",
     "universe_history",
+    "update_chosen_tickers",
     "update_incremental",
     "update_resume_after_stop",
     "update_start_over",
@@ -137,4 +153,5 @@ __all__ = [
     "valuation_label_drift",
     "value_screen",
     "weekly_bars",
+    "weekly_bars_in_range",
 ]

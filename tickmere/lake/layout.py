@@ -4,9 +4,10 @@
 
     ROOT/runs/run-7001/                        a run's arguments, its answers and what it collected from them
     ROOT/finished/00000001_7001.json           one record per finished run; the last names the generation
-    ROOT/GENERATION/landing/FOLDER/run-7001/   the CSV batches of a feed
-    ROOT/GENERATION/raw/TABLE/                 stats and prices, appended to; the dimension, a version per run
-    ROOT/GENERATION/checkpoints/TABLE/         which files have been loaded
+    ROOT/GENERATION/landing/FOLDER/            a feed's CSV files: those of others, and the runs' in run-7001/
+    ROOT/GENERATION/raw/TABLE/load=run-7001/   what one load appended; the prices have a folder per month in it
+    ROOT/GENERATION/raw/ticker_summary/run-7001/   the loads of one version of the dimension
+    ROOT/GENERATION/checkpoints/TABLE/         which files of others have been loaded
 
 Nothing is overwritten or deleted. Starting over opens a new generation, and the old one stops being
 visible when that run finishes. :meth:`Lake.superseded_folders` lists what can then be removed by hand.
@@ -15,25 +16,33 @@ visible when that run finishes. :meth:`Lake.superseded_folders` lists what can t
 from __future__ import annotations
 
 import json
+from datetime import date
+from functools import partial
 from os import PathLike, fspath
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmere.lake.views import define_in_catalog, define_views, name_tables, quoted
+from tickmere.functions.dates import iso_day_sql, month_part_sql
+from tickmere.lake.views import LOADED_PRICES, define_in_catalog, define_views, name_tables, quoted
 from tickmere.runs import Run
 from tickmere.schemas import FEEDS, PRICES, STATS, SUMMARY, TABLE_SCHEMAS, Feed
-from tickmere.sources.feed_files import MISFIT, read_batches, stream_batches
-from tickmere.sources.storage import Files
+from tickmere.sources.dropped_files import as_records, stream_lines
+from tickmere.sources.feed_files import MISFIT, read_batches
+from tickmere.sources.storage import Files, write_in_parts
 from tickmere.sources.tables import Source, empty_table, file_stream, read_table, stream_table, table_path
-from tickmere.streaming.job import run_stream
 
 # The feeds whose tables only grow.
 FACT_FEEDS = (STATS, PRICES)
 
 _FIRST_GENERATION = "initial"
 
+# What a loaded row knows of the run that brought it. The rows of others' files have nulls there.
+_RUN_COLUMNS = {"run_id": "bigint", "run_started_at": "timestamp_ntz", "price_interval": "string"}
+_MONTH = f"coalesce({month_part_sql(iso_day_sql('process_date'))}, 0)"
+
 
 class Generation:
     """The lake from one fresh start to the next: a landing area and the raw tables loaded from it."""
@@ -62,7 +71,7 @@ class Generation:
         self._files.publish_text(f"{self.path}/adopted.txt", folder)
 
     def landing(self, feed: Feed) -> str:
-        """The feed's folder. Any CSV file that is put into that of a fact feed is taken by the next load."""
+        """The feed's folder. A CSV file that is put there is taken by :mod:`tickmere.lake.standing`."""
         return f"{self.path}/landing/{feed.folder}"
 
     def land(self, run: Run, feed: Feed, written: str) -> None:
@@ -70,53 +79,73 @@ class Generation:
         if not self._files.exists(self._landed(feed, run.run_id)):
             self._files.move(written, self._landed(feed, run.run_id))
 
-    def load_new_files(self, feed: Feed) -> None:
-        """Append the landed files of a fact feed that have not been loaded, each exactly once."""
-        writer = _with_file_path(stream_batches(self.spark, feed, self.landing(feed))).writeStream
-        run_stream(writer.format("parquet").option("path", self._raw(feed)), f"{self.path}/checkpoints/{feed.table}")
+    def load_batch(self, run: Run, feed: Feed) -> None:
+        """Load the batch that a run has landed for a feed, once. That of the universe opens a new dimension."""
+        records = read_batches(self.spark, feed, self._landed(feed, run.run_id))
+        traced = records.withColumn("file_path", F.col("_metadata.file_path"))
+        self._append(feed, f"{self._table(feed, run.run_id)}/load=run-{run.run_id}", traced, run)
+
+    def dropped_lines(self, feed: Feed, files_per_batch: int | None) -> DataFrame:
+        """A stream of the lines of the files that others put into the feed's folder."""
+        lines = stream_lines(self.spark, self.landing(feed), files_per_batch)
+        return lines.where(~F.col("file_path").rlike(f"/{feed.folder}/run--?[0-9]+/[^/]+/part-[^/]+$"))
 
-    def load_dimension(self, run: Run) -> None:
-        """Make a run's batch of the universe a new version of the dimension; earlier batches play no part."""
-        records = _with_file_path(read_batches(self.spark, SUMMARY, self._landed(SUMMARY, run.run_id)))
-        self._files.publish(self._table(SUMMARY, run.run_id), records.write.parquet)
+    def load_dropped(self, feed: Feed, run_id: int | None, lines: DataFrame, batch_no: int) -> None:
+        """Append a batch of :meth:`dropped_lines`, once. For the dimension that is to the version of ``run_id``."""
+        self._append(feed, f"{self._table(feed, run_id)}/load=files-{batch_no}", as_records(lines, feed))
 
     def loaded(self, feed: Feed, run_id: int | None) -> DataFrame:
-        """Every line loaded for a feed, with its ``file_path``; ``misfit_line`` is set where it was rejected."""
-        schema = StructType.fromDDL(f"{feed.schema}, {MISFIT} string, file_path string")
-        path = self._table(feed, run_id)
+        """Every line loaded for a feed, with its file and run; ``misfit_line`` is set where it was rejected."""
+        schema, path = StructType.fromDDL(_loaded_schema(feed)), self._table(feed, run_id)
         if not self._files.exists(path):
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def tables(self, run_id: int | None) -> dict[str, DataFrame]:
-        """The raw tables as they are now, with the dimension of ``run_id``."""
-        tables = {feed.table: _fitting(self.loaded(feed, run_id), feed) for feed in FEEDS}
-        if adopted := self._adopted_folder():
-            # The first run replaces the adopted dimension; the adopted facts stay.
-            for feed in FEEDS if run_id is None else FACT_FEEDS:
-                tables[feed.table] = read_table(self.spark, adopted, feed.table).unionByName(tables[feed.table])
-        return tables
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def table(self, feed: Feed, run_id: int | None, days: tuple[date, date] | None = None) -> DataFrame:
+        """A raw table as it is now. With ``days``, loaded prices are read only from the folders of their months."""
+        loaded = self.loaded(feed, run_id)
+        if days:
+            loaded = loaded.where(F.col("month").between(*(100 * day.year + day.month for day in days)))
+        # The first run replaces the adopted dimension; the adopted facts stay.
+        if (feed in FACT_FEEDS or run_id is None) and (adopted := self._adopted_folder()):
+            return read_table(self.spark, adopted, feed.table).unionByName(_fitting(loaded, feed))
+        return _fitting(loaded, feed)
 
     def stream(self, feed: Feed, files_per_batch: int | None) -> DataFrame:
         """The rows of a fact feed's table as they are loaded."""
-        lines = file_stream(self.spark, f"{feed.schema}, {MISFIT} string", files_per_batch).parquet(self._raw(feed))
-        rows = _fitting(lines, feed)
+        reader = file_stream(self.spark, f"{feed.schema}, {MISFIT} string", files_per_batch)
+        rows = _fitting(reader.parquet(self._raw(feed), recursiveFileLookup=True), feed)
         if adopted := self._adopted_folder():
             return stream_table(self.spark, adopted, feed.table, files_per_batch).unionByName(rows)
         return rows
 
-    def table_query(self, feed: Feed, run_id: int) -> str:
-        """One of :meth:`tables` as SQL, which lists the files anew whenever it is read."""
-        select = f"SELECT {', '.join(feed.columns)} FROM parquet."
-        loaded = f"{select}{quoted(self._table(feed, run_id))} WHERE {MISFIT} IS NULL"
-        if feed in FACT_FEEDS and (adopted := self._adopted_folder()):
-            return f"{loaded} UNION ALL {select}{quoted(table_path(adopted, feed.table))}"
-        return loaded
+    def table_queries(self, run_id: int) -> dict[str, str]:
+        """The tables that the views read, by name, as SQL that lists the files anew whenever it is run."""
+        # SQL learns a table's columns from its files, and a load without prices writes none.
+        no_prices = empty_table(self.spark, StructType.fromDDL(_loaded_schema(PRICES))).drop("month")
+        self._files.publish(f"{self._raw(PRICES)}/load=none/month=0", no_prices.write.parquet)
+
+        def loaded(feed: Feed, *more: str) -> str:
+            folder = quoted(self._table(feed, run_id))
+            return f"SELECT {', '.join([*feed.columns, *more])} FROM parquet.{folder} WHERE {MISFIT} IS NULL"
+
+        queries = {feed.table: loaded(feed) for feed in FEEDS}
+        if adopted := self._adopted_folder():
+            for feed in FACT_FEEDS:
+                folder = quoted(table_path(adopted, feed.table))
+                queries[feed.table] += f" UNION ALL SELECT {', '.join(feed.columns)} FROM parquet.{folder}"
+        return queries | {LOADED_PRICES: loaded(PRICES, *_RUN_COLUMNS)}
 
     def dimension_folders(self, run_id: int) -> list[str]:
         """Where a run's version of the dimension was landed and loaded."""
         return [self._landed(SUMMARY, run_id), self._table(SUMMARY, run_id)]
 
+    def _append(self, feed: Feed, path: str, records: DataFrame, run: Run | None = None) -> None:
+        facts = (run.run_id, run.started_at.isoformat(), run.interval) if run else (None, None, None)
+        rows = records.withColumns({name: F.lit(x).cast(_RUN_COLUMNS[name]) for name, x in zip(_RUN_COLUMNS, facts)})
+        by_month = partial(write_in_parts, rows.withColumn("month", F.expr(_MONTH)), "month")
+        self._files.publish(path, by_month if feed is PRICES else rows.write.parquet)
+
     def _landed(self, feed: Feed, run_id: int) -> str:
         return f"{self.landing(feed)}/run-{run_id}"
 
@@ -145,6 +174,7 @@ class Lake:
         self.database = database
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
+        self._naming = Lock()
 
     def adopt(self, source: Source) -> None:
         """Start a new lake with the three raw tables of ``source``. Does nothing once a run has finished."""
@@ -159,10 +189,17 @@ class Lake:
         """Where a run keeps its arguments, its answers and what it collected."""
         return f"{self.root}/runs/run-{run.run_id}"
 
-    def begin(self, run: Run) -> None:
-        """Note a run's arguments, so that another job can resume it."""
+    def begin(self, run: Run, tickers: DataFrame | None = None) -> None:
+        """Note a run's arguments, and the ``tickers`` that it is restricted to, so that another job can resume it."""
+        if tickers is not None:
+            self._files.publish(f"{self.run_folder(run)}/chosen", tickers.distinct().write.parquet)
         self._files.publish_text(f"{self.run_folder(run)}/run.json", run.to_json())
 
+    def chosen_tickers(self, run: Run) -> DataFrame | None:
+        """The tickers that a run was restricted to, or None if it is for the whole universe."""
+        path = f"{self.run_folder(run)}/chosen"
+        return self.spark.read.schema("ticker string").parquet(path) if self._files.exists(path) else None
+
     def finish(self, run: Run) -> None:
         """Record a run as done, which makes its generation and its version of the dimension the visible ones."""
         record = {"run_id": run.run_id, "generation": self.generation(run).name}
@@ -189,15 +226,24 @@ class Lake:
 
     def tables(self) -> dict[str, DataFrame]:
         """The three raw tables by name, as they are now."""
-        record = self._last_record()
-        return Generation(self.spark, self.root, record["generation"]).tables(record["run_id"])
+        generation, run_id = self.generation(), self.last_run_id()
+        return {feed.table: generation.table(feed, run_id) for feed in FEEDS}
+
+    def last_run_id(self) -> int | None:
+        """The last finished run, whose version of the dimension is the visible one."""
+        return self._last_record()["run_id"]
+
+    def prices_around(self, first_day: date, last_day: date) -> DataFrame:
+        """Raw prices that include all those between two days, read without the loaded folders of other months."""
+        return self.generation().table(PRICES, None, (first_day, last_day))
 
     def read(self, name: str) -> DataFrame:
         """A raw table, ``update_runs``, or the pages or answers that the runs have recorded from a live vendor."""
         if name == "update_runs":
             return self.spark.read.schema(TABLE_SCHEMAS[name]).json(f"{self.root}/runs/*/run.json")
-        if any(feed.table == name for feed in FEEDS):
-            return self.tables()[name]
+        for feed in FEEDS:
+            if feed.table == name:
+                return self.generation().table(feed, self.last_run_id())
         return read_table(self.spark, f"{self.root}/runs/*", name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -209,7 +255,7 @@ class Lake:
 
     def rejected_lines(self, feed: Feed) -> DataFrame:
         """The landed lines of a feed that did not have its number of fields, with their file."""
-        loaded = self.generation().loaded(feed, self._last_record()["run_id"])
+        loaded = self.generation().loaded(feed, self.last_run_id())
         return loaded.where(f"{MISFIT} IS NOT NULL").select("file_path", MISFIT)
 
     def uncollected(self, run: Run) -> DataFrame:
@@ -219,13 +265,18 @@ class Lake:
     def publish(self) -> None:
         """Name the raw tables in this session and define the views over them.
 
-        An update does this for its own session. Another session calls it again to see what was loaded since.
+        An update or load does this for its own session. Another calls it again to see what was loaded since.
         """
-        name_tables(self.tables())
+        self.refresh()
         define_views(self.spark)
         if self.database and (finished := self.finished_runs()):
-            queries = {feed.table: self.generation().table_query(feed, finished[-1]) for feed in FEEDS}
-            define_in_catalog(self.spark, self.database, queries)
+            define_in_catalog(self.spark, self.database, self.generation().table_queries(finished[-1]))
+
+    def refresh(self) -> None:
+        """Let the tables' names in this session, and with them the views, stand for all that is loaded now."""
+        with self._naming:
+            with_runs = _fitting(self.generation().loaded(PRICES, None), PRICES, *_RUN_COLUMNS)
+            name_tables(self.tables() | {LOADED_PRICES: with_runs})
 
     def superseded_folders(self) -> list[str]:
         """The folders that the lake no longer reads: earlier generations and earlier versions of the dimension."""
@@ -252,9 +303,10 @@ class Lake:
         return self._record(names[-1]) if names else {"run_id": None, "generation": _FIRST_GENERATION}
 
 
-def _fitting(lines: DataFrame, feed: Feed) -> DataFrame:
-    return lines.where(f"{MISFIT} IS NULL").selectExpr(*feed.columns)
+def _loaded_schema(feed: Feed) -> str:
+    run = ", ".join(f"{name} {kind}" for name, kind in _RUN_COLUMNS.items())
+    return f"{feed.schema}, {MISFIT} string, file_path string, {run}" + (", month int" if feed is PRICES else "")
 
 
-def _with_file_path(records: DataFrame) -> DataFrame:
-    return records.withColumn("file_path", F.col("_metadata.file_path"))
+def _fitting(lines: DataFrame, feed: Feed, *more: str) -> DataFrame:
+    return lines.where(f"{MISFIT} IS NULL").selectExpr(*feed.columns, *more)

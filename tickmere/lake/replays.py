@@ -1,4 +1,4 @@
-"""The update job applied to recorded runs: a fresh start, the routine, and recovery from a stop.
+"""The update job applied to recorded runs: a fresh start, the routine, chosen tickers, and recovery from a stop.
 
 Each works on the lake under ``out_dir`` and reports from the tables that it has loaded.
 """
@@ -15,10 +15,10 @@ from tickmere.lake.layout import Lake
 from tickmere.lake.update import apply_runs, collect_runs, land_run, load_run, resume
 from tickmere.operators.companies import rows_per_ticker
 from tickmere.runs import Run, runs_in_order
-from tickmere.schemas import STATS
-from tickmere.sources.storage import job_folder
+from tickmere.schemas import STATS, TABLE_SCHEMAS
+from tickmere.sources.storage import job_folder, materialise
 from tickmere.sources.tables import Source, empty_table, read_table
-from tickmere.sources.vendors import RecordedVendor
+from tickmere.sources.vendors import RUN_TABLES, RecordedVendor
 
 _SIZES_SCHEMA = "run_id bigint, stats_rows bigint, price_rows bigint, summary_rows bigint, n_dates bigint"
 
@@ -26,14 +26,13 @@ _SIZES_SCHEMA = "run_id bigint, stats_rows bigint, price_rows bigint, summary_ro
 def update_start_over(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
     """Rebuild a lake that holds the raw tables of ``source`` from the newest run that starts over.
 
-    Returns the adjusted closes, growth and sectors of the new price view at the vendor's full precision,
-    or nothing if there is no such run.
+    Returns the adjusted closes, growth and sectors of the new price view, or nothing without such a run.
     """
     lake = Lake(spark, job_folder(spark, "lake", out_dir))
     lake.adopt(source)
     fresh_starts = [run for run in _recorded_runs(spark, source) if run.start_over]
     apply_runs(lake, RecordedVendor(source), fresh_starts[-1:])
-    bars = spark.table("precise_prices_view").selectExpr(
+    bars = spark.table("stock_prices_view").selectExpr(
         "ticker", "date(process_date) AS process_date", "adjclose", "adjclose_growth", "gics_sector"
     )
     return bars if fresh_starts else bars.limit(0)
@@ -51,6 +50,35 @@ def update_incremental(spark: SparkSession, source: Source, *, out_dir: str | No
     return tickers.select("ticker", "stats_rows", "price_rows", "summary_rows", "last_price_date")
 
 
+def update_chosen_tickers(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
+    """Like :func:`update_incremental`, but fetching only the tickers that the users' requests list.
+
+    Other tickers' stats and prices stay as they are, and the dimension is still replaced whole. Returns the
+    number of rows of every ticker that is ``chosen`` or in the lake. ``Lake.uncollected`` has a run's misses.
+    """
+    lake = Lake(spark, job_folder(spark, "lake", out_dir))
+    lake.adopt(source)
+    listed = read_table(spark, source, "ticker_requests").select(F.explode("tickers").alias("ticker"))
+    chosen = materialise(listed.where("ticker IS NOT NULL").distinct())
+    routine = [run for run in _recorded_runs(spark, source) if not run.start_over]
+    apply_runs(lake, RecordedVendor(source), routine, chosen)
+    tickers = rows_per_ticker(lake.tables()).join(chosen.withColumn("chosen", F.lit(True)), "ticker", "full")
+    return tickers.select("ticker", "chosen", "stats_rows", "price_rows", "summary_rows").fillna(0).fillna(False)
+
+
+def interval_prices_view(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
+    """Load every run's prices into an empty lake and return its view of bars by the interval that their run asked for.
+
+    There is one row per ticker, interval and day, from the latest run, so growth never runs from a daily bar
+    to a weekly or monthly one. Published as ``interval_prices_view``, as it is by every lake.
+    """
+    lake = Lake(spark, job_folder(spark, "lake", out_dir))
+    answers = {name: empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS[name])) for name in RUN_TABLES}
+    answers["price_responses"] = read_table(spark, source, "price_responses")
+    apply_runs(lake, RecordedVendor(answers), _recorded_runs(spark, source))
+    return spark.table("interval_prices_view")
+
+
 def update_resume_after_stop(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
     """A recovery drill: apply all runs to an empty lake, stopping the last one between its two loads.
 
@@ -69,7 +97,7 @@ def update_resume_after_stop(spark: SparkSession, source: Source, *, out_dir: st
         if run is not runs[-1]:
             load_run(lake, run)
         else:
-            lake.generation(run).load_new_files(STATS)
+            lake.generation(run).load_batch(run, STATS)
             # The stop: the prices and the dimension are landed but not loaded.
             lake = Lake(spark, lake.root)
             resume(lake, vendor)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmere.functions.numbers import finite
-from tickmere.lake.layout import FACT_FEEDS, Lake
+from tickmere.lake.layout import Lake
 from tickmere.operators.answers import ANY_BODY, VALUATION_GRID, failures, price_rows, stats_rows
 from tickmere.runs import DEFAULT_RUN_INTERVAL, Run, new_run
-from tickmere.schemas import PRICE_VALUES, PRICES, STATS, SUMMARY, Feed
+from tickmere.schemas import FEEDS, PRICE_VALUES, PRICES, STATS, SUMMARY, Feed
 from tickmere.session import side_by_side
+from tickmere.sources.calls import WHOLE_UNIVERSE, Selection, named_tickers
 from tickmere.sources.feed_files import batch_name, write_batch
 from tickmere.sources.pages import members
 from tickmere.sources.storage import Files
@@ -34,14 +35,18 @@ def update(
     end_date: str | None = None,
     interval: str = DEFAULT_RUN_INTERVAL,
     start_over: bool = False,
+    tickers: Selection = WHOLE_UNIVERSE,
 ) -> Run:
     """Update the lake now and return the run.
 
     Prices are collected between two month/day/year dates, both today if not given. Stats and prices
     are appended and the dimension is replaced. With ``start_over``, nothing older stays visible.
+
+    ``tickers`` may be one ticker, a list or a table of them, in the universe or not. Then only their stats
+    and prices are fetched, and the dimension is still that of the whole universe.
     """
     run = new_run(start_date, end_date, interval, start_over)
-    apply_runs(lake, vendor, [run])
+    apply_runs(lake, vendor, [run], tickers)
     return run
 
 
@@ -52,18 +57,18 @@ def resume(lake: Lake, vendor: Vendor) -> list[Run]:
     return runs
 
 
-def apply_runs(lake: Lake, vendor: Vendor, runs: Sequence[Run]) -> None:
+def apply_runs(lake: Lake, vendor: Vendor, runs: Sequence[Run], tickers: Selection = WHOLE_UNIVERSE) -> None:
     """Carry out those of ``runs`` that have not finished, in this order, and publish the tables and views."""
     finished = set(lake.finished_runs())
     pending = [run for run in runs if run.run_id not in finished]
-    collect_runs(lake, vendor, pending)
+    collect_runs(lake, vendor, pending, tickers)
     for run in pending:
         land_run(lake, run)
         load_run(lake, run)
     lake.publish()
 
 
-def collect_runs(lake: Lake, vendor: Vendor, runs: Sequence[Run]) -> None:
+def collect_runs(lake: Lake, vendor: Vendor, runs: Sequence[Run], tickers: Selection = WHOLE_UNIVERSE) -> None:
     """Write each run's three feeds as CSV, and the tickers that it missed, into the run's own folder.
 
     The vendor is asked for one run after the other. The rest touches no table, so a backlog of runs is
@@ -72,10 +77,11 @@ def collect_runs(lake: Lake, vendor: Vendor, runs: Sequence[Run]) -> None:
     files, collections = Files(lake.spark, lake.root), []
     for run in runs:
         log.info("run %s: collecting", run.run_id)
-        lake.begin(run)
-        answered = vendor.ask(lake.spark, run, lake.run_folder(run))
+        lake.begin(run, named_tickers(lake.spark, tickers))
+        chosen = lake.chosen_tickers(run)
+        answered = vendor.ask(lake.spark, run, lake.run_folder(run), chosen)
         answers = [read_table(lake.spark, answered, name) for name in RUN_TABLES]
-        write = partial(_write_feeds, run, vendor.policy.retries, *answers)
+        write = partial(_write_feeds, run, chosen, vendor.policy.retries, *answers)
         collections.append(partial(files.publish, f"{lake.run_folder(run)}/collected", write))
     side_by_side(lake.spark, *collections)
 
@@ -90,32 +96,30 @@ def land_run(lake: Lake, run: Run) -> None:
 
 
 def load_run(lake: Lake, run: Run) -> None:
-    """Load what has been landed and not yet loaded, and record the run as finished."""
+    """Load those of a run's landed batches that are not yet loaded, and record the run as finished."""
     generation = lake.generation(run)
-    appends = [partial(generation.load_new_files, feed) for feed in FACT_FEEDS]
-    side_by_side(lake.spark, *appends, partial(generation.load_dimension, run))
+    side_by_side(lake.spark, *[partial(generation.load_batch, run, feed) for feed in FEEDS])
     lake.finish(run)
     log.info("run %s: loaded and finished", run.run_id)
 
 
-def load_landed_files(lake: Lake) -> None:
-    """Between runs, load the stats and price files that others have put into the feeds' folders."""
-    generation = lake.generation()
-    generation.create()
-    side_by_side(lake.spark, *[partial(generation.load_new_files, feed) for feed in FACT_FEEDS])
-    lake.publish()
-
-
 def _write_feeds(
-    run: Run, retries: int, pages: DataFrame, valuations: DataFrame, prices: DataFrame, folder: str
+    run: Run,
+    chosen: DataFrame | None,
+    retries: int,
+    pages: DataFrame,
+    valuations: DataFrame,
+    prices: DataFrame,
+    folder: str,
 ) -> None:
     def write(feed: Feed, rows: DataFrame) -> None:
         write_batch(rows, feed, f"{folder}/{feed.folder}/{batch_name(feed, run.started_at)}")
 
     def write_uncollected() -> None:
-        without_stats = failures(valuations, VALUATION_GRID, retries).withColumn("feed", F.lit("stats"))
-        without_prices = failures(prices, ANY_BODY, retries).withColumn("feed", F.lit("prices"))
-        without_stats.unionByName(without_prices).write.parquet(f"{folder}/uncollected")
+        without_stats = failures(valuations, VALUATION_GRID, retries, chosen).withColumn("feed", F.lit("stats"))
+        without_prices = failures(prices, ANY_BODY, retries, chosen).withColumn("feed", F.lit("prices"))
+        missed = without_stats.unionByName(without_prices).withColumn("run_id", F.lit(run.run_id).cast("bigint"))
+        missed.write.parquet(f"{folder}/uncollected")
 
     side_by_side(
         pages.sparkSession,

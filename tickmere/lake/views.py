@@ -11,13 +11,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmere.functions.numbers import decimal_sql, double_sql, ratio_sql, size_sql
+from tickmere.functions.dates import iso_day_sql
+from tickmere.functions.numbers import decimal_sql, ratio_sql, size_sql
+from tickmere.operators.bars import BAR_PRECEDENCE
 from tickmere.operators.companies import STATS_PRECEDENCE
 from tickmere.operators.windows import lag_in_blocks_sql
-from tickmere.schemas import BAR_COLUMNS, COMPANY_DETAILS, RATIO_METRICS, SIZE_METRICS
+from tickmere.schemas import BAR_COLUMNS, COMPANY_DETAILS, PRICE_VALUES, RATIO_METRICS, SIZE_METRICS
 from tickmere.sources.tables import Source, read_table
 
+# The name of a lake's loaded prices together with the run that brought each row.
+LOADED_PRICES = "loaded_prices"
+
 _DETAILS = ", ".join(COMPANY_DETAILS)
+_VALUE_ORDER = BAR_PRECEDENCE[1:]
 
 
 def stats_view(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,11 +55,7 @@ def name_tables(tables: Mapping[str, DataFrame]) -> None:
 
 
 def define_views(spark: SparkSession) -> None:
-    """Define the stats, price and date views over the tables that :func:`name_tables` has named.
-
-    ``precise_prices_view`` is the price view in doubles, as the vendor sent them. In it the versions of one
-    day's bar follow each other by the value of their adjusted close instead of by its text.
-    """
+    """Define the stats, price, date and interval views over the tables that :func:`name_tables` has named."""
     for view, sql in _statements().items():
         _define(spark, view, sql)
 
@@ -76,7 +78,7 @@ def _statements(prefix: str = "") -> dict[str, str]:
     return {
         "stats_view": _stats_sql(prefix),
         "stock_prices_view": _prices_sql(prefix),
-        "precise_prices_view": _prices_sql(prefix, precise=True),
+        "interval_prices_view": _interval_prices_sql(prefix),
         "unique_date_view": _dates_sql(prefix),
     }
 
@@ -112,24 +114,34 @@ def _stats_sql(prefix: str = "") -> str:
     """
 
 
-def _prices_sql(prefix: str = "", precise: bool = False) -> str:
-    number = double_sql if precise else decimal_sql
-    order = ["process_date", "level" if precise else "adjclose", "open", "high", "low", "close", "volume"]
-    # A ticker that is polled all day has any number of distinct bars, so its lag is taken day by day.
-    bars = lag_in_blocks_sql(
-        rows=f"""
-            SELECT *, {number("adjclose")} AS level
-            FROM (SELECT DISTINCT {", ".join(BAR_COLUMNS)} FROM {prefix}stock_prices)""",
-        key="ticker",
-        block="left(process_date, 10)",
-        order=", ".join(f"{name} NULLS LAST" for name in order),
-        value="level",
-    )
-    prices = ", ".join(f"{number(name)} AS {name}" for name in ("open", "high", "low", "close"))
+def _prices_sql(prefix: str = "") -> str:
+    # A ticker that is polled all day has any number of distinct bars, so its lag is taken ten days at a time.
+    # Rows without a date are told apart by their adjusted close instead.
+    blocks = ["left(process_date, 9)", "IF(length(process_date) >= 9, NULL, adjclose)"]
+    order = ["process_date", *_VALUE_ORDER]
+    bars = lag_in_blocks_sql(f"{prefix}stock_prices", BAR_COLUMNS, "ticker", blocks, order, "adjclose")
+    numbers = ", ".join(f"{decimal_sql(name)} AS {name}" for name in (*PRICE_VALUES, "previous"))
     # The growth is taken before the join, so a repeated symbol repeats rows without changing it.
     return f"""
-        SELECT bars.process_date, {prices}, level AS adjclose, {ratio_sql("level", "previous")} AS adjclose_growth,
-               {number("volume")} AS volume, ticker, {_DETAILS}
-        FROM ({bars}) AS bars
+        SELECT bars.process_date, open, high, low, close, adjclose,
+               {ratio_sql("adjclose", "previous")} AS adjclose_growth, volume, ticker, {_DETAILS}
+        FROM (SELECT process_date, ticker, {numbers} FROM ({bars})) AS bars
         LEFT JOIN {prefix}ticker_summary ON ticker = symbol
     """
+
+
+def _interval_prices_sql(prefix: str = "") -> str:
+    numbers = ", ".join(f"{decimal_sql(name)} AS {name}" for name in _VALUE_ORDER)
+    return f"""
+        SELECT ticker, price_interval, process_date, bar.run_id, {", ".join(f"bar.{name}" for name in PRICE_VALUES)},
+               lag(process_date) OVER series AS previous_date,
+               {ratio_sql("bar.adjclose", "lag(bar.adjclose) OVER series")} AS adjclose_growth
+        FROM (
+            SELECT ticker, price_interval, {iso_day_sql("process_date")} AS process_date,
+                   max(struct(run_started_at, run_id, {numbers})) AS bar
+            FROM {prefix}{LOADED_PRICES}
+            GROUP BY ALL
+        )
+        WHERE ticker IS NOT NULL AND process_date IS NOT NULL
+        WINDOW series AS (PARTITION BY ticker, price_interval ORDER BY process_date)
+    """

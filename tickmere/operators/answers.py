@@ -53,9 +53,15 @@ def outcomes(answers: DataFrame, body: str, retries: int) -> DataFrame:
     )
 
 
-def failures(answers: DataFrame, body: str, retries: int) -> DataFrame:
-    """The tickers that were asked for in a run and stayed uncollected, with their last error."""
-    return outcomes(answers, body, retries).where("NOT collected").drop("collected")
+def failures(answers: DataFrame, body: str, retries: int, expected: DataFrame | None = None) -> DataFrame:
+    """The tickers that were asked for in a run and stayed uncollected, with their last error.
+
+    With ``expected``, the distinct tickers of a single run, those without any answer are listed too.
+    """
+    judged = outcomes(answers, body, retries)
+    if expected is not None:
+        judged = expected.join(judged, "ticker", "left").fillna(0, ["n_answers"]).select(*judged.columns)
+    return judged.where("collected IS NOT true").drop("collected")
 
 
 def stats_rows(answers: DataFrame, retries: int = RETRIES) -> DataFrame:

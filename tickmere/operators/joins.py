@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmere.sources.storage import materialise
@@ -15,6 +15,9 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 # Spark sizes a table without the copies that lanes make of its rows, so they must stay few enough to broadcast.
 _MAX_LANES = 1024
 
+# A key is hot if it has more rows than one salt should take. Beyond so many hot keys, none has a large share.
+ROWS_PER_SALT, _MAX_HOT_KEYS = 500, 4096
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null is a value like any other."""
@@ -35,8 +38,34 @@ def look_up_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], n_sal
     return join_nulls_equal(dealt, copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def salt_hot_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join that multiplies rows, each with a ``_salt`` to join on besides ``keys``.
+
+    The ``rows`` of a hot key are dealt over several salts and its ``partners`` are copied to each. Adaptive
+    execution would not do that, as it sees only the bytes that go into a join. This counts ``rows`` now.
+    """
+    n_salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_LANES)).cast("int").alias("_n_salts")
+    counted = rows.groupBy(*keys).agg(n_salts).where("_n_salts > 1")
+    hottest = counted.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS).toArrow()
+    if not hottest.num_rows:
+        return rows.withColumn("_salt", F.lit(0)), partners.withColumn("_salt", F.lit(0))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counts = F.broadcast(side.sparkSession.createDataFrame(hottest, counted.schema))
+        return side.join(counts, list(keys), "left").fillna(1, ["_n_salts"]).select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), "_n_salts").cast("int"))
+    return dealt, salted(partners, F.expr("explode(sequence(0, _n_salts - 1))"))
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in its columns, nulls equal. Few keys cost ``rows`` no shuffle."""
+    everywhere = broadcast_if_small(keys.distinct())
+    return join_nulls_equal(rows, keys.distinct() if everywhere is None else everywhere, keys.columns, "left_semi")
+
+
 def for_every_ticker(work: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Expand each row of ``work``, a run or a request that covers the whole universe, over ``tickers``.
+    """Expand each row of ``work``, such as a run or request for the whole universe, over ``tickers``.
 
     The result is the product of the two, which is what such work asks for. The tickers are dealt into lanes
     by hash and each piece of work visits every lane, so it is spread evenly and neither side has to fit

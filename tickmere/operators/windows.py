@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def lag_in_blocks_sql(rows: str, key: str, block: str, order: str, value: str) -> str:
-    """SQL that adds ``previous``, the lag of ``value`` per ``key``, without giving a key to one task.
 
-    ``block`` cuts a key's rows into stretches that follow each other in ``order``, such as days. The
-    lag is taken within each block first. Only a block's first and last row then meet those of the
-    key's other blocks; the rows between them stay apart, in a lane named by their block.
+def lag_in_blocks_sql(
+    table: str, columns: Sequence[str], key: str, blocks: Sequence[str], order: Sequence[str], value: str
+) -> str:
+    """SQL for the distinct ``columns`` of a table and ``previous``, the lag of ``value`` per ``key``.
+
+    ``order`` names columns, ``value`` among them, and nulls come last. The expressions ``blocks`` cut a key's rows
+    into stretches that follow each other in that order, so that no key is one task's work. A narrow second scan
+    reduces each block to its last value, which then leads the next block as a row of its own.
     """
+    named = ", ".join(f"{block} AS _block_{n}" for n, block in enumerate(blocks))
+    names = [f"_block_{n}" for n in range(len(blocks))]
+    block = ", ".join([key, *names])
+    up_to_value = ", ".join(f"{name} IS NULL, {name}" for name in order[: order.index(value) + 1])
+    carried = {key: key, value: f"lag(_last) OVER (PARTITION BY {key} ORDER BY {_nulls_last(names)})"}
     return f"""
-        SELECT * EXCEPT (_inner, _is_first, _is_last),
-               IF(_is_first, lag({value}) OVER edges, _inner) AS previous
+        SELECT {", ".join(columns)}, previous
         FROM (
-            SELECT *,
-                   lag({value}) OVER in_block AS _inner,
-                   lag(false, 1, true) OVER in_block AS _is_first,
-                   lead(false, 1, true) OVER in_block AS _is_last
-            FROM ({rows})
-            WINDOW in_block AS (PARTITION BY {key}, {block} ORDER BY {order})
+            SELECT *, lag({value}) OVER (PARTITION BY {block} ORDER BY _is_own, {_nulls_last(order)}) AS previous
+            FROM (
+                SELECT *, {named}, true AS _is_own FROM (SELECT DISTINCT {", ".join(columns)} FROM {table})
+                UNION ALL
+                SELECT {", ".join(carried.get(name, "NULL") for name in columns)}, {", ".join(names)}, false
+                FROM (SELECT {key}, {named}, max(struct({up_to_value})).{value} AS _last FROM {table} GROUP BY ALL)
+            )
         )
-        WINDOW edges AS (PARTITION BY {key}, IF(_is_first OR _is_last, NULL, xxhash64({block})) ORDER BY {order})
+        WHERE _is_own
     """
+
+
+def _nulls_last(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} NULLS LAST" for name in columns)

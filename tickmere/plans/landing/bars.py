@@ -11,8 +11,8 @@ from tickmere.operators.bars import BAR_KEY, current_bars
 from tickmere.schemas import PRICE_VALUES, PRICES
 from tickmere.session import side_by_side
 from tickmere.sources.deliveries import accepted_rows, checked_lines, first_deliveries, in_folder
-from tickmere.sources.storage import job_folder, materialise
-from tickmere.sources.stored import StoredTable, write_in_parts
+from tickmere.sources.storage import job_folder, materialise, write_table
+from tickmere.sources.stored import StoredTable
 from tickmere.sources.tables import Source, read_table
 
 _BAR_VALUES = (*PRICE_VALUES, "create_date")
@@ -33,12 +33,12 @@ def compact_latest_bars(spark: SparkSession, source: Source, *, out_dir: str | N
     bars = current_bars(prices).withColumn("month", F.expr(month_part_sql("process_date")))
     reason = F.when(F.isnull("ticker"), "no_ticker").when(iso_day("process_date").isNull(), "bad_date")
     set_aside = prices.withColumn("reason", reason).where("reason IS NOT NULL")
-    side_by_side(
+    written, _ = side_by_side(
         spark,
-        lambda: write_in_parts(bars, "month", f"{folder}/bars"),
-        lambda: set_aside.write.parquet(f"{folder}/set_aside"),
+        lambda: write_table(bars, f"{folder}/bars", part="month"),
+        lambda: write_table(set_aside, f"{folder}/set_aside"),
     )
-    return spark.read.schema(bars.schema).parquet(f"{folder}/bars").drop("month")
+    return written.drop("month")
 
 
 def merge_landed_prices(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from tickmere.functions.numbers import as_decimal, as_decimals, ratio
 from tickmere.operators.bars import BAR_KEY, CLOSE_PRECEDENCE, dated_rows
 from tickmere.operators.joins import look_up_salted
 from tickmere.operators.picks import greatest_per_key
+from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
 
 
@@ -66,9 +67,19 @@ def _labelled_closes(prices: DataFrame, closing_hour: int) -> DataFrame:
     daily = rows.where(f"NOT {may_be_longer}").withColumns(
         {"count": F.lit(1), "price_interval": F.lit(_DAILY.code), "decided_by": F.lit("calendar")}
     )
-    # Only the other rows are joined to anything, and their copies as one.
-    doubtful = rows.where(may_be_longer).groupBy(*rows.columns).count()
-    labelled = daily.unionByName(_judged(doubtful, _collections(rows)))
+    # Only the other rows are joined to anything, and their copies as one. The same scan sums up the daily ones.
+    in_doubt = F.expr(f"IF({may_be_longer}, struct(process_date, adjclose, log_volume), NULL) AS in_doubt")
+    tallies = materialise(
+        rows.groupBy("ticker", "create_date", in_doubt).agg(
+            F.count("*").alias("count"),
+            F.min("process_date").alias("first_day"),
+            F.max("process_date").alias("process_date"),
+            F.sum("log_volume").alias("volume_sum"),
+            F.count("log_volume").alias("n_volumes"),
+        )
+    )
+    doubtful = tallies.where("in_doubt IS NOT NULL").select("ticker", "create_date", "in_doubt.*", "count")
+    labelled = daily.unionByName(_judged(doubtful, _collections(tallies)))
 
     def kind(interval: _Interval) -> str:
         closed_at = f"timestampadd(HOUR, {int(closing_hour)}, CAST({interval.last_day} AS timestamp_ntz))"
@@ -89,14 +100,14 @@ def _judged(doubtful: DataFrame, collections: DataFrame) -> DataFrame:
     )
 
 
-def _collections(rows: DataFrame) -> DataFrame:
+def _collections(tallies: DataFrame) -> DataFrame:
     """Per ticker and time of collection, the longest interval that all its dates suit, as ``spacing``."""
     longest = " ".join(f"WHEN every({interval.allowed}) THEN '{interval.code}'" for interval in _LONGEST_FIRST)
-    return rows.where("create_date IS NOT NULL").groupBy("ticker", "create_date").agg(
-        F.expr("min(process_date) < max(process_date) AS spans_days"),
+    return tallies.where("create_date IS NOT NULL").groupBy("ticker", "create_date").agg(
+        F.expr("min(first_day) < max(process_date) AS spans_days"),
         F.expr(f"CASE {longest} END AS spacing"),
-        F.count("*").alias("n_bars"),
-        F.avg("log_volume").alias("log_volume"),
+        F.sum("count").alias("n_bars"),
+        F.expr("try_divide(sum(volume_sum), sum(n_volumes)) AS log_volume"),
     )
 
 

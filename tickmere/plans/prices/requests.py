@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import INTERVALS, period_start, range_day
-from tickmere.operators.bars import dated_rows, resample
+from tickmere.operators.bars import by_day, dated_rows, resample
 from tickmere.operators.companies import listed_tickers
-from tickmere.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, for_every_ticker
+from tickmere.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, for_every_ticker, salt_hot_keys
+from tickmere.schemas import PRICE_VALUES
 from tickmere.sources.calls import WHOLE_UNIVERSE
 from tickmere.sources.prices import read_bars
+from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source, read_table
 
 # A list wins over a single ticker, and inside a list the word for the universe is an ordinary ticker.
 _MEANS_UNIVERSE = f"tickers IS NULL AND ticker <=> '{WHOLE_UNIVERSE}'"
 _NAMED_TICKERS = "coalesce(tickers, array(ticker))"
 
+_RANGE = ["first_day", "last_day"]
+# Requests that agree in these get the same bars.
+_WISH = ["ticker", *_RANGE, "price_interval"]
+
 
 def resolve_ticker_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's work list: its distinct entries, how often each occurs, and whether the universe has it.
@@ -43,13 +49,19 @@ def serve_price_requests(
 
     One row per request, ticker and period, rolled up from the current bars within the request's range.
     A request with an unreadable date, a reversed range or an unknown interval gets no rows.
+    Each distinct ticker, range and interval is rolled up once, however many requests ask for it.
     """
-    years = _asked_years(spark, source)
-    in_demand = read_bars(spark, source, lambda rows: _rows_in_demand(rows, years, max_broadcast_bytes))
-    bars = in_demand.withColumn("year", _year("process_date"))
-    served = years.join(bars, ["ticker", "year"]).where("process_date BETWEEN first_day AND last_day")
+    sound = _judged_requests(spark, source).where("fault IS NULL")
+    universe = listed_tickers(read_table(spark, source, "ticker_summary"))
+    for_all = for_every_ticker(sound.where(_MEANS_UNIVERSE).select("request_id", *_WISH[1:]), universe)
+    asked = materialise(_named_tickers(sound).unionByName(for_all))
+
+    years = _by_year(asked.select(_WISH).distinct())
+    in_demand = read_bars(spark, source, lambda rows: _rows_in_demand(rows, _by_year(asked), max_broadcast_bytes))
+    days = _join_spread(years, in_demand.withColumn("year", _year("process_date")), ["ticker", "year"])
     period = period_start("process_date", "price_interval").alias("period_start")
-    return resample(served, ["request_id", "ticker", period]).drop("first_date", "last_date")
+    served = resample(days.where("process_date BETWEEN first_day AND last_day"), [*_WISH, period])
+    return _join_spread(asked, served, _WISH).select("request_id", "ticker", "period_start", *PRICE_VALUES, "n_bars")
 
 
 def request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,15 +72,16 @@ def request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """
     rows = dated_rows(read_table(spark, source, "stock_prices"))
     held = rows.groupBy("ticker", _year("process_date").alias("year")).agg(F.collect_set("process_date").alias("days"))
-    looked_up = _asked_years(spark, source).join(held, ["ticker", "year"], "left")
+    judged = _judged_requests(spark, source)
+    sound, universe = judged.where("fault IS NULL"), listed_tickers(read_table(spark, source, "ticker_summary"))
+    looked_up = _join_spread(_by_year(_named_tickers(sound)), held, ["ticker", "year"], "left")
     tickers = looked_up.groupBy("request_id", "ticker").agg(
         F.expr("any(exists(days, day -> day BETWEEN first_day AND last_day)) AS has_bars")
     )
-    counts = tickers.groupBy("request_id").agg(
-        F.count("*").alias("n_tickers"), F.count_if("has_bars").alias("n_served")
-    )
+    named = tickers.groupBy("request_id").agg(F.count("*").alias("n_tickers"), F.count_if("has_bars").alias("n_served"))
+    counts = named.unionByName(_universe_counts(sound.where(_MEANS_UNIVERSE), universe, held))
 
-    requests = _judged_requests(spark, source).join(counts, "request_id", "left").fillna(0, ["n_tickers", "n_served"])
+    requests = judged.join(counts, "request_id", "left").fillna(0, ["n_tickers", "n_served"])
     status = """CASE WHEN fault IS NOT NULL THEN fault
                      WHEN n_served = 0 THEN 'no_bars'
                      WHEN n_served < n_tickers THEN 'partial'
@@ -76,6 +89,28 @@ def request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     return requests.selectExpr("request_id", status, "n_tickers", "n_served")
 
 
+def _universe_counts(requests: DataFrame, universe: DataFrame, held: DataFrame) -> DataFrame:
+    """``n_tickers`` and ``n_served`` for requests that mean the universe, without a row per request and ticker.
+
+    A ticker with bars in a range has exactly one there whose previous bar lies outside. So it is enough to know
+    how many tickers step from each day to each later one, and the calendar bounds that table.
+    """
+    days = held.join(universe, "ticker", "left_semi").select("ticker", F.explode("days").alias("process_date"))
+    stepped = days.withColumns({"previous": F.lag("process_date").over(by_day()), "year": _year("process_date")})
+    steps = stepped.groupBy("year", "process_date", "previous").count()
+    met = _join_spread(_by_year(requests.select(_RANGE).distinct()), steps, ["year"])
+    entering = met.where("process_date BETWEEN first_day AND last_day AND (previous >= first_day) IS NOT true")
+    served = entering.groupBy(_RANGE).agg(F.sum("count").alias("n_served"))
+    n_tickers = universe.select(F.count("*")).scalar().alias("n_tickers")
+    return requests.join(served, _RANGE, "left").select("request_id", n_tickers, "n_served")
+
+
+def _join_spread(wishes: DataFrame, offers: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join in which the many wishes for a popular key are spread over tasks."""
+    dealt, copied = salt_hot_keys(wishes, offers, keys)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def _judged_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The requests with their defaults filled in, their range as days, and the ``fault`` of any that is void."""
     requests = read_table(spark, source, "ticker_requests").withColumns(
@@ -93,18 +128,15 @@ def _judged_requests(spark: SparkSession, source: Source) -> DataFrame:
     return requests.withColumn("fault", fault)
 
 
-def _asked_years(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per sound request, distinct ticker that it asks for and ``year`` of its range.
+def _named_tickers(requests: DataFrame) -> DataFrame:
+    """One row per request that names its tickers and each distinct one of them."""
+    named = requests.where(f"NOT ({_MEANS_UNIVERSE})")
+    return named.selectExpr("request_id", f"explode(array_distinct({_NAMED_TICKERS})) AS ticker", *_WISH[1:])
 
-    Joining on the year too keeps a request from being compared with a ticker's whole history.
-    """
-    sound = _judged_requests(spark, source).where("fault IS NULL")
-    terms = ["request_id", "first_day", "last_day", "price_interval"]
-    each_ticker = f"explode(array_distinct({_NAMED_TICKERS})) AS ticker"
-    named = sound.where(f"NOT ({_MEANS_UNIVERSE})").selectExpr(*terms, each_ticker)
-    universe = listed_tickers(read_table(spark, source, "ticker_summary"))
-    asked = named.unionByName(for_every_ticker(sound.where(_MEANS_UNIVERSE).select(*terms), universe))
-    return asked.withColumn("year", F.explode(F.sequence(_year("first_day"), _year("last_day"))))
+
+def _by_year(ranges: DataFrame) -> DataFrame:
+    """One row per ``year`` of each range. Joining on it keeps a range from being compared with a whole history."""
+    return ranges.withColumn("year", F.explode(F.sequence(_year("first_day"), _year("last_day"))))
 
 
 def _year(day: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,17 +33,15 @@ def bars_in_range(
     """Current bars by day, week or month between two month/day/year dates, with growth over the one before.
 
     Both dates are included, and a missing one leaves that end open. ``tickers`` is one ticker, a list, or
-    None for all. The dates and tickers are filtered in the scan.
+    None for all. The dates and tickers are filtered in the scan, and a lake reads only those months.
     """
-    wanted = F.lit(True)
-    if start_date is not None:
-        wanted &= F.col("process_date") >= parse_range_day(start_date).isoformat()
-    if end_date is not None:
-        wanted &= F.col("process_date") <= parse_range_day(end_date).isoformat()
+    first_day = date.min if start_date is None else parse_range_day(start_date)
+    last_day = date.max if end_date is None else parse_range_day(end_date)
+    wanted = F.col("process_date").between(first_day.isoformat(), last_day.isoformat())
     if tickers is not None:
         wanted &= F.col("ticker").isin([tickers] if isinstance(tickers, str) else list(tickers))
 
-    days = read_bars(spark, source, lambda rows: rows.where(wanted))
+    days = read_bars(spark, source, lambda rows: rows.where(wanted), (first_day, last_day))
     if checked_interval(interval) == "1d":
         bars = days.selectExpr("ticker", "process_date AS period_start", *PRICE_VALUES, "1L AS n_bars")
     else:
@@ -53,6 +52,13 @@ def bars_in_range(
     return compared.withColumn("adjclose_growth", ratio("adjclose", "previous")).drop("previous")
 
 
+def weekly_bars_in_range(
+    spark: SparkSession, source: Source, *, start_date: str = "1/2/2019", end_date: str = "2/24/2021"
+) -> DataFrame:
+    """Weekly bars of all tickers between two month/day/year dates, which may cut a week short, with their growth."""
+    return bars_in_range(spark, source, start_date, end_date, "1wk")
+
+
 def monthly_bars_in_range(
     spark: SparkSession, source: Source, *, start_date: str = "01/1/2019", end_date: str = "02/28/2021"
 ) -> DataFrame:

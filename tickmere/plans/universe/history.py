@@ -24,22 +24,25 @@ _TRACKED = ("security", "gics_sector")
 def universe_history(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
     """One row per stretch of runs in which a symbol was listed under one name and sector.
 
-    The table ``history`` records the runs that it holds. Each call merges in those that are new, so
-    applying a run again changes nothing. A run that turns up out of order has the table rebuilt.
+    The table ``history`` records the runs that it holds, with a fingerprint of their pages. Each call merges
+    in those that are new, so applying a run again changes nothing. A run that turns up out of order, or a
+    late page of one that was applied, has the table rebuilt.
     """
     table = StoredTable(spark, f"{job_folder(spark, 'universe-history', out_dir)}/history", HISTORY_SCHEMA)
     pages = read_table(spark, source, "constituent_pages")
-    with_pages = pages.select("run_id").distinct()
-    runs = runs_in_order(read_table(spark, source, "update_runs").join(with_pages, "run_id", "left_semi"))
+    fingerprints = pages.groupBy("run_id").agg(F.bit_xor(F.xxhash64("page_id")))
+    # There is one fingerprint per call of the update job, however large the universe.
+    fingerprint_of = dict(fingerprints.collect())
+    runs = [run for run in runs_in_order(read_table(spark, source, "update_runs")) if run.run_id in fingerprint_of]
 
-    applied = table.note() or []
-    new = [run for run in runs if run.run_id not in applied]
+    applied, wanted = table.note() or [], [[run.run_id, fingerprint_of[run.run_id]] for run in runs]
+    new = [run for run, entry in zip(runs, wanted) if entry not in applied]
     if not new:
         return table.read()
     history = table.read()
-    if new != runs[-len(new) :]:
+    if new != runs[-len(new) :] or any(run.run_id in dict(applied) for run in new):
         applied, new, history = [], runs, table.read(parts=())
-    table.replace(table.next_step(), merge_runs(history, pages, new), note=applied + [run.run_id for run in new])
+    table.replace(table.next_step(), merge_runs(history, pages, new), note=applied + wanted[-len(new) :])
     return table.read()
 
 

@@ -48,14 +48,17 @@ class CallPolicy:
 
 def work_list(spark: SparkSession, tickers: Selection, universe: Callable[[], DataFrame]) -> DataFrame:
     """The ``ticker`` of each entry of a selection, repeats kept. The universe is read only if it is meant."""
-    if isinstance(tickers, DataFrame):
-        entries = tickers.select("ticker")
-    elif isinstance(tickers, str) and tickers == WHOLE_UNIVERSE:
-        entries = universe().selectExpr("symbol AS ticker")
-    else:
-        listed = [tickers] if isinstance(tickers, str) else tickers
-        entries = small_table(spark, [(ticker,) for ticker in listed], "ticker string")
-    return entries.where("ticker IS NOT NULL")
+    entries = named_tickers(spark, tickers)
+    return universe().selectExpr("symbol AS ticker").where("ticker IS NOT NULL") if entries is None else entries
+
+
+def named_tickers(spark: SparkSession, tickers: Selection) -> DataFrame | None:
+    """The non-null entries of a selection as a table of ``ticker``, or None if it means the whole universe."""
+    if isinstance(tickers, str):
+        return None if tickers == WHOLE_UNIVERSE else named_tickers(spark, [tickers])
+    if not isinstance(tickers, DataFrame):
+        tickers = small_table(spark, [(ticker,) for ticker in tickers], "ticker string")
+    return tickers.select("ticker").where("ticker IS NOT NULL")
 
 
 def call_each(work: DataFrame, fetch: Callable[[str], dict], body: str, policy: CallPolicy) -> DataFrame:

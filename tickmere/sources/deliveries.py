@@ -35,26 +35,34 @@ def checked_lines(files: DataFrame, feed: Feed) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "file_text"]
     numbered = files.select(*kept, F.posexplode(F.split("file_text", r"\r?\n")).alias("_place", "line_text"))
+    lines = numbered.where("_place > 0 AND line_text != ''").select(*kept, F.expr("_place + 1 AS line_no"), "line_text")
+    return with_checked_fields(lines, feed)
+
+
+def with_checked_fields(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the ``fields`` of each ``line_text``, their number, and the ``reason`` why they do not fit, if so."""
     fields = quoted_fields("line_text") if feed.delivered_with_quotes else plain_fields("line_text")
-    lines = numbered.where("_place > 0 AND line_text != ''").select(
-        *kept, F.expr("_place + 1 AS line_no"), "line_text", fields.alias("fields")
-    )
     n_expected, n_found = F.lit(len(feed.columns)), F.size("fields")
     reason = F.when(n_found < n_expected, "too_short").when(n_found > n_expected, "too_long")
     if feed.delivered_with_quotes:
         reason = reason.when(is_unclosed("element_at(fields, -1)"), "unclosed_quote")
-    return lines.withColumns({"n_expected": n_expected, "n_found": n_found, "reason": reason})
+    checks = {"n_expected": n_expected, "n_found": n_found, "reason": reason}
+    return lines.withColumn("fields", fields).withColumns(checks)
 
 
-def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that fit, their fields bound to the feed's columns by position. Empty fields are null."""
+def field_values(feed: Feed) -> list[Column]:
+    """The ``fields`` of a line, bound to the feed's columns by position. Empty fields are null."""
 
     def value(place: int) -> Column:
-        field = f"fields[{place}]"
+        field = f"get(fields, {place})"
         return F.nullif(unquoted(field) if feed.delivered_with_quotes else F.expr(field), F.lit(""))
 
-    values = [value(place).alias(name) for place, name in enumerate(feed.columns)]
-    return lines.where("reason IS NULL").select("file_path", "line_no", *values)
+    return [value(place).alias(name) for place, name in enumerate(feed.columns)]
+
+
+def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines that fit, as rows of the feed with their file and line."""
+    return lines.where("reason IS NULL").select("file_path", "line_no", *field_values(feed))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

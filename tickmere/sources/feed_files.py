@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmere.schemas import BATCH_TIME_FORMAT, Feed
 from tickmere.sources.storage import Files
-from tickmere.sources.tables import file_stream
 
 # A line that does not have the feed's number of fields is kept whole in this column.
 MISFIT = "misfit_line"
@@ -48,8 +47,3 @@ def write_batch(rows: DataFrame, feed: Feed, path: str) -> None:
 def read_batches(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """The records of the batches written under ``path``, bound by position, with the ``misfit_line`` column."""
     return spark.read.schema(f"{feed.schema}, {MISFIT} string").options(**_READING).csv(path, lineSep="\n")
-
-
-def stream_batches(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Like :func:`read_batches`, as a stream that sees each file once and also takes files with CRLF line ends."""
-    return file_stream(spark, f"{feed.schema}, {MISFIT} string").options(**_READING).csv(path)

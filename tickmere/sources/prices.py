@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,14 @@ from tickmere.sources.storage import Files, job_folder
 from tickmere.sources.tables import Source, read_table, stream_table
 
 
+@runtime_checkable
+class KeptByMonth(Protocol):
+    """A source that can skip the prices of other months without reading them, as a lake can."""
+
+    def prices_around(self, first_day: date, last_day: date) -> DataFrame:
+        """Raw prices that include all those between two days."""
+
+
 @dataclass(frozen=True)
 class WithBars:
     """A source whose current ``bars`` are at hand, so that no job has to derive them from the raw prices."""
@@ -31,15 +41,20 @@ class WithBars:
 
 
 def read_bars(
-    spark: SparkSession, source: Source, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    spark: SparkSession,
+    source: Source,
+    choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    within: tuple[date, date] | None = None,
 ) -> DataFrame:
     """One typed bar per ticker and day.
 
     ``choose`` filters on ``ticker`` and ``process_date`` before any shuffle. It sees that day as a date or
-    as text, and so compares it with yyyy-MM-dd text.
+    as text, and so compares it with yyyy-MM-dd text. ``within`` are days outside which it chooses nothing.
     """
     if isinstance(source, WithBars):
         return choose(source.bars)
+    if within and isinstance(source, KeptByMonth):
+        return current_bars(choose(source.prices_around(*within)))
     return current_bars(choose(read_table(spark, source, "stock_prices")))
 
 

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +40,22 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+def write_table(rows: DataFrame, path: str, part: str | None = None) -> DataFrame:
+    """Publish a Parquet table, with a folder per value of the column ``part`` if given, and return it as read back.
+
+    A table that is already at ``path`` is kept as an earlier version; see :meth:`Files.publish_version`.
+    """
+    write = partial(write_in_parts, rows, part) if part else rows.write.parquet
+    Files(rows.sparkSession, path).publish_version(path, write)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_in_parts(rows: DataFrame, part: str, path: str) -> None:
+    """Write a new Parquet table with one folder per value of the column ``part``."""
+    # Rebalancing merges small parts into few files and spreads a large part over many tasks.
+    rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     """:func:`write_table` for several tables at the same time, each under its name in ``folder``."""
     writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
@@ -73,10 +84,17 @@ class Files:
 
     def publish(self, path: str, write: Callable[[str], object]) -> None:
         """Let ``write`` fill a hidden path, then give it the name ``path``. Does nothing if that exists."""
+        if not self.exists(path):
+            self.move(self._written_beside(path, write), path)
+
+    def publish_version(self, path: str, write: Callable[[str], object]) -> None:
+        """Like :meth:`publish`, but what ``path`` holds makes way once the new version is complete.
+
+        Earlier versions stay beside it as ``PATH.version-1``, ``PATH.version-2`` and so on.
+        """
+        hidden = self._written_beside(path, write)
         if self.exists(path):
-            return
-        hidden = f"{path.rsplit('/', 1)[0]}/_unpublished-{uuid.uuid4().hex}"
-        write(hidden)
+            self.move(path, next(name for n in count(1) if not self.exists(name := f"{path}.version-{n}")))
         self.move(hidden, path)
 
     def move(self, written: str, path: str) -> None:
@@ -103,3 +121,9 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    @staticmethod
+    def _written_beside(path: str, write: Callable[[str], object]) -> str:
+        hidden = f"{path.rsplit('/', 1)[0]}/_unpublished-{uuid.uuid4().hex}"
+        write(hidden)
+        return hidden

@@ -3,6 +3,9 @@
 A step is numbered (a streaming batch, a merge) and publishes the folder ``step=N``: the rows that it
 wrote and a list of the folders that make up the table from then on. Repeating a published step does
 nothing, and reading ``before`` a step shows what that step saw the first time.
+
+Appending and upserting write only the rows that they bring. To keep the folders few, every 8th step also
+gathers those of the 7 before it, every 64th those of the 63 before it, and so on.
 """
 
 from __future__ import annotations
@@ -15,17 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmere.sources.storage import Files, materialise
+from tickmere.operators.joins import having_keys
+from tickmere.sources.storage import Files, materialise, write_in_parts
 from tickmere.sources.tables import empty_table
 
 _CONTENTS = "_contents.json"
+_FAN_IN = 8
+
+# The step that wrote a folder, and the part that it belongs to.
+_Folder = list[int]
 
 
 class StoredTable:
     """A table under ``path``. One that exists can be opened without its ``schema``.
 
     ``part`` is an SQL expression that maps a row to one of a modest number of integers, such as its
-    month. A step reads and rewrites only the parts that it touches. An instance knows the steps that
+    month. A step reads only the parts that it touches. An instance knows the steps that
     existed when it was made and those that it has written since.
     """
 
@@ -67,47 +75,46 @@ class StoredTable:
             return {0}
         return {row[0] for row in rows.selectExpr(self._part).distinct().collect()}
 
-    def read(self, parts: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows, or those of some parts."""
-        return self._read([held for held in self._contents(before)["folders"] if parts is None or held[1] in parts])
+    def read(
+        self, parts: Collection[int] | None = None, before: int | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows, or those of some parts, or those that agree with a row of ``matching`` in its columns."""
+        contents = self._contents(before)
+        folders = [held for held in contents["folders"] if parts is None or held[1] in parts]
+        return self._read(folders, contents.get("keys"), matching)
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that one step wrote."""
-        return self._read([(step, part) for part in sorted(self.parts_written(step))])
+        return self._read([[step, part] for part in sorted(self.parts_written(step))])
 
-    def read_beside(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the parts that ``rows`` fall into."""
-        return self.read(self.parts_of(rows) if self.parts(before) else (), before)
+    def read_beside(self, rows: DataFrame, columns: Sequence[str], before: int | None = None) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``columns``, which decide a row's part."""
+        return self.read(self.parts_of(rows) if self.parts(before) else (), before, rows.select(*columns))
 
-    def append(self, step: int, rows: DataFrame) -> None:
-        """Add ``rows``."""
-        self._write(step, rows, lambda part, written: True)
+    def append(self, step: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Add ``rows``. Stored rows that agree with a row of ``withdrawn`` go, and their folders are rewritten."""
+        gathered = self._due_for_gathering(step)
+        if withdrawn is not None and (folders := self._contents(step)["folders"]):
+            holding = having_keys(self._scan(folders), withdrawn).select("step", "part").distinct().collect()
+            gathered += [list(held) for held in holding if list(held) not in gathered]
+        self._write_gathering(step, rows, gathered, withdrawn)
 
-    def append_compacting(self, step: int, rows: DataFrame, max_folders: int = 32) -> None:
-        """Add ``rows`` and rewrite each part that lies in ``max_folders`` folders as one.
+    def upsert(self, step: int, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``rows``, which from now on hide all earlier ones with the same non-null keys.
 
-        This is for a table that every step reads again, which ever more small files would slow down.
+        A table that is upserted into is changed in no other way, and always by the same keys.
         """
-        n_folders = Counter(part for _, part in self._contents(step)["folders"])
-        scattered = {part for part, count in n_folders.items() if count >= max_folders}
-        gathered = rows.select(*self.schema.names).unionByName(self.read(scattered, before=step))
-        self._write(step, gathered, lambda part, written: part not in scattered)
+        if gathered := self._due_for_gathering(step):
+            rows = materialise(rows)
+        self._write_gathering(step, rows, gathered, rows.select(*keys), list(keys))
 
     def replace_parts(self, step: int, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` fall into."""
-        self._write(step, rows, lambda part, written: part not in written)
+        self._write(step, rows, lambda held, written: held[1] not in written)
 
     def replace(self, step: int, rows: DataFrame, note: object = None) -> None:
         """Replace the whole table. ``note`` is any value that JSON can hold."""
-        self._write(step, rows, lambda part, written: False, note)
-
-    def upsert(self, step: int, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, replacing stored ones with the same non-null keys."""
-        if self.parts(before=step):
-            rows = materialise(rows)
-            kept = self.read_beside(rows, before=step).join(rows.select(*keys), list(keys), "left_anti")
-            rows = kept.unionByName(rows)
-        self.replace_parts(step, rows)
+        self._write(step, rows, lambda held, written: False, note=note)
 
     def superseded_folders(self) -> list[str]:
         """The folders that can be removed by hand: neither the table nor a repeat of its last step reads them."""
@@ -126,14 +133,41 @@ class StoredTable:
             return {"folders": [], "note": None}
         return json.loads(self._files.read_text(f"{self.path}/step={step}/{_CONTENTS}"))
 
-    def _read(self, folders: list[tuple[int, int]]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schema)
+    def _due_for_gathering(self, step: int) -> list[_Folder]:
+        span = 1
+        while step and step % (span * _FAN_IN) == 0:
+            span *= _FAN_IN
+        return [held for held in self._contents(step)["folders"] if held[0] > step - span]
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        """All that some folders hold, with each row's ``step`` and ``part``."""
         paths = [f"{self.path}/step={step}/part={part}" for step, part in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
-    def _write(self, step: int, rows: DataFrame, stays: Callable[[int, list[int]], bool], note: object = None) -> None:
-        """Publish a step. ``stays`` says, given the parts just written, whether a part keeps its earlier folders."""
+    def _read(
+        self, folders: list[_Folder], keys: list[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        rows = self._scan(folders) if matching is None else having_keys(self._scan(folders), matching)
+        if keys and min(folders)[0] < max(folders)[0]:
+            later = rows.where(F.col("step") > min(folders)[0]).groupBy(*keys).agg(F.max("step").alias("step"))
+            hides = " AND ".join([*(f"later.{key} = own.{key}" for key in keys), "later.step > own.step"])
+            rows = rows.alias("own").join(later.alias("later"), F.expr(hides), "left_anti")
+        return rows.select(*self.schema.names)
+
+    def _write_gathering(
+        self, step: int, rows: DataFrame, gathered: list[_Folder], gone: DataFrame | None, keys: list[str] | None = None
+    ) -> None:
+        """Write ``rows`` together with those of the ``gathered`` folders that agree with no row of ``gone``."""
+        if gathered:
+            earlier = self._read(gathered, keys)
+            kept = earlier if gone is None else earlier.join(gone, gone.columns, "left_anti")
+            rows = rows.select(*self.schema.names).unionByName(kept)
+        self._write(step, rows, lambda held, written: held not in gathered, keys=keys)
+
+    def _write(self, step: int, rows: DataFrame, stays: Callable[[_Folder, list[int]], bool], **facts: object) -> None:
+        """Publish a step. ``stays`` says, given the parts just written, whether an earlier folder is still read."""
 
         def write(folder: str) -> None:
             table = rows.select(*self.schema.names)
@@ -142,20 +176,14 @@ class StoredTable:
             else:
                 write_in_parts(table.withColumn("part", F.expr(self._part)), "part", folder)
             written = _numbers(self._files.names(folder))
-            earlier = [held for held in self._contents(step)["folders"] if stays(held[1], written)]
+            earlier = [held for held in self._contents(step)["folders"] if stays(held, written)]
             folders = earlier + [[step, part] for part in written]
-            contents = {"folders": folders, "schema": self._ddl, "note": note}
+            contents = {"folders": folders, "schema": self._ddl, "note": None, **facts}
             self._files.write_text(f"{folder}/{_CONTENTS}", json.dumps(contents))
 
         self._files.publish(f"{self.path}/step={step}", write)
         self._steps |= {step}
 
 
-def write_in_parts(rows: DataFrame, part: str, path: str) -> None:
-    """Write a new Parquet table with one folder per value of the column ``part``."""
-    # Rebalancing merges small parts into few files and spreads a large part over many tasks.
-    rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
-
-
 def _numbers(names: list[str]) -> list[int]:
     return [int(name.partition("=")[2]) for name in names]

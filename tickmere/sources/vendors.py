@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickmere.functions.markup import has_table
 from tickmere.runs import Run
 from tickmere.schemas import PRICE_BODY, PRICE_VALUES, STATEMENT_BODY, STATEMENT_ITEMS, VALUATION_BODY
-from tickmere.sources.calls import CallPolicy, as_answers, call_each
+from tickmere.sources.calls import WHOLE_UNIVERSE, CallPolicy, as_answers, call_each, work_list
 from tickmere.sources.pages import members
 from tickmere.sources.storage import Files
 from tickmere.sources.tables import Source, read_table, small_table, table_path
@@ -30,8 +30,11 @@ class Vendor(Protocol):
 
     policy: CallPolicy
 
-    def ask(self, spark: SparkSession, run: Run, folder: str) -> Source:
-        """The ``RUN_TABLES`` of one run. Whatever must outlast a restart of the run is kept in ``folder``."""
+    def ask(self, spark: SparkSession, run: Run, folder: str, chosen: DataFrame | None = None) -> Source:
+        """The ``RUN_TABLES`` of one run. Whatever must outlast a restart of the run is kept in ``folder``.
+
+        The pages are always those of the whole universe. The answers are for the ``chosen`` tickers, if given.
+        """
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,11 @@ class RecordedVendor:
     source: Source
     policy: CallPolicy = field(default_factory=CallPolicy)
 
-    def ask(self, spark: SparkSession, run: Run, folder: str) -> Source:
-        return {name: read_table(spark, self.source, name).where(f"run_id = {run.run_id}") for name in RUN_TABLES}
+    def ask(self, spark: SparkSession, run: Run, folder: str, chosen: DataFrame | None = None) -> Source:
+        pages, *answers = (read_table(spark, self.source, name).where(f"run_id = {run.run_id}") for name in RUN_TABLES)
+        if chosen is not None:
+            answers = [table.join(chosen, "ticker", "left_semi") for table in answers]
+        return dict(zip(RUN_TABLES, [pages, *answers]))
 
 
 def download(url: str) -> str:
@@ -70,10 +76,11 @@ class LiveVendor:
     policy: CallPolicy = field(default_factory=CallPolicy)
     statements_in_updates: bool = False
 
-    def ask(self, spark: SparkSession, run: Run, folder: str) -> Source:
+    def ask(self, spark: SparkSession, run: Run, folder: str, chosen: DataFrame | None = None) -> Source:
         """Make each kind of call once per run: a restart finds the answers in ``folder``."""
         pages = record(self.pages(spark, run), folder, "constituent_pages")
-        tickers = members(pages.select("html")).selectExpr("symbol AS ticker").where("ticker IS NOT NULL").distinct()
+        selection = WHOLE_UNIVERSE if chosen is None else chosen
+        tickers = work_list(spark, selection, lambda: members(pages.select("html"))).distinct()
         # One feed after the other, so that the policy's limit on parallel calls holds for the whole run.
         record(self.valuations(run, tickers), folder, "valuation_responses")
         record(self.prices(run, tickers), folder, "price_responses")

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.dates import month_part_sql
+from tickmere.operators.joins import salt_hot_keys
+from tickmere.session import side_by_side
+from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source
 from tickmere.streaming.job import StreamJob
 
 # An outage is a span with at least this many answers, more than half of them errors.
 MIN_ALERT_ANSWERS = 5
 
+_CALL = ("run_id", "ticker")
 _RATES_SCHEMA = (
     "feed string, span_start timestamp_ntz, span_end timestamp_ntz, n_answers bigint, n_errors bigint, "
     "error_rate double, alert boolean"
@@ -60,7 +64,7 @@ def stream_paired_feeds(spark: SparkSession, source: Source, *, minutes: int = 6
 
     An answer without a partner has a row of its own, which goes when a late partner comes. A join of
     two streams could not take that row back, so the good answers are kept in ``answers`` and each
-    batch rewrites ``pairs`` for the runs that it touches.
+    batch pairs anew the tickers that it brings answers for, each within its run.
     """
     job = StreamJob(spark, source, "paired-feeds", **options)
     seen = job.table("answers", _ANSWERS_SCHEMA, part="run_id")
@@ -73,8 +77,10 @@ def stream_paired_feeds(spark: SparkSession, source: Source, *, minutes: int = 6
         )
 
     def pair(batch: DataFrame, step: int) -> None:
-        seen.append_compacting(step, batch)
-        pairs.replace_parts(step, pair_answers(seen.read(seen.parts_written(step)), minutes))
+        concerned = materialise(batch.unionByName(seen.read_beside(batch, _CALL, before=step)))
+        side_by_side(
+            spark, lambda: seen.append(step, batch), lambda: pairs.upsert(step, pair_answers(concerned, minutes), _CALL)
+        )
 
     valuations = answers("valuation_responses", "false", "int(NULL)")
     job.run(valuations.unionByName(answers("price_responses", "true", "coalesce(array_size(bars), 0)")), pair)
@@ -85,17 +91,18 @@ def pair_answers(answers: DataFrame, minutes: int) -> DataFrame:
     """A full outer join of valuation and price answers on run, ticker and nearness in time.
 
     Time is cut into slots of ``minutes``, and an answer is compared only with those of its own and
-    the two neighbouring slots, however often its ticker was asked for.
+    the two neighbouring slots, however often its ticker was asked for. A crowded slot is spread over tasks.
     """
     slot = F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', fetched_at) div {int(minutes)}")
     valuations, prices = (answers.where(side).withColumn("slot", slot) for side in ("NOT is_price", "is_price"))
     are_near = F.expr(
-        "own.run_id = other.run_id AND own.ticker = other.ticker AND own.slot = other.slot "
+        "own.run_id = other.run_id AND own.ticker = other.ticker AND own.slot = other.slot AND own._salt = other._salt "
         f"AND abs(timestampdiff(MICROSECOND, own.fetched_at, other.fetched_at)) <= {int(minutes) * 60_000_000}"
     )
 
     def meet(own: DataFrame, other: DataFrame, how: str) -> DataFrame:
         reaching = other.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
+        own, reaching = salt_hot_keys(own, reaching, [*_CALL, "slot"])
         return own.alias("own").join(reaching.alias("other"), are_near, how)
 
     with_valuation = meet(valuations, prices, "left").selectExpr(

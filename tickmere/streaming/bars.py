@@ -1,7 +1,8 @@
 """Tables that follow the raw prices as bars arrive, late and revised ones included.
 
 What these jobs must remember is as large as the price history. It is therefore kept in their stored
-tables, divided by month, and a batch reads only the months that it touches.
+tables, divided by month. A batch scans only the months that it touches, keeps of them what concerns it,
+and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from tickmere.operators.joins import join_nulls_equal
 from tickmere.operators.picks import greatest_per_key
 from tickmere.schemas import BAR_COLUMNS, text_schema
 from tickmere.session import side_by_side
+from tickmere.sources.storage import materialise
 from tickmere.sources.stored import StoredTable
 from tickmere.sources.tables import Source, read_table
 from tickmere.streaming.job import StreamJob
 
 _MONTH = month_part_sql("process_date")
+_INDEX_PARTS = 16
 _GROWTH_SCHEMA = (
     f"ticker string, process_date date, adjclose {DECIMAL}, previous_date date, adjclose_growth double, "
     "create_date string, adjclose_text string"
@@ -39,8 +42,8 @@ def stream_distinct_bars(spark: SparkSession, source: Source, **options) -> Data
     table = job.table("distinct_bars", text_schema(BAR_COLUMNS), part=month)
 
     def append_new(batch: DataFrame, step: int) -> None:
-        known = table.read_beside(batch, before=step)
-        table.append_compacting(step, join_nulls_equal(batch.distinct(), known, BAR_COLUMNS, "left_anti"))
+        known = table.read_beside(batch, BAR_KEY, before=step)
+        table.append(step, join_nulls_equal(batch.distinct(), known, BAR_COLUMNS, "left_anti"))
 
     job.run(job.read("stock_prices").select(*BAR_COLUMNS), append_new)
     return table.read()
@@ -54,17 +57,17 @@ def stream_price_growth(spark: SparkSession, source: Source, **options) -> DataF
     """
     job = StreamJob(spark, source, "price-growth", **options)
     table = job.table("price_growth", _GROWTH_SCHEMA, part=_MONTH)
-    index = job.table("ticker_months", "ticker string, month int")
+    index = job.table("ticker_months", "ticker string, month int", part=f"pmod(xxhash64(ticker), {_INDEX_PARTS})")
 
     def correct(batch: DataFrame, step: int) -> None:
         arrived_months = batch.selectExpr("ticker", f"{_MONTH} AS month").distinct()
-        known_months = index.read(before=step)
+        known_months = index.read_beside(arrived_months, ["ticker"], before=step)
         nearby = _stored_around(table, step, arrived_months, known_months)
         new_months = arrived_months.join(known_months, ["ticker", "month"], "left_anti")
         side_by_side(
             spark,
             lambda: table.upsert(step, _changed_growth(batch, nearby), BAR_KEY),
-            lambda: index.append_compacting(step, new_months),
+            lambda: index.append(step, new_months),
         )
 
     job.run(dated_rows(job.read("stock_prices")).select(*BAR_KEY, *CLOSE_PRECEDENCE), correct)
@@ -75,12 +78,13 @@ def _stored_around(table: StoredTable, step: int, arrived_months: DataFrame, kno
     """The stored rows of each arrived ticker and month, and of that ticker's months just before and after it."""
     if not table.parts(before=step):
         return table.read(parts=())
-    known = known_months.join(arrived_months, "ticker", "left_semi").withColumn("arrived", F.lit(False))
+    known = known_months.withColumn("arrived", F.lit(False))
     months = known.unionByName(arrived_months.withColumn("arrived", F.lit(True)))
     timeline = months.groupBy("ticker", "month").agg(F.max("arrived").alias("arrived"))
     neighbours = Window.partitionBy("ticker").orderBy("month").rowsBetween(-1, 1)
-    needed = timeline.withColumn("needed", F.max("arrived").over(neighbours)).where("needed")
-    stored = table.read({row.month for row in needed.select("month").distinct().collect()}, before=step)
+    needed = materialise(timeline.withColumn("needed", F.max("arrived").over(neighbours)).where("needed"))
+    parts = {row.month for row in needed.select("month").distinct().collect()}
+    stored = table.read(parts, before=step, matching=needed.select("ticker"))
     return stored.withColumn("month", F.expr(_MONTH)).join(needed, ["ticker", "month"], "left_semi")
 
 
@@ -108,23 +112,26 @@ def stream_sector_turnover(spark: SparkSession, source: Source, **options) -> Da
     so a replaced bar leaves no trace, not even a rounding error.
     """
     job = StreamJob(spark, source, "sector-turnover", **options)
-    bars_schema = f"ticker string, process_date date, {text_schema(BAR_PRECEDENCE)}"
-    bars = job.table("bars", bars_schema, part=month_part_sql("trunc(process_date, 'week')"))
+    bars_schema = f"ticker string, process_date date, week_start date, {text_schema(BAR_PRECEDENCE)}"
+    bars = job.table("bars", bars_schema, part=month_part_sql("week_start"))
     turnover = job.table("turnover", _TURNOVER_SCHEMA)
     sector_of = sectors(read_table(spark, source, "ticker_summary"))
 
     def add_up(batch: DataFrame, step: int) -> None:
-        bars.replace_parts(step, newest_rows(batch.unionByName(bars.read_beside(batch, before=step))))
-        months = bars.parts_written(step)
-        untouched = turnover.read(before=step).where(~F.expr(month_part_sql("week_start")).isin(*months))
-        turnover.replace(step, untouched.unionByName(_weekly_turnover(bars.read_step(step), sector_of)))
+        week = F.trunc("process_date", "week").alias("week_start")
+        stored = bars.read_beside(batch.select(*BAR_KEY, week), BAR_KEY, before=step).drop("week_start")
+        bars.upsert(step, newest_rows(batch.unionByName(stored)).select("*", week), BAR_KEY)
+        weeks = batch.select(week).distinct()
+        touched = bars.read_beside(weeks, ["week_start"]) if bars.parts(before=step) else bars.read()
+        untouched = turnover.read(before=step).join(weeks, "week_start", "left_anti")
+        turnover.replace(step, untouched.unionByName(_weekly_turnover(touched, sector_of)))
 
     job.run(dated_rows(job.read("stock_prices")), add_up)
     return turnover.read()
 
 
 def _weekly_turnover(bars: DataFrame, sector_of: DataFrame) -> DataFrame:
-    typed = bars.select("ticker", F.trunc("process_date", "week").alias("week_start"), *as_decimals("close", "volume"))
+    typed = bars.select("ticker", "week_start", *as_decimals("close", "volume"))
     value = "IF(close > 0 AND volume >= 0, double(close) * double(volume), NULL)"
     weeks = typed.groupBy("ticker", "week_start").agg(
         F.expr(f"count({value}) AS n_bars"), F.expr(f"sum({value}) AS turnover")

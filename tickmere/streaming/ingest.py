@@ -19,6 +19,8 @@ from tickmere.sources.storage import materialise
 from tickmere.sources.tables import Source
 from tickmere.streaming.job import StreamJob
 
+_ORDER = "struct(arrived_at, delivery_id)"
+
 
 def ingest_stats_files(spark: SparkSession, source: Source, **options) -> DataFrame:
     """The raw stats table after every delivered stats file was loaded once.
@@ -39,8 +41,9 @@ def ingest_price_files(spark: SparkSession, source: Source, **options) -> DataFr
 def ingest_files(spark: SparkSession, source: Source, feed: Feed, **options) -> DataFrame:
     """Append the lines of a feed's files to its raw table, by column position, with their file and line.
 
-    A path is loaded from its first delivery and noted in ``loaded_files``; later deliveries add
-    nothing. A line with the wrong number of fields goes to ``rejected_lines`` and the rest of its file loads.
+    A path is loaded from its first delivery and noted in ``loaded_files``; later deliveries add nothing,
+    and an earlier one that is announced late takes its place. A line with the wrong number of fields goes
+    to ``rejected_lines`` and the rest of its file loads.
     """
     job = StreamJob(spark, source, f"ingest-{feed.folder}", **options)
     raw = job.table(feed.table, f"{LINE_SCHEMA}, {feed.schema}")
@@ -48,13 +51,17 @@ def ingest_files(spark: SparkSession, source: Source, feed: Feed, **options) ->
     loaded = job.table("loaded_files", "file_path string, delivery_id bigint, arrived_at timestamp_ntz")
 
     def load(deliveries: DataFrame, step: int) -> None:
-        files = materialise(first_deliveries(deliveries).join(loaded.read(before=step), "file_path", "left_anti"))
+        known = loaded.read_beside(deliveries, ["file_path"], before=step).selectExpr("file_path", f"{_ORDER} AS known")
+        arrivals = first_deliveries(deliveries).join(known, "file_path", "left")
+        files = materialise(arrivals.where(f"known IS NULL OR {_ORDER} < known"))
+        overtaken = files.where("known IS NOT NULL").select("file_path")
+        withdrawn = overtaken if loaded.parts(before=step) and not overtaken.isEmpty() else None
         lines = checked_lines(files, feed)
         side_by_side(
             spark,
-            lambda: raw.append(step, accepted_rows(lines, feed)),
-            lambda: rejected.append(step, rejected_lines(lines)),
-            lambda: loaded.append_compacting(step, files),
+            lambda: raw.append(step, accepted_rows(lines, feed), withdrawn),
+            lambda: rejected.append(step, rejected_lines(lines), withdrawn),
+            lambda: loaded.append(step, files, withdrawn),
         )
 
     job.run(in_folder(job.read("landed_files"), feed), load)

@@ -5,21 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickmere.sources.storage import job_folder
 from tickmere.sources.stored import StoredTable
 from tickmere.sources.tables import Source, stream_table
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
-    """Process all input that has arrived and return, or with ``every`` go on at that interval until stopped."""
+def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that ends when it has caught up, or with ``every`` goes on at that interval until stopped."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = triggered.option("checkpointLocation", checkpoint).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return triggered.option("checkpointLocation", checkpoint).start()
 
 
 class StreamJob:
@@ -56,7 +52,11 @@ class StreamJob:
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Call ``apply`` with every batch and its number. After a stop, the last batch may come again."""
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-        run_stream(writer, f"{self._folder}/checkpoint", self._every)
+        query = start_stream(writer, f"{self._folder}/checkpoint", self._every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def upsert(self, aggregate: DataFrame, table: StoredTable, keys: Sequence[str]) -> None:
         """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changes."""

@@ -20,7 +20,7 @@ def stream_latest_stats(spark: SparkSession, source: Source, **options) -> DataF
     """The table ``latest_stats``, one row per ticker, so that readers need not search all history.
 
     Spark's state holds each ticker's newest raw row and its count, and a late, older row never
-    replaces a newer one. The tickers that a batch changes are upserted.
+    replaces a newer one. A batch writes only the tickers that it changes.
     """
     job = StreamJob(spark, source, "latest-stats", **options)
     table = job.table("latest_stats", _LATEST_SCHEMA)
