@@ -16,7 +16,7 @@ from tickmere.sources.storage import materialise
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is no root itself.
 
-    ``links`` has two text columns. Each batch of links is first contracted where it lies. What still
+    ``links`` has two columns of one type. Each batch of links is first contracted where it lies. What still
     spans batches is joined by the large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), which need a logarithmic number of passes and meet a
     node's neighbours only in aggregations and joins.
@@ -56,7 +56,9 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node past its smaller neighbours to the least node that they know."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    # Straight from its aggregation, this side would keep adaptive execution from splitting a hub's edges.
+    detached = least.repartition("least", "root").hint("merge")
+    return edges.join(detached, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
