@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Thousands of tiny plans run once each, which the JVM's optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     # A task that fails is tried once more, as it would be on a cluster.
     session = build_session("local[*, 2]", settings)

@@ -134,7 +134,8 @@ def test_statement_history_and_restatements(spark, tables):
 def test_ratios_need_a_positive_divisor_and_a_gap_of_one_breaks_a_statement(spark, tables):
     years = [2018, 2019, 2020]
     sheets = [
-        statement("A", "balance_sheet", years, total_assets=[9, 9, 7], total_liabilities=[6] * 3, total_equity=[3, 2.5, 0]),
+        statement("A", "balance_sheet", years, total_assets=[9, 9, 7], total_liabilities=[6] * 3),
+        statement("A", "balance_sheet", years, total_equity=[3, 2.5, 0]),
         statement("A", "income_statement", years, total_revenue=[4] * 3, cost_of_revenue=[3] * 3, gross_profit=[1] * 3),
         statement("A", "income_statement", years, net_income=[1] * 3),
         statement("A", "cash_flow", years[1:], net_income=[1, 1]),
@@ -159,11 +160,13 @@ def test_symbols_are_one_company_through_a_chain_of_registrations(spark, tables)
 
 def test_renamings_chain_forwards_and_free_the_old_symbol(spark, tables):
     changes = [(1, "B", "A"), (1, "Z", "A"), (1, "SAME_DAY", "B"), (2, "C", "B"), (3, "D", "C"), (4, "E", "D")]
-    log = html_table([[str(DAYS[day]), new, old, "New symbol"] for day, new, old in changes] + [["x", "F", "E", "Sold"]])
+    renamed = [[str(DAYS[day]), new, old, "New symbol"] for day, new, old in changes]
+    log = html_table([*renamed, [str(DAYS[9]), "F", "E", "Sold"]])
+    answers = [quotes("E", 1, [(DAYS[4], 6)]), quotes("E", 2, [(DAYS[4], 7)]), quotes("B", 1, [(DAYS[1], 0)])]
     source = tables(
         constituent_pages=[page(html_table([]) + log), page(html_table([]) + log, run_id=2)],
         stock_prices=[bar("A", DAYS[0], 2), bar("A", DAYS[1], 50), bar("B", DAYS[1], 3), bar("E", DAYS[4], 1)],
-        price_responses=[quotes("E", 1, [(DAYS[4], 6)]), quotes("E", 2, [(DAYS[4], 7)]), quotes("B", 1, [(DAYS[1], 0)])],
+        price_responses=answers,
         update_runs=[run(1), run(2, "1wk")],
     )
     assert rows_of(jobs.stitch_renamed_histories(spark, source)) == [
@@ -257,11 +260,13 @@ def test_routine_runs_for_all_and_for_chosen_tickers(spark, three_runs, tmp_path
         ("OLD", False, 0, 1, 0),
     ]
     missed = spark.read.parquet(f"{tmp_path}/runs/run-3/collected/uncollected")
-    assert rows_of(missed, "feed", "ticker", "n_answers") == [("prices", "NEVER", 0), ("stats", "B", 1), ("stats", "NEVER", 0)]
+    expected = [("prices", "NEVER", 0), ("stats", "B", 1), ("stats", "NEVER", 0)]
+    assert rows_of(missed, "feed", "ticker", "n_answers") == expected
 
 
 def test_table_sizes_after_each_run_of_the_drill(spark, three_runs):
-    assert rows_of(jobs.update_resume_after_stop(spark, three_runs)) == [(1, 1, 1, 2, 1), (2, 0, 4, 2, 2), (3, 0, 5, 1, 3)]
+    sizes = jobs.update_resume_after_stop(spark, three_runs)
+    assert rows_of(sizes) == [(1, 1, 1, 2, 1), (2, 0, 4, 2, 2), (3, 0, 5, 1, 3)]
 
 
 def test_a_late_page_gives_the_history_of_one_call(spark, tables, tmp_path):

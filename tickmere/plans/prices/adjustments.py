@@ -130,8 +130,9 @@ def _without_spikes(log_close: np.ndarray) -> np.ndarray:
     """NaN for each close that lies far from two neighbours which agree with each other."""
     known = np.flatnonzero(~np.isnan(log_close))
     before, own, after = log_close[known[:-2]], log_close[known[1:-1]], log_close[known[2:]]
+    is_spike = (np.abs(own - before) > MAX_LOG_RETURN) & (np.abs(after - before) < 2 * _MAX_DIVIDEND)
     cleaned = log_close.copy()
-    cleaned[known[1:-1][(np.abs(own - before) > MAX_LOG_RETURN) & (np.abs(after - before) < 2 * _MAX_DIVIDEND)]] = np.nan
+    cleaned[known[1:-1][is_spike]] = np.nan
     return cleaned
 
 

@@ -72,6 +72,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def file_bytes(self, path: str) -> int | None:
+        """The size of a file; None for a folder or a missing path."""
+        place = self._path(path)
+        return self._system.getFileStatus(place).getLen() if self._system.isFile(place) else None
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

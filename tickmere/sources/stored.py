@@ -11,7 +11,6 @@ gathers those of the 7 before it, every 64th those of the 63 before it, and so o
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
