@@ -29,7 +29,9 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("query, name", [(queries.near_duplicate_groups, "documents"), (queries.archived_pages, "pages")])
+@pytest.mark.parametrize(
+    "query, name", [(queries.near_duplicate_groups, "documents"), (queries.archived_pages, "pages")]
+)
 def test_query_matches_its_sql(spark, sample, query, name):
     connection = duck(sample)
     connection.read_parquet(f"{sample}/{name}.parquet").create_view(name)

@@ -47,8 +47,8 @@ def test_pairs_chains_copies_and_groups_beyond_a_list_and_a_leaf(spark, without_
 def test_descent_finds_the_neighbours_that_poor_trees_miss(spark):
     vectors, effort = np.random.default_rng(7).normal(size=(500, 6)), Descent(list_size=8, n_trees=2, leaf_size=8)
     nearest = {(n, other) for n, row in enumerate(cosines(vectors).argsort()[:, -5:]) for other in row}
-    rows = table(spark, [(n, 0, v) for n, v in enumerate(vectors.tolist())], "node long, space long, vector array<double>")
-    codes = compress(rows)
+    rows = [(n, 0, vector) for n, vector in enumerate(vectors.tolist())]
+    codes = compress(table(spark, rows, "node long, space long, vector array<double>"))
     start = plant_trees(codes, effort, floor=2, seed=0).drop("tree")
     assert len(nearest & set(rows_of(start, "node", "other"))) < 0.6 * len(nearest)
     assert len(nearest & set(rows_of(descend(start, codes, effort), "node", "other"))) > 0.95 * len(nearest)

@@ -37,8 +37,9 @@ def brute_force(texts: list[str | None], order: int, prior: float) -> list[tuple
     def score(tokens: tuple, size: int) -> float:
         return sum(math.log10(chance(tokens[max(0, end - size) : end])) for end in range(2, len(tokens) + 1))
 
+    n_known = [sum(counts[(token,)] > 0 for token in row[1:]) for row in sequences]
     return [
-        (n, n % 3 == 0, len(row) - 1, sum(counts[(token,)] > 0 for token in row[1:]), total, score(row, 1), score(row, order))
+        (n, n % 3 == 0, len(row) - 1, n_known[n], total, score(row, 1), score(row, order))
         for n, row in enumerate(sequences)
     ]
 

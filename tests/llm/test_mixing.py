@@ -34,7 +34,8 @@ def test_full_sources_pass_on_their_excess_and_epochs_come_first(spark, without_
 def test_documents_are_drawn_by_their_quality(spark):
     docs = table(spark, [(n, "word", "only") for n in range(15_000)], DOCS)
     quality = F.get(F.array(F.lit(None), F.lit(1), F.lit(4)), (F.col("doc_id") % 3).cast("int"))
-    drawn = Counter(n % 3 for n, copies in rows_of(plan_mix(docs, weights_in_turn([1]), quality, 0.3), "doc_id", "copies") if copies)
+    plan = plan_mix(docs, weights_in_turn([1]), quality, share=0.3)
+    drawn = Counter(row.doc_id % 3 for row in plan.collect() if row.copies)
     # Both kinds are cut at one key t, and a document of weight w stays out with chance exp(-w t).
     assert drawn[0] == 0 and drawn.total() == 4500
     assert 1 - drawn[2] / 5000 == pytest.approx((1 - drawn[1] / 5000) ** 4, abs=0.04)

@@ -58,7 +58,8 @@ def test_the_threshold_is_exact_and_odd_rows_stay(spark):
 
     rows = [(1, text(102, "a")), (2, text(87, "a")), (2, text(87, "a")), (3, text(102, "b")), (4, text(86, "b"))]
     docs = with_clashes(table(spark, [*rows, (None, text(102, "a"))]), "node root bucket component_id registers")
-    expected = [(None, 100, None, True), (1, 100, 1, True), *[(2, 85, 1, False)] * 2, (3, 100, 3, True), (4, 84, 4, True)]
+    expected = [(None, 100, None, True), (1, 100, 1, True), *[(2, 85, 1, False)] * 2]
+    expected += [(3, 100, 3, True), (4, 84, 4, True)]
     assert rows_of(near_duplicates(docs, 3, 0.85)) == expected
 
 

@@ -34,14 +34,16 @@ def exact_tail(k: int, n: int, p: Fraction) -> Fraction:
 def test_counts_match_plain_python(spark):
     rng = random.Random(10)
     bits = ["a ", "A ", "a ", "é#|", "\n", "\n", "\r\n", " "]
-    texts = ODD_TEXTS + ["".join(rng.choices(bits, k=rng.randrange(60))) for _ in range(400)] + [prose(rng, 200_000, 12)]
+    texts = ODD_TEXTS + ["".join(rng.choices(bits, k=rng.randrange(60))) for _ in range(400)]
+    texts.append(prose(rng, 200_000, 12))
     found = rows_of(measure_texts(table(spark, enumerate(texts)), F.lit(None)), "doc_id", *MEASURES[:6])
     assert found == [(n, *plain_counts(text)) for n, text in enumerate(texts)]
 
 
 @pytest.mark.parametrize("n_good, n_strata", [(0, 1), (58, 1), (59, 1), (500, 1), (500, 20), (3000, 4)])
 def test_allowance_is_the_exact_binomial_bound(n_good, n_strata):
-    allowed, risk, share = Guarantee(0.05, 0.95).allowance(n_good, n_strata), Fraction(1, 20 * n_strata), Fraction(1, 20)
+    allowed = Guarantee(0.05, 0.95).allowance(n_good, n_strata)
+    risk, share = Fraction(1, 20 * n_strata), Fraction(1, 20)
     assert exact_tail(allowed - 1, n_good, share) <= risk < exact_tail(allowed, n_good, share)
     assert binomial_tail(allowed, n_good, 0.05) == pytest.approx(float(exact_tail(allowed, n_good, share)))
 
@@ -75,7 +77,8 @@ def test_odd_rows_and_base_rules(spark):
     at_limit, beyond = (f"{phrase} {prose(rng, filler)} {phrase}" for filler in (40, 39))
     rows = [(None, at_limit, None), (1, beyond, "en"), (2, None, "en"), (2, None, "en"), (3, prose(rng, 9), "en")]
     labels = table(spark, [(None, 1), (1, None), (3, 0), (3, 1)], LABELS)
-    verdicts = judge_quality(with_clashes(table(spark, rows, DOCS), "stratum kept n_words"), with_clashes(labels, "good"))
+    docs = with_clashes(table(spark, rows, DOCS), "stratum kept n_words")
+    verdicts = judge_quality(docs, with_clashes(labels, "good"))
     expected = [(None, False, True), *[(n, True, False) for n in (1, 2, 2, 3)]]
     assert rows_of(verdicts, "doc_id", "base_failed", "kept") == expected
     assert judge_quality(table(spark, [], DOCS), table(spark, [], LABELS)).collect() == []

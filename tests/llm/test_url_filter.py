@@ -64,7 +64,8 @@ def test_unruled_hosts_are_judged_by_how_they_read(spark):
     topics = {ALLOW: ["library", "science", "museum", "history"], BLOCK: ["casino", "pills", "free-win", "jackpot"]}
 
     def url(verdict: str, zone: str) -> str:
-        return "https://{}{}.{}/{}/{}".format(*rng.choices(topics[verdict], k=2), zone, rng.choice(topics[verdict]), rng.random())
+        first, second, section = rng.choices(topics[verdict], k=3)
+        return f"https://{first}{second}.{zone}/{section}/{rng.random()}"
 
     truth = [ALLOW, BLOCK] * 100
     urls = [url(verdict, "example") for verdict in truth]

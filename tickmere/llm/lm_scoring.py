@@ -34,7 +34,9 @@ BLOCK_BYTES, SHARD_TOKENS = 8 * 2**20, 2**20
 _BLOCKS = "ids array<long>, training array<boolean>, lengths array<long>, symbols binary, tokens binary"
 _REQUESTS = "block long, shard long, keys binary, counts binary"
 _ANSWERS = "block long, shard long, totals binary, n_seen long"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 _START, _END = 0, 1
 
 
@@ -57,7 +59,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, prior: float
     blocks = map_texts(texts, _tokenise, _BLOCKS, BLOCK_BYTES).withColumn("block", F.monotonically_increasing_id())
     blocks = stored(blocks, "token-blocks")
     sizes = blocks.select(F.inline(F.arrays_zip("lengths", "training")))
-    n_tokens, n_training = (total or 0 for total in sizes.selectExpr("sum(lengths)", "sum(IF(training, lengths - 1, 0))").first())
+    n_tokens, n_training = sizes.selectExpr("sum(lengths)", "sum(IF(training, lengths - 1, 0))").fillna(0).first()
 
     answers = []
     for length in range(1, order + 1):

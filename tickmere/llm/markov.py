@@ -56,8 +56,8 @@ def fit_markov_pair(examples: DataFrame, order: int) -> MarkovPair:
     counts = np.column_stack([counted["accepted"].to_numpy(), counted["rejected"].to_numpy()]).astype(np.float32)
     starts, by_key = run_bounds(contexts)[:-1], keys.argsort()
     totals, n_followers = (np.add.reduceat(values, starts) for values in (counts, np.sign(counts)))
-    padded = partial(np.pad, pad_width=((0, 1), (0, 0)))
-    return MarkovPair(order, keys[by_key], padded(counts[by_key]), contexts[starts], padded(totals), padded(n_followers))
+    counts, totals, n_followers = (np.pad(table, ((0, 1), (0, 0))) for table in (counts[by_key], totals, n_followers))
+    return MarkovPair(order, keys[by_key], counts, contexts[starts], totals, n_followers)
 
 
 def _list_grams(order: int, examples: pa.RecordBatch) -> pa.RecordBatch:

@@ -21,6 +21,7 @@ from tickmere.operators.components import least_linked
 
 MARGIN = 0.01
 
+_CODES = "node long, space long, code binary"
 _EDGES = "node long, other long, similarity float"
 _TREE_DEPTH = 48
 _HUBS_AT_ONCE = 512
@@ -39,7 +40,7 @@ class Descent:
 
 def compress(vectors: DataFrame) -> DataFrame:
     """``node``, ``space`` and the ``code`` of each ``vector``: its components scaled to signed bytes."""
-    return map_batches(vectors.select("node", "space", "vector"), _compress, "node long, space long, code binary")
+    return map_batches(vectors.select("node", "space", "vector"), _compress, _CODES)
 
 
 def plant_trees(codes: DataFrame, effort: Descent, floor: float, seed: int) -> DataFrame:
@@ -50,7 +51,7 @@ def plant_trees(codes: DataFrame, effort: Descent, floor: float, seed: int) -> D
 
     Leaves are consecutive rows in the order of the trees' paths, so they have one size however the data cluster.
     """
-    paths = map_batches(codes, partial(_find_paths, effort.n_trees, seed), f"{codes.schema.toDDL()}, tree int, path long")
+    paths = map_batches(codes, partial(_find_paths, effort.n_trees, seed), f"{_CODES}, tree int, path long")
     order = ["tree", "space", "path", "node"]
     ordered = paths.repartitionByRange(*order).sortWithinPartitions(*order)
     return map_batches(ordered, partial(_compare_leaves, effort, floor), f"{_EDGES}, tree int")

@@ -8,19 +8,29 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmere.sources.storage import job_folder, materialise
+from tickmere.sources.storage import Files, job_folder, materialise
 from tickmere.sources.tables import table_path
 
 # The session setting that holds the most bytes of a table sent to every executor, and its default.
 BROADCAST_LIMIT = "spark.tickmere.llm.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+_TASK_BYTES, _UNSPLIT_BYTES = 2**20, 64 * 2**20
+
+# Small row groups, whose size is checked from the first row on, keep tables of very wide rows readable.
+_PARQUET = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a folder on any file system that Spark reads."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table ``name`` of a folder on any file system that Spark reads.
+
+    Text is much work for its size. So a single file that is too small to be split is dealt over the cores.
+    """
+    path = table_path(folder, name)
+    rows, n_bytes = spark.read.parquet(path), Files(spark, path).file_bytes(path) or 0
+    n_tasks = min(n_bytes // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks) if n_tasks > 1 and n_bytes < _UNSPLIT_BYTES else rows
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -31,9 +41,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = job_folder(spark, name)
     with _switched_on(spark, _RELEASE_SHUFFLES):
-        rows.write.option("compression", "zstd").option("parquet.block.size", 16 * 2**20).option(
-            "parquet.page.size.row.check.min", 1
-        ).parquet(path)
+        rows.write.options(**_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -93,12 +93,11 @@ def fit_url_model(labelled: DataFrame, order: int = 4, sample_bytes: int = 400_0
     """
     urls = labelled.select(_spelling("url").alias("text"), "rejected").where(F.col("rejected").isNotNull())
     distinct = urls.where(F.octet_length("text") <= sample_bytes // 100).distinct()
-    drawn = Window.partitionBy("rejected").orderBy(F.xxhash64("text"), "text")
+    at_random = F.xxhash64("text"), "text"
+    drawn = Window.partitionBy("rejected").orderBy(*at_random)
     # Each kind is cut to a bounded number of rows before it meets in one task.
-    heads = [
-        distinct.where(F.col("rejected") == kind).orderBy(F.xxhash64("text"), "text").limit(sample_bytes // _SHORT_URL_BYTES)
-        for kind in (False, True)
-    ]
+    n_rows = sample_bytes // _SHORT_URL_BYTES
+    heads = [distinct.where(kind).orderBy(*at_random).limit(n_rows) for kind in ("rejected", "NOT rejected")]
     ranked = DataFrame.union(*heads).withColumns(
         {"bytes_so_far": F.sum(F.octet_length("text")).over(drawn), "held_out": F.row_number().over(drawn) % 5 == 2}
     )
