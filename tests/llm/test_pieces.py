@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,7 +28,7 @@ def library() -> SentencePieceProcessor:
 
 def merged(text: str, scores: dict[str, float]) -> list[str]:
     parts = list(text)
-    while pairs := [(-scores[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
+    while pairs := [(-scores[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
         n = min(pairs)[1]
         parts[n : n + 2] = [parts[n] + parts[n + 1]]
     return parts
@@ -38,7 +40,8 @@ def merged(text: str, scores: dict[str, float]) -> list[str]:
     st.text("aabbc", min_size=1, max_size=40),
 )
 def test_backtracking_equals_merging_with_ties_and_unreachable_pieces(scores, text):
-    assert Splitter(scores).split(text) == merged(text, scores)
+    starts = np.flatnonzero(Splitter(scores).split(np.array([ord(letter) for letter in text])))
+    assert [text[start:stop] for start, stop in pairwise([*starts, None])] == merged(text, scores)
 
 
 def test_encoding_equals_the_library(spark, library):

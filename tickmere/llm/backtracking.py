@@ -1,69 +1,153 @@
-"""Splitting a word into the pieces that byte-pair merging gives, without merging the word.
+"""Splitting text into the pieces that byte-pair merging gives, without merging the text.
 
 A row of pieces is the result of merging exactly if every two neighbours are what merging their own text
 gives. So one pass can try the longest piece first and step back where no piece fits. The idea is that of van
 Antwerpen and Neubeck, "So many tokens, so little time" (2024).
+
+Text is an array of code points. It falls into stretches that no piece spans, and all of them advance together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+
+import numpy as np
+import pandas as pd
 
-import ahocorasick
+# No character has this code, so it keeps apart what stands on either side of it.
+SEPARATOR = 0x110000
 
-_REMEMBERED_PAIRS = 2**17
-_NO_MERGE = float("-inf")
+_LANE_CHARS = 128
+_CACHED_PAIRS = 1_048_573
+_NOTHING, _FOREIGN = 0, 1
 
 
 class Splitter:
-    """Splits texts by the scores of a vocabulary's pieces. A character that is no piece stands alone."""
+    """Splits text by the scores of a vocabulary's pieces.
+
+    Pieces are named by their place in ``pieces``, which also has every character of the vocabulary and two
+    blank entries: one for no piece and one for any other character.
+    """
 
     def __init__(self, scores: Mapping[str, float]):
-        self._scores = scores
-        self._matcher = ahocorasick.Automaton()
-        for piece in scores:
-            self._matcher.add_word(piece, piece)
-        self._matcher.make_automaton()
-        self._fits = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
-
-    def split(self, text: str) -> list[str]:
-        """The pieces of a text that is not empty, in time that is linear in its length."""
-        longest = list(text)
-        for last, piece in self._matcher.iter(text):
-            longest[last + 1 - len(piece)] = piece
+        self.pieces = ["", "", *dict.fromkeys([*scores, *"".join(scores)])]
+        number = {piece: n for n, piece in enumerate(self.pieces) if piece}
+        self._matcher = _LongestMatches(self.pieces)
+        self._scores = np.array([scores.get(piece, -np.inf) for piece in self.pieces])
+        self._sizes = np.array([max(len(piece), 1) for piece in self.pieces], np.int32)
+        self._letters = np.zeros((len(self.pieces), self._sizes.max()), np.int32)
+        self._letters[_FOREIGN, 0] = _FOREIGN
+        self._shorter, merges = np.zeros(len(self.pieces), np.int32), {}
+        for piece, n in number.items():
+            self._letters[n, : len(piece)] = [number[letter] for letter in piece]
+            for head, tail in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)) if piece[:cut] in number):
+                self._shorter[n] = number[head]
+                if tail in number:
+                    merges[number[head], number[tail]] = n
+        self._merges = _PairMap(merges)
 
+    def split(self, text: np.ndarray) -> np.ndarray:
+        """For each position the piece that begins there, or 0. The time is linear in the length of the text."""
+        longest = self._matcher.find(np.append(text, np.int32(SEPARATOR)))
+        places = np.arange(len(text), dtype=np.int32)
+        stop = np.flatnonzero(np.maximum.accumulate(places + self._sizes[longest[:-1]]) == places + 1) + 1
+        start = np.append(0, stop)[:-1]
+        piece = longest[start]
+
+        beginning_at, ending_at = np.zeros(len(text), np.int32), np.zeros(len(text), np.int32)
         # The pieces up to a position are unique, so a position from which nothing leads on is never worth a return.
-        failed = bytearray(len(text) // 8 + 1)
-        pieces, start, piece = [""], 0, longest[0]
-        while True:
-            end = start + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self._fits(pieces[-1], piece):
-                pieces.append(piece)
-                if end == len(text):
-                    return pieces[1:]
-                start, piece = end, longest[end]
-            elif len(piece) > 1:
-                piece = self._next_shorter(piece)
-            else:
-                failed[start >> 3] |= 1 << (start & 7)
-                piece = pieces.pop()
-                start -= len(piece)
-
-    def _next_shorter(self, piece: str) -> str:
-        piece = piece[:-1]
-        while len(piece) > 1 and piece not in self._scores:
-            piece = piece[:-1]
-        return piece
-
-    def _survive_merging(self, left: str, right: str) -> bool:
+        failed = np.zeros(len(text) // 8 + 1, np.uint8)
+        while len(start):
+            end = start + self._sizes[piece]
+            fits = (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible(ending_at[start], piece)
+            beginning_at[start[fits]] = piece[fits]
+            unfinished = np.flatnonzero(~fits | (end < stop))
+            start, end, stop, piece, fits = (values[unfinished] for values in (start, end, stop, piece, fits))
+
+            ending_at[end[fits]] = piece[fits]
+            start, piece = np.where(fits, end, start), np.where(fits, longest[end], self._shorter[piece])
+            if len(stuck := np.flatnonzero(piece == _NOTHING)):
+                np.bitwise_or.at(failed, start[stuck] >> 3, (1 << (start[stuck] & 7)).astype(np.uint8))
+                piece[stuck] = ending_at[start[stuck]]
+                start[stuck] -= self._sizes[piece[stuck]]
+                beginning_at[start[stuck]] = _NOTHING
+        return beginning_at
+
+    @cached_property
+    def _verdicts(self) -> np.ndarray:
+        """A cache in which each slot holds a pair's key and, in the lowest bit, whether the pair is compatible."""
+        return np.zeros(_CACHED_PAIRS, np.int64)
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = _pair_keys(left, right)
+        verdicts = self._verdicts[keys % _CACHED_PAIRS]
+        if len(unknown := np.flatnonzero(verdicts >> 1 != keys)):
+            new, places = np.unique(keys[unknown], return_inverse=True)
+            checked = new << 1 | self._survive_merging(new >> 31, new & (2**31 - 1))
+            self._verdicts[new % _CACHED_PAIRS], verdicts[unknown] = checked, checked[places]
+        return verdicts & 1 == 1
+
+    def _survive_merging(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the characters of two pieces, best score first and then leftmost, gives them back."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            scores = [self._scores.get(first + second, _NO_MERGE) for first, second in pairwise(parts)]
-            best = scores.index(max(scores))
-            if scores[best] == _NO_MERGE:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts == ([left, right] if left else [right])
+        letters = np.hstack([self._letters[left], self._letters[right], np.zeros((len(left), 2), np.int32)])
+        is_padding = letters == _NOTHING
+        width = (~is_padding).sum(axis=1).max() + 2
+        parts = np.take_along_axis(letters, is_padding.argsort(axis=1, kind="stable")[:, :width], axis=1)
+        outcome, rows = np.zeros((len(left), 2), np.int32), np.arange(len(left))
+        while len(rows):
+            outcome[rows] = parts[:, :2]
+            options = self._merges.look_up(parts[:, :-1], parts[:, 1:])
+            best = self._scores[options].argmax(axis=1, keepdims=True)
+            merged = np.take_along_axis(options, best, axis=1)
+            parts = np.where(np.arange(options.shape[1]) < best, parts[:, :-1], parts[:, 1:])
+            np.put_along_axis(parts, best, merged, axis=1)
+            parts, rows = parts[merged[:, 0] != _NOTHING], rows[merged[:, 0] != _NOTHING]
+        return np.where(left == _NOTHING, outcome[:, 0] == right, (outcome[:, 0] == left) & (outcome[:, 1] == right))
+
+
+class _LongestMatches:
+    """An Aho-Corasick automaton of the reversed pieces. Reading backwards, it knows the longest that begins here."""
+
+    def __init__(self, pieces: Sequence[str]):
+        endings = sorted({piece[cut:] for piece in pieces for cut in range(len(piece) + 1)}, key=lambda e: (len(e), e))
+        state_of = {ending: state for state, ending in enumerate(endings)}
+        number = {piece: n for n, piece in enumerate(pieces)}
+        arcs, failures, longest = {}, [0], [_FOREIGN]
+        for state, ending in enumerate(endings[1:], 1):
+            arcs[state_of[ending[1:]], ord(ending[0])] = state
+            shorter = (ending[:cut] for cut in reversed(range(len(ending))))
+            failures.append(next(state_of[start] for start in shorter if start in state_of))
+            longest.append(number.get(ending, longest[failures[-1]]))
+        self._arcs, self._depth = _PairMap(arcs), len(endings[-1])
+        self._failures, self._longest = np.array(failures, np.int32), np.array(longest, np.int32)
+
+    def find(self, text: np.ndarray) -> np.ndarray:
+        """The longest piece at each position. Lanes of the text advance together, each after a run-up of one piece."""
+        n_lanes = -(-len(text) // _LANE_CHARS)
+        backwards = np.pad(text[::-1], (self._depth, _LANE_CHARS), constant_values=SEPARATOR)
+        states = np.zeros((self._depth + _LANE_CHARS + 1, n_lanes), np.int32)
+        for at in range(self._depth + _LANE_CHARS):
+            letters = backwards[at::_LANE_CHARS][:n_lanes].copy()
+            lanes = np.flatnonzero(letters != SEPARATOR)
+            current = states[at].take(lanes)
+            while len(lanes):
+                states[at + 1][lanes] = following = self._arcs.look_up(current, letters.take(lanes))
+                failing = np.flatnonzero((following == 0) & (current != 0))
+                lanes, current = lanes.take(failing), self._failures.take(current.take(failing))
+        return self._longest[states[self._depth + 1 :].T.reshape(-1)[: len(text)][::-1]]
+
+
+class _PairMap:
+    """A hash table from pairs of numbers to positive numbers, looked up by the array. A missing pair gives 0."""
+
+    def __init__(self, entries: Mapping[tuple[int, int], int]):
+        self._keys = pd.Index(_pair_keys(*np.array(list(entries), np.int64).reshape(-1, 2).T))
+        self._values = np.array([*entries.values(), 0], np.int32)
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._values[self._keys.get_indexer(_pair_keys(left, right).reshape(-1))].reshape(left.shape)
+
+
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 31 | right

@@ -1,14 +1,13 @@
 """Encoding texts as SentencePiece ids and decoding them again, with the results of that library.
 
 Only the model file is read through the library. Its vocabulary travels with the tasks, which need no shuffle
-and split each distinct word once, by :mod:`tickmere.llm.backtracking`.
+and split each distinct word of a batch once, by :mod:`tickmere.llm.backtracking`.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tickmere.llm.backtracking import Splitter
-from tickmere.llm.batches import Batches, map_batches, pack, text_slices, unpack
+from tickmere.llm.backtracking import SEPARATOR, Splitter
+from tickmere.llm.batches import Batches, map_batches, owners, pack, text_slices, unpack
 
 _BLANK_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 _NORMAL, _UNKNOWN = ModelProto.SentencePiece.NORMAL, ModelProto.SentencePiece.UNKNOWN
 _CONTROL, _BYTE = ModelProto.SentencePiece.CONTROL, ModelProto.SentencePiece.BYTE
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**18, 48
+_INSIDE, _AS_BYTES = -1, -2
+_SLICE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def read_model(path: str | Path) -> PieceModel:
     needs = {
         "merge pairs": trainer.model_type == TrainerSpec.BPE,
         "fall back to bytes": trainer.byte_fallback,
-        "have an end id": trainer.eos_id >= 0,
+        "have an end id and a blank": trainer.eos_id >= 0 and " " in pieces,
         "leave texts unchanged": not (normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces),
         "have no reserved pieces": set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
         "keep words apart": not any(" " in piece.lstrip(" ") for piece in pieces),
@@ -69,16 +69,16 @@ def encode_texts(docs: DataFrame, model: PieceModel, *, end: bool = True, decode
     Each row gives one row, whatever its id and however often it repeats. A null text counts as empty, a text of
     any length is encoded whole, and other columns are left out.
     """
+    encoder, decoder = _Encoder(model, end), _Decoder(model)
 
     def convert(batches: Batches) -> Batches:
-        encoder, decoder = _Encoder(model, end), _Decoder(model)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             columns = {"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])}
             if decode:
                 columns["decoded"] = decoder.decode(columns["ids"])
             yield pa.record_batch(columns)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return map_batches(texts, convert, "doc_id long, ids array<int>" + (", decoded string" if decode else ""))
 
 
@@ -88,9 +88,9 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list gives an empty text. A null id or one outside the vocabulary reads as the unknown piece, and each
     byte that is not part of valid UTF-8 as the replacement character.
     """
+    decoder = _Decoder(model)
 
     def convert(batches: Batches) -> Batches:
-        decoder = _Decoder(model)
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": decoder.decode(batch["ids"])})
 
@@ -100,11 +100,11 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 class _Encoder:
     def __init__(self, model: PieceModel, end: bool):
-        self._model, self._end = model, end
-        self._ids = {piece: n for n, piece in enumerate(model.pieces) if model.kinds[n] == _NORMAL}
-        self._byte_ids = model.byte_ids()
-        self._splitter = Splitter({piece: model.scores[n] for piece, n in self._ids.items()})
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._end_id, self._leading_blank = model.end_id if end else None, model.leading_blank
+        ids = {piece: n for n, piece in enumerate(model.pieces) if model.kinds[n] == _NORMAL}
+        self._splitter = Splitter({piece: model.scores[n] for piece, n in ids.items()})
+        self._ids = np.array([_INSIDE, *(ids.get(piece, _AS_BYTES) for piece in self._splitter.pieces[1:])], np.int32)
+        self._byte_ids = np.array([n for _, n in sorted(model.byte_ids().items())], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         content, text_bounds = unpack(self._normalised(texts), np.uint8)
@@ -115,30 +115,29 @@ class _Encoder:
         word_bounds = np.flatnonzero(begins)
         words = pack(content, word_bounds).dictionary_encode()
 
-        distinct = [
-            self._remembered(word) if len(word) <= _REMEMBERED_BYTES else self._encode_word(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, id_bounds = unpack(pa.array(distinct, pa.large_binary()).take(words.indices), np.int32)
+        ids, id_bounds = unpack(self._encode_words(words.dictionary).take(words.indices), np.int32)
         bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)]
-        if self._end:
-            ids, bounds = np.insert(ids, bounds[1:], self._model.end_id), bounds + np.arange(len(bounds))
+        if self._end_id is not None:
+            ids, bounds = np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
         plain = pc.replace_substring(texts.fill_null(""), _BLANK_SIGN, " ")
-        if not self._model.leading_blank:
+        if not self._leading_blank:
             return plain
         return pc.if_else(pc.equal(plain, ""), plain, pc.utf8_replace_slice(plain, 0, 0, " "))
 
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = []
-        for piece in self._splitter.split(word.decode(errors="replace")):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.replace(" ", _BLANK_SIGN).encode())
-        return np.array(ids, np.int32).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. A piece's id takes the place of its first byte; other characters keep all."""
+        content, bounds = unpack(words, np.uint8)
+        is_first = content & 0xC0 != 0x80
+        letter_of = np.cumsum(is_first, dtype=np.int32) - 1 + owners(np.diff(bounds))
+        text = np.full(np.count_nonzero(is_first) + len(words), SEPARATOR, np.int32)
+        text[letter_of[is_first]] = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), "<i4")
+        ids = self._ids[self._splitter.split(text)][letter_of]
+        places = np.flatnonzero((ids == _AS_BYTES) | (is_first & (ids != _INSIDE)))
+        spelt = np.where(ids[places] == _AS_BYTES, self._byte_ids[content[places]], ids[places])
+        return pack(spelt, np.searchsorted(places, bounds))
 
 
 class _Decoder:
