@@ -51,12 +51,14 @@ def test_matches_brute_force(spark, without_python_workers, max_edits, min_chars
     assert rows_of(dedup_lines(table(spark, enumerate(texts)), max_edits, min_chars)) == expected
 
 
-def test_long_lines_many_lines_and_a_hot_line(spark, without_broadcasts):
+def test_long_lines_long_runs_many_lines_and_a_hot_line(spark, without_broadcasts):
     long_line = prose(random.Random(1), 40_000)
     many = "\n".join(f"row {n}" for n in range(20_000))
     texts = [long_line, f"{long_line[:99_999]}X{long_line[99_999:]}\nmine", many, f"{many}\nlast"]
     texts += [f"Subscribe to our newsletter today\nitem {n}" for n in range(300)]
+    texts += ["-" * 100_000, "-" * 100_001]
     found = dict(rows_of(dedup_lines(table(spark, enumerate(texts)), counts=False)))
+    assert [found[304], found[305]] == [texts[304], ""]
     assert [found[n] for n in range(6)] == [long_line, "mine", many, "last", texts[4], "item 1"]
 
 

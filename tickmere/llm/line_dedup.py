@@ -114,14 +114,17 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     # The lines are distinct, so their length and the alphabet bound how many have one variant.
     variants = _variants(lines.select("line_key", "line"), max_edits)
     shared = variants.withColumn("n", F.count("*").over(Window.partitionBy("variant"))).where("n > 1")
-    members = shared.join(placed.drop("line"), "line_key").select("variant", _numbered("gaps").alias("gaps"), "place")
+    members = shared.join(placed.drop("line"), "line_key").select(
+        "variant", "place", F.size("gaps").alias("n_gaps"), F.explode(_subsets(_numbered("gaps"))).alias("common")
+    )
     members = stored(members, "shared-variants")
 
-    # Lines with the same variant and gaps are interchangeable as partners, so the earliest stands for them all.
-    partners = members.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(F.min("place").alias("earlier"))
+    # A gap that two lines have in common is one substitution, and any other an insertion or deletion. Lines with
+    # as many gaps and the same common ones are thus interchangeable as partners, and the earliest stands for them.
+    alike = members.groupBy("variant", "common", F.col("n_gaps").alias("n_other_gaps"))
     pairs = (
-        members.join(partners, "variant")
-        .where((F.col("earlier") < F.col("place")) & (F.size(F.array_union("gaps", "other_gaps")) <= max_edits))
+        members.join(alike.agg(F.min("place").alias("earlier")), ["variant", "common"])
+        .where(f"earlier < place AND n_gaps + n_other_gaps - size(common) <= {max_edits:d}")
         .select("place", "earlier")
         .distinct()
         .join(placed.selectExpr("place AS earlier", "line AS other"), "earlier")
@@ -203,10 +206,17 @@ def _xor(left: Column, right: Column) -> Column:
 
 
 def _numbered(gaps: str) -> Column:
-    """Sorted gaps with equal ones numbered, so that the union of two lines' gaps has one element per edit."""
+    """Sorted gaps with equal ones numbered, so that they form a set."""
     return F.transform(gaps, lambda gap, n: F.struct(gap.alias("gap"), (n - F.array_position(gaps, gap)).alias("n")))
 
 
+def _subsets(values: Column) -> Column:
+    def with_or_without(subsets: Column, value: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, value)))
+
+    return F.aggregate(values, F.array(F.slice(values, 1, 0)), with_or_without)
+
+
 def _turned_past_common_start(pairs: DataFrame) -> DataFrame:
     """Drop the equal first blocks of ``line`` and ``other`` and reverse the rest. Their distance stays the same."""
     equal = F.zip_with(_blocks(F.col("line")), _blocks(F.col("other")), lambda left, right: left.eqNullSafe(right))
