@@ -76,9 +76,10 @@ class HyperMinHash:
         return _distinct_stretches(number_rows(np.column_stack(members)), counts)
 
     def first_shared_band(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For sketches that share a band with ``one``, the first such band."""
+        """For each of the other sketches, the first band that it shares with ``one``, or -1."""
         banded = N_BUCKETS - N_BUCKETS % self.band_rows
-        return (one == others)[:, :banded].reshape(len(others), -1, self.band_rows).all(axis=2).argmax(axis=1)
+        is_shared = (one == others)[:, :banded].reshape(len(others), -1, self.band_rows).all(axis=2)
+        return np.where(is_shared.any(axis=1), is_shared.argmax(axis=1), -1)
 
     def may_reach(self, one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Which of the other sketches, of sets of the given sizes, are too much like ``one`` to be ruled out."""

@@ -5,8 +5,9 @@ candidate pair is screened by its estimated similarity and then confirmed on the
 
 Pairs are never listed for a whole bucket. In a sweep each document is compared with one leader of its buckets,
 which joins a group of any size with linear work. When few pairs are left whose ends still lie in different
-components, all of those are examined, so no link between components is lost. Both kinds of comparison run in
-tiles of bounded size, and only links that join components leave a tile.
+components, all of those are examined, so no link between components is lost. For that, the buckets in which the
+same documents meet band after band are merged. Both kinds of comparison run in tiles of bounded size, and only
+links that join components leave a tile.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 def _join_similar(method: HyperMinHash, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` for the documents that have an earlier one in their component."""
-    banded = sketches.select("doc_id", "n_shingles", F.posexplode(method.band_keys("registers")).alias("band", "bucket"))
+    bands = F.posexplode(method.band_keys("registers")).alias("band", "bucket")
+    banded = sketches.select("doc_id", "n_shingles", bands)
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(banded.join(measured(shared), "bucket", "left_semi"), "bucket-members")
     candidates = measured(members.select("doc_id").distinct())
@@ -80,38 +82,52 @@ def _join_similar(method: HyperMinHash, sketches: DataFrame, texts: DataFrame) -
     roots = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
     for sweep in count():
         members = stored(_unsettled(members, roots, sweep), "unsettled-members")
-        n_members, n_pairs = members.select(F.count("*"), F.sum(F.when(F.col("asks"), F.col("size")))).first()
+        n_members, n_pairs = members.select(F.count("*"), F.expr("sum(IF(asks, double(size), 0))")).first()
         if n_members == 0:
             return roots
         # A sweep costs about as much as a tile of pairs per member. The bar rises, so that sweeps cannot go on in vain.
         is_last = sweep > 0 and n_pairs <= n_members * TILE_DOCUMENTS * 4 ** (sweep - 1)
-        groups = members.select("bucket", "band", *_DOCUMENT, "asks") if is_last else _around_leaders(members)
+        groups = _merged_buckets(members) if is_last else _around_leaders(members)
         roots = component_roots(roots.union(stored(links_within(groups), "links")))
         if is_last:
             return roots
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, sweep: int) -> DataFrame:
-    """The members of buckets that span components, with a random leader. Those outside its component have ``asks``."""
+    """The members of buckets that span components, with a random leader. All but the ``main`` component ask."""
     placed = members.join(roots, members["doc_id"] == F.col("node"), "left").select(
         "bucket", "band", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component")
     )
     draw = F.xxhash64(F.lit(sweep), "doc_id").alias("draw")
-    buckets = placed.groupBy("bucket").agg(
-        F.min(F.struct(draw, *[F.col(name).alias(f"leader_{name}") for name in _DOCUMENT])).alias("leader"),
-        F.count("*").alias("size"),
-        (F.min("component") < F.max("component")).alias("spans_components"),
+    leader = F.struct(draw, *[F.col(name).alias(f"leader_{name}") for name in _DOCUMENT])
+    shares = placed.groupBy("bucket", "component").agg(F.min(leader).alias("leader"), F.count("*").alias("size"))
+    buckets = shares.groupBy("bucket").agg(
+        F.min("leader").alias("leader"),
+        F.sum("size").alias("size"),
+        F.min_by("component", F.struct(-F.col("size"), "component")).alias("main"),
+        F.count("*").alias("n_components"),
     )
-    unsettled = measured(buckets.where("spans_components").select("bucket", "size", "leader.*"))
-    return placed.join(unsettled, "bucket").withColumn("asks", F.col("component") != F.col("leader_component"))
+    unsettled = measured(buckets.where("n_components > 1").select("bucket", "size", "main", "leader.*"))
+    return placed.join(unsettled, "bucket").withColumn("asks", F.col("component") != F.col("main"))
+
+
+def _merged_buckets(members: DataFrame) -> DataFrame:
+    """The buckets as groups. Those of one main component form a single group if that makes no more pairs."""
+    pairs = members.groupBy("main", "doc_id").agg(F.sum(F.when(F.col("asks"), F.col("size"))).alias("n_pairs"))
+    costs = pairs.groupBy("main").agg(F.expr("double(count(n_pairs)) * count(*) <= sum(double(n_pairs)) AS merges"))
+    group = F.when(F.col("merges"), F.xxhash64("main")).otherwise(F.col("bucket")).alias("bucket")
+    marked = members.join(measured(costs.where("merges")), "main", "left")
+    return marked.groupBy(group, *_DOCUMENT, "asks").agg(F.collect_set("band").alias("bands"))
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
     """Groups in which a leader asks about the documents that have it as their first leader in another component."""
     leader = F.struct(*[F.col(f"leader_{name}").alias(name) for name in _DOCUMENT], F.lit(True).alias("asks"))
-    followers = members.where("asks").groupBy(_DOCUMENT).agg(F.min_by(leader, "draw").alias("leader"))
+    outside = members.where("component != leader_component")
+    followers = outside.groupBy(_DOCUMENT).agg(F.min_by(leader, "draw").alias("leader"))
     both = F.array("leader", F.struct(*_DOCUMENT, F.lit(False).alias("asks")))
-    return followers.select(F.col("leader.doc_id").alias("bucket"), F.lit(-1).alias("band"), F.inline(both)).distinct()
+    groups = followers.select(F.col("leader.doc_id").alias("bucket"), F.inline(both)).distinct()
+    return groups.withColumn("bands", F.array().cast("array<int>"))
 
 
 def _tiles(groups: DataFrame) -> DataFrame:
@@ -126,14 +142,17 @@ def _tiles(groups: DataFrame) -> DataFrame:
         transform(sequence(0, n_rows - 1), r -> struct(r, column AS c)),
         IF(asks, transform(sequence(0, n_columns - 1), c -> struct(row AS r, c)), array()))"""
     return placed.selectExpr("*", f"inline({crossing})").selectExpr(
-        "xxhash64(bucket, r, c) AS tile", "band", *_DOCUMENT, "asks", "r = row AS in_row", "c = column AS in_column"
+        "xxhash64(bucket, r, c) AS tile", "bands", *_DOCUMENT, "asks", "r = row AS in_row", "c = column AS in_column"
     )
 
 
 def _screen(method: HyperMinHash, seats: pa.RecordBatch) -> Batches:
-    """The seats that take part in a promising pair. The asking end of each pair lists the other in ``partners``."""
-    tile, band, ids, sizes, component, asks, in_row, in_column = (
-        seats[name].to_numpy(zero_copy_only=False) for name in ("tile", "band", *_DOCUMENT, "asks", "in_row", "in_column")
+    """The seats that take part in a promising pair. The asking end of each pair lists the other in ``partners``.
+
+    A pair that meets in several buckets is left to the group that has the first of them among its ``bands``.
+    """
+    tile, bands, ids, sizes, component, asks, in_row, in_column = (
+        seats[name].to_numpy(False) for name in ("tile", "bands", *_DOCUMENT, "asks", "in_row", "in_column")
     )
     registers = unpack(seats["registers"], np.uint16)[0].reshape(-1, N_BUCKETS)
     partners, takes_part = [ids[:0]] * len(seats), np.zeros(len(seats), bool)
@@ -141,8 +160,9 @@ def _screen(method: HyperMinHash, seats: pa.RecordBatch) -> Batches:
         listed = start + np.flatnonzero(in_column[start:stop])
         for one in start + np.flatnonzero(asks[start:stop] & in_row[start:stop]):
             others = listed[(component[listed] != component[one]) & (~asks[listed] | (ids[listed] > ids[one]))]
-            if len(others) and band[one] >= 0:
-                others = others[method.first_shared_band(registers[one], registers[others]) == band[one]]
+            if len(others) and len(bands[one]):
+                first_bands = method.first_shared_band(registers[one], registers[others])
+                others = others[(first_bands[:, None] == bands[one]).any(axis=1)]
             if len(others):
                 others = others[method.may_reach(registers[one], sizes[one], registers[others], sizes[others])]
             if len(others):
