@@ -61,7 +61,7 @@ def filter_urls(
     if model is None:
         log_ratio = probability = F.lit(None).cast("double")
     else:
-        log_ratio = _log_ratio(model.pair, pages, _spelling("url"))
+        log_ratio = _log_ratio(model.pair, _spelling("url"))
         probability = 1 / (1 + F.exp(-model.slope * F.col("log_ratio") - model.intercept))
     scored = ruled.withColumn("log_ratio", log_ratio).withColumn("block_probability", probability)
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
@@ -115,13 +115,11 @@ def _spelling(url: str) -> Column:
     return ascii_lower(or_empty(url))
 
 
-def _log_ratio(pair: MarkovPair, rows: DataFrame, text: Column) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(pair)
-
+def _log_ratio(pair: MarkovPair, text: Column) -> Column:
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(shared.value.log_ratio(part["text"]) for part in slices)]))
+        return pa.array(np.concatenate([[], *(pair.log_ratio(part["text"]) for part in slices)]))
 
     return log_ratio(text)
 
