@@ -3,11 +3,11 @@
 Documents with equal shingle sets collapse first. Of the others, those that share a band are candidates. A
 candidate pair is screened by its estimated similarity and then confirmed on the full sets.
 
-Pairs are never listed for a whole bucket. In a sweep each document is compared with one leader of its buckets,
-which joins a group of any size with linear work. When few pairs are left whose ends still lie in different
-components, all of those are examined, so no link between components is lost. For that, the buckets in which the
-same documents meet band after band are merged. Both kinds of comparison run in tiles of bounded size, and only
-links that join components leave a tile.
+Pairs are never listed for a whole bucket. In a sweep each document is compared with one tile's worth of others
+from its buckets, which joins a group of any size with linear work. When few pairs are left whose ends still lie
+in different components, all of those are examined, so no link between components is lost. For that, the buckets
+in which the same documents meet band after band are merged. Both kinds of comparison run in tiles of bounded
+size, and only links that join components leave a tile.
 """
 
 from __future__ import annotations
@@ -32,6 +32,12 @@ TILE_DOCUMENTS, TILE_SHINGLES = 400, 400_000
 
 _DOCUMENT = ["doc_id", "n_shingles", "component"]
 
+# The tiles (r, c) in which a member has a seat: all of its column and, if it asks, all of its row; or one of each.
+_ALL_TILES = """array_union(
+    transform(sequence(0, n_rows - 1), r -> struct(r, column AS c)),
+    IF(asks, transform(sequence(0, n_columns - 1), c -> struct(row AS r, c)), array()))"""
+_DIAGONAL_TILES = "array_distinct(array(struct(row AS r, row AS c), struct(column AS r, column AS c)))"
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links) and ``kept`` (it is that one).
@@ -73,10 +79,9 @@ def _join_similar(method: HyperMinHash, sketches: DataFrame, texts: DataFrame) -
     registers = stored(sketches.select("doc_id", "registers").join(candidates, "doc_id", "left_semi"), "registers")
     texts = stored(texts.join(candidates, "doc_id", "left_semi"), "candidate-texts")
 
-    def links_within(groups: DataFrame) -> DataFrame:
-        seats = _tiles(groups).join(registers, "doc_id")
+    def links_within(seats: DataFrame) -> DataFrame:
         schema = "tile long, doc_id long, component long, partners array<long>"
-        screened = map_groups(seats, "tile", partial(_screen, method), schema)
+        screened = map_groups(seats.join(registers, "doc_id"), "tile", partial(_screen, method), schema)
         return map_groups(screened.join(texts, "doc_id"), "tile", partial(_confirm, method), "node long, root long")
 
     roots = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
@@ -87,8 +92,8 @@ def _join_similar(method: HyperMinHash, sketches: DataFrame, texts: DataFrame) -
             return roots
         # A sweep costs about as much as a tile of pairs per member. The bar rises, so that sweeps cannot go on in vain.
         is_last = sweep > 0 and n_pairs <= n_members * TILE_DOCUMENTS * 4 ** (sweep - 1)
-        groups = _merged_buckets(members) if is_last else _around_leaders(members)
-        roots = component_roots(roots.union(stored(links_within(groups), "links")))
+        groups, tiles = (_merged_buckets(members), _ALL_TILES) if is_last else (_by_leader(members), _DIAGONAL_TILES)
+        roots = component_roots(roots.union(stored(links_within(_seats(groups, tiles, sweep)), "links")))
         if is_last:
             return roots
 
@@ -98,16 +103,15 @@ def _unsettled(members: DataFrame, roots: DataFrame, sweep: int) -> DataFrame:
     placed = members.join(roots, members["doc_id"] == F.col("node"), "left").select(
         "bucket", "band", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component")
     )
-    draw = F.xxhash64(F.lit(sweep), "doc_id").alias("draw")
-    leader = F.struct(draw, *[F.col(name).alias(f"leader_{name}") for name in _DOCUMENT])
-    shares = placed.groupBy("bucket", "component").agg(F.min(leader).alias("leader"), F.count("*").alias("size"))
+    leader = F.min(F.xxhash64(F.lit(sweep), "doc_id")).alias("leader")
+    shares = placed.groupBy("bucket", "component").agg(leader, F.count("*").alias("size"))
     buckets = shares.groupBy("bucket").agg(
         F.min("leader").alias("leader"),
         F.sum("size").alias("size"),
         F.min_by("component", F.struct(-F.col("size"), "component")).alias("main"),
         F.count("*").alias("n_components"),
     )
-    unsettled = measured(buckets.where("n_components > 1").select("bucket", "size", "main", "leader.*"))
+    unsettled = measured(buckets.where("n_components > 1").drop("n_components"))
     return placed.join(unsettled, "bucket").withColumn("asks", F.col("component") != F.col("main"))
 
 
@@ -120,28 +124,22 @@ def _merged_buckets(members: DataFrame) -> DataFrame:
     return marked.groupBy(group, *_DOCUMENT, "asks").agg(F.collect_set("band").alias("bands"))
 
 
-def _around_leaders(members: DataFrame) -> DataFrame:
-    """Groups in which a leader asks about the documents that have it as their first leader in another component."""
-    leader = F.struct(*[F.col(f"leader_{name}").alias(name) for name in _DOCUMENT], F.lit(True).alias("asks"))
-    outside = members.where("component != leader_component")
-    followers = outside.groupBy(_DOCUMENT).agg(F.min_by(leader, "draw").alias("leader"))
-    both = F.array("leader", F.struct(*_DOCUMENT, F.lit(False).alias("asks")))
-    groups = followers.select(F.col("leader.doc_id").alias("bucket"), F.inline(both)).distinct()
-    return groups.withColumn("bands", F.array().cast("array<int>"))
+def _by_leader(members: DataFrame) -> DataFrame:
+    """Each document in one group, that of the first among its buckets' leaders. Alike documents mostly agree on it."""
+    groups = members.groupBy(_DOCUMENT).agg(F.min("leader").alias("bucket"))
+    return groups.withColumns({"asks": F.lit(True), "bands": F.array().cast("array<int>")})
 
 
-def _tiles(groups: DataFrame) -> DataFrame:
-    """Cut each group's square of asking members by all members into tiles, and seat each member in its own."""
+def _seats(groups: DataFrame, tiles: str, seed: int) -> DataFrame:
+    """Deal each group's asking members into rows and all its members into columns, and seat them in ``tiles``."""
     load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
     shapes = groups.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(F.col("asks"), load))).alias("n_rows"), F.ceil(F.sum(load)).alias("n_columns")
     )
     shaped = groups.join(measured(shapes.where("n_columns > 1")), "bucket", "left").fillna(1, ["n_rows", "n_columns"])
-    placed = shaped.withColumns({side: F.pmod(F.xxhash64("doc_id"), F.col(f"n_{side}s")) for side in ("row", "column")})
-    crossing = """array_union(
-        transform(sequence(0, n_rows - 1), r -> struct(r, column AS c)),
-        IF(asks, transform(sequence(0, n_columns - 1), c -> struct(row AS r, c)), array()))"""
-    return placed.selectExpr("*", f"inline({crossing})").selectExpr(
+    draws = {side: F.xxhash64(F.lit(f"{side} {seed}"), "doc_id") for side in ("row", "column")}
+    placed = shaped.withColumns({side: F.pmod(draw, F.col(f"n_{side}s")) for side, draw in draws.items()})
+    return placed.selectExpr("*", f"inline({tiles})").selectExpr(
         "xxhash64(bucket, r, c) AS tile", "bands", *_DOCUMENT, "asks", "r = row AS in_row", "c = column AS in_column"
     )
 
@@ -150,6 +148,7 @@ def _screen(method: HyperMinHash, seats: pa.RecordBatch) -> Batches:
     """The seats that take part in a promising pair. The asking end of each pair lists the other in ``partners``.
 
     A pair that meets in several buckets is left to the group that has the first of them among its ``bands``.
+    Without any listed, every shared band counts.
     """
     tile, bands, ids, sizes, component, asks, in_row, in_column = (
         seats[name].to_numpy(False) for name in ("tile", "bands", *_DOCUMENT, "asks", "in_row", "in_column")
@@ -160,9 +159,9 @@ def _screen(method: HyperMinHash, seats: pa.RecordBatch) -> Batches:
         listed = start + np.flatnonzero(in_column[start:stop])
         for one in start + np.flatnonzero(asks[start:stop] & in_row[start:stop]):
             others = listed[(component[listed] != component[one]) & (~asks[listed] | (ids[listed] > ids[one]))]
-            if len(others) and len(bands[one]):
-                first_bands = method.first_shared_band(registers[one], registers[others])
-                others = others[(first_bands[:, None] == bands[one]).any(axis=1)]
+            if len(others):
+                first = method.first_shared_band(registers[one], registers[others])
+                others = others[(first[:, None] == bands[one]).any(axis=1) if len(bands[one]) else first >= 0]
             if len(others):
                 others = others[method.may_reach(registers[one], sizes[one], registers[others], sizes[others])]
             if len(others):
