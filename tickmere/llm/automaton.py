@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 ROOT = 0
 
@@ -32,9 +33,9 @@ class NGrams(NamedTuple):
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
-    """States and arcs as arrays. Weights are log10 probabilities, and arcs are sorted by source and token."""
+    """States and arcs as arrays. Weights are log10 probabilities, and an arc is found by its source and token."""
 
-    arc_keys: np.ndarray
+    arc_keys: pd.Index
     arc_targets: np.ndarray
     arc_weights: np.ndarray
     failure_targets: np.ndarray
@@ -58,20 +59,18 @@ class BackoffAutomaton:
             else:
                 targets = first_shorter + grams.suffix[seen]
             keys = _arc_keys(first_shorter + grams.prefix[seen], grams.token[seen])
-            by_key = keys.argsort()
-            arcs.append((keys[by_key], targets[by_key], np.log10(probability[seen[by_key]])))
+            arcs.append((keys, targets, np.log10(probability[seen])))
             first_shorter, first_state = first_state, first_state + len(grams.count)
-        past_the_end = np.array([np.iinfo(np.int64).max]), np.array([ROOT], np.int32), np.zeros(1)
-        return cls(*map(np.concatenate, [*zip(*arcs, past_the_end), *zip(*failures)]), len(levels))
+        keys, *others = map(np.concatenate, [*zip(*arcs), *zip(*failures)])
+        return cls(pd.Index(keys), *others, len(levels))
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state, by failure arcs until an arc has it. Gives the new states and the weights."""
         states, weights = states.copy(), np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):
-            keys = _arc_keys(states[waiting], tokens[waiting])
-            arcs = np.searchsorted(self.arc_keys, keys)
-            matches = self.arc_keys[arcs] == keys
+            arcs = self.arc_keys.get_indexer(_arc_keys(states[waiting], tokens[waiting]))
+            matches = arcs >= 0
             moving, failing = waiting[matches], waiting[~matches]
             weights[moving] += self.arc_weights[arcs[matches]]
             states[moving] = self.arc_targets[arcs[matches]]
@@ -95,4 +94,5 @@ class BackoffAutomaton:
 
 
 def _arc_keys(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return states.astype(np.int64) << 32 | tokens
+    # Multiplying by an odd number keeps the keys distinct and scatters them over the hash table.
+    return (states.astype(np.int64) << 32 | tokens) * 0x2545F4914F6CDD1D
