@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import gzip
 import random
+import tracemalloc
+from collections import Counter
 from datetime import UTC, datetime
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -49,6 +51,28 @@ def test_one_member_may_hold_many_records_but_not_too_much():
     assert [entry.problem for entry in salvage(archive, max_member_bytes=100)] == ["gzip member is too large"]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 5000])
+@pytest.mark.parametrize("noise_bytes", [3, 2**14 - 4, 2**14 + 1, 2**14 + 6, 50_000])
+def test_where_chunks_end_changes_nothing(chunk_bytes, noise_bytes):
+    archive = b"".join(record(n, n % 3 == 0) + bytes(noise_bytes) for n in range(6))
+    entries = list(salvage(archive[at : at + chunk_bytes] for at in range(0, len(archive), chunk_bytes)))
+    assert entries == list(salvage(archive))
+    assert [entry.payload for entry in entries[::2]] == PAYLOADS
+    assert [entry.end - entry.start for entry in entries[1::2]] == [noise_bytes] * 6
+
+
+def test_memory_grows_with_neither_the_archive_nor_a_gap_nor_a_false_length():
+    sound = compose_record({"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2020"}, bytes(2**16))
+    overstated = sound.replace(b"Content-Length: ", b"Content-Length: 99999999")
+    chunks = chain([overstated], repeat(sound, 500), repeat(bytes(2**16), 500), repeat(gzip.compress(sound), 500))
+    tracemalloc.start()
+    problems = Counter(entry.problem for entry in salvage(chunks))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert problems == {"block is too large": 1, "no version line": 1, None: 1000}
+    assert peak < 2**20
+
+
 def test_gaps_come_back_as_rows(spark, tmp_path):
     first, broken = record(2, True), record(4, True)[:-12] + bytes(12)
     (tmp_path / "a.warc.gz").write_bytes(first + broken + record(0, True))

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickmere.llm.batches import SLICE_BYTES, Batches, map_batches, text_slices
+from tickmere.llm.byte_streams import file_streams, read_chunks
 from tickmere.llm.columns import or_empty
 from tickmere.llm.tables import measured, stored
 from tickmere.llm.warc_records import BLANK_LINE, Entry, compose_record, salvage, sha1_label
@@ -86,13 +87,12 @@ def read_archives(spark: SparkSession, path: str, *, max_member_bytes: int = 2**
     has no ``payload``, but the size and digest of the one that it stands for. ``page_id`` and ``refers_to`` are
     known for archives from :func:`write_archives`.
 
-    One task reads an archive and holds its bytes in memory. A member that inflates beyond ``max_member_bytes``
-    is quarantined.
+    An archive of any size streams through one task, which holds a record at a time. A member or block of more
+    than ``max_member_bytes`` is quarantined. A byte order mark that opens a file is skipped and not counted.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     layout = to_arrow_schema(StructType.fromDDL(ENTRY_SCHEMA))
     read = partial(_read_entries, layout, max_member_bytes)
-    return map_batches(reader.load(path).select("path", "content"), read, ENTRY_SCHEMA)
+    return map_batches(read_chunks(spark, path, (".warc", ".warc.gz")), read, ENTRY_SCHEMA)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -156,13 +156,12 @@ def _read_entries(layout: pa.Schema, max_member_bytes: int, batches: Batches) ->
 
 
 def _salvage_all(max_member_bytes: int, batches: Batches) -> Iterator[tuple[str, Entry]]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for entry in salvage(content.as_py(), max_member_bytes):
-                if entry.problem:
-                    log = logging.getLogger("tickmere.warc")
-                    log.warning("quarantined bytes %d to %d of %s: %s", entry.start, entry.end, path, entry.problem)
-                yield path, entry
+    for path, chunks in file_streams(batches):
+        for entry in salvage(chunks, max_member_bytes):
+            if entry.problem:
+                log = logging.getLogger("tickmere.warc")
+                log.warning("quarantined bytes %d to %d of %s: %s", entry.start, entry.end, path, entry.problem)
+            yield path, entry
 
 
 def _describe(entry: Entry) -> dict:

@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -14,9 +14,10 @@ BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_START_BYTES = len(b"WARC/1.1\r\n")
 _FIELD = re.compile(r"([!-9;-~]+):([^\x00-\x08\x0a-\x1f]*)")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_MAX_HEADER_BYTES = 2**24
+_USUAL_HEADER_BYTES, _MAX_HEADER_BYTES = 2**10, 2**24
 _FEED_BYTES = 2**14
 
 
@@ -35,6 +36,25 @@ class _Damage(Exception):
     """A check has failed."""
 
 
+class _Window:
+    """An archive that arrives in chunks, addressed by offset. It holds the bytes between the last release and read."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self._offset = iter(chunks), bytearray(), 0
+
+    def read(self, start: int, n_bytes: int) -> bytes:
+        """So many bytes from ``start``, or fewer at the end of the archive."""
+        first = start - self._offset
+        while len(self._held) < first + n_bytes and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return memoryview(self._held)[first : first + n_bytes].tobytes()
+
+    def release(self, stop: int) -> None:
+        """Forget the bytes before ``stop``, which must have been read."""
+        del self._held[: stop - self._offset]
+        self._offset = stop
+
+
 def sha1_label(content: bytes) -> str:
     """A digest as WARC writes it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -47,23 +67,28 @@ def compose_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([header.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def salvage(archive: bytes, max_member_bytes: int = 2**30) -> Iterator[Entry]:
+def salvage(archive: bytes | Iterable[bytes], max_member_bytes: int = 2**30) -> Iterator[Entry]:
     """The records and gaps of a plain, gzipped or mixed archive, which together cover every byte of it.
 
     After a failed check the search goes on from the next gzip member or version line that passes all checks.
+    The archive may come in chunks of any size, of which only those of the record at hand are held.
     """
+    return _entries(_Window([archive] if isinstance(archive, bytes) else archive), max_member_bytes)
+
+
+def _entries(archive: _Window, max_bytes: int, in_member: bool = False) -> Iterator[Entry]:
     start, gap = 0, None
-    while start < len(archive):
+    while opening := archive.read(start, len(_GZIP_MAGIC)):
+        archive.release(start)
         try:
-            if max_member_bytes and archive.startswith(_GZIP_MAGIC, start):
-                content, end = _inflate(archive, start, max_member_bytes)
-                entries = (entry._replace(start=start, end=end) for entry in salvage(content, max_member_bytes=0))
+            if opening == _GZIP_MAGIC and not in_member:
+                content, end = _inflate(archive, start, max_bytes)
+                entries = (entry._replace(start=start, end=end) for entry in _entries(content, max_bytes, True))
             else:
-                entries = [_parse_record(archive, start)]
+                entries = [_parse_record(archive, start, max_bytes)]
                 end = entries[0].end
         except _Damage as damage:
-            following = _ANY_START.search(archive, start + 1)
-            end = following.start() if following else len(archive)
+            end = _next_start(archive, start + 1)
             gap = gap._replace(end=end) if gap else Entry(start, end, problem=str(damage))
         else:
             if gap:
@@ -75,37 +100,59 @@ def salvage(archive: bytes, max_member_bytes: int = 2**30) -> Iterator[Entry]:
         yield gap
 
 
-def _inflate(archive: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+def _next_start(archive: _Window, start: int) -> int:
+    """Where the next gzip member or version line seems to begin, or else where the archive ends."""
+    while True:
+        archive.release(start)
+        ahead = archive.read(start, _FEED_BYTES + _START_BYTES)
+        if found := _ANY_START.search(ahead):
+            return start + found.start()
+        if len(ahead) <= _FEED_BYTES:
+            return start + len(ahead)
+        start += _FEED_BYTES
+
+
+def _inflate(archive: _Window, start: int, max_bytes: int) -> tuple[_Window, int]:
     """The content of a gzip member whose checksum is right, and where the member ends."""
     inflater, parts, size, end = zlib.decompressobj(wbits=31), [], 0, start
     while not inflater.eof:
-        feed = archive[end : end + _FEED_BYTES]
+        feed = archive.read(end, _FEED_BYTES)
         if not feed:
             raise _Damage("gzip member is cut off")
         try:
             parts.append(inflater.decompress(feed))
         except zlib.error as error:
             raise _Damage("gzip member is corrupt") from error
-        size, end = size + len(parts[-1]), end + len(feed)
-        if size > max_bytes:
+        size, end = size + len(parts[-1]), end + len(feed) - len(inflater.unused_data)
+        if max(size, end - start) > max_bytes:
             raise _Damage("gzip member is too large")
-    return b"".join(parts), end - len(inflater.unused_data)
+    return _Window(parts), end
+
+
+def _read_header(archive: _Window, start: int) -> bytes:
+    """A record's bytes up to its first blank line."""
+    n_bytes = _USUAL_HEADER_BYTES
+    while n_bytes <= _MAX_HEADER_BYTES:
+        header, blank_line, _ = archive.read(start, n_bytes).partition(BLANK_LINE)
+        if blank_line:
+            return header
+        n_bytes *= 4
+    raise _Damage("header has no end")
 
 
-def _parse_record(archive: bytes, start: int) -> Entry:
-    version = _VERSION_LINE.match(archive, start)
-    if not version:
+def _parse_record(archive: _Window, start: int, max_bytes: int) -> Entry:
+    if not _VERSION_LINE.match(archive.read(start, _START_BYTES)):
         raise _Damage("no version line")
-    header_end = archive.find(BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
-        raise _Damage("header has no end")
-    fields = _parse_fields(archive[version.end() : header_end])
-    block_start = header_end + len(BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not archive.startswith(BLANK_LINE, block_end):
+    header = _read_header(archive, start)
+    fields = _parse_fields(header[_START_BYTES:])
+    block_start, n_bytes = start + len(header) + len(BLANK_LINE), int(fields["content-length"])
+    block_end = block_start + n_bytes
+    if n_bytes > max_bytes:
+        raise _Damage("block is too large")
+    if archive.read(block_end, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("block does not have its stated length")
 
-    block = archive[block_start:block_end]
+    block = archive.read(block_start, n_bytes)
     http_header, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = block.partition(BLANK_LINE)
