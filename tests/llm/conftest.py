@@ -20,3 +20,13 @@ def without_broadcasts(spark, setting):
 def without_python_workers(spark, monkeypatch):
     """Makes any Python function that is sent to the executors fail."""
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
+
+
+@pytest.fixture
+def small_tasks(setting, without_broadcasts):
+    """Makes a few thousand rows take many tasks, so that a group which is not split shows."""
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

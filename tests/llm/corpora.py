@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,12 @@ def with_clashes(rows: DataFrame, names: str) -> DataFrame:
     return rows.select("*", *[F.lit("extra").alias(name) for name in [*names.split(), "odd.name"]])
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The greatest share of the rows that one task returns."""
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {node: {node} for node in nodes}
     for one, other in links:

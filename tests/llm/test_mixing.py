@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes, words_of
+from tests.llm.corpora import ODD_TEXTS, largest_task_share, prose, table, with_clashes, words_of
 from tickmere.llm.mixing import plainness, plan_mix, take_mix, weights_from, weights_in_turn, with_total_before
 
 DOCS = "doc_id long, text string, source string"
@@ -64,7 +64,17 @@ def test_odd_rows_are_planned_and_taken_alike(spark):
     assert Counter(row.doc_id for row in taken.collect()) == planned and planned[None] >= 3
 
 
+def test_the_repeats_of_one_row_divide_their_copies_over_many_tasks(spark, small_tasks):
+    columns = "7L AS doc_id", "'a b' AS text", "'only' AS source", "sha2(string(id), 256) AS note"
+    docs = spark.range(0, 4000, 1, 8).selectExpr(*columns)
+    taken = take_mix(docs, plan_mix(docs, weights_in_turn([1]), share=1.25))
+    assert Counter(Counter(row.note for row in taken.collect()).values()) == {1: 3000, 2: 1000}
+    assert largest_task_share(taken) < 0.2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
-    plan = plan_mix(table(spark, rows, DOCS), weights_in_turn([5, 2, 1]))
+    docs = table(spark, rows, DOCS)
+    plan = plan_mix(docs, weights_in_turn([5, 2, 1]))
     assert rows_of(plan, "source_size", "target", "taken") == [(0, 0.0, 0)] * len(rows)
+    assert take_mix(docs, plan).collect() == []

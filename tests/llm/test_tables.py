@@ -23,11 +23,7 @@ def test_a_small_table_is_broadcast(spark, setting, capsys):
     assert "BroadcastHashJoin" in executed_plan(spark.range(100).join(measured(spark.range(10)), "id"), capsys)
 
 
-def test_beyond_the_limit_a_hot_key_is_split(spark, setting, without_broadcasts, capsys):
-    setting("spark.sql.shuffle.partitions", 32)
-    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+def test_beyond_the_limit_a_hot_key_is_split(spark, small_tasks, capsys):
     rows = spark.range(0, 9000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS payload")
     plan = executed_plan(rows.join(measured(rows.groupBy("key").count()), "key"), capsys)
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan

@@ -84,18 +84,22 @@ def plan_mix(
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` has decided.
 
-    Rows with the same id, source and text divide their copies among them.
+    Rows with the same id, source and text divide their copies among them. They are numbered only where that
+    leaves a remainder, and then in ranges, so no task has to take all repeats of a row.
     """
     mark = F.xxhash64(F.isnull("doc_id"), F.isnull("source"), "source", "text_hash").alias("mark")
     identity = [F.coalesce("doc_id", F.lit(0)).alias("id"), mark]
     totals = F.sum("copies").alias("copies"), F.count("*").alias("n_rows")
-    wanted = plan.groupBy(*identity).agg(*totals).where("copies > 0")
+    wanted = measured(plan.groupBy(*identity).agg(*totals).where("copies > 0"))
     rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     chosen = rows.select(*identity, "row").join(wanted, ["id", "mark"])
-    turn = F.row_number().over(Window.partitionBy("id", "mark").orderBy("id"))
-    copies = F.floor((F.col("copies") + F.col("n_rows") - turn) / F.col("n_rows")).cast("int")
-    counted = chosen.select("row", copies.alias("copies"))
-    return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    even = chosen.selectExpr("row", "explode(array_repeat(0, int(copies DIV n_rows)))").select("row")
+    has_remainder = "copies % n_rows > 0"
+    if wanted.where(has_remainder).isEmpty():
+        return even.select("row.*")
+    rivals = materialise(chosen.where(has_remainder).withColumn("turn", F.monotonically_increasing_id()))
+    further = with_total_before(rivals, ["id", "mark"], ["turn"], F.lit(1)).where("before < copies % n_rows")
+    return even.union(further.select("row")).select("row.*")
 
 
 def with_total_before(
