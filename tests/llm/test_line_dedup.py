@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes
+from tests.llm.corpora import ODD_TEXTS, largest_task_share, prose, table, with_clashes
 from tickmere.llm.columns import WHITE_SPACE
 from tickmere.llm.line_dedup import dedup_lines
 
@@ -76,5 +76,10 @@ def test_odd_ids_repeated_rows_and_clashing_columns(spark):
     ]
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_rewritten_by_many_tasks(spark, small_tasks):
+    columns = "IF(id % 3 = 0, NULL, id) AS doc_id", "concat_ws(' ', 'line', doc_id) AS text", "sha2(string(id), 256)"
+    assert largest_task_share(dedup_lines(spark.range(0, 9000, 1, 8).selectExpr(*columns))) < 0.1
+
+
 def test_empty_table(spark):
     assert dedup_lines(table(spark, [])).collect() == []

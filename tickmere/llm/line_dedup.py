@@ -59,6 +59,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, *, cou
         near.select(*_DOCUMENT, F.col("line_no").alias("near")), allowMissingColumns=True
     )
     listed = marks.groupBy(_DOCUMENT).agg(F.collect_list("first").alias("first"), F.collect_set("near").alias("near"))
+    # Straight from its aggregation, this side would keep adaptive execution from splitting a much repeated row.
+    listed = stored(listed, "kept-lines")
     whole_rows = docs.select(*document, F.struct("*").alias("row"))
     return _rewrite(whole_rows.join(listed.hint("shuffle_hash"), _DOCUMENT, "left"), counts)
 
