@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.comparing import rows_of
 from tests.made_up import add_file, bar
@@ -107,10 +108,11 @@ def test_a_stopped_run_is_not_resumed_once_a_later_one_has_finished(lake):
 
 def drop(lake: Lake, feed: Feed, name: str, text: str) -> Path:
     """Put a file into a feed's folder so that it appears whole."""
-    hidden = Path(lake.generation().landing(feed), ".arriving")
+    path = Path(lake.generation().landing(feed), name)
+    hidden = path.with_name(".arriving")
     hidden.parent.mkdir(parents=True, exist_ok=True)
     hidden.write_bytes(text.encode())
-    return hidden.rename(hidden.with_name(name))
+    return hidden.rename(path)
 
 
 def test_files_from_others_are_loaded_by_position_once_however_old(lake):
@@ -154,6 +156,57 @@ def test_a_standing_load_takes_all_three_folders_in_bounded_batches(spark, lake)
     assert rows_of(lake.read("ticker_summary"), "symbol") == [("DOWN",), ("FLAKY",), ("GOOD",)]
 
 
+def test_a_backlog_of_small_files_costs_no_task_for_each_file_or_folder(spark, lake):
+    n_files = 20 * spark.sparkContext.defaultParallelism + 40
+    for number in range(n_files):
+        drop(lake, STATS, f"sender {number}/stats.csv", f"header\n{number},1,2,3,4,5,6,7,8,9,NEW,now\n")
+    with standing_load(lake, every=None) as streams:
+        for stream in streams:
+            stream.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    ran = [tracker.getJobInfo(job) for stream in streams for job in tracker.getJobIdsForGroup(stream.runId)]
+    stages = filter(None, (tracker.getStageInfo(stage) for job in ran for stage in job.stageIds))
+    assert 0 < sum(stage.numCompletedTasks for stage in stages) < n_files / 2
+    assert rows_of(loaded_per_ticker(lake), "n_rows", "n_files") == [(n_files, n_files)]
+
+
+def test_the_views_show_every_batch_without_listing_all_earlier_ones_again(spark, lake, monkeypatch):
+    n_batches, n_listed, n_shown = 12, [], []
+    read, load = DataFrameReader.parquet, Generation.load_dropped
+
+    def count_loads(reader, *paths):
+        of_stats = [Path(path) for path in paths if "/raw/ticker_stats" in path]
+        n_listed.extend(len(list(path.rglob("_SUCCESS"))) for path in of_stats)
+        return read(reader, *paths)
+
+    def count_rows(*arguments) -> None:
+        n_shown.append(spark.table("ticker_stats").where("ticker = 'NEW'").count())
+        load(*arguments)
+
+    for number in range(n_batches):
+        drop(lake, STATS, f"{number}.csv", f"header\n{number},1,2,3,4,5,6,7,8,9,NEW,now\n")
+    monkeypatch.setattr(DataFrameReader, "parquet", count_loads)
+    monkeypatch.setattr(Generation, "load_dropped", count_rows)
+    load_landed_files(lake, files_per_batch=1)
+    assert n_shown == list(range(n_batches))
+    assert spark.table("ticker_stats").count() == 1 + n_batches
+    assert sum(n_listed) < 3 * n_batches
+
+
+def test_a_standing_load_follows_the_dimension_that_another_job_has_replaced(spark, lake):
+    with standing_load(lake, every="100 milliseconds") as streams:
+
+        def symbols_after_dropping(symbol: str) -> list[tuple]:
+            drop(lake, SUMMARY, f"{symbol}.csv", f"header\n0,{symbol},,,,,,,,\n")
+            for stream in streams * 2:
+                stream.processAllAvailable()
+            return rows_of(spark.table("ticker_summary"), "symbol")
+
+        assert symbols_after_dropping("EARLY") == [("EARLY",), ("OLD",)]
+        update(Lake(spark, lake.root), VENDOR)
+        assert symbols_after_dropping("LATE") == [("DOWN",), ("FLAKY",), ("GOOD",), ("LATE",)]
+
+
 def test_an_update_for_chosen_tickers_asks_for_no_others_also_when_resumed(spark, lake):
     run = new_run("1/1/2019", "1/1/2019")
     lake.begin(run, spark.sql("SELECT explode(array('GOOD', 'GOOD', 'DOWN')) AS ticker"))

@@ -16,10 +16,11 @@ visible when that run finishes. :meth:`Lake.superseded_folders` lists what can t
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from os import PathLike, fspath
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ _FIRST_GENERATION = "initial"
 _RUN_COLUMNS = {"run_id": "bigint", "run_started_at": "timestamp_ntz", "price_interval": "string"}
 _MONTH = f"coalesce({month_part_sql(iso_day_sql('process_date'))}, 0)"
 
+# Groups of a table's load folders, each with a scan that has listed its files.
+_Listed = list[tuple[set[str], DataFrame]]
+
 
 class Generation:
     """The lake from one fresh start to the next: a landing area and the raw tables loaded from it."""
@@ -96,16 +100,30 @@ class Generation:
 
     def loaded(self, feed: Feed, run_id: int | None) -> DataFrame:
         """Every line loaded for a feed, with its file and run; ``misfit_line`` is set where it was rejected."""
-        schema, path = StructType.fromDDL(_loaded_schema(feed)), self._table(feed, run_id)
-        if not self._files.exists(path):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        path = self._table(feed, run_id)
+        return self._scan(feed, path, [path] if self._files.exists(path) else [])
+
+    def loaded_again(self, feed: Feed, run_id: int | None, listed: _Listed) -> DataFrame:
+        """Like :meth:`loaded`, but reusing the scans in ``listed``, to which the new loads are added.
+
+        A load never changes. It is listed again only when its group at least doubles, which keeps the scans few.
+        """
+        path = self._table(feed, run_id)
+        if new := set(self._files.names(path)).difference(*(loads for loads, _ in listed)):
+            while listed and len(listed[-1][0]) <= len(new):
+                new |= listed.pop()[0]
+            listed.append((new, self._scan(feed, path, [f"{path}/{name}" for name in sorted(new)])))
+        return reduce(DataFrame.union, [scan for _, scan in listed] or [self._scan(feed, path, [])])
 
     def table(self, feed: Feed, run_id: int | None, days: tuple[date, date] | None = None) -> DataFrame:
         """A raw table as it is now. With ``days``, loaded prices are read only from the folders of their months."""
         loaded = self.loaded(feed, run_id)
         if days:
             loaded = loaded.where(F.col("month").between(*(100 * day.year + day.month for day in days)))
+        return self.table_of(feed, run_id, loaded)
+
+    def table_of(self, feed: Feed, run_id: int | None, loaded: DataFrame) -> DataFrame:
+        """The raw table that the ``loaded`` lines of a feed make up together with the adopted rows."""
         # The first run replaces the adopted dimension; the adopted facts stay.
         if (feed in FACT_FEEDS or run_id is None) and (adopted := self._adopted_folder()):
             return read_table(self.spark, adopted, feed.table).unionByName(_fitting(loaded, feed))
@@ -140,6 +158,12 @@ class Generation:
         """Where a run's version of the dimension was landed and loaded."""
         return [self._landed(SUMMARY, run_id), self._table(SUMMARY, run_id)]
 
+    def _scan(self, feed: Feed, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromDDL(_loaded_schema(feed))
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
     def _append(self, feed: Feed, path: str, records: DataFrame, run: Run | None = None) -> None:
         facts = (run.run_id, run.started_at.isoformat(), run.interval) if run else (None, None, None)
         rows = records.withColumns({name: F.lit(x).cast(_RUN_COLUMNS[name]) for name, x in zip(_RUN_COLUMNS, facts)})
@@ -174,7 +198,9 @@ class Lake:
         self.database = database
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
-        self._naming = Lock()
+        self._naming = RLock()
+        self._named_run: int | None = None
+        self._listed: dict[Feed, _Listed] = defaultdict(list)
 
     def adopt(self, source: Source) -> None:
         """Start a new lake with the three raw tables of ``source``. Does nothing once a run has finished."""
@@ -275,8 +301,19 @@ class Lake:
     def refresh(self) -> None:
         """Let the tables' names in this session, and with them the views, stand for all that is loaded now."""
         with self._naming:
-            with_runs = _fitting(self.generation().loaded(PRICES, None), PRICES, *_RUN_COLUMNS)
-            name_tables(self.tables() | {LOADED_PRICES: with_runs})
+            self._named_run, generation = self.last_run_id(), self.generation()
+            self._listed.clear()
+            for feed in FEEDS:
+                self._name(generation, feed, generation.loaded(feed, self._named_run))
+
+    def show_new_loads(self, feed: Feed) -> None:
+        """Like :meth:`refresh` after a load of one feed, but without listing the files of all earlier loads again."""
+        with self._naming:
+            generation = self.generation()
+            if self.last_run_id() == self._named_run:
+                self._name(generation, feed, generation.loaded_again(feed, self._named_run, self._listed[feed]))
+            else:
+                self.refresh()
 
     def superseded_folders(self) -> list[str]:
         """The folders that the lake no longer reads: earlier generations and earlier versions of the dimension."""
@@ -288,6 +325,10 @@ class Lake:
             folders += visible.dimension_folders(record["run_id"])
         return [folder for folder in folders if self._files.exists(folder)]
 
+    def _name(self, generation: Generation, feed: Feed, loaded: DataFrame) -> None:
+        with_runs = {LOADED_PRICES: _fitting(loaded, feed, *_RUN_COLUMNS)} if feed is PRICES else {}
+        name_tables({feed.table: generation.table_of(feed, self._named_run, loaded)} | with_runs)
+
     def _noted_run(self, folder_name: str) -> Run | None:
         path = f"{self.root}/runs/{folder_name}/run.json"
         return Run.from_json(self._files.read_text(path)) if self._files.exists(path) else None

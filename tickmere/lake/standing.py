@@ -47,8 +47,13 @@ def standing_load(
     lake.publish()
 
     def load(feed: Feed, lines: DataFrame, batch_no: int) -> None:
-        generation.load_dropped(feed, lake.last_run_id(), lines, batch_no)
-        lake.refresh()
+        try:
+            # The lines are gone through twice, and opening their files is most of the work.
+            lines.persist().write.format("noop").mode("append").save()
+            generation.load_dropped(feed, lake.last_run_id(), lines, batch_no)
+        finally:
+            lines.unpersist()
+        lake.show_new_loads(feed)
 
     with ExitStack() as running:
         streams = []

@@ -6,22 +6,45 @@ The rules for fields are those of announced deliveries.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.schemas import Feed
+from tickmere.session import read_with
 from tickmere.sources.deliveries import field_values, with_checked_fields
 from tickmere.sources.feed_files import MISFIT
 from tickmere.sources.tables import file_stream
 
 _BYTE_ORDER_MARK = 3
 
+# One listing takes this share of the cores, so that folders which are only polled leave room for another's batches.
+_LISTING_SHARE = 0.25
+_WHOLE_BACKLOG = 2**31 - 1
+
+# At Spark's 4 MiB for opening a file, every 32 small files would cost a task and a file in the raw table.
+_OPEN_COST_BYTES = 128 * 2**10
+
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files under ``folder`` as a stream that sees each file once, with ``file_path``."""
-    reader = file_stream(spark, "value string", files_per_batch)
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select("value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+    """The lines of the files under ``folder`` as a stream that sees each file once, with ``file_path``.
+
+    A backlog is listed once, by a few tasks. Left to itself, Spark would list the whole folder again after every
+    10,000 files, and start a task for every subfolder and for every file of a batch.
+    """
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = file_stream(session, "value string", files_per_batch).option("maxCachedFiles", _WHOLE_BACKLOG)
+        lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        return lines.select("value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+
+    n_listing_tasks = math.ceil(spark.sparkContext.defaultParallelism * _LISTING_SHARE)
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": n_listing_tasks,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    return read_with(spark, settings, read)
 
 
 def as_records(lines: DataFrame, feed: Feed) -> DataFrame:
