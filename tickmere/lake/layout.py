@@ -33,7 +33,7 @@ from tickmere.schemas import FEEDS, PRICES, STATS, SUMMARY, TABLE_SCHEMAS, Feed
 from tickmere.sources.dropped_files import as_records, stream_lines
 from tickmere.sources.feed_files import MISFIT, read_batches
 from tickmere.sources.storage import Files, write_in_parts
-from tickmere.sources.tables import Source, empty_table, file_stream, read_table, stream_table, table_path
+from tickmere.sources.tables import Source, empty_table, file_stream, read_table, scan_table, stream_table, table_path
 
 # The feeds whose tables only grow.
 FACT_FEEDS = (STATS, PRICES)
@@ -160,9 +160,11 @@ class Generation:
 
     def _scan(self, feed: Feed, table: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(_loaded_schema(feed))
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
+        def read(session: SparkSession) -> DataFrame:
+            return session.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
+        return scan_table(self.spark, feed.table, read) if folders else empty_table(self.spark, schema)
 
     def _append(self, feed: Feed, path: str, records: DataFrame, run: Run | None = None) -> None:
         facts = (run.run_id, run.started_at.isoformat(), run.interval) if run else (None, None, None)
