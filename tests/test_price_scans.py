@@ -42,6 +42,7 @@ def one_task_unless_split(spark, setting):
         (jobs.compact_latest_bars, N_BARS),
         (jobs.infer_corporate_actions, 0),
         (jobs.merge_landed_prices, N_BARS),
+        (jobs.rebase_adjusted_closes, N_BARS),
     ],
 )
 def test_current_bars_are_picked_from_bounded_splits(spark, heavy_prices, job, n_rows):
