@@ -12,6 +12,7 @@ from tests.made_up import SCHEMAS, bar, weekdays, write_folder
 from tickmere import jobs
 from tickmere.session import build_session
 from tickmere.sources.tables import read_table
+from tickmere.streaming.job import StreamJob
 
 N_BARS, N_SPLITS = 3000, 4
 
@@ -57,6 +58,22 @@ def test_current_bars_are_picked_from_bounded_splits(spark, heavy_prices, job, n
     assert max(stage.numTasks for stage in stages) == N_SPLITS
 
 
+@pytest.mark.parametrize(("job", "n_rows"), [(jobs.stream_distinct_bars, N_BARS)])
+def test_a_streamed_backlog_is_read_in_bounded_splits(spark, heavy_prices, monkeypatch, job, n_rows):
+    n_tasks, run = [], StreamJob.run
+
+    def run_counting_tasks(self, stream, apply) -> None:
+        def count_and_apply(batch, step: int) -> None:
+            n_tasks.append(batch.rdd.getNumPartitions())
+            apply(batch, step)
+
+        run(self, stream, count_and_apply)
+
+    monkeypatch.setattr(StreamJob, "run", run_counting_tasks)
+    assert job(spark, heavy_prices).count() == n_rows
+    assert n_tasks == [N_SPLITS]
+
+
 def test_reading_prices_leaves_the_session_and_its_cache_alone(spark, tables):
     source, settings = tables(stock_prices=[bar("A", "2021-01-04", 1)]), spark.conf.getAll
     cached = read_table(spark, source, "stock_prices").cache()

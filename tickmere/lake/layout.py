@@ -131,8 +131,12 @@ class Generation:
 
     def stream(self, feed: Feed, files_per_batch: int | None) -> DataFrame:
         """The rows of a fact feed's table as they are loaded."""
-        reader = file_stream(self.spark, f"{feed.schema}, {MISFIT} string", files_per_batch)
-        rows = _fitting(reader.parquet(self._raw(feed), recursiveFileLookup=True), feed)
+
+        def read(session: SparkSession) -> DataFrame:
+            reader = file_stream(session, f"{feed.schema}, {MISFIT} string", files_per_batch)
+            return reader.parquet(self._raw(feed), recursiveFileLookup=True)
+
+        rows = _fitting(scan_table(self.spark, feed.table, read), feed)
         if adopted := self._adopted_folder():
             return stream_table(self.spark, adopted, feed.table, files_per_batch).unionByName(rows)
         return rows
