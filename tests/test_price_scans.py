@@ -58,7 +58,7 @@ def test_current_bars_are_picked_from_bounded_splits(spark, heavy_prices, job, n
     assert max(stage.numTasks for stage in stages) == N_SPLITS
 
 
-@pytest.mark.parametrize(("job", "n_rows"), [(jobs.stream_distinct_bars, N_BARS)])
+@pytest.mark.parametrize(("job", "n_rows"), [(jobs.stream_distinct_bars, N_BARS), (jobs.stream_sector_turnover, 2)])
 def test_a_streamed_backlog_is_read_in_bounded_splits(spark, heavy_prices, monkeypatch, job, n_rows):
     n_tasks, run = [], StreamJob.run
 
