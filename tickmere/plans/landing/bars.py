@@ -10,6 +10,7 @@ from tickmere.functions.numbers import DECIMAL
 from tickmere.operators.bars import BAR_KEY, current_bars
 from tickmere.schemas import PRICE_VALUES, PRICES
 from tickmere.session import side_by_side
+from tickmere.shuffles import count_splits, sized_shuffles
 from tickmere.sources.deliveries import accepted_rows, checked_lines, first_deliveries, in_folder
 from tickmere.sources.storage import job_folder, materialise, write_table
 from tickmere.sources.stored import StoredTable
@@ -33,11 +34,12 @@ def compact_latest_bars(spark: SparkSession, source: Source, *, out_dir: str | N
     bars = current_bars(prices).withColumn("month", F.expr(month_part_sql("process_date")))
     reason = F.when(F.isnull("ticker"), "no_ticker").when(iso_day("process_date").isNull(), "bad_date")
     set_aside = prices.withColumn("reason", reason).where("reason IS NOT NULL")
-    written, _ = side_by_side(
-        spark,
-        lambda: write_table(bars, f"{folder}/bars", part="month"),
-        lambda: write_table(set_aside, f"{folder}/set_aside"),
-    )
+    with sized_shuffles(spark, count_splits(prices)):
+        written, _ = side_by_side(
+            spark,
+            lambda: write_table(bars, f"{folder}/bars", part="month"),
+            lambda: write_table(set_aside, f"{folder}/set_aside"),
+        )
     return written.drop("month")
 
 
