@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, datetime
 from threading import Lock
 
 import pytest
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from tests.made_up import bar, weekdays, write_folder
 from tickmere import jobs
 from tickmere.shuffles import sized_shuffles
+from tickmere.sources.tables import read_table
 
 N_FILES, N_PARTITIONS = 12, 6
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -79,3 +80,20 @@ def test_a_sessions_own_partitions_are_never_lowered_and_outlast_a_failure(spark
         assert spark.conf.get(INITIAL_PARTITIONS) == own
     finally:
         spark.conf.unset(INITIAL_PARTITIONS)
+
+
+def test_merging_sizes_its_shuffles_by_the_prices_and_the_deliveries(spark, prices, tables, written_sizes):
+    lines = [f"2021-02-01,1,1,1,1,1,1,{ticker},2021-03-01" for ticker in ("T0", "NEW")]
+    delivery = {
+        "delivery_id": 1,
+        "file_path": "stock_prices/late.csv",
+        "arrived_at": datetime(2021, 3, 1),
+        "file_text": "\n".join(["header", *lines]),
+    }
+    source = {
+        "stock_prices": read_table(spark, prices, "stock_prices"),
+        "landed_files": read_table(spark, tables(landed_files=[delivery]), "landed_files"),
+    }
+    actions = jobs.merge_landed_prices(spark, source).groupBy("action").count()
+    assert dict(actions.collect()) == {"kept": 69, "updated": 1, "inserted": 1}
+    assert set(written_sizes) == {N_PARTITIONS + 1}

@@ -52,16 +52,18 @@ def merge_landed_prices(spark: SparkSession, source: Source, *, out_dir: str | N
     """
     path = f"{job_folder(spark, 'merge-prices', out_dir)}/current_bars"
     table = StoredTable(spark, path, MERGED_SCHEMA, part=month_part_sql("process_date"))
-    initial = current_bars(read_table(spark, source, "stock_prices")).withColumn("action", F.lit("kept"))
-    files = first_deliveries(in_folder(read_table(spark, source, "landed_files"), PRICES))
+    prices, landed = read_table(spark, source, "stock_prices"), read_table(spark, source, "landed_files")
+    initial = current_bars(prices).withColumn("action", F.lit("kept"))
+    files = first_deliveries(in_folder(landed, PRICES))
 
     def delivered_bars() -> tuple[DataFrame, set[int]]:
         bars = materialise(current_bars(accepted_rows(checked_lines(files, PRICES), PRICES)))
         return bars, table.parts_of(bars)
 
-    (delivered, months), _ = side_by_side(spark, delivered_bars, lambda: table.replace(0, initial))
-    step = table.next_step()
-    table.replace_parts(step, merge_bars(table.read(months), delivered))
+    with sized_shuffles(spark, count_splits(prices, landed)):
+        (delivered, months), _ = side_by_side(spark, delivered_bars, lambda: table.replace(0, initial))
+        step = table.next_step()
+        table.replace_parts(step, merge_bars(table.read(months), delivered))
     untouched = table.read(table.parts() - months).withColumn("action", F.lit("kept"))
     return untouched.unionByName(table.read_step(step))
 
