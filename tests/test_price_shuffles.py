@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from tests.made_up import bar, weekdays, write_folder
 from tickmere import jobs
 from tickmere.shuffles import sized_shuffles
+from tickmere.sources.prices import read_bars
 from tickmere.sources.tables import read_table
 
 N_FILES, N_PARTITIONS = 12, 6
@@ -97,3 +98,32 @@ def test_merging_sizes_its_shuffles_by_the_prices_and_the_deliveries(spark, pric
     actions = jobs.merge_landed_prices(spark, source).groupBy("action").count()
     assert dict(actions.collect()) == {"kept": 69, "updated": 1, "inserted": 1}
     assert set(written_sizes) == {N_PARTITIONS + 1}
+
+
+def test_rebasing_sizes_both_of_its_shuffles_by_the_prices(spark, prices):
+    assert shuffle_sizes(jobs.rebase_adjusted_closes(spark, prices)) == [N_PARTITIONS] * 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        read_bars,
+        jobs.adjusted_bars,
+        jobs.rebase_adjusted_closes,
+        jobs.rolling_price_measures,
+        jobs.exponential_averages,
+    ],
+)
+def test_histories_in_sized_shuffles_give_the_same_rows(spark, prices, setting, job):
+    sized = job(spark, prices)
+    assert shuffle_sizes(sized)[0] == N_PARTITIONS
+    rows = sorted(sized.collect())
+    setting("spark.sql.shuffle.partitions", N_FILES)
+    assert len(rows) == 70
+    assert rows == sorted(job(spark, prices).collect())
+
+
+def test_a_sized_shuffle_takes_no_raw_rows_by_ticker_alone(spark, prices, capsys):
+    read_bars(spark, prices).explain()
+    _, combined, raw = capsys.readouterr().out.split("Exchange")
+    assert "max(" in combined and "_split" in raw.splitlines()[0]

@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tickmere.operators.bars import BAR_KEY
+from tickmere.operators.bars import BAR_KEY, by_ticker
 
 
-def map_histories(rows: DataFrame, measure: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_histories(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, n_partitions: int | None = None
+) -> DataFrame:
     """Apply ``measure`` to batches that hold the whole histories of some tickers, sorted by ticker and day.
 
     There must be one row per ticker and day, so that the calendar bounds a history. A batch holds many
@@ -29,7 +31,7 @@ def map_histories(rows: DataFrame, measure: Callable[[pa.RecordBatch], pa.Record
             unfinished = [gathered.slice(last_start)]
         yield from map(measure, unfinished)
 
-    return rows.repartition("ticker").sortWithinPartitions(*BAR_KEY).mapInArrow(measure_whole_tickers, schema)
+    return by_ticker(rows, n_partitions).sortWithinPartitions(*BAR_KEY).mapInArrow(measure_whole_tickers, schema)
 
 
 def history_starts(histories: pa.RecordBatch) -> np.ndarray:

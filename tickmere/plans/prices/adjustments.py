@@ -11,7 +11,7 @@ from tickmere.functions.dates import leading_day
 from tickmere.functions.numbers import ratio
 from tickmere.operators.bars import BAR_KEY, MAX_LOG_RETURN, by_day
 from tickmere.operators.histories import history_starts, map_histories
-from tickmere.sources.prices import read_bars
+from tickmere.sources.prices import history_partitions, read_bars
 from tickmere.sources.tables import Source
 
 # A change of the adjustment factor up to this is rounding in the vendor's prices.
@@ -62,7 +62,7 @@ def rebase_adjusted_closes(spark: SparkSession, source: Source) -> DataFrame:
         "ticker string, process_date date, close double, adjclose double, "
         "factor double, rebased_adjclose double, adjclose_growth double, split_assumed boolean"
     )
-    return map_histories(bars, _rebase, schema)
+    return map_histories(bars, _rebase, schema, history_partitions(spark, source))
 
 
 def infer_corporate_actions(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,7 @@ from tickmere.functions.dates import iso_day
 from tickmere.functions.numbers import DECIMAL
 from tickmere.operators.bars import BAR_KEY, by_day, daily_returns
 from tickmere.operators.histories import extremes_between, history_starts, map_histories
-from tickmere.sources.prices import read_closes
+from tickmere.sources.prices import history_partitions, read_closes
 from tickmere.sources.tables import Source, read_table
 
 TRADING_DAYS_PER_YEAR = 252
@@ -53,7 +53,8 @@ def rolling_price_measures(spark: SparkSession, source: Source) -> DataFrame:
         f"{_CLOSE_SCHEMA}, mean_20 double, mean_50 double, spread_20 double, "
         f"year_high {DECIMAL}, year_low {DECIMAL}, new_high boolean"
     )
-    return map_histories(_closes_with_level(spark, source), _rolling_measures, schema)
+    closes = _closes_with_level(spark, source)
+    return map_histories(closes, _rolling_measures, schema, history_partitions(spark, source))
 
 
 def _rolling_measures(closes: pa.RecordBatch) -> pa.RecordBatch:
@@ -94,7 +95,8 @@ def exponential_averages(spark: SparkSession, source: Source) -> DataFrame:
     can express.
     """
     schema = f"{_CLOSE_SCHEMA}, ema_12 double, ema_26 double"
-    averages = map_histories(_closes_with_level(spark, source), _exponential_averages, schema)
+    closes = _closes_with_level(spark, source)
+    averages = map_histories(closes, _exponential_averages, schema, history_partitions(spark, source))
     return averages.withColumn("trend", F.expr("ema_12 / ema_26"))
 
 
