@@ -127,3 +127,16 @@ def test_a_sized_shuffle_takes_no_raw_rows_by_ticker_alone(spark, prices, capsys
     read_bars(spark, prices).explain()
     _, combined, raw = capsys.readouterr().out.split("Exchange")
     assert "max(" in combined and "_split" in raw.splitlines()[0]
+
+
+def test_turnover_sizes_its_shuffles_by_the_backlog(spark, prices, written_sizes):
+    settings = spark.conf.getAll
+    assert [row.n_bars for row in jobs.stream_sector_turnover(spark, prices).collect()] == [35, 35]
+    assert set(written_sizes) == {N_PARTITIONS}
+    assert spark.conf.getAll == settings
+
+
+def test_turnover_sizes_its_sums_by_the_stored_files_that_a_small_batch_touches(spark, tables, written_sizes):
+    months = [bar("A", date(2021, month + 1, 15), 1) for month in range(N_FILES)]
+    assert jobs.stream_sector_turnover(spark, tables(stock_prices=months, ticker_summary=[])).count() == N_FILES
+    assert (written_sizes[0], written_sizes[-1]) == (1, N_PARTITIONS)

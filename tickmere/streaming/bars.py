@@ -18,6 +18,7 @@ from tickmere.operators.joins import join_nulls_equal
 from tickmere.operators.picks import greatest_per_key
 from tickmere.schemas import BAR_COLUMNS, text_schema
 from tickmere.session import side_by_side
+from tickmere.shuffles import sized_shuffles
 from tickmere.sources.storage import materialise
 from tickmere.sources.stored import StoredTable
 from tickmere.sources.tables import Source, read_table
@@ -124,7 +125,9 @@ def stream_sector_turnover(spark: SparkSession, source: Source, **options) -> Da
         weeks = batch.select(week).distinct()
         touched = bars.read_beside(weeks, ["week_start"]) if bars.parts(before=step) else bars.read()
         untouched = turnover.read(before=step).join(weeks, "week_start", "left_anti")
-        turnover.replace(step, untouched.unionByName(_weekly_turnover(touched, sector_of)))
+        # A small batch can touch every week, so the sums are sized by the stored files, none of which is large.
+        with sized_shuffles(spark, len(touched.inputFiles())):
+            turnover.replace(step, untouched.unionByName(_weekly_turnover(touched, sector_of)))
 
     job.run(dated_rows(job.read("stock_prices")), add_up)
     return turnover.read()

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickmere.shuffles import count_splits, sized_shuffles
 from tickmere.sources.storage import job_folder
 from tickmere.sources.stored import StoredTable
 from tickmere.sources.tables import Source, stream_table
@@ -51,7 +52,14 @@ class StreamJob:
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Call ``apply`` with every batch and its number. After a stop, the last batch may come again."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+
+        def apply_sized(batch: DataFrame, step: int) -> None:
+            n_splits = count_splits(batch)
+            # A batch belongs to the stream's own session, and the stored tables to the job's.
+            with sized_shuffles(batch.sparkSession, n_splits), sized_shuffles(self._spark, n_splits):
+                apply(batch, step)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_sized)
         query = start_stream(writer, f"{self._folder}/checkpoint", self._every)
         try:
             query.awaitTermination()
