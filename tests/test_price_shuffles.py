@@ -129,6 +129,13 @@ def test_a_sized_shuffle_takes_no_raw_rows_by_ticker_alone(spark, prices, capsys
     assert "max(" in combined and "_split" in raw.splitlines()[0]
 
 
+def test_corporate_actions_are_found_in_shuffles_sized_by_the_prices(spark, prices):
+    actions = jobs.infer_corporate_actions(spark, prices)
+    assert shuffle_sizes(actions) == [N_PARTITIONS] * 3
+    found = sorted(actions.select("ticker", "ex_date", "action", "split_ratio").collect())
+    assert found == [(f"T{number}", date(2021, 2, 1), "split", pytest.approx(2)) for number in range(7)]
+
+
 def test_turnover_sizes_its_shuffles_by_the_backlog(spark, prices, written_sizes):
     settings = spark.conf.getAll
     assert [row.n_bars for row in jobs.stream_sector_turnover(spark, prices).collect()] == [35, 35]

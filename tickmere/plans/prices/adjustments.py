@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.dates import leading_day
 from tickmere.functions.numbers import ratio
-from tickmere.operators.bars import BAR_KEY, MAX_LOG_RETURN, by_day
+from tickmere.operators.bars import BAR_KEY, MAX_LOG_RETURN, by_day, by_ticker
 from tickmere.operators.histories import history_starts, map_histories
 from tickmere.sources.prices import history_partitions, read_bars
 from tickmere.sources.tables import Source
@@ -72,7 +72,7 @@ def infer_corporate_actions(spark: SparkSession, source: Source) -> DataFrame:
     step is a ``dividend`` of that share of the close before. A large one is a split into ``split_ratio`` new
     shares per old one, which is below one for a reverse split.
     """
-    rebased = rebase_adjusted_closes(spark, source)
+    rebased = by_ticker(rebase_adjusted_closes(spark, source), history_partitions(spark, source))
     before = {f"previous_{name}": F.lag(name).over(by_day()) for name in ("factor", "close", "split_assumed")}
     steps = rebased.withColumns(before).withColumn("step", F.expr("factor / previous_factor"))
     action = f"""CASE WHEN abs(ln(step)) > {_MAX_DIVIDEND} THEN 'split'
